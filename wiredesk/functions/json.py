@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wiredesk.functions.columns import ColumnOrName, as_column, evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_OPENS_NESTED_VALUE = r"\A[\[{]"
+_NESTED = r"\A[\[{]"
 
 
 def json_object(**members: ColumnOrName) -> Column:
@@ -17,53 +17,54 @@ def json_object(**members: ColumnOrName) -> Column:
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
-def parse_json(text: ColumnOrName, schema: str) -> Column:
-    """``from_json`` without Spark's tolerance for single quotes and ``NaN``."""
-    return F.from_json(text, schema, _STRICT)
+def json_record(text: ColumnOrName, schema: str) -> Column:
+    """The top-level object, or the first element of a top-level array, read by ``schema``.
 
-
-def json_record(text: ColumnOrName) -> Column:
-    """The text of the top-level value, or of the first element of a top-level array.
-
-    Null unless the whole text is valid JSON. Spark's parser stops at the end of the first value
-    and ignores what follows, so the text is read as the first of two array elements: it is valid
-    exactly if the parser then finds the second, the text's own hash, in its place.
+    Null unless the whole text is valid JSON. A member of another type than declared is null.
     """
-    end_mark = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))
-
-    def unwrap(elements: Column) -> Column:
-        value = F.get(elements, 0)
-        first = F.when(value.startswith("["), F.get(parse_json(value, "array<string>"), 0))
-        return F.when(F.get(elements, 1) == end_mark, first.otherwise(value))
+    text = as_column(text)
+    first_element = F.get(F.from_json(_parse_whole(text), "array<string>", _STRICT), 0)
+    record_text = F.when(text.rlike(r"\A\s*\["), first_element).otherwise(text)
+    return evaluate_once(record_text, lambda record: _parse_whole(record, schema))
 
-    return evaluate_once(parse_json(framed, "array<string>"), unwrap)
 
+def json_members(text: ColumnOrName, *names: str) -> Column:
+    """A struct of the named members of ``json_record`` as text; null if absent, null or nested."""
+    as_text = json_record(text, ", ".join(f"`{name}` string" for name in names))
 
-def scalar_members(record: Column, *names: str) -> Column:
-    """A struct of the named members of a JSON object, as text; null if absent, null or nested."""
-    as_text = ", ".join(f"`{name}` string" for name in names)
-    as_written = parse_json(record, ", ".join(f"`{name}` variant" for name in names))
+    # A nested value reads as its JSON text. Only text that looks so needs a second, typed parse.
+    typed = json_record(text, ", ".join(f"`{name}` variant" for name in names))
+    written = evaluate_once(typed, lambda record: F.array(*(F.to_json(record[n]) for n in names)))
 
-    def scalar(members: Column, name: str) -> Column:
-        # Nested values read as their JSON text; only text that looks so needs the second parse.
-        value = members[name]
-        nested = value.rlike(_OPENS_NESTED_VALUE) & F.to_json(as_written[name]).rlike(
-            _OPENS_NESTED_VALUE
-        )
-        return F.when(~nested, value).alias(name)
+    def scalar(value: Column, index: Column) -> Column:
+        return F.when(~(value.rlike(_NESTED) & written[index].rlike(_NESTED)), value)
 
+    values = evaluate_once(as_text, lambda record: F.array(*(record[name] for name in names)))
     return evaluate_once(
-        parse_json(record, as_text),
-        lambda members: F.struct(*(scalar(members, name) for name in names)),
+        F.transform(values, scalar),
+        lambda scalars: F.struct(*(scalars[index].alias(name) for index, name in enumerate(names))),
     )
 
 
-def json_members(text: ColumnOrName, *names: str) -> Column:
-    """A struct of the named scalar members of ``json_record(text)``."""
-    return evaluate_once(json_record(text), lambda record: scalar_members(record, *names))
-
-
 def json_member(text: ColumnOrName, name: str) -> Column:
-    """One scalar member of ``json_record(text)``, as text."""
+    """One of ``json_members``."""
     return json_members(text, name)[name]
+
+
+def _parse_whole(text: Column, schema: str | None = None) -> Column:
+    """One JSON value as a struct of ``schema``, or else as text; null if anything follows it.
+
+    Spark's parser stops at the end of the first value and ignores the rest. So the text is read as
+    the first of two array elements, and is valid exactly if the second, which holds the text's own
+    hash, is then found in its place.
+    """
+    digest = F.xxhash64(text)
+    end_mark = F.concat(F.lit('{"_end":'), digest, F.lit("}"))
+    element_type = f"struct<{schema}, _end: bigint>" if schema else "string"
+    framed = F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))
+
+    def unframe(elements: Column) -> Column:
+        end = F.get(elements, 1)
+        return F.when(end["_end"] == digest if schema else end == end_mark, F.get(elements, 0))
+
+    return evaluate_once(F.from_json(framed, f"array<{element_type}>", _STRICT), unframe)

@@ -14,11 +14,13 @@ from zipfile import ZipFile
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wiredesk.functions.columns import ColumnOrName, as_column
 from wiredesk.sources.scratch import ScratchFolder
 
 _FUNCTION = "wiredesk_apply_stylesheet"
+_RESULT = "output string, error string"
 
 # Everything up to the end of the root element's name, and the root's start tag after that.
 _UP_TO_ROOT_NAME = r"(?s)\A(?:[^<]++|<\?.*?\?>|<!--.*?-->)*+<[^\s/>]++"
@@ -62,6 +64,7 @@ def _register(spark: SparkSession) -> None:
             archive.writestr(class_name.replace(".", "/") + ".class", bytecode)
     jar_path = ScratchFolder(spark).write_file(f"{uuid4().hex}.jar", jar.getvalue())
     spark.sql(f'ADD JAR "{jar_path}"')
-    spark.udf.registerJavaFunction(
-        _FUNCTION, "wiredesk.ApplyStylesheet", "struct<output: string, error: string>"
-    )
+    loader = spark._jsparkSession.sharedState().jarClassLoader()
+    udf = loader.loadClass("wiredesk.ApplyStylesheet").newInstance()
+    result_type = spark._jsparkSession.parseDataType(DataType.fromDDL(_RESULT).json())
+    spark._jsparkSession.udf().register(_FUNCTION, udf, result_type)

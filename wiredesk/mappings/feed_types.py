@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,23 +106,17 @@ def _apply(
     rules_by_type: Mapping[str, Mapping[str, Rule]],
 ) -> DataFrame:
     """Parse each document once, reading only the fields that the wanted columns depend on."""
-    records: list[Record] = []
-    choices: list[Column] = []
-    candidates: dict[str, list[Column]] = {column: [] for column in columns}
-    for index, (type_name, rules) in enumerate(rules_by_type.items()):
-        wanted = {column: rules[column] for column in columns if column in rules}
-        needed = [field for rule in (rules["guid"], *wanted.values()) for field in rule.fields]
-        names = {field: f"f{number}" for number, field in enumerate(dict.fromkeys(needed))}
-        records.append(Record(tuple((name, field) for field, name in names.items())))
-
-        is_this_type = F.col("feed_type") == type_name
-        choices.append(F.when(is_this_type, index))
-        values = {field: F.col(f"_raw.{index}.{name}") for field, name in names.items()}
-        for column, rule in wanted.items():
-            candidates[column].append(F.when(is_this_type, rule.build(values)))
-
-    raw = read_one_of(xml, records, F.coalesce(*choices)) if records else null()
-    mapped = {name: F.coalesce(*options, _missing(name)) for name, options in candidates.items()}
+    columns = tuple(dict.fromkeys(columns))
+    layouts = [
+        _layout(index, name, tuple((c, rules[c]) for c in ("guid", *columns) if c in rules))
+        for index, (name, rules) in enumerate(rules_by_type.items())
+    ]
+    mapped = {
+        name: F.coalesce(*(own.values[name] for own in layouts if name in own.values), _missing(name))
+        for name in columns
+    }
+    choice = F.coalesce(*(layout.choice for layout in layouts), null("int"))
+    raw = read_one_of(xml, [layout.record for layout in layouts], choice) if layouts else null()
     return (
         rows.withColumn("_raw", raw)
         .withColumns({"is_mapped": F.isnotnull("_raw"), **mapped})
@@ -128,6 +124,28 @@ def _apply(
     )
 
 
+class _Layout(NamedTuple):
+    """What one type reads, and its expressions. These are null for rows of other types."""
+
+    record: Record
+    choice: Column
+    values: Mapping[str, Column]
+
+
+@lru_cache(maxsize=256)
+def _layout(index: int, type_name: str, rules: tuple[tuple[str, Rule], ...]) -> _Layout:
+    """Cached, because a stream would otherwise build the same expressions for every batch."""
+    fields = dict.fromkeys(field for _, rule in rules for field in rule.fields)
+    names = {field: f"f{number}" for number, field in enumerate(fields)}
+    raw = {field: F.col(f"_raw.{index}.{name}") for field, name in names.items()}
+    is_this_type = F.col("feed_type") == type_name
+    return _Layout(
+        Record(tuple((name, field) for field, name in names.items())),
+        F.when(is_this_type, index),
+        {column: F.when(is_this_type, rule.build(raw)) for column, rule in dict(rules).items()},
+    )
+
+
 def _missing(column: str) -> Column:
     return F.array().cast(_ARRAY_TYPES[column]) if column in _ARRAY_TYPES else null()
 

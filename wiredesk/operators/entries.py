@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions import keys
@@ -41,19 +41,16 @@ def read_entries(
 
 
 def attach_documents(rows: DataFrame, linked_docs: DataFrame) -> DataFrame:
-    """Add the ``document`` of each row's ``fetch_id``, with its lines joined."""
-    documents = (
-        linked_docs.join(rows.select("fetch_id").distinct(), "fetch_id", "left_semi")
-        .select("fetch_id", join_lines("body").alias("document"))
-        .dropDuplicates(["fetch_id"])
-    )
-    return lookup(rows, documents, ["fetch_id"])
+    """Add the ``document`` last downloaded from each row's ``source_url``, with its lines joined."""
+    last_body = join_lines(F.max_by("body", "fetch_id")).alias("document")
+    documents = _downloads(linked_docs).groupBy("source_url").agg(last_body)
+    return lookup(rows, documents, ["source_url"])
 
 
 def gate_entries(
     entries: DataFrame, linked_docs: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``old_update_test``, ``status`` and the ``fetch_id`` of the story's latest download.
+    """Add ``old_update_test`` and ``status``: whether an entry's story has to be loaded.
 
     An entry without a mark is ``skipped``. One whose story would have to be loaded but was never
     downloaded is ``missing``; its mark is not remembered, so the next poll tries it again.
@@ -62,25 +59,30 @@ def gate_entries(
         stored: ``entry_key`` and ``loaded_mark`` as earlier runs left them.
     """
     mark, old = F.col("update_test"), F.col("old_update_test")
-    downloads = _downloads_by_url(linked_docs).agg(F.max("fetch_id").alias("fetch_id"))
+    downloads = _downloads(linked_docs).groupBy("source_url").agg(F.lit(True).alias("found"))
     rows = lookup(entries, downloads, ["source_url"]).withColumn(
-        "loaded_mark", F.when((mark != "") & F.isnotnull("fetch_id"), mark)
+        "loaded_mark", F.when((mark != "") & F.col("found"), mark)
     )
     summaries = {"old_update_test": latest("loaded_mark")}
     status = (
         F.when(mark == "", SKIPPED)
         .when(mark == old, SAME)
-        .when(F.isnull("fetch_id"), MISSING)
+        .when(F.isnull("found"), MISSING)
         .when(old.isNull(), NEW)
         .otherwise(UPDATED)
     )
     return (
         look_back(rows, ["entry_key"], ITEM_ORDER, summaries, start=stored, sample_from=entries)
         .withColumns({"status": status, "old_update_test": or_empty(old)})
-        .drop("loaded_mark")
+        .drop("loaded_mark", "found")
     )
 
 
+def due_for_loading(gated: DataFrame) -> DataFrame:
+    """The gated entries whose mark calls for their story, whether or not it was downloaded."""
+    return gated.where(F.col("status").isin(NEW, UPDATED, MISSING))
+
+
 def concat_links(entries: DataFrame, linked_docs: DataFrame) -> DataFrame:
     """Join all documents that each entry links to, in link order.
 
@@ -90,13 +92,10 @@ def concat_links(entries: DataFrame, linked_docs: DataFrame) -> DataFrame:
         *ITEM_ORDER,
         F.posexplode_outer(F.transform("links", _trimmed)).alias("link_no", "source_url"),
     )
-    documents = _downloads_by_url(linked_docs).agg(
-        join_lines(F.max_by("body", "fetch_id")).alias("document")
-    )
     link_count, found = F.count("link_no"), F.count("document")
     in_link_order = F.sort_array(F.collect_list(F.struct("link_no", "document")))["document"]
     return (
-        lookup(links, documents, ["source_url"])
+        attach_documents(links, linked_docs)
         .groupBy(*ITEM_ORDER)
         .agg(
             link_count.cast("int").alias("link_count"),
@@ -109,8 +108,8 @@ def concat_links(entries: DataFrame, linked_docs: DataFrame) -> DataFrame:
     )
 
 
-def _downloads_by_url(linked_docs: DataFrame) -> GroupedData:
-    return linked_docs.where(F.isnotnull("body")).groupBy(F.col("url").alias("source_url"))
+def _downloads(linked_docs: DataFrame) -> DataFrame:
+    return linked_docs.where(F.isnotnull("body")).withColumnRenamed("url", "source_url")
 
 
 def _trimmed(url: ColumnOrName) -> Column:

@@ -10,6 +10,8 @@ from wiredesk.functions.text import equals_ignoring_case, to_int
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.outbox import SubscriberTypes
 
+_SUBSCRIBER_PREFIX = "subscribers:"
+
 
 def route_subscriptions(
     publishers: DataFrame, subscribers: DataFrame, subscriber_types: SubscriberTypes
@@ -20,11 +22,8 @@ def route_subscriptions(
     Listing every ending that could be the feed name turns that pattern match into an equi-join.
     The status is ``ok``, ``unrouted`` for an unknown type or ``invalid`` for missing settings.
     """
-    pieces = F.split("sub_key", ":")
-    endings = F.transform(
-        F.sequence(F.lit(3), F.size(pieces)),
-        lambda start: F.concat_ws(":", F.lit("feeds"), F.slice(pieces, start, F.size(pieces))),
-    )
+    after_prefix = F.substr("sub_key", F.lit(len(_SUBSCRIBER_PREFIX) + 1))
+    endings = F.regexp_extract_all(after_prefix, F.lit("(?s):(?=(.*))"), 1)
     statuses = [
         F.when(
             equals_ignoring_case("sub_type", name),
@@ -32,13 +31,16 @@ def route_subscriptions(
         )
         for name, subscriber_type in subscriber_types.items()
     ]
-    subscriptions = subscribers.where(F.col("sub_key").like("subscribers:%:%")).select(
-        "*",
-        F.coalesce(*statuses, F.lit("unrouted")).alias("route_status"),
-        F.explode(endings).alias("feed_key"),
+    subscriptions = (
+        subscribers.where(F.col("sub_key").startswith(_SUBSCRIBER_PREFIX))
+        .withColumn("route_status", F.coalesce(*statuses, F.lit("unrouted")))
+        .withColumn("ending", F.explode(endings))
+    )
+    feeds = publishers.select(
+        keys.feed_name("pub_key").alias("ending"),
+        *("pub_key", "feed_key", "feed_type", "source_name", "update_check_type"),
     )
-    feeds = publishers.select("pub_key", "feed_key", "feed_type", "source_name", "update_check_type")
-    return feeds.join(subscriptions, "feed_key")
+    return feeds.join(subscriptions, "ending").drop("ending")
 
 
 def servable(routes: DataFrame) -> DataFrame:

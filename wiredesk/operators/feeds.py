@@ -10,10 +10,14 @@ from wiredesk.functions.text import join_lines
 from wiredesk.functions.xml_reader import First
 from wiredesk.operators.gates import content_gate
 from wiredesk.operators.registry import SINGLE
+from wiredesk.operators.stories import READER_SETTINGS
 
 # The values of `load_status` for a poll that could not be read.
 LOAD_FAULTS = ("no_publisher", "missing", "malformed")
 
+# What the stages after the split need to know about an item's publisher.
+ITEM_SETTINGS = ("feed_key", "route", *READER_SETTINGS)
+
 
 def load_documents(polls: DataFrame) -> DataFrame:
     """Size, digest and root element of each poll's document; malformed ones keep their text."""
@@ -34,30 +38,36 @@ def load_documents(polls: DataFrame) -> DataFrame:
 
 
 def split_polls(polls: DataFrame, publishers: DataFrame) -> DataFrame:
-    """One row per item of every poll of a usable publisher, numbered in delivery order."""
-    located = _locate_items(polls, publishers, "inner").where(F.size("spans") > 0)
+    """One row per item of each publisher's polls, with its ``pos`` in delivery order."""
+    poll = ["poll_id", "pub_key", *ITEM_SETTINGS]
     return (
-        located.select("poll_id", "pub_key", xml.cut_spans("document", "spans").alias("items"))
+        _locate_items(polls, publishers, "inner")
+        .where(F.size("spans") > 0)
+        .select(*poll, xml.cut_spans("document", "spans").alias("items"))
         .dropDuplicates(["poll_id"])
-        .select("poll_id", "pub_key", F.posexplode("items").alias("pos", "item_xml"))
+        .select(*poll, F.posexplode("items").alias("pos", "item_xml"))
     )
 
 
-def index_polls(polls: DataFrame, publishers: DataFrame) -> DataFrame:
+def index_polls(polls: DataFrame, publishers: DataFrame, how: str = "left") -> DataFrame:
     """One narrow row per poll, which is all that the feed gate and the feed reports need.
 
     ``spans`` says where the items lie, in delivery order, and ``digest`` covers their text; it is
     null without items. ``load_status`` is ``ok``, ``empty`` or one of ``LOAD_FAULTS``, in which
-    case ``rejected_text`` keeps the body.
+    case ``rejected_text`` keeps the body. The publisher's ``ITEM_SETTINGS`` come along, so that no
+    later stage has to shuffle text to meet the registry again.
+
+    Args:
+        how: ``inner`` leaves out the polls of other publishers instead of rejecting them.
     """
     has_items = F.size("spans") > 0
     rejected = F.isnull("feed_key") | F.isnull("spans")
     item_text = F.array_join(xml.cut_spans("document", "spans"), "")
-    index = _locate_items(polls, publishers, "left").select(
+    index = _locate_items(polls, publishers, how).select(
         "poll_id",
         "pub_key",
         "fetched_at",
-        "feed_key",
+        *ITEM_SETTINGS,
         F.when(F.isnull("feed_key"), "no_publisher")
         .when(F.isnull("body"), "missing")
         .when(F.isnull("spans"), "malformed")
@@ -85,9 +95,10 @@ def gate_polls(index: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 
 def cut_items(polls: DataFrame, index: DataFrame) -> DataFrame:
     """``pos`` and ``item_xml`` for the polls in ``index``, cut by its spans without a new parse."""
-    documents = polls.select("poll_id", _document()).dropDuplicates(["poll_id"])
+    wanted = polls.select("poll_id", "body").join(index, "poll_id")
+    documents = wanted.select("*", _document()).drop("body").dropDuplicates(["poll_id"])
     items = F.posexplode(xml.cut_spans("document", "spans")).alias("pos", "item_xml")
-    return documents.join(index, "poll_id").select("*", items).drop("document", "spans")
+    return documents.select("*", items).drop("document", "spans")
 
 
 def with_item_guid(items: DataFrame) -> DataFrame:
@@ -102,7 +113,7 @@ def _document() -> Column:
 
 
 def _locate_items(polls: DataFrame, publishers: DataFrame, how: str) -> DataFrame:
-    settings = ["pub_key", "feed_key", "item_element", "item_namespace", "is_reversed"]
+    settings = ["pub_key", "item_namespace", "is_reversed", *ITEM_SETTINGS]
     return (
         polls.join(publishers.select(*settings), "pub_key", how)
         .select("*", _document())

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.operators.joins import lookup
 from wiredesk.sources.scratch import materialize
 
+_ROUNDS_PER_PLAN = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it is connected with, for every node but the roots.
@@ -25,41 +27,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float = 0.85) -> DataFrame:
     """Add the weighted PageRank ``score`` to ``nodes``, after a fixed number of rounds.
 
+    In each round all nodes get the same part of the score that no edge carries. Measuring that
+    part would take an action per round. But the iteration is linear, so the rounds instead follow
+    one unit from every node along the edges, and the even parts are weighed in at the end.
+
     Args:
-        nodes: one row per ``node``; read twice.
+        nodes: one row per ``node``.
         edges: ``source``, ``target`` and ``weight``. A node without edges gives to all evenly.
     """
-    node_count = nodes.count()
-    if not node_count:
+    arrivals = _follow_units(nodes.select("node"), edges, rounds, damping)
+    by_round = [F.col("arrived")[steps] for steps in range(rounds + 1)]
+    node_count, *underway = arrivals.agg(*map(F.sum, by_round)).first()
+    if node_count is None:
         return nodes.withColumn("score", F.lit(0.0))
+
+    # A round's even part is what makes the scores add up to 1, given those of earlier rounds.
+    even_parts: list[float] = []
+    for _ in by_round:
+        carried = sum(part * units for part, units in zip(reversed(even_parts), underway))
+        even_parts.append((1 - carried) / node_count)
+    score = sum(part * arrived for part, arrived in zip(reversed(even_parts), by_round))
+    return nodes.join(arrivals.select("node", score.alias("score")), "node")
+
+
+def _follow_units(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
+    """Per node, how much ``arrived`` after 0, 1, ... steps when each node sends out one unit."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        lookup(edges, totals, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("total")).alias("share"),
-        )
+    shares = lookup(edges, totals, ["source"]).select(
+        F.col("source").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
     )
-
-    # A score is what came over edges plus an even part of the rest, as all scores add up to 1.
-    # The even part is one number, measured while the round's table is written.
-    def scored(rows: DataFrame, received: DataFrame | None, even_part: float) -> DataFrame:
-        if received is None:
-            return rows.withColumn("score", F.lit(even_part))
-        score = F.coalesce("received", F.lit(0.0)) + even_part
-        return rows.join(received, "node", "left").withColumn("score", score).drop("received")
-
-    received, even_part = None, 1 / node_count
-    for _ in range(rounds):
-        mass = Observation()
-        received = materialize(
-            scored(shares, received, even_part)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-            .observe(mass, F.coalesce(F.sum("received"), F.lit(0.0)).alias("total"))
-        )
-        even_part = (1 - mass.get["total"]) / node_count
-    return scored(nodes, received, even_part)
+    # An edge without a share, from each node to itself, takes the node's history to the next round.
+    stays = nodes.withColumn("target", F.col("node"))
+    moves = materialize(shares.unionByName(stays, allowMissingColumns=True))
+    history = F.first(F.when(F.isnull("share"), F.col("arrived")), ignorenulls=True)
+    inflow = F.sum(F.coalesce("share", F.lit(0.0)) * F.element_at("arrived", -1))
+    extended = F.array_append(history, inflow).alias("arrived")
+
+    arrivals = nodes.withColumn("arrived", F.array(F.lit(1.0)))
+    for done in range(1, rounds + 1):
+        arrivals = arrivals.join(moves, "node").groupBy(F.col("target").alias("node")).agg(extended)
+        if done % _ROUNDS_PER_PLAN == 0 or done == rounds:
+            arrivals = materialize(arrivals)
+    return arrivals
 
 
 def _downwards(edges: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def highest(value: ColumnOrName) -> Summary:
 
 
 def count_where(condition: Column) -> Summary:
-    """How many rows meet the condition."""
+    """How many rows meet the condition; 0 if there are none."""
     return Summary(
         condition.cast("long"),
         running=F.sum,
@@ -91,7 +91,8 @@ def look_back(
         order: columns that are never null and, with ``keys``, tell rows apart; ascending.
         start: at most one row per key, without ``order``, that comes before the key's other rows
             and is not returned. This is how stored state enters a gate.
-        distinct: drop repeated rows first, within the same shuffle where that is safe.
+        distinct: return repeated rows once, at no extra shuffle. The summaries still see the
+            copies, which changes ``count_where`` but not ``latest`` or ``highest``.
         sample_from: a cheaper frame with the same keys and order, to count and sample instead.
     """
     cuts = _Cuts.find(rows if sample_from is None else sample_from, keys, order)
@@ -101,21 +102,23 @@ def look_back(
 
     partition = list(keys)
     if cuts:
-        rows = rows.withColumn(_SLICE, cuts.slice_number())
-        partition.append(_SLICE)
-        carried = _carried(rows.distinct() if distinct else rows, keys, order, summaries)
-    if distinct:
         # Copies share a position, so no cut divides them; many must be merged before the shuffle.
-        rows = (rows if cuts and cuts.has_repeats else rows.repartition(*partition)).distinct()
+        rows = cuts.number_slices(rows.distinct() if distinct and cuts.has_repeats else rows)
+        partition.append(_SLICE)
+        carried = _carried(rows, keys, order, summaries)
 
     preceding = _preceding(partition, order)
-    rows = rows.withColumns(
-        {f"_own_{name}": s.running(s.value).over(preceding) for name, s in summaries.items()}
-    )
-    if cuts:
-        rows = lookup(rows, F.broadcast(carried), partition)
+    own = {f"_own_{name}": s.running(s.value).over(preceding) for name, s in summaries.items()}
+    if distinct:
+        position = F.struct(*order)
+        own["_is_copy"] = F.last(position).over(preceding).eqNullSafe(position)
+    rows = rows.withColumns(own)
+    if distinct:
+        rows = rows.where(~F.col("_is_copy"))
     if start is not None:
         rows = rows.where(F.isnotnull(order[0]))
+    if cuts:
+        rows = lookup(rows, F.broadcast(carried), partition)
 
     def result(name: str) -> Column:
         earlier = F.col(f"_earlier_{name}") if cuts else F.lit(None)
@@ -197,13 +200,15 @@ class _Cuts:
         has_repeats = len(set(points)) < len(points)
         return cls(point, F.sort_array(literal), len(points), frozenset(key_hashes), has_repeats)
 
-    def slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search; null for uncut keys."""
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.sorted_points, passed + stride - 1) <= self.point
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        strides = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
-        is_cut = self.point["_key_hash"].isin(*self.key_hashes)
-        return F.when(is_cut, F.aggregate(strides, F.lit(0), advance))
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add how many cuts lie at or before each row; null for keys that are not cut.
+
+        The binary search is unrolled into one projection per step, to stay in generated code.
+        """
+        passed = F.col(_SLICE)
+        rows = rows.withColumn("_point", self.point)
+        rows = rows.withColumn(_SLICE, F.when(F.col("_point._key_hash").isin(*self.key_hashes), 0))
+        for power in reversed(range(self.count.bit_length())):
+            reached = F.get(self.sorted_points, passed + (2**power - 1)) <= F.col("_point")
+            rows = rows.withColumn(_SLICE, F.when(reached, passed + 2**power).otherwise(passed))
+        return rows.drop("_point")

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions import keys
-from wiredesk.functions.json import (
-    json_member,
-    json_members,
-    json_record,
-    parse_json,
-    scalar_members,
-)
+from wiredesk.functions.json import json_member, json_members, json_record
 from wiredesk.functions.text import remove
 from wiredesk.operators.joins import last_per_key
 from wiredesk.operators.state import FIELD_KEY, field_writes
@@ -191,11 +185,8 @@ def read_back_posts(site_posts: DataFrame) -> DataFrame:
     nested_members = """
         title struct<rendered: string>, categories array<int>, tags array<int>,
         meta array<struct<key: string, value: string>>"""
-    parsed = site_posts.withColumn("record", json_record("body")).withColumns(
-        {
-            "own": scalar_members(F.col("record"), "id", "status"),
-            "nested": parse_json("record", nested_members),
-        }
+    parsed = site_posts.withColumns(
+        {"own": json_members("body", "id", "status"), "nested": json_record("body", nested_members)}
     )
     no_ids = F.array().cast("array<int>")
     delivered = F.filter("nested.meta", lambda meta: meta["key"] == "deliveredStoryKey")

@@ -19,6 +19,9 @@ from wiredesk.operators.state import field_writes
 # What reading a story needs to know about its publisher.
 READER_SETTINGS = ("pubid", "feed_type", "source_type", "item_element", "item_out_root")
 
+# What `read_stories` always adds.
+RECORD_COLUMNS = ("read_status", "rejected_text", "guid", "content_key", "story_md5")
+
 # The fields of a story's state that no category may take the name of.
 _RESERVED_FIELDS = ("md5", "title", "viewuri", "updateTest", "sourceURL")
 
@@ -34,7 +37,7 @@ def story_texts(story_docs: DataFrame, publishers: DataFrame, how: str = "left")
     return (
         story_docs.join(publishers.select("pub_key", *READER_SETTINGS), "pub_key", how)
         .withColumn("story_text", restore_root("story_xml"))
-        .drop("story_xml", "item_element", "item_out_root")
+        .drop("story_xml")
     )
 
 
@@ -65,7 +68,7 @@ def read_stories(
                 **{name: F.when(is_mapped, value) for name, value in values.items()},
             }
         )
-        .drop("is_mapped", "pubid", "source_type")
+        .drop("is_mapped")
     )
 
 

@@ -32,10 +32,10 @@ def run_archive_migration(inputs: Inputs, store: Store) -> None:
     archives = registry.usable_publishers(inputs.publishers).where(
         (F.col("feed_type") == ARCHIVE_TYPE) & (F.col("route") == registry.SINGLE)
     )
-    dumps = polls.join(archives, "pub_key", "left_semi")
     with scratch_scope(inputs.spark):
         feed_types = {ARCHIVE_TYPE: BUILT_IN[ARCHIVE_TYPE]}
-        ingest = Ingest(inputs, dumps, tables.saved_state(store), DELIVERED_FIELDS, feed_types)
+        state = tables.saved_state(store)
+        ingest = Ingest(inputs, polls, state, DELIVERED_FIELDS, feed_types, only=archives)
         planned = Delivery.of_ingest(ingest)
         store.commit(
             {

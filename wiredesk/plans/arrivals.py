@@ -80,4 +80,6 @@ class Arrivals:
             story_docs = spread(self.inputs.story_docs, "arrival_id")
         texts = stories.story_texts(story_docs, publishers, how)
         records = stories.read_stories(texts, self.columns, self.feed_types)
-        return records.drop("story_text").dropDuplicates(["arrival_id"])
+        arrival = ["arrival_id", "pub_key", "received_at", "feed_type"]
+        kept = records.select(*arrival, *stories.RECORD_COLUMNS, *self.columns)
+        return kept.dropDuplicates(["arrival_id"])

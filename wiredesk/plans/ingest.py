@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.columns import null
 from wiredesk.mappings import BUILT_IN, FeedTypes, map_stories
 from wiredesk.operators import entries, feeds, registry, stories
 from wiredesk.operators.entries import ITEM_ORDER
@@ -28,6 +27,8 @@ from wiredesk.sources.tables import Inputs, spread
 
 STORY_FIELDS = ("title", "view_uri", "subjects")
 
+_ITEM = (*ITEM_ORDER, "pub_key", "route")
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -37,6 +38,7 @@ class Ingest:
         inputs: supplies the publishers and the linked documents.
         state: what earlier batches left; without it, every feed and story starts as new.
         columns: the mapped story and post columns that ``stories`` is to have.
+        only: some of the usable publishers, to run as if there were no other polls than theirs.
     """
 
     inputs: Inputs
@@ -44,21 +46,23 @@ class Ingest:
     state: State | None = None
     columns: Sequence[str] = STORY_FIELDS
     feed_types: FeedTypes = field(default_factory=lambda: BUILT_IN)
+    only: DataFrame | None = None
 
     @classmethod
-    def of_all(cls, inputs: Inputs) -> Ingest:
+    def of_all(cls, inputs: Inputs, only: DataFrame | None = None) -> Ingest:
         """All landed polls, from empty state."""
-        return cls(inputs, spread(inputs.feed_polls, "poll_id"))
+        return cls(inputs, spread(inputs.feed_polls, "poll_id"), only=only)
 
     @cached_property
     def publishers(self) -> DataFrame:
-        """The usable publishers."""
-        return registry.usable_publishers(self.inputs.publishers)
+        """The publishers whose polls are read."""
+        return registry.usable_publishers(self.inputs.publishers) if self.only is None else self.only
 
     @cached_property
     def poll_index(self) -> DataFrame:
         """Every distinct poll, parsed and without its text."""
-        return materialize(feeds.index_polls(self.polls, self.publishers))
+        how = "left" if self.only is None else "inner"
+        return materialize(feeds.index_polls(self.polls, self.publishers, how))
 
     @cached_property
     def gated_polls(self) -> DataFrame:
@@ -68,41 +72,55 @@ class Ingest:
 
     @cached_property
     def changed_items(self) -> DataFrame:
-        """All items of the polls that found their feed changed, with the feed's ``route``."""
-        changed = self.gated_polls.where(passed()).select("poll_id", "pub_key", "spans")
-        settings = ["pub_key", "feed_key", "route", "feed_type", "source_type"]
-        index = changed.join(self.publishers.select(*settings), "pub_key")
+        """All items of the polls that found their feed changed."""
+        changed = self.gated_polls.where(passed())
+        index = changed.select("poll_id", "pub_key", "spans", *feeds.ITEM_SETTINGS)
         return feeds.cut_items(self.polls, index)
 
     @cached_property
     def items(self) -> DataFrame:
-        """``changed_items``, with the multi-phase entries among them read."""
-        return materialize(entries.read_entries(self.changed_items, (), self.feed_types))
+        """``changed_items``, each read as what it is: a story, or an entry that links to one."""
+        is_story = F.col("route") == registry.SINGLE
+        texts = entries.read_entries(self.changed_items, (), self.feed_types).withColumns(
+            {
+                "story_text": F.when(is_story, stories.restore_root("item_xml")),
+                "item_xml": F.when(~is_story & ~F.col("is_entry"), F.col("item_xml")),
+            }
+        )
+        return materialize(stories.read_stories(texts, (), self.feed_types))
+
+    @cached_property
+    def linked_docs(self) -> DataFrame:
+        """The downloads. A later batch needs few of them, and picks those out first."""
+        if self.state is None:
+            return self.inputs.linked_docs
+        urls = self.items.where("is_entry").select(F.col("source_url").alias("url")).distinct()
+        return self.inputs.linked_docs.join(urls, "url", "left_semi")
 
     @cached_property
     def gated_entries(self) -> DataFrame:
         """The multi-phase entries, with the entry gate's verdict."""
         rows = self.items.where("is_entry").select(
-            *ITEM_ORDER, "pub_key", "route", "entry_key", "update_test", "links", "source_url"
+            *_ITEM, *stories.READER_SETTINGS, "entry_key", "update_test", "links", "source_url"
         )
         stored = stored_for(self.state, rows, "entry_key", loaded_mark="updateTest")
-        return materialize(entries.gate_entries(rows, self.inputs.linked_docs, stored))
+        return entries.gate_entries(rows, self.linked_docs, stored)
 
     @cached_property
-    def story_texts(self) -> DataFrame:
-        """Single-phase items and the linked stories of passed entries, as one table."""
-        identity = [*ITEM_ORDER, "pub_key", "route"]
-        single = self.items.where(F.col("route") == registry.SINGLE).select(
-            *identity, null().alias("source_url"), F.col("item_xml").alias("story_xml")
-        )
-        linked = entries.attach_documents(self.gated_entries.where(passed()), self.inputs.linked_docs)
-        multi = linked.select(*identity, "source_url", F.col("document").alias("story_xml"))
-        return stories.story_texts(single.unionByName(multi), self.publishers)
+    def linked_stories(self) -> DataFrame:
+        """The entries that are due for loading, each with its story read unless it is missing."""
+        due = entries.due_for_loading(self.gated_entries).drop("links")
+        documents = entries.attach_documents(due, self.linked_docs)
+        texts = documents.withColumn("story_text", stories.restore_root("document")).drop("document")
+        return materialize(stories.read_stories(texts, (), self.feed_types))
 
     @cached_property
     def records(self) -> DataFrame:
-        """``story_texts`` with key and digest. The rest is mapped only for those that pass."""
-        return materialize(stories.read_stories(self.story_texts, (), self.feed_types))
+        """The stories of both branches with key and digest. The rest is mapped after the gate."""
+        columns = [*_ITEM, "feed_type", "story_text", *stories.RECORD_COLUMNS]
+        single = self.items.where(F.col("route") == registry.SINGLE).select(*columns)
+        multi = self.linked_stories.where(passed()).select(*columns, "entry_key", "source_url")
+        return single.unionByName(multi, allowMissingColumns=True)
 
     @cached_property
     def gated_stories(self) -> DataFrame:
@@ -125,7 +143,7 @@ class Ingest:
 
     def link_errors(self) -> DataFrame:
         """The entries whose linked story was never downloaded."""
-        missing = self.gated_entries.where(F.col("status") == entries.MISSING)
+        missing = self.linked_stories.where(F.col("status") == entries.MISSING)
         ids = [*ITEM_ORDER, "pub_key"]
         return set_aside(missing, "multi_phase", F.lit("missing_document"), ids, "source_url")
 
@@ -148,7 +166,7 @@ class Ingest:
 
     def state_writes(self) -> DataFrame:
         """State rows for all three gates."""
-        loaded = self.gated_entries.where(passed()).select(
+        loaded = self.linked_stories.where(passed()).select(
             "entry_key", *ITEM_ORDER, "update_test", "source_url"
         )
         entry_writes = field_writes(

@@ -4,3 +4,10 @@
 tables takes ``output_dir``, the folder of its ``Store``; by default it uses a new one under
 ``spark.checkpoint.dir``.
 """
+
+from importlib.resources import files
+
+
+def duckdb_sql(query: str) -> str:
+    """The query restated in DuckDB's SQL, for those that have a ``.sql`` file here."""
+    return files(__package__).joinpath(f"{query}.sql").read_text("utf-8")

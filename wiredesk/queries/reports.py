@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.operators import fanout, replies
+from wiredesk.operators.feeds import split_polls
 from wiredesk.operators.state import State
 from wiredesk.operators.stories import identified
 from wiredesk.plans.arrivals import Arrivals
 from wiredesk.plans.delivery import Delivery
 from wiredesk.plans.ingest import Ingest
-from wiredesk.queries.feeds import feed_split
 from wiredesk.reports import audits, feeds, sites, stories, syndication, traffic
 from wiredesk.sources.scratch import new_path
 from wiredesk.sources.store import Store, Table
@@ -32,7 +32,8 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each poll added, edited or dropped."""
-    return feeds.item_changes(feed_split(spark, data_dir), Inputs(spark, data_dir).publishers)
+    ingest = Ingest.of_all(Inputs(spark, data_dir))
+    return feeds.item_changes(split_polls(ingest.polls, ingest.publishers))
 
 
 def story_versions(spark: SparkSession, data_dir: str) -> DataFrame:

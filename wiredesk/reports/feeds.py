@@ -62,8 +62,7 @@ def ingest_funnel(ingest: Ingest) -> DataFrame:
     )
     story_columns = story_counts.columns[1:]
     return (
-        ingest.gated_polls.join(ingest.publishers.select("pub_key", "feed_type"), "pub_key")
-        .join(story_counts, "poll_id", "left")
+        ingest.gated_polls.join(story_counts, "poll_id", "left")
         .fillna(0, story_columns)
         .groupBy(
             F.to_date("fetched_at").alias("poll_date"),
@@ -79,14 +78,14 @@ def ingest_funnel(ingest: Ingest) -> DataFrame:
     )
 
 
-def item_changes(items: DataFrame, publishers: DataFrame) -> DataFrame:
+def item_changes(items: DataFrame) -> DataFrame:
     """The items that each poll ``added``, ``edited`` or ``removed``, by id.
 
     A poll is compared with the feed's previous poll that had items. Only a digest of each item is
     shuffled: once as itself, and once as the past of the following poll.
     """
     versions = materialize(
-        _with_item_id(items.join(publishers.select("pub_key", "feed_type"), "pub_key")).select(
+        _with_item_id(items).select(
             "poll_id", "pub_key", "pos", "item_id", F.md5("item_xml").alias("digest")
         )
     )

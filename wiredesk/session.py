@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording the Python call site of every expression slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch generates several hundred classes; keep them compiled for the next batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -45,6 +45,9 @@ SCHEMAS = {
         tuple_text string, note_text string, exception_text string""",
 }
 
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+_MIN_PART_BYTES = 256 * 1024
+
 
 class _InputTable:
     """Reads the table that has the name of the attribute."""
@@ -90,10 +93,13 @@ def id_ranges(log: DataFrame, id_column: str, count: int) -> list[DataFrame]:
 
 
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Share a small scan out among the cores, which Spark's 4 MB splits would leave idle.
 
-    XML compresses so well that a few splits can hold minutes of parsing. Larger scans are left
-    alone, so their text is not shuffled. Dropping copies by ``id_column`` reuses the partitioning.
+    XML compresses so well that a few megabytes are much to parse. Larger scans are left alone, so
+    their text is not shuffled. Dropping copies by ``id_column`` reuses the partitioning.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, id_column) if scan.rdd.getNumPartitions() < cores else scan
+    file_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    parts = min(cores, file_bytes // _MIN_PART_BYTES)
+    is_worthwhile = parts > 1 and file_bytes <= (cores - 1) * _MIN_SPLIT_BYTES
+    return scan.repartition(parts, id_column) if is_worthwhile else scan

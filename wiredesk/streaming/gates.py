@@ -44,12 +44,18 @@ def start_feed_delivery(job: FeedDelivery, landing: str, pace: Pace = Pace()) ->
 
 
 def start_feed_gate(inputs: Inputs, landing: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
-    """Append the polls that find their feed changed to ``CHANGED_POLLS``."""
+    """Append the polls that find their feed changed to ``CHANGED_POLLS``.
+
+    The rows are whole polls plus the verdict, so that table can be another job's landing folder.
+    """
 
     def plan(polls: DataFrame, state: State | None) -> Batch:
         ingest = Ingest(inputs, polls, state)
+        verdicts = ingest.gated_polls.where(gates.passed()).select(
+            "poll_id", "feed_key", "digest", "status", "item_count"
+        )
         return {
-            CHANGED_POLLS: ingest.gated_polls.where(gates.passed()).drop("load_status"),
+            CHANGED_POLLS: polls.join(verdicts, "poll_id").dropDuplicates(["poll_id"]),
             tables.ERRORS: ingest.feed_errors(),
             tables.STATE: ingest.feed_writes(),
         }
