@@ -75,7 +75,9 @@ def wire_subjects(root):
 
 def own_text(root, path):
     nodes = [node for element in find(root, path)[:1] for node in element.childNodes]
-    return "".join(node.data for node in takewhile(is_text, dropwhile(lambda n: not is_text(n), nodes)))
+    nodes = [node for node in nodes if is_text(node) or node.nodeType == node.ELEMENT_NODE]
+    first_run = takewhile(is_text, dropwhile(lambda node: not is_text(node), nodes))
+    return "".join(node.data for node in first_run)
 
 
 def nitf_photo(media, tidy, has_guid):

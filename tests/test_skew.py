@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tests import model
 from tests.compare import assert_rows, rows_of
 from wiredesk.cli import QUERIES
-from wiredesk.operators.joins import lookup
+from wiredesk.operators import ordered
+from wiredesk.operators.joins import lookup, multiply
 from wiredesk.operators.ordered import SLICE_ROWS_SETTING, count_where, highest, latest, look_back
 from wiredesk.sources.scratch import materialize
 
@@ -29,6 +31,15 @@ def skewed_rows():
     ]
 
 
+@pytest.fixture
+def slice_at(configure, monkeypatch):
+    """Sets a slice size for tiny tables, and afterwards checks that some key really was cut."""
+    carried = Mock(wraps=ordered._carried)
+    monkeypatch.setattr(ordered, "_carried", carried)
+    yield lambda rows: configure({SLICE_ROWS_SETTING: rows, "spark.sql.shuffle.partitions": 1000})
+    assert carried.called
+
+
 def frame_of(spark, rows):
     return materialize(spark.createDataFrame(rows, "key string, at bigint, value int"))
 
@@ -42,9 +53,9 @@ def scanned(rows, start=None):
         values += [] if row["value"] is None else [row["value"]]
 
 
-@pytest.mark.parametrize("slice_rows", [10, 400, 100_000])
-def test_slices_do_not_change_running_summaries(spark, configure, skewed_rows, slice_rows):
-    configure({SLICE_ROWS_SETTING: slice_rows})
+@pytest.mark.parametrize("slice_rows", [1, 10, 400])
+def test_slices_do_not_change_running_summaries(spark, slice_at, skewed_rows, slice_rows):
+    slice_at(slice_rows)
     summaries = {
         "last": latest("value"),
         "top": highest("value"),
@@ -55,8 +66,8 @@ def test_slices_do_not_change_running_summaries(spark, configure, skewed_rows, s
 
 
 @pytest.mark.parametrize("copies_of_one_row", [0, 4000])
-def test_copies_and_stored_state_under_slicing(spark, configure, skewed_rows, copies_of_one_row):
-    configure({SLICE_ROWS_SETTING: 10})
+def test_copies_and_stored_state_under_slicing(spark, slice_at, skewed_rows, copies_of_one_row):
+    slice_at(10)
     stored = {"hot": 98, "k1": 5, "unseen": 1}
     result = look_back(
         frame_of(spark, skewed_rows * 2 + skewed_rows[:1] * copies_of_one_row),
@@ -95,6 +106,22 @@ def test_a_lookup_in_an_aggregate_has_its_hot_partition_split(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_key_with_many_rows_and_many_partners_is_salted(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    keyed = spark.range(410).withColumn("key", F.greatest("id", F.lit(399)))
+    pairs = multiply(keyed, materialize(keyed.withColumnRenamed("id", "partner")), "key")
+    placed = rows_of(pairs.withColumn("task", F.spark_partition_id()))
+    assert sorted((row["id"], row["partner"]) for row in placed) == [
+        (a, b) for a in range(410) for b in range(410) if max(a, 399) == max(b, 399)
+    ]
+    assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 3
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -108,6 +135,6 @@ def test_a_lookup_in_an_aggregate_has_its_hot_partition_split(spark, configure):
         "taxonomy_gaps",
     ],
 )
-def test_queries_give_the_same_rows_when_keys_are_sliced(spark, configure, data, name):
-    configure({SLICE_ROWS_SETTING: 2})
+def test_queries_give_the_same_rows_when_keys_are_sliced(spark, slice_at, data, name):
+    slice_at(2)
     assert_rows(QUERIES[name](spark, data.folder), model.expected(name, data))

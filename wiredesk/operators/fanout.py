@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wiredesk.functions import keys
 from wiredesk.functions.text import equals_ignoring_case, to_int
 from wiredesk.operators.errors import set_aside
+from wiredesk.operators.joins import multiply
 from wiredesk.operators.outbox import SubscriberTypes
 
 _SUBSCRIBER_PREFIX = "subscribers:"
@@ -55,9 +56,12 @@ def invalid_routes(routes: DataFrame) -> DataFrame:
 
 
 def fan_out(stories: DataFrame, routes: DataFrame) -> DataFrame:
-    """One row per story and route of its feed, with the ``delivered_key`` of story and site."""
+    """One row per story and route of its feed, with the ``delivered_key`` of story and site.
+
+    ``routes`` must be a table, so that its size is known.
+    """
     delivered_key = keys.delivered_key("sub_type", "site_name", "source_name", "content_key")
-    pairs = stories.drop("feed_type", "feed_key").join(routes, "pub_key")
+    pairs = multiply(stories, routes, "pub_key")
     return pairs.withColumn("delivered_key", delivered_key)
 
 

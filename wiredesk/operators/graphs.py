@@ -67,7 +67,8 @@ def _follow_units(nodes: DataFrame, edges: DataFrame, rounds: int, damping: floa
 
     arrivals = nodes.withColumn("arrived", F.array(F.lit(1.0)))
     for done in range(1, rounds + 1):
-        arrivals = arrivals.join(moves, "node").groupBy(F.col("target").alias("node")).agg(extended)
+        sent = lookup(moves, arrivals, ["node"], "inner")
+        arrivals = sent.groupBy(F.col("target").alias("node")).agg(extended)
         if done % _ROUNDS_PER_PLAN == 0 or done == rounds:
             arrivals = materialize(arrivals)
     return arrivals

@@ -8,6 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.sources.tables import table_bytes
+
+# `multiply` gives a key one salt per this many partners, for at most this many keys.
+PARTNERS_PER_SALT = 16
+MAX_SALTS = 1024
+MAX_SALTED_KEYS = 50_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``table`` that is reduced to those keys.
@@ -22,6 +29,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def multiply(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Inner join in which a key may have both many ``rows`` and many ``partners``.
+
+    Spark spots skew only in a join's input, but here it is the output that is large. So
+    ``partners``, which must be a table, is broadcast if its files are within Spark's limit, and the
+    rows stay spread as they are. Otherwise the rows of the keys with most partners are salted.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if table_bytes(partners) <= limit:
+        return rows.join(F.broadcast(partners), key)
+
+    salts = F.least(F.ceil(F.count("*") / PARTNERS_PER_SALT), F.lit(MAX_SALTS))
+    salted_keys = F.broadcast(
+        partners.groupBy(key)
+        .agg(salts.alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), key)
+        .limit(MAX_SALTED_KEYS)
+    )
+    salt_count = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), salt_count)
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    salted = rows.join(salted_keys, key, "left").withColumn("_salt", own_salt)
+    copies = partners.join(salted_keys, key, "left").withColumn("_salt", every_salt)
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt", "_salts")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), frames)

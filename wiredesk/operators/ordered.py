@@ -8,23 +8,26 @@ from a table of one row per slice. The result is that of the plain window, where
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from wiredesk.functions.columns import ColumnOrName, as_column
 from wiredesk.operators.joins import lookup
 
 # A key is never cut into slices of fewer rows than this.
 SLICE_ROWS_SETTING = "spark.wiredesk.minSliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 50_000
 
 # Bounds the cut points that reach the Spark driver, and the carry table that is broadcast.
 MAX_SLICES = 20_000
+
+# Slicing costs a second scan, so a key is cut only if it outweighs this many average partitions.
+_HOT = 1.5
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
@@ -103,9 +106,10 @@ def look_back(
     partition = list(keys)
     if cuts:
         # Copies share a position, so no cut divides them; many must be merged before the shuffle.
-        rows = cuts.number_slices(rows.distinct() if distinct and cuts.has_repeats else rows)
+        rows = rows.distinct() if distinct and cuts.has_repeats else rows
+        carried = _carried(cuts.number_slices(rows, cut_keys_only=True), keys, order, summaries)
+        rows = cuts.number_slices(rows)
         partition.append(_SLICE)
-        carried = _carried(rows, keys, order, summaries)
 
     preceding = _preceding(partition, order)
     own = {f"_own_{name}": s.running(s.value).over(preceding) for name, s in summaries.items()}
@@ -142,10 +146,8 @@ def _carried(
 ) -> DataFrame:
     """For each slice of a cut key, the summaries of the key's earlier slices."""
     position = F.struct(*order)
-    per_slice = (
-        sliced.where(F.isnotnull(_SLICE))
-        .groupBy(*keys, _SLICE)
-        .agg(*(s.whole(s.value, position).alias(name) for name, s in summaries.items()))
+    per_slice = sliced.groupBy(_SLICE, *keys).agg(
+        *(summary.whole(summary.value, position).alias(name) for name, summary in summaries.items())
     )
     preceding = _preceding(keys, [_SLICE])
     return per_slice.select(
@@ -163,52 +165,54 @@ class _Cuts:
     """The points, each a key's hash and a position in its order, at which new slices begin."""
 
     point: Column
-    sorted_points: Column
-    count: int
-    key_hashes: frozenset[int]
-    has_repeats: bool
+    point_type: DataType
+    points_as_json: Sequence[str]
+    key_hashes: Collection[int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
         """Cuts that leave slices of about equal size; None if no key needs any."""
         settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        min_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         total = rows.count()
-        slice_rows = max(
-            int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))),
-            math.ceil(total / min(MAX_SLICES, partitions * _SLICES_PER_PARTITION)),
-        )
-        if total <= slice_rows:
+        if total <= min_rows:
             return None
+        partition_rows = total / int(settings.get("spark.sql.shuffle.partitions"))
+        slice_rows = max(min_rows, partition_rows / _SLICES_PER_PARTITION, total / MAX_SLICES)
 
-        point = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        point = F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
+        step = min(_SAMPLES_PER_SLICE, int(slice_rows))
         sample = rows.select(point.alias("point")).sample(step / slice_rows, seed=0)
-        rank = F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point"))
+        rank = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
         found = (
             sample.withColumn("rank", rank)
             .where(F.col("rank") % step == 0)
-            .select("point._key_hash", F.to_json("point"))
+            .select("point.key_hash", F.to_json("point"))
             .collect()
         )
-        if not found:
-            return None
-        key_hashes, points = zip(*found)
-        literal = F.from_json(
-            F.lit(f"[{','.join(points)}]"), ArrayType(sample.schema["point"].dataType)
-        )
-        has_repeats = len(set(points)) < len(points)
-        return cls(point, F.sort_array(literal), len(points), frozenset(key_hashes), has_repeats)
-
-    def number_slices(self, rows: DataFrame) -> DataFrame:
-        """Add how many cuts lie at or before each row; null for keys that are not cut.
-
-        The binary search is unrolled into one projection per step, to stay in generated code.
-        """
-        passed = F.col(_SLICE)
-        rows = rows.withColumn("_point", self.point)
-        rows = rows.withColumn(_SLICE, F.when(F.col("_point._key_hash").isin(*self.key_hashes), 0))
-        for power in reversed(range(self.count.bit_length())):
-            reached = F.get(self.sorted_points, passed + (2**power - 1)) <= F.col("_point")
-            rows = rows.withColumn(_SLICE, F.when(reached, passed + 2**power).otherwise(passed))
-        return rows.drop("_point")
+        slices = Counter(key_hash for key_hash, _ in found)
+        hot = {key for key, count in slices.items() if count * slice_rows > _HOT * partition_rows}
+        points = [text for key_hash, text in found if key_hash in hot]
+        return cls(point, sample.schema["point"].dataType, points, hot) if hot else None
+
+    @property
+    def has_repeats(self) -> bool:
+        """Whether one position fills more than a slice."""
+        return len(set(self.points_as_json)) < len(self.points_as_json)
+
+    def number_slices(self, rows: DataFrame, *, cut_keys_only: bool = False) -> DataFrame:
+        """Add how many cuts lie at or before each row, by binary search; null for uncut keys."""
+        listed = F.lit(f"[{','.join(self.points_as_json)}]")
+        points = F.sort_array(F.from_json(listed, ArrayType(self.point_type)))
+
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = F.get(points, passed + stride - 1) <= F.col("_point")
+            return F.when(reached, passed + stride).otherwise(passed)
+
+        strides = [2**power for power in reversed(range(len(self.points_as_json).bit_length()))]
+        is_cut = F.expr(f"_point.key_hash IN ({', '.join(f'{h}L' for h in self.key_hashes)})")
+        placed = rows.withColumn("_point", self.point)
+        if cut_keys_only:
+            placed = placed.where(is_cut)
+        number = F.when(is_cut, F.aggregate(F.lit(strides), F.lit(0), advance))
+        return placed.withColumn(_SLICE, number).drop("_point")

@@ -59,7 +59,7 @@ class State:
     def for_keys(self, rows: DataFrame, key: ColumnOrName) -> State:
         """The keys that ``rows`` mention."""
         wanted = rows.select(as_column(key).alias("state_key")).distinct()
-        return State(self.versions.join(wanted, "state_key", "left_semi"), self.version)
+        return State(lookup(self.versions, wanted, ["state_key"], "left_semi"), self.version)
 
     def latest(self) -> DataFrame:
         """The deciding write of every field, deletions included."""

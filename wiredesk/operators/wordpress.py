@@ -45,7 +45,7 @@ def post_requests(
         tags="tags",
     )
     return as_requests(
-        tagged.join(_encoded(posts, order), list(order)),
+        _with_encoded_text(tagged, _stories_of(pairs, posts, order), order),
         order,
         kind=F.lit("post"),
         endpoint=posts_endpoint(),
@@ -60,7 +60,7 @@ def post_requests(
 def update_requests(pairs: DataFrame, posts: DataFrame, order: Sequence[str]) -> DataFrame:
     """Replace the text of each pair's existing post, leaving its categories and tags alone."""
     return as_requests(
-        pairs.join(_encoded(posts, order), list(order)),
+        _with_encoded_text(pairs, _stories_of(pairs, posts, order), order),
         order,
         kind=F.lit("post_update"),
         endpoint=post_address(F.col("post_id")),
@@ -155,10 +155,15 @@ def _for_transport(text: ColumnOrName) -> Column:
     return encode_entities(text, keep_controls=True)
 
 
-def _encoded(posts: DataFrame, order: Sequence[str]) -> DataFrame:
+def _with_encoded_text(pairs: DataFrame, posts: DataFrame, order: Sequence[str]) -> DataFrame:
     """Encode each story's text once, before the join multiplies it by its sites."""
-    texts = F.array(*STORY_MEMBERS.values())
-    return posts.select(*order, "post_title", F.transform(texts, _for_transport).alias("encoded"))
+    texts = F.transform(F.array(*STORY_MEMBERS.values()), _for_transport).alias("encoded")
+    # Spark takes a string for 20 bytes when it sizes a join, and would broadcast whole articles.
+    return pairs.join(posts.select(*order, "post_title", texts).hint("merge"), list(order))
+
+
+def _stories_of(pairs: DataFrame, posts: DataFrame, order: Sequence[str]) -> DataFrame:
+    return posts.join(pairs.select(*order).distinct(), list(order), "left_semi")
 
 
 def _story_members() -> dict[str, Column]:

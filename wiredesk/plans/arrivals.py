@@ -20,6 +20,8 @@ from wiredesk.sources.tables import Inputs, spread
 
 ARRIVAL_ORDER = ("arrival_id",)
 
+_POST_TEXT = ("post_date", "post_title", "content", "excerpt", "images")
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -55,8 +57,8 @@ class Arrivals:
 
     @cached_property
     def changed(self) -> DataFrame:
-        """The new and changed stories."""
-        return self.gated.where(passed())
+        """The new and changed stories. Their text stays behind in ``records``."""
+        return materialize(self.gated.where(passed()).drop("old_md5", *_POST_TEXT))
 
     def readable(self) -> DataFrame:
         """The readable stories, for a single use: they are parsed on the way and not kept."""

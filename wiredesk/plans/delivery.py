@@ -79,7 +79,9 @@ class Delivery:
     def routes(self) -> DataFrame:
         """Each feed's subscriptions, servable or not."""
         publishers = registry.usable_publishers(self.inputs.publishers)
-        return fanout.route_subscriptions(publishers, self.inputs.subscribers, self.subscriber_types)
+        return materialize(
+            fanout.route_subscriptions(publishers, self.inputs.subscribers, self.subscriber_types)
+        )
 
     @cached_property
     def pairs(self) -> DataFrame:

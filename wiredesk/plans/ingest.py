@@ -18,7 +18,7 @@ from wiredesk.operators import entries, feeds, registry, stories
 from wiredesk.operators.entries import ITEM_ORDER
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import passed
-from wiredesk.operators.joins import last_per_key, union_all
+from wiredesk.operators.joins import last_per_key, lookup, union_all
 from wiredesk.operators.state import State, field_writes, stored_for
 from wiredesk.plans import tables
 from wiredesk.sources.scratch import materialize, scratch_scope
@@ -95,7 +95,7 @@ class Ingest:
         if self.state is None:
             return self.inputs.linked_docs
         urls = self.items.where("is_entry").select(F.col("source_url").alias("url")).distinct()
-        return self.inputs.linked_docs.join(urls, "url", "left_semi")
+        return lookup(self.inputs.linked_docs, urls, ["url"], "left_semi")
 
     @cached_property
     def gated_entries(self) -> DataFrame:

@@ -32,7 +32,7 @@ def feed_delivery_run(
     data_dir: str,
     output_dir: str | None = None,
     state_dir: str | None = None,
-    pattern: str = "publishers:*",
+    pattern: str = "*",
 ) -> DataFrame:
     """The whole job in one batch: from landed polls to the outbox, which is returned.
 

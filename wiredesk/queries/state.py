@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions import keys
 from wiredesk.operators import key_filter, state, stories
+from wiredesk.operators.gates import passed
 from wiredesk.operators.state import State
 from wiredesk.plans import feedback, tables
 from wiredesk.plans.arrivals import ARRIVAL_ORDER, Arrivals
@@ -46,9 +47,8 @@ def stored_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_attribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each story's latest title and the categories and feeds that brought its versions."""
     arrivals = Arrivals(Inputs(spark, data_dir), ["title", "view_uri"])
-    attributed = materialize(
-        stories.attribute_stories(arrivals.changed, arrivals.publishers, ARRIVAL_ORDER)
-    )
+    changed = arrivals.gated.where(passed())
+    attributed = materialize(stories.attribute_stories(changed, arrivals.publishers, ARRIVAL_ORDER))
     writes = stories.story_writes(attributed, "story_docs", "arrival_id")
     Store.at(spark, output_dir).commit({tables.STATE: writes})
     return attributed.select("content_key", "story_md5", "title", "feeds")

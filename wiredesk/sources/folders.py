@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +21,10 @@ class Folder:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        # Joined inside the JVM, as a call per entry would be slow for a long-lived table.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
     def create(self) -> None:
         """Create the folder and its parents."""
@@ -48,6 +52,9 @@ class Folder:
         if not file_system.rename(source, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def _resolve(self):
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path

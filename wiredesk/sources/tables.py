@@ -92,14 +92,19 @@ def id_ranges(log: DataFrame, id_column: str, count: int) -> list[DataFrame]:
     return [log.where(F.col(id_column).between(start, end - 1)) for start, end in pairwise(starts)]
 
 
+def table_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, scaled down to its columns. This runs no job."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Share a small scan out among the cores, which Spark's 4 MB splits would leave idle.
 
     XML compresses so well that a few megabytes are much to parse. Larger scans are left alone, so
-    their text is not shuffled. Dropping copies by ``id_column`` reuses the partitioning.
+    their text is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    file_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    file_bytes = table_bytes(scan)
     parts = min(cores, file_bytes // _MIN_PART_BYTES)
     is_worthwhile = parts > 1 and file_bytes <= (cores - 1) * _MIN_SPLIT_BYTES
     return scan.repartition(parts, id_column) if is_worthwhile else scan
