@@ -9,6 +9,9 @@ from tests.tables import write_tables
 from wiredesk.session import build_session
 from wiredesk.sources.tables import SCHEMAS
 
+# The tables are tiny, so the optimizing JIT compiler costs more time than it saves.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +23,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tables are tiny, so the optimizing JIT compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

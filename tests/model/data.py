@@ -85,7 +85,9 @@ def hyphenated(text):
     if text is None:
         return None
     text = "".join("-" if c in " \t\r\n\v\f" else c for c in text)
-    text = re.sub("-+", "-", "".join(c for c in text if c.isascii() and (c.isalnum() or c in "-._")))
+    text = re.sub(
+        "-+", "-", "".join(c for c in text if c.isascii() and (c.isalnum() or c in "-._"))
+    )
     return text[:-1] + "_." if re.fullmatch(r"\.[A-Za-z]{2,5}[0-9]*\.", text) else text
 
 
@@ -158,7 +160,9 @@ def subtree(element):
 def find(element, path, attributes=None):
     found = [element]
     for step in path.split("/"):
-        found = [child for parent in found for child in children(parent) if local_name(child) == step]
+        found = [
+            child for parent in found for child in children(parent) if local_name(child) == step
+        ]
     wanted = (attributes or {}).items()
     return [match for match in found if all(match.getAttribute(k) == v for k, v in wanted)]
 

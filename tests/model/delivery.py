@@ -34,7 +34,9 @@ def subscriber_routes(data):
 
 
 def fan_out(data, stories):
-    routes = grouped([route for route in subscriber_routes(data) if route.status == "ok"], "pub_key")
+    routes = grouped(
+        [route for route in subscriber_routes(data) if route.status == "ok"], "pub_key"
+    )
     tag_ids = {row.tax_key: integer(row.tag_id) for row in data.taxonomy}
     pairs = []
     for story in stories:
@@ -64,7 +66,10 @@ def compare(check_field, new, old):
 def gate(pairs, state):
     gated, firsts = [], {}
     for pair in pairs:
-        checks = {"content": ("md5", md5(pair.content)), "sequence": ("sequence", pair.sequence_text)}
+        checks = {
+            "content": ("md5", md5(pair.content)),
+            "sequence": ("sequence", pair.sequence_text),
+        }
         name, value = checks.get(lower(pair.publisher.update_check_type), ("key", "value"))
         old = firsts.get((pair.delivered_key, name), field(state, pair.delivered_key, name))
         status = "error" if value is None else "new" if old is None else compare(name, value, old)
@@ -185,7 +190,9 @@ def category_attach(data):
         category_key = key(pair.delivered_key, "category", pair.catid)
         if post_id and field(stored(data), category_key, "id") is None:
             endpoint = f"{pair.api_url}posts/{post_id}/categories/{pair.catid}"
-            attached.setdefault(category_key, pair.plus(category_key=category_key, endpoint=endpoint))
+            attached.setdefault(
+                category_key, pair.plus(category_key=category_key, endpoint=endpoint)
+            )
     return list(attached.values())
 
 

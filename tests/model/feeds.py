@@ -88,7 +88,11 @@ def known_polls(data):
             digest = md5("".join(texts))
             status, old = judge(digests, publisher.feed_key, digest) if texts else (None, None)
             gated = poll.plus(load_status=poll.status, status=status, digest=digest, old_digest=old)
-            feed = {"publisher": publisher, "feed_key": publisher.feed_key, "route": publisher.route}
+            feed = {
+                "publisher": publisher,
+                "feed_key": publisher.feed_key,
+                "route": publisher.route,
+            }
             polls.append(gated.plus(**feed, texts=texts, item_count=len(texts)))
     return polls
 
@@ -108,7 +112,8 @@ def feed_split(data):
 
 def feed_ingest(data):
     def guid(item):
-        return next(map(all_text, find(item.root, "guid")), None) if item.route == "single" else None
+        guids = find(item.root, "guid") if item.route == "single" else []
+        return next(map(all_text, guids), None)
 
     return [item.plus(item_guid=guid(item)) for item in passed(feed_split(data))]
 

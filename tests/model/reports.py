@@ -59,7 +59,8 @@ def feed_item_changes(data):
         poll = Row(poll_id=poll_id, pub_key=pub_key, previous_poll_id=previous_id)
         for item_id in (now | before).keys() - {""}:
             if now.get(item_id) != before.get(item_id):
-                kind = "added" if item_id not in before else "edited" if item_id in now else "removed"
+                kind = "edited" if item_id in now else "removed"
+                kind = kind if item_id in before else "added"
                 changes.append(poll.plus(item_id=item_id, change_kind=kind))
     return changes
 
@@ -81,7 +82,9 @@ def story_versions(data):
                     seen_count=len(rows),
                     feed_count=len({row.pub_key for row in rows}),
                     first_seen_at=min(row.received_at for row in rows),
-                    is_revert=any(old[0].story_md5 == rows[0].story_md5 for old in versions[:index]),
+                    is_revert=any(
+                        old[0].story_md5 == rows[0].story_md5 for old in versions[:index]
+                    ),
                 )
             )
     return history

@@ -16,7 +16,7 @@ from tests.model.data import (
     lower,
     member,
 )
-from tests.model.state import delivered_records, state_merge
+from tests.model.state import delivered_records, delivery_entries, field, state_merge, stored
 
 
 def is_good(reply):
@@ -80,7 +80,8 @@ def payload_text_clean(data):
         caption = member(request.payload, "caption")
         text = member(request.payload, "content") if caption is None else caption
         if text is not None:
-            plain = encoded(text).replace(BACKSLASH + "u003c", "<").replace(BACKSLASH + "u003e", ">")
+            plain = encoded(text).replace(BACKSLASH + "u003c", "<")
+            plain = plain.replace(BACKSLASH + "u003e", ">")
             quoted = text.replace(BACKSLASH * 2, BACKSLASH).replace(BACKSLASH, BACKSLASH * 2)
             quoted = quoted.replace(BACKSLASH + '"', '"').replace('"', BACKSLASH + '"')
             cleaned.append(request.plus(ascii_text=plain, quoted_text=quoted))
@@ -102,6 +103,25 @@ def delivery_record(data):
     ]
 
 
+def refused_post_requeue(data):
+    posts = grouped([row for row in reply_outcomes(data) if row.kind == "post"], "delivered_key")
+    refused = [
+        rows[-1]
+        for delivered_key, rows in posts.items()
+        if all(row.outcome == "fatal" for row in rows)
+        if not field(stored(data), delivered_key, "id")
+    ]
+    reset = {(state_key, "md5") for row in refused for state_key in (row.feed_key, row.content_key)}
+    marks = grouped(delivery_entries(data, "record", "category", "image"), "parent")
+    withdrawn = {entry.state_key for row in refused for entry in marks[row.delivered_key]}
+    return [
+        row.plus(old_value=row.field_value, new_value=None if row.state_key in withdrawn else "")
+        for row in state_merge(data)
+        if row.state_key in withdrawn
+        or ((row.state_key, row.field_name) in reset and row.field_value)
+    ]
+
+
 def image_record(data):
     uploads = [
         row.plus(
@@ -114,7 +134,9 @@ def image_record(data):
         for row in accepted(data, "media")
         if member(row.payload, "post_id") is not None
     ]
-    return [rows[-1].plus(upload_count=len(rows)) for rows in grouped(uploads, "image_key").values()]
+    return [
+        rows[-1].plus(upload_count=len(rows)) for rows in grouped(uploads, "image_key").values()
+    ]
 
 
 def post_followups(data):
@@ -191,7 +213,9 @@ def site_reconcile(data):
         findings.append(record.plus(finding=finding, **titles))
     for location in live.keys() - {record.post_location for record in records}:
         titles = {"stored_title": None, "live_title": live[location].title}
-        findings.append(Row(post_location=location, delivered_key="", finding="unrecorded", **titles))
+        findings.append(
+            Row(post_location=location, delivered_key="", finding="unrecorded", **titles)
+        )
     return findings
 
 
@@ -215,7 +239,9 @@ def site_reliability(data):
 
 
 def site_outages(data):
-    settled = [r for r in reply_outcomes(data) if r.outcome != "pending" and r.site_name is not None]
+    settled = [
+        r for r in reply_outcomes(data) if r.outcome != "pending" and r.site_name is not None
+    ]
     outages = []
     for site in grouped(settled, "site_name").values():
         runs = [list(run) for _, run in groupby(site, lambda row: row.is_accepted)]

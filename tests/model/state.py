@@ -135,7 +135,9 @@ def state_audit(data):
     locations = Counter(fields["location"] for fields in records.values() if "location" in fields)
     found = [(k, "awaiting_retry") for k, fields in stored(data).items() if fields.get("md5") == ""]
     found += [(k, "no_post_id") for k, fields in records.items() if not fields.get("id")]
-    found += [(k, "shared_location") for k, f in records.items() if locations[f.get("location")] > 1]
+    found += [
+        (k, "shared_location") for k, f in records.items() if locations[f.get("location")] > 1
+    ]
     for child in delivery_entries(data, "category", "image"):
         ids = {child.fields.get("postid"), field(records, child.parent, "id")}
         if child.parent not in records:

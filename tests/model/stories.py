@@ -33,7 +33,9 @@ def all_publishers(data):
     typed = []
     for row in data.publishers:
         name = row.pub_key.replace("publishers:", "").replace("http://", "")
-        route = {"singlephase": "single", "multiphase": "multi"}.get(lower(row.phase_type), "unrouted")
+        route = {"singlephase": "single", "multiphase": "multi"}.get(
+            lower(row.phase_type), "unrouted"
+        )
         faults = {
             "bad_pubid": integer(row.pubid) is None,
             "no_item_element": not row.item_element,
@@ -89,7 +91,9 @@ def nitf_photo(media, tidy, has_guid):
         image_guid=tidy(guid) if has_guid else None,
         file_name=tidy(name),
         title=tidy(before(name, ".")),
-        caption="".join(f"<p>{normalized(all_text(p))}</p>" for p in find(media, "media-caption/p")),
+        caption="".join(
+            f"<p>{normalized(all_text(p))}</p>" for p in find(media, "media-caption/p")
+        ),
         credit=tidy(value(media, "media-producer")),
         mimetype=tidy(attribute(last, "mime-type")) if last else None,
     )
@@ -147,7 +151,10 @@ def mapped(root, feed_type):
     if feed_type == "APV":
         post = nitf_post(root, "", lambda text: text)
         dropped = " !\"#$%&'()*,-./:;<=>@[]^{}" + BACKSLASH
-        return {**post, "guid": post["issued"] + "".join(c for c in post["title"] if c not in dropped)}
+        return {
+            **post,
+            "guid": post["issued"] + "".join(c for c in post["title"] if c not in dropped),
+        }
     if feed_type == "RSS":
         text = value(root, "description")
         return {

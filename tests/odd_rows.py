@@ -156,8 +156,10 @@ STORIES = [
     ("a*[b]", item("k")),
     ("a*[b]", item("k", text="Other")),
     ("counted", item("s")),
-    *(("linked", wire_story("w", n, RICH_NITF, ["Sport", "", "Art: Old", "sport", "Sport"]))
-      for n in (3, "007", 7, "x", 5, "+8")),
+    *(
+        ("linked", wire_story("w", n, RICH_NITF, ["Sport", "", "Art: Old", "sport", "Sport"]))
+        for n in (3, "007", 7, "x", 5, "+8")
+    ),
     *(("linked", wire_story("v", n)) for n in ("x", 2)),
     ("linked", "<entry/>"),
     ("bare", RICH_NITF),
@@ -179,7 +181,10 @@ SIGHTINGS = [
     ("odd", "", "CONTENT"),
     ("odd:reset first", None, "int", "reset"),
     ("odd:reset first", "a"),
-    *(("odd", value, "INT") for value in ("x", "3", "+5", "005", "4", " 9", "2147483648", None, "6")),
+    *(
+        ("odd", value, "INT")
+        for value in ("x", "3", "+5", "005", "4", " 9", "2147483648", None, "6")
+    ),
     *(("odd", value, mode) for value, mode in [(None, "date"), ("a", None), ("a", "date")]),
 ]
 
@@ -214,13 +219,17 @@ STATE_WRITES = [
     (NORTH + "007", "id", ""),
     (NORTH + "007", "md5", ""),
     (NORTH + "orphan:category:1", "name", "News"),
+    (NORTH + "r11", "md5", "planned"),
+    (NORTH + "r11:category:5", "id", "5"),
     ("delivered:short", "other", "x"),
 ]
 
 UPLOAD = {"post_id": 4, "postlocation": "p/4", "guid": None, "name": "a  b!.jpg", "featured": True}
 
 REQUESTS = [
-    request(1, payload=json.dumps({"title": "T", "content": AWKWARD_TEXT, "tags": [7, "8", 1.5, 7]})),
+    request(
+        1, payload=json.dumps({"title": "T", "content": AWKWARD_TEXT, "tags": [7, "8", 1.5, 7]})
+    ),
     request(2, payload='{"title":{"raw":"T"},"content":"","tags":3}', check_field="md5"),
     request(3, payload='{"title":"T"} x', check_field="id", check_value="checked"),
     request(4, "post_update", payload='[{"title":"[U]"},1]', delivered_key=NORTH + "a"),
@@ -268,9 +277,20 @@ READ_BACKS = [
 ]
 
 FAILURES = [
-    {"stage": "delivery", "feed_key": "feeds:new", "content_key": "content:local:a",
-     "delivered_key": NORTH + "a", "sub_key": "subscribers:north:town", "note_text": "f(x); g"},
-    {"stage": "story_reader", "content_key": "content:local:007", "tuple_text": "", "host_name": ""},
+    {
+        "stage": "delivery",
+        "feed_key": "feeds:new",
+        "content_key": "content:local:a",
+        "delivered_key": NORTH + "a",
+        "sub_key": "subscribers:north:town",
+        "note_text": "f(x); g",
+    },
+    {
+        "stage": "story_reader",
+        "content_key": "content:local:007",
+        "tuple_text": "",
+        "host_name": "",
+    },
     {"stage": "feed_reader", "feed_key": "feeds:town", "content_key": "content:untouched"},
     {"stage": "feed_reader", "feed_key": "feeds:town", "exception_text": "Timeout\n\tat step"},
     {"stage": "Delivery", "feed_key": "feeds:untouched"},

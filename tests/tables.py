@@ -106,7 +106,8 @@ def reply(request_id, code, body=None, location=None, attempt=1):
 
 
 def item(guid, title="A title", text="Some text"):
-    return f"<item><guid>{guid}</guid><title>{title}</title><description>{text}</description></item>"
+    texts = f"<title>{title}</title><description>{text}</description>"
+    return f"<item><guid>{guid}</guid>{texts}</item>"
 
 
 def entry(guid, mark, *links):
@@ -115,7 +116,9 @@ def entry(guid, mark, *links):
     return f"<entry>{identity}{enclosures}</entry>"
 
 
-def nitf(headline, content='<block id="Main"><p>Text</p></block>', head="", norm="20250304T091500Z"):
+def nitf(
+    headline, content='<block id="Main"><p>Text</p></block>', head="", norm="20250304T091500Z"
+):
     return (
         f'<nitf><head><docdata><date.issue norm="{norm}"/></docdata></head><body>'
         f"<body.head><hedline><hl1>{headline}</hl1></hedline>{head}</body.head>"

@@ -115,7 +115,9 @@ def test_the_subject_tagger_is_right_on_most_held_out_stories(spark, large, tmp_
 def test_the_change_forecast_beats_chance_on_later_polls(spark, large, tmp_path):
     forecast = models.feed_change_forecast(spark, large.folder, str(tmp_path))
     later = [p for p in feeds.feed_gate(large) if p.fetched_at >= models.DEFAULT_CUTOFF]
-    examples = [poll.plus(changed=poll.status == "updated") for poll in later if poll.status != "new"]
+    examples = [
+        poll.plus(changed=poll.status == "updated") for poll in later if poll.status != "new"
+    ]
     assert_rows(forecast.drop("change_probability"), examples)
     area = area_under_roc(rows_of(forecast), "changed", "change_probability")
     assert area >= 0.70

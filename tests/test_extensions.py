@@ -8,6 +8,7 @@ import pytest
 
 from tests import model
 from tests.compare import assert_rows, rows_of
+from tests.model.data import normalized, parse, value
 from tests.tables import arrival, item, publisher, write_tables
 from wiredesk.mappings import FeedType, constant, text
 from wiredesk.mappings.built_in import RSS_WITH_LEAD_EXCERPT
@@ -29,9 +30,11 @@ def test_a_feed_type_is_checked_when_it_is_defined():
 
 def test_a_built_in_type_can_be_varied(spark, tmp_path):
     story = arrival(1, "town", item("g", text="In 2025 " + "x" * 30))
-    inputs = Inputs(spark, write_tables(tmp_path, publishers=[publisher("town")], story_docs=[story]))
-    post = Arrivals(inputs, ["excerpt"], feed_types={"RSS": RSS_WITH_LEAD_EXCERPT}).readable().first()
-    assert post.excerpt == "In 2025 " + "x" * 17
+    inputs = Inputs(
+        spark, write_tables(tmp_path, publishers=[publisher("town")], story_docs=[story])
+    )
+    arrivals = Arrivals(inputs, ["excerpt"], feed_types={"RSS": RSS_WITH_LEAD_EXCERPT})
+    assert arrivals.readable().first().excerpt == "In 2025 " + "x" * 17
 
 
 def test_posts_can_keep_their_last_image_only(spark, data):
@@ -55,10 +58,14 @@ def test_the_example_stylesheets_agree_with_the_rules(spark, data):
     rows = rows_of(stories.stylesheet_transform(spark, data.folder))
     assert len(rows) == len(data.story_docs)
     transformed = {row["arrival_id"]: row for row in rows if row["status"] == "ok"}
-    assert transformed.keys() == {k for k, row in by_rules.items() if row.feed_type in ("RSS", "Atom")}
-    for arrival_id, row in transformed.items():
-        assert row["post_title"] == model.data.normalized(by_rules[arrival_id].title)
-        assert row["content"].startswith(by_rules[arrival_id].content)
+    assert transformed.keys() >= by_rules.keys()
+    for arrival_id, post in by_rules.items():
+        row = transformed[arrival_id]
+        assert row["post_title"] == normalized(post.title)
+        if post.feed_type in ("RSS", "Atom"):
+            assert row["content"].startswith(post.content)
+        if post.feed_type in ("GenericXML", "Migration"):
+            assert row["content"] == value(parse(post.story_xml), "body")
 
 
 def test_stylesheets_see_namespaces_and_fail_row_by_row(spark, tmp_path):
@@ -95,10 +102,15 @@ def test_stylesheets_see_namespaces_and_fail_row_by_row(spark, tmp_path):
     ],
 )
 def test_story_files_read_back_exactly(spark, tmp_path, write, read):
-    values = ["", " ", " a\r\n\tb ", "007", "null", "&amp;<story>]]>\"'\\", "🌧"]
+    awkward = ["", " ", " a\r\n\tb ", "007", "null", "&amp;<story>]]>\"'\\", "🌧"]
     rows = [
-        {"arrival_id": number, "guid": value, "title": value, "subjects": [value, "", value][:number]}
-        for number, value in enumerate(values)
+        {
+            "arrival_id": number,
+            "guid": odd,
+            "title": odd,
+            "subjects": [odd, "", odd][:number],
+        }
+        for number, odd in enumerate(awkward)
     ]
     schema = "arrival_id bigint, guid string, title string, subjects array<string>"
     write(spark.createDataFrame(rows, schema), f"{tmp_path}/stories")

@@ -17,12 +17,23 @@ from wiredesk.functions.xml_reader import Each, First, OwnText
 # Each example is a whole column, so a few of them cover hundreds of values.
 few_columns = settings(max_examples=3, deadline=None, derandomize=True, database=None)
 
-PIECES = [*" \t\r\n\v-._\"<aZ7+é🌧", chr(0xFFFD), chr(0x7F), BACKSLASH, "u2019", "u00bb", "php", "25"]
+PIECES = [
+    *" \t\r\n\v-._\"<aZ7+é🌧",
+    chr(0xFFFD),
+    chr(0x7F),
+    BACKSLASH,
+    "u2019",
+    "u00bb",
+    "php",
+    "25",
+]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=150)
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.sampled_from(["", "x", "[1]", '{"id":2}']),
-    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.sampled_from(["id", "x"]), inner),
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(
+        st.sampled_from(["id", "x"]), inner
+    ),
     max_leaves=3,
 )
 JSON_TEXTS = st.lists(
@@ -70,15 +81,27 @@ def test_json_member_agrees_with_the_model(spark, values):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.hyphenate, {"My  Photo (1)!.jpg": "My-Photo-1.jpg", ".php5.": ".php5_.", "a.js.": "a.js."}),
-        (text.to_int, {"+7": 7, "007": 7, "-2147483648": -(2**31), "2147483648": None, "7\n": None}),
-        (text.encode_entities, {"a\n\nb": "a&#10;b", "🌧": "&#127783;", BACKSLASH + "u00BD": " 1/2"}),
+        (
+            text.hyphenate,
+            {"My  Photo (1)!.jpg": "My-Photo-1.jpg", ".php5.": ".php5_.", "a.js.": "a.js."},
+        ),
+        (
+            text.to_int,
+            {"+7": 7, "007": 7, "-2147483648": -(2**31), "2147483648": None, "7\n": None},
+        ),
+        (
+            text.encode_entities,
+            {"a\n\nb": "a&#10;b", "🌧": "&#127783;", BACKSLASH + "u00BD": " 1/2"},
+        ),
         (lambda t: text.encode_entities(t, collapse_repeats=False), {"éé": "&#233;&#233;"}),
         (lambda t: text.encode_entities(t, keep_controls=True), {"\n\né": "\n\n&#233;"}),
         (lambda t: text.substring_before(t, "25"), {"In 2025": "In 20", "none": "", None: None}),
         (lambda t: text.substring_after(t, ":"), {"a:b:c": "b:c", "none": "", None: None}),
         (text.quote_for_json, {'a"b': r"a\"b", r"a\"b": r'a\\"b', r"a\\b": r"a\\b"}),
-        (lambda t: keys.make_key(F.lit("k"), t), {"http://x/https://y": "k:x/https://y", None: "k:null"}),
+        (
+            lambda t: keys.make_key(F.lit("k"), t),
+            {"http://x/https://y": "k:x/https://y", None: "k:null"},
+        ),
         (lambda t: json_object(b=t, a=F.lit(1)), {"</": '{"b":"</","a":1}', None: '{"a":1}'}),
     ],
 )
@@ -133,4 +156,6 @@ def test_fields_are_read_by_local_name_in_document_order(spark):
 
 def test_deep_nesting_does_not_stop_the_reader(spark):
     document = "<a>" * 50_000 + "x" + "</a>" * 50_000
-    assert apply(spark, lambda c: xml.read_fields(c, text=First("a")), [document]) == [{"text": "x"}]
+    assert apply(spark, lambda c: xml.read_fields(c, text=First("a")), [document]) == [
+        {"text": "x"}
+    ]

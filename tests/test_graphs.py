@@ -41,9 +41,11 @@ def test_page_rank_with_a_cycle_and_dangling_nodes(spark):
     ranked = page_rank(
         spark.createDataFrame([(node,) for node in weights], "node string"),
         spark.createDataFrame(edges, "source string, target string, weight int"),
-        rounds=6,
+        iterations=6,
+    )
+    assert {row["node"]: row["score"] for row in rows_of(ranked)} == pytest.approx(
+        scores, abs=1e-12
     )
-    assert {row["node"]: row["score"] for row in rows_of(ranked)} == pytest.approx(scores, abs=1e-12)
 
 
 def test_overlap_is_exact_when_a_story_is_cut_into_tiles(spark):
@@ -57,7 +59,12 @@ def test_overlap_is_exact_when_a_story_is_cut_into_tiles(spark):
     )
     leads = Counter(pair for lineup in lineups for pair in combinations(lineup, 2))
     expected = [
-        {"feed_a": a, "feed_b": b, "shared_stories": leads[a, b] + leads[b, a], "a_first": leads[a, b]}
+        {
+            "feed_a": a,
+            "feed_b": b,
+            "shared_stories": leads[a, b] + leads[b, a],
+            "a_first": leads[a, b],
+        }
         for a, b in combinations(sorted(feeds), 2)
     ]
     assert_rows(feed_overlap(stories, block_size=4).drop("jaccard"), expected)

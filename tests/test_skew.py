@@ -138,3 +138,9 @@ def test_a_key_with_many_rows_and_many_partners_is_salted(spark, configure):
 def test_queries_give_the_same_rows_when_keys_are_sliced(spark, slice_at, data, name):
     slice_at(2)
     assert_rows(QUERIES[name](spark, data.folder), model.expected(name, data))
+
+
+@pytest.mark.parametrize("name", ["delivery_resume", "failure_recovery", "state_merge"])
+def test_queries_give_the_same_rows_when_no_table_is_small(spark, configure, data, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_rows(QUERIES[name](spark, data.folder), model.expected(name, data))

@@ -67,9 +67,10 @@ def _record(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Log new failures and reset the digests they concern."""
+    """Log new failures, and have the next poll retry them and the posts that were refused."""
     inputs, store = _folders(spark, args)
     feedback.recover(inputs.failures, store)
+    feedback.requeue_refused(inputs, store)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--state", help="folder of the saved state (default: the output)")
         return options
 
-    deliver, stream, ingest = job("deliver", _deliver), job("stream", _stream), job("ingest", _ingest)
+    deliver = job("deliver", _deliver)
+    stream = job("stream", _stream)
+    ingest = job("ingest", _ingest)
     for options in (deliver, stream):
         options.add_argument("--pattern", default="publishers:*", help="glob over publisher keys")
     for options in (deliver, ingest):

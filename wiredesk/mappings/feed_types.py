@@ -111,10 +111,10 @@ def _apply(
         _layout(index, name, tuple((c, rules[c]) for c in ("guid", *columns) if c in rules))
         for index, (name, rules) in enumerate(rules_by_type.items())
     ]
-    mapped = {
-        name: F.coalesce(*(own.values[name] for own in layouts if name in own.values), _missing(name))
-        for name in columns
-    }
+    mapped = {}
+    for name in columns:
+        by_type = [layout.values[name] for layout in layouts if name in layout.values]
+        mapped[name] = F.coalesce(*by_type, _missing(name))
     choice = F.coalesce(*(layout.choice for layout in layouts), null("int"))
     raw = read_one_of(xml, [layout.record for layout in layouts], choice) if layouts else null()
     return (

@@ -1,8 +1,8 @@
 """Mapping stories by the user's own XSLT stylesheets instead of by rules.
 
-A folder holds one stylesheet per feed type and stage, named ``<feed type>_<stage>.xslt``. Each
-writes a record: a root of any name with the child elements of ``STORY_RECORD`` or
-``POST_RECORD``. Other elements are ignored, and absent ones give null.
+A folder holds one stylesheet per feed type and stage, named ``<feed type>_<stage>.xslt``, and may
+hold ``Default_<stage>.xslt`` for all other types. Each writes a record: a root of any name with the
+child elements of ``STORY_RECORD`` or ``POST_RECORD``. Others are ignored, and absent ones are null.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.columns import ColumnOrName, null
+from wiredesk.functions.columns import ColumnOrName, or_empty
 from wiredesk.functions.xslt import apply_stylesheet
 from wiredesk.mappings.feed_types import image
 
+FALLBACK = "Default"
+
 STORY_RECORD = """
     guid string, title string, updateTest string, viewURI string,
     subjects struct<subject: array<string>>, storyLinks struct<storyLink: array<string>>"""
@@ -89,11 +91,12 @@ def transform_stories(
 
     def transformed(sheets: Mapping[str, str]) -> Column:
         by_type = [F.when(F.col("feed_type") == name, sheet) for name, sheet in sheets.items()]
-        return apply_stylesheet(texts.sparkSession, F.coalesce(*by_type, null()), "story_text")
+        fallback = F.when(F.isnotnull("feed_type"), F.lit(sheets.get(FALLBACK)).cast("string"))
+        sheet = F.coalesce(*by_type, fallback)
+        return apply_stylesheet(texts.sparkSession, sheet, or_empty("story_text"))
 
-    has_sheet = F.col("feed_type").isin(*story_sheets, *post_sheets).eqNullSafe(True)
-    no_text = F.when(has_sheet & F.isnull("story_text"), "no text")
-    error = F.coalesce(no_text, "_story.error", "_post.error")
+    has_sheet = F.isnotnull("_story") | F.isnotnull("_post")
+    error = F.coalesce("_story.error", "_post.error")
     status = F.when(~has_sheet, "no_stylesheet").when(error.isNull(), "ok").otherwise("failed")
     return (
         texts.withColumns({"_story": transformed(story_sheets), "_post": transformed(post_sheets)})

@@ -21,7 +21,7 @@ PROBABILITY_DIGITS = 6
 
 @dataclass(frozen=True)
 class Examples:
-    """A table of ids, the ``moment`` of prediction, a ``features`` array and a boolean ``label``."""
+    """Ids, the ``moment`` of prediction, a ``features`` array and a boolean ``label``."""
 
     rows: DataFrame
     feature_count: int

@@ -45,7 +45,8 @@ def train(stories: DataFrame, path: str) -> None:
     lifts = counts.agg(F.log1p(F.count("*") / SMOOTHING).alias("lift"))
     lifts.select("word", "subject", _exact("lift")).write.parquet(f"{path}/words")
 
-    vocabulary = stories.sparkSession.read.parquet(f"{path}/words").select("word").distinct().count()
+    saved = stories.sparkSession.read.parquet(f"{path}/words")
+    vocabulary = saved.select("word").distinct().count()
     mass = F.sum(F.size("words")) + SMOOTHING * max(vocabulary, 1)
     subjects = stories.groupBy(subject).agg(
         F.log(F.count("*")).alias("prior"), F.log(SMOOTHING / mass).alias("unseen")

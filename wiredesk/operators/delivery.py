@@ -44,7 +44,7 @@ def with_stored_delivery(pairs: DataFrame, state: State | None) -> DataFrame:
     stored_value = F.coalesce(
         *(F.when(F.col("check_field") == field, F.col(name)) for name, field in checks.items())
     )
-    records = stored_for(state.under("delivered:"), pairs, "delivered_key", post_id="id", **checks)
+    records = stored_for(state, pairs, "delivered_key", post_id="id", **checks)
     found = lookup(pairs, records, ["delivered_key"])
     return found.withColumn("stored_value", stored_value).drop(*checks)
 
@@ -94,7 +94,7 @@ def unattached_categories(
     firsts = first_per_key(keyed, ["category_key"], [*order, "sub_key"])
     if state is None:
         return firsts
-    attached = stored_for(state.under("delivered:"), keyed, "category_key", id="id")
+    attached = stored_for(state, keyed, "category_key", id="id")
     return firsts.join(attached, "category_key", "left_anti")
 
 
@@ -118,7 +118,8 @@ def uploadable_images() -> Column:
 
         return F.filter(images, is_first)
 
-    return evaluate_once(F.filter(numbered, lambda image: image["source_url"] != ""), without_repeats)
+    addressed = F.filter(numbered, lambda image: image["source_url"] != "")
+    return evaluate_once(addressed, without_repeats)
 
 
 def images_to_upload(
@@ -135,7 +136,7 @@ def images_to_upload(
     )
     if state is None:
         return uploads
-    recorded = stored_for(state.under("delivered:"), uploads, "image_key", media_id="id")
+    recorded = stored_for(state, uploads, "image_key", media_id="id")
     return (
         uploads.join(recorded, "image_key", "left")
         .where((or_empty("image_guid") == "") | F.isnull("media_id"))
@@ -160,7 +161,7 @@ def recorded_pairs(pairs: DataFrame, state: State) -> DataFrame:
 
 
 def accept_updates(recorded: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The ``recorded_pairs`` that supersede the site's version, with the ``old_value`` they replace.
+    """The ``recorded_pairs`` that supersede the site's version, with its ``old_value``.
 
     Here every accepted version becomes the standard for the next, as it is posted.
     """

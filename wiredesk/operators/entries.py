@@ -12,9 +12,10 @@ from wiredesk.functions.columns import ColumnOrName, or_empty
 from wiredesk.functions.text import join_lines
 from wiredesk.mappings import BUILT_IN, FeedTypes, map_entries
 from wiredesk.operators.gates import NEW, SAME, UPDATED
-from wiredesk.operators.joins import lookup
+from wiredesk.operators.joins import last_per_key, lookup
 from wiredesk.operators.ordered import latest, look_back
 from wiredesk.operators.registry import MULTI
+from wiredesk.operators.state import field_writes
 
 ITEM_ORDER = ("poll_id", "pos")
 
@@ -41,7 +42,7 @@ def read_entries(
 
 
 def attach_documents(rows: DataFrame, linked_docs: DataFrame) -> DataFrame:
-    """Add the ``document`` last downloaded from each row's ``source_url``, with its lines joined."""
+    """Add the ``document`` last downloaded from each row's ``source_url``, in one line."""
     last_body = join_lines(F.max_by("body", "fetch_id")).alias("document")
     documents = _downloads(linked_docs).groupBy("source_url").agg(last_body)
     return lookup(rows, documents, ["source_url"])
@@ -83,6 +84,17 @@ def due_for_loading(gated: DataFrame) -> DataFrame:
     return gated.where(F.col("status").isin(NEW, UPDATED, MISSING))
 
 
+def entry_writes(loaded: DataFrame) -> DataFrame:
+    """State rows for loaded entries: each one's mark and address, and each story's entry."""
+
+    def writes(key: str, **fields: str) -> DataFrame:
+        last = last_per_key(loaded.select(key, *ITEM_ORDER, *fields.values()), [key], ITEM_ORDER)
+        return field_writes(last, key, fields, log="feed_polls", write_id="poll_id")
+
+    marks = writes("entry_key", updateTest="update_test", sourceURL="source_url")
+    return marks.unionByName(writes("content_key", entryKey="entry_key"))
+
+
 def concat_links(entries: DataFrame, linked_docs: DataFrame) -> DataFrame:
     """Join all documents that each entry links to, in link order.
 

@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.columns import ColumnOrName, as_column, null
 from wiredesk.functions.text import replace_each
-from wiredesk.operators.gates import RESET
-from wiredesk.operators.state import FIELD_KEY, State
-
-# The stages whose failure calls for reading the feed again, and those that concern a story too.
-FEED_STAGES = ("feed_reader", "single_phase", "multi_phase")
-STORY_STAGES = ("story_reader", "subscriber")
-DELIVERY_STAGE = "delivery"
 
 
 def set_aside(
@@ -61,48 +54,6 @@ def log_entries(failures: DataFrame) -> DataFrame:
     )
 
 
-def recovery_changes(failures: DataFrame, state: State) -> DataFrame:
-    """The fields to change, with ``old_value`` and ``new_value``, so that failed work is retried.
-
-    A failure resets the digests of the feed, story and delivery that it concerns. A failed
-    delivery resets only digests that exist, and also removes the story's field that is named
-    after the subscription. Failures are reduced per field before they meet the state.
-    """
-    stage = F.col("stage")
-    in_delivery = stage == DELIVERY_STAGE
-
-    def effect(applies: Column, key: str, field: Column, removes: bool = False) -> Column:
-        return F.struct(
-            F.when(applies, F.col(key)).alias("state_key"),
-            field.alias("field_name"),
-            (~in_delivery).alias("creates"),
-            F.lit(removes).alias("removes"),
-        )
-
-    digest = F.lit("md5")
-    effects = F.array(
-        effect(stage.isin(*FEED_STAGES, *STORY_STAGES, DELIVERY_STAGE), "feed_key", digest),
-        effect(stage.isin(*STORY_STAGES, DELIVERY_STAGE), "content_key", digest),
-        effect(in_delivery, "delivered_key", digest),
-        effect(in_delivery, "content_key", F.col("sub_key"), removes=True),
-    )
-    affected = failures.select(F.inline(effects)).dropna(subset=list(FIELD_KEY))
-    wanted = affected.groupBy(*FIELD_KEY).agg(
-        F.bool_or("creates").alias("creates"), F.bool_or("removes").alias("removes")
-    )
-    stored = state.for_keys(affected, "state_key").fields()
-    is_reset = ~F.col("removes") & (F.col("creates") | F.isnotnull("field_value"))
-    return (
-        wanted.join(stored, list(FIELD_KEY), "left")
-        .select(
-            *FIELD_KEY,
-            F.col("field_value").alias("old_value"),
-            F.when(is_reset, RESET).alias("new_value"),
-        )
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-    )
-
-
 def _log_time(moment: str) -> Column:
     """Like ``Mon Mar 03 09-05-07 UTC 2025``.
 

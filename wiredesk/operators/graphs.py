@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of aggregations and joins. No round gathers a node's neighbours."""
+"""Graph algorithms as repeated aggregations and joins. None gathers a node's neighbours."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wiredesk.operators.joins import lookup
 from wiredesk.sources.scratch import materialize
 
-_ROUNDS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of nodes. Large-star and small-star steps alternate until the graph
     is a forest of stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
-    which takes a number of rounds logarithmic in the length of the longest chain.
+    which takes a number of iterations logarithmic in the length of the longest chain.
     """
     links = materialize(_downwards(edges))
     while not _is_star_forest(links):
@@ -24,33 +24,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "root")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float = 0.85) -> DataFrame:
-    """Add the weighted PageRank ``score`` to ``nodes``, after a fixed number of rounds.
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85
+) -> DataFrame:
+    """Add the weighted PageRank ``score`` to ``nodes``, after a fixed number of iterations.
 
-    In each round all nodes get the same part of the score that no edge carries. Measuring that
-    part would take an action per round. But the iteration is linear, so the rounds instead follow
-    one unit from every node along the edges, and the even parts are weighed in at the end.
+    In each iteration all nodes get the same part of the score that no edge carries. Measuring that
+    part would take an action every time. But the method is linear, so this follows one unit from
+    every node along the edges instead, and weighs the even parts in at the end.
 
     Args:
         nodes: one row per ``node``.
         edges: ``source``, ``target`` and ``weight``. A node without edges gives to all evenly.
     """
-    arrivals = _follow_units(nodes.select("node"), edges, rounds, damping)
-    by_round = [F.col("arrived")[steps] for steps in range(rounds + 1)]
-    node_count, *underway = arrivals.agg(*map(F.sum, by_round)).first()
+    arrivals = _follow_units(nodes.select("node"), edges, iterations, damping)
+    by_iteration = [F.col("arrived")[steps] for steps in range(iterations + 1)]
+    node_count, *underway = arrivals.agg(*map(F.sum, by_iteration)).first()
     if node_count is None:
         return nodes.withColumn("score", F.lit(0.0))
 
-    # A round's even part is what makes the scores add up to 1, given those of earlier rounds.
+    # An iteration's even part is what makes the scores add up to 1, given the earlier ones.
     even_parts: list[float] = []
-    for _ in by_round:
+    for _ in by_iteration:
         carried = sum(part * units for part, units in zip(reversed(even_parts), underway))
         even_parts.append((1 - carried) / node_count)
-    score = sum(part * arrived for part, arrived in zip(reversed(even_parts), by_round))
+    score = sum(part * arrived for part, arrived in zip(reversed(even_parts), by_iteration))
     return nodes.join(arrivals.select("node", score.alias("score")), "node")
 
 
-def _follow_units(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
+def _follow_units(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Per node, how much ``arrived`` after 0, 1, ... steps when each node sends out one unit."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = lookup(edges, totals, ["source"]).select(
@@ -58,7 +60,7 @@ def _follow_units(nodes: DataFrame, edges: DataFrame, rounds: int, damping: floa
         "target",
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
-    # An edge without a share, from each node to itself, takes the node's history to the next round.
+    # An edge without a share, from each node to itself, takes the node's history along.
     stays = nodes.withColumn("target", F.col("node"))
     moves = materialize(shares.unionByName(stays, allowMissingColumns=True))
     history = F.first(F.when(F.isnull("share"), F.col("arrived")), ignorenulls=True)
@@ -66,10 +68,10 @@ def _follow_units(nodes: DataFrame, edges: DataFrame, rounds: int, damping: floa
     extended = F.array_append(history, inflow).alias("arrived")
 
     arrivals = nodes.withColumn("arrived", F.array(F.lit(1.0)))
-    for done in range(1, rounds + 1):
+    for done in range(1, iterations + 1):
         sent = lookup(moves, arrivals, ["node"], "inner")
         arrivals = sent.groupBy(F.col("target").alias("node")).agg(extended)
-        if done % _ROUNDS_PER_PLAN == 0 or done == rounds:
+        if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
             arrivals = materialize(arrivals)
     return arrivals
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.sources.tables import table_bytes
@@ -29,6 +29,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """A large table without the rows whose ``column`` is not among the ``wanted`` values.
+
+    This spares a small batch from shuffling all of history. A small table is returned whole, as
+    the filter would cost more than it saves, so callers must still join for their exact rows.
+    """
+    if _is_small(table):
+        return table
+    return lookup(table, wanted.toDF(column).distinct(), [column], "left_semi")
+
+
 def multiply(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """Inner join in which a key may have both many ``rows`` and many ``partners``.
 
@@ -36,8 +47,7 @@ def multiply(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     ``partners``, which must be a table, is broadcast if its files are within Spark's limit, and the
     rows stay spread as they are. Otherwise the rows of the keys with most partners are salted.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if table_bytes(partners) <= limit:
+    if _is_small(partners):
         return rows.join(F.broadcast(partners), key)
 
     salts = F.least(F.ceil(F.count("*") / PARTNERS_PER_SALT), F.lit(MAX_SALTS))
@@ -71,7 +81,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(F.max_by, rows, keys, order)
 
 
-def _pick(extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _is_small(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return table_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def _pick(
+    extreme: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
     picked = extreme(others, F.struct(*order)).alias("_picked")
     return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")

@@ -23,7 +23,7 @@ from wiredesk.operators.joins import lookup
 SLICE_ROWS_SETTING = "spark.wiredesk.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Bounds the cut points that reach the Spark driver, and the carry table that is broadcast.
+# Bounds the cut points that are collected, and the carry table that is broadcast.
 MAX_SLICES = 20_000
 
 # Slicing costs a second scan, so a key is cut only if it outweighs this many average partitions.

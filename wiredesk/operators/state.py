@@ -16,11 +16,21 @@ from wiredesk.functions import keys
 from wiredesk.functions.columns import ColumnOrName, as_column, or_empty
 from wiredesk.functions.text import to_int
 from wiredesk.operators.gates import content_status
-from wiredesk.operators.joins import last_per_key, lookup
+from wiredesk.operators.joins import last_per_key, lookup, prefilter
 
 FIELD_KEY = ("state_key", "field_name")
 STATE_COLUMNS = (*FIELD_KEY, "field_value", "written_by", "write_id")
 
+# How the keys in each of these columns start. Testing for that lets a scan skip the other keys.
+_KEY_PREFIXES = {
+    "feed_key": "feeds:",
+    "entry_key": "content:",
+    "content_key": "content:",
+    "delivered_key": "delivered:",
+    "category_key": "delivered:",
+    "image_key": "delivered:",
+}
+
 
 @dataclass(frozen=True)
 class State:
@@ -56,10 +66,9 @@ class State:
         """The keys of delivered stories, without their categories and images."""
         return self.under("delivered:").where(keys.delivery_part("state_key") == "record")
 
-    def for_keys(self, rows: DataFrame, key: ColumnOrName) -> State:
-        """The keys that ``rows`` mention."""
-        wanted = rows.select(as_column(key).alias("state_key")).distinct()
-        return State(lookup(self.versions, wanted, ["state_key"], "left_semi"), self.version)
+    def for_keys(self, rows: DataFrame, key: str) -> State:
+        """At least the keys in column ``key`` of ``rows``; of a large state, no others."""
+        return State(prefilter(self.versions, "state_key", rows.select(key)), self.version)
 
     def latest(self) -> DataFrame:
         """The deciding write of every field, deletions included."""
@@ -94,8 +103,10 @@ class State:
 
 
 def stored_for(state: State | None, rows: DataFrame, key: str, **columns: str) -> DataFrame | None:
-    """``State.records`` for the keys in column ``key`` of ``rows``; None without a state."""
-    return None if state is None else state.for_keys(rows, key).records(key, **columns)
+    """``State.records`` for at least the keys in column ``key``; None without a state."""
+    if state is None:
+        return None
+    return state.under(_KEY_PREFIXES.get(key, "")).for_keys(rows, key).records(key, **columns)
 
 
 def field_writes(
@@ -107,7 +118,7 @@ def field_writes(
     write_id: str,
     more: Column | None = None,
 ) -> DataFrame:
-    """State rows that set ``fields`` of ``key`` for each row. Null names and values are skipped.
+    """State rows that set ``fields`` of ``key`` for each row. Writes with a null are skipped.
 
     Args:
         log: the input table whose row, with the id in column ``write_id``, causes the writes.
@@ -122,7 +133,7 @@ def field_writes(
         F.inline(entries),
         F.lit(log).alias("written_by"),
         F.col(write_id).cast("long").alias("write_id"),
-    ).dropna(subset=["field_name", "field_value"])
+    ).dropna(subset=[*FIELD_KEY, "field_value"])
 
 
 def newer_journal_writes(journal: State, state: State | None) -> DataFrame:

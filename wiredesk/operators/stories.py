@@ -23,7 +23,7 @@ READER_SETTINGS = ("pubid", "feed_type", "source_type", "item_element", "item_ou
 RECORD_COLUMNS = ("read_status", "rejected_text", "guid", "content_key", "story_md5")
 
 # The fields of a story's state that no category may take the name of.
-_RESERVED_FIELDS = ("md5", "title", "viewuri", "updateTest", "sourceURL")
+_RESERVED_FIELDS = ("md5", "title", "viewuri", "updateTest", "sourceURL", "entryKey")
 
 
 def restore_root(story_xml: ColumnOrName) -> Column:
@@ -124,7 +124,7 @@ def attribute_stories(changed: DataFrame, publishers: DataFrame, order: Sequence
 
 
 def story_writes(attributed: DataFrame, log: str, write_id: str) -> DataFrame:
-    """State rows for ``attribute_stories``: digest, title, view address and a field per category."""
+    """State rows for ``attribute_stories``: digest, title, view address and categories."""
     fields = {"md5": "story_md5", "title": "title", "viewuri": "view_uri"}
     categories = F.filter(F.map_entries("feeds"), lambda feed: ~feed["key"].isin(*_RESERVED_FIELDS))
     return field_writes(

@@ -166,7 +166,8 @@ class Delivery:
 class FeedDelivery:
     """The whole job: from landed polls to the outbox, one batch at a time.
 
-    Planned requests count as delivered. ``plans.feedback`` folds in what the sites really answer.
+    Planned requests count as delivered. ``plans.feedback`` records what the sites then accept, and
+    has what they refuse planned again.
 
     Attributes:
         pattern: a glob over publisher keys that picks the feeds to run.
@@ -198,7 +199,9 @@ class FeedDelivery:
         planned = Delivery.of_ingest(ingest, self.subscriber_types)
         batch = delivery_batch(ingest, planned)
         if check_registries:
-            scanned = registry.scan_publishers(self.inputs.publishers, self.pattern, self.feed_types)
+            scanned = registry.scan_publishers(
+                self.inputs.publishers, self.pattern, self.feed_types
+            )
             faults = [registry.rejected(scanned), fanout.invalid_routes(planned.routes)]
             batch[tables.ERRORS] = union_all([batch[tables.ERRORS], *faults])
         return batch

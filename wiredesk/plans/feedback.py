@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.columns import null
-from wiredesk.operators import errors, replies
+from wiredesk.operators import errors, recovery, replies
 from wiredesk.operators.joins import lookup
-from wiredesk.operators.state import FIELD_KEY
+from wiredesk.operators.state import State
 from wiredesk.plans import tables
 from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store, Table
@@ -63,32 +62,55 @@ def recover(failures: DataFrame, store: Store) -> DataFrame:
 
     A failure is applied once, so that it cannot undo the retry that it caused.
     """
-    state = tables.saved_state(store)
-    if state is None:
-        raise ValueError(f"{store.state.path} holds no state to recover")
+    state = _required_state(store)
     unapplied = tables.APPLIED_FAILURES.untaken(store, failures)
     if unapplied is None:
-        return errors.recovery_changes(failures.where(F.lit(False)), state)
-    changes = materialize(errors.recovery_changes(unapplied, state))
+        return recovery.failure_changes(failures.where(F.lit(False)), state)
+    changes = materialize(recovery.failure_changes(unapplied, state))
     unlogged = tables.LOGGED_FAILURES.untaken(store, unapplied)
     store.commit(
         {
             **({} if unlogged is None else _log_batch(unlogged)),
-            tables.STATE: recovery_writes(changes),
+            tables.STATE: recovery.change_writes(changes, "failures"),
             **tables.APPLIED_FAILURES.entry(unapplied),
         }
     )
     return changes
 
 
-def recovery_writes(changes: DataFrame) -> DataFrame:
-    """State rows for the result of ``errors.recovery_changes``."""
-    return changes.select(
-        *FIELD_KEY,
-        F.col("new_value").alias("field_value"),
-        F.lit("failures").alias("written_by"),
-        null("long").alias("write_id"),
+def requeue_refused(inputs: Inputs, store: Store) -> DataFrame:
+    """Have the next poll plan again each post that its site refused; returns the changed fields.
+
+    A delivery is left alone if any of its posts was accepted or is still pending. A refusal is
+    acted on once, so that it cannot withdraw the post that replaces it.
+    """
+    state = _required_state(store)
+    last_post = F.max(F.struct("request_id", "content_key", "feed_key")).alias("last")
+    refused = materialize(
+        outcomes_of(inputs, "post")
+        .groupBy("delivered_key")
+        .agg(last_post, F.bool_and(F.col("outcome") == replies.FATAL).alias("all_refused"))
+        .where("all_refused")
+        .select("delivered_key", "last.*")
     )
+    unhandled = tables.REQUEUED_POSTS.untaken(store, refused)
+    if unhandled is None:
+        return recovery.requeue_changes(refused.where(F.lit(False)), state)
+    changes = materialize(recovery.requeue_changes(unhandled, state))
+    store.commit(
+        {
+            tables.STATE: recovery.change_writes(changes, "site_replies"),
+            **tables.REQUEUED_POSTS.entry(unhandled),
+        }
+    )
+    return changes
+
+
+def _required_state(store: Store) -> State:
+    state = tables.saved_state(store)
+    if state is None:
+        raise ValueError(f"{store.state.path} holds no state to recover")
+    return state
 
 
 def _log_batch(failures: DataFrame) -> dict[Table, DataFrame]:

@@ -18,7 +18,7 @@ from wiredesk.operators import entries, feeds, registry, stories
 from wiredesk.operators.entries import ITEM_ORDER
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import passed
-from wiredesk.operators.joins import last_per_key, lookup, union_all
+from wiredesk.operators.joins import last_per_key, prefilter, union_all
 from wiredesk.operators.state import State, field_writes, stored_for
 from wiredesk.plans import tables
 from wiredesk.sources.scratch import materialize, scratch_scope
@@ -56,7 +56,9 @@ class Ingest:
     @cached_property
     def publishers(self) -> DataFrame:
         """The publishers whose polls are read."""
-        return registry.usable_publishers(self.inputs.publishers) if self.only is None else self.only
+        if self.only is not None:
+            return self.only
+        return registry.usable_publishers(self.inputs.publishers)
 
     @cached_property
     def poll_index(self) -> DataFrame:
@@ -94,8 +96,8 @@ class Ingest:
         """The downloads. A later batch needs few of them, and picks those out first."""
         if self.state is None:
             return self.inputs.linked_docs
-        urls = self.items.where("is_entry").select(F.col("source_url").alias("url")).distinct()
-        return lookup(self.inputs.linked_docs, urls, ["url"], "left_semi")
+        urls = self.items.where("is_entry").select("source_url")
+        return prefilter(self.inputs.linked_docs, "url", urls)
 
     @cached_property
     def gated_entries(self) -> DataFrame:
@@ -111,8 +113,8 @@ class Ingest:
         """The entries that are due for loading, each with its story read unless it is missing."""
         due = entries.due_for_loading(self.gated_entries).drop("links")
         documents = entries.attach_documents(due, self.linked_docs)
-        texts = documents.withColumn("story_text", stories.restore_root("document")).drop("document")
-        return materialize(stories.read_stories(texts, (), self.feed_types))
+        texts = documents.withColumn("story_text", stories.restore_root("document"))
+        return materialize(stories.read_stories(texts.drop("document"), (), self.feed_types))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -162,23 +164,20 @@ class Ingest:
         """State rows with each changed feed's last digest."""
         changed = self.gated_polls.where(passed()).select("feed_key", "poll_id", "digest")
         last = last_per_key(changed, ["feed_key"], ["poll_id"])
-        return field_writes(last, "feed_key", {"md5": "digest"}, log="feed_polls", write_id="poll_id")
+        return field_writes(
+            last, "feed_key", {"md5": "digest"}, log="feed_polls", write_id="poll_id"
+        )
 
     def state_writes(self) -> DataFrame:
         """State rows for all three gates."""
-        loaded = self.linked_stories.where(passed()).select(
-            "entry_key", *ITEM_ORDER, "update_test", "source_url"
-        )
-        entry_writes = field_writes(
-            last_per_key(loaded, ["entry_key"], ITEM_ORDER),
-            "entry_key",
-            {"updateTest": "update_test", "sourceURL": "source_url"},
-            log="feed_polls",
-            write_id="poll_id",
-        )
         attributed = stories.attribute_stories(self.stories, self.publishers, ITEM_ORDER)
-        story_writes = stories.story_writes(attributed, "feed_polls", "poll_id")
-        return union_all([self.feed_writes(), entry_writes, story_writes])
+        return union_all(
+            [
+                self.feed_writes(),
+                entries.entry_writes(self.linked_stories.where(passed())),
+                stories.story_writes(attributed, "feed_polls", "poll_id"),
+            ]
+        )
 
 
 def run_item_ingest(inputs: Inputs, store: Store) -> None:

@@ -22,6 +22,7 @@ TAKEN_STORIES = Ledger("taken_stories", "arrival_id", holds_xml=True)
 TAKEN_SIGHTINGS = Ledger("taken_sightings", "sighting_id")
 LOGGED_FAILURES = Ledger("logged_failures", "failure_id")
 APPLIED_FAILURES = Ledger("applied_failures", "failure_id")
+REQUEUED_POSTS = Ledger("requeued_posts", "request_id")
 
 
 def saved_state(store: Store) -> State | None:

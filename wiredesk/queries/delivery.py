@@ -43,7 +43,9 @@ def feed_delivery_run(
     return store.read(tables.OUTBOX).select(*ITEM_ORDER, *REQUEST_SUMMARY)
 
 
-def archive_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Deliver the article archives, and list each post complete with its images."""
     store = Store.at(spark, output_dir)
     run_archive_migration(Inputs(spark, data_dir), store)
@@ -88,8 +90,10 @@ def subscriber_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.select("pub_key", "sub_key", "site_name", F.col("route_status").alias("status"))
 
 
-def subscriber_fanout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each new or changed story with each subscription of its feed. Unservable ones are set aside."""
+def subscriber_fanout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Pair new and changed stories with their subscriptions. Unservable pairs are set aside."""
     planned = _delivery(spark, data_dir)
     Store.at(spark, output_dir).commit({tables.UNROUTED: planned.unrouted()})
     return planned.pairs.select(
@@ -112,7 +116,9 @@ def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the JSON request that creates each new post to the outbox."""
-    planned = _delivery(spark, data_dir, *CHECK_FIELDS, "subjects", *wordpress.STORY_MEMBERS.values())
+    planned = _delivery(
+        spark, data_dir, *CHECK_FIELDS, "subjects", *wordpress.STORY_MEMBERS.values()
+    )
     requests = wordpress.post_requests(
         planned.first_deliveries, planned.posts, planned.inputs.taxonomy, ARRIVAL_ORDER
     )
@@ -125,7 +131,8 @@ def post_updates(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Repost mode: plan an update of the existing post whenever a delivered story changes."""
     planned = _delivery(spark, data_dir, *CHECK_FIELDS, *wordpress.STORY_MEMBERS.values())
     stored = State.from_journal(planned.inputs.state_writes)
-    recorded = materialize(delivery.recorded_pairs(delivery.with_update_check(planned.pairs), stored))
+    checked = delivery.with_update_check(planned.pairs)
+    recorded = materialize(delivery.recorded_pairs(checked, stored))
     updates = delivery.accept_updates(recorded, ARRIVAL_ORDER)
     requests = wordpress.update_requests(updates, planned.posts, ARRIVAL_ORDER)
     Store.at(spark, output_dir).commit({tables.OUTBOX: requests})
@@ -143,7 +150,7 @@ def post_updates(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def category_attach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Attach further categories to the posts that sites already have, once each, and record them."""
+    """Attach further categories to the posts that sites have, once each, and record them."""
     planned, store = _delivery(spark, data_dir), Store.at(spark, output_dir)
     stored = tables.restore_state(store, planned.inputs.state_writes)
     posted = delivery.posted_pairs(planned.pairs, stored)

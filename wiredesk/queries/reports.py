@@ -67,7 +67,8 @@ def feed_origin_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_story_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stories that have different guids but are one story."""
-    return syndication.duplicate_groups(_identified_stories(spark, data_dir, "post_title", "content"))
+    posts = _identified_stories(spark, data_dir, "post_title", "content")
+    return syndication.duplicate_groups(posts)
 
 
 def site_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,10 @@ def approx_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.reply_latency(attempts, inputs.subscribers)
 
 
-def duplicate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each site's delivery records as sorted text, flagging those that seem to share an id."""
+def duplicate_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each site's delivery records as sorted text, flagging apparent duplicates."""
     report = audits.duplicate_report(State.from_journal(Inputs(spark, data_dir).state_writes))
     audits.write_duplicate_report(report, f"{output_dir or new_path(spark, 'report')}/duplicates")
     return report
@@ -113,7 +116,9 @@ def site_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_sites(State.from_journal(inputs.state_writes), read_posts)
 
 
-def approx_active_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct gate keys per day and so far, to size state that never expires.
 
     Each run adds its sketches to those saved in ``output_dir``, so it needs only new sightings.

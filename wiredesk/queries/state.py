@@ -44,7 +44,9 @@ def stored_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def story_attribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def story_attribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save each story's latest title and the categories and feeds that brought its versions."""
     arrivals = Arrivals(Inputs(spark, data_dir), ["title", "view_uri"])
     changed = arrivals.gated.where(passed())
@@ -54,7 +56,9 @@ def story_attribution(spark: SparkSession, data_dir: str, output_dir: str | None
     return attributed.select("content_key", "story_md5", "title", "feeds")
 
 
-def known_key_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def known_key_filter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Screen arriving stories against a saved Bloom filter of the keys that the state knows."""
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
     known = State.from_journal(inputs.state_writes).under("content:").records("key", md5="md5")
@@ -71,8 +75,19 @@ def error_log(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return store.read(tables.ERROR_LOG).drop(BATCH)
 
 
-def failure_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def failure_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Log failures and reset the digests they concern, so that the next poll tries again."""
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
     tables.restore_state(store, inputs.state_writes)
     return feedback.recover(inputs.failures, store)
+
+
+def refused_post_requeue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Change the state so that the next poll delivers again the posts that sites refused."""
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    tables.restore_state(store, inputs.state_writes)
+    return feedback.requeue_refused(inputs, store)

@@ -22,7 +22,9 @@ def duplicate_report(state: State) -> DataFrame:
     records = state.delivery_records().all_records("id", "title")
     line = F.format_string("%s, pubkey: %s title:%s", "id", "state_key", "title")
     site_name = F.split_part("state_key", F.lit(":"), F.lit(3))
-    lines = materialize(records.select("state_key", site_name.alias("site_name"), line.alias("line")))
+    lines = materialize(
+        records.select("state_key", site_name.alias("site_name"), line.alias("line"))
+    )
     start = F.lower(F.substring("line", 1, ID_PREFIX_LENGTH))
     summaries = {"lines_before": count_where(F.lit(True)), "last_start": latest(start)}
     return look_back(lines, ["site_name"], ["line", "state_key"], summaries).select(
@@ -69,7 +71,9 @@ def audit_state(state: State) -> DataFrame:
                 orphan_child=F.isnull("found"),
                 post_id_mismatch=(part == "image") & (F.col("postid") != F.col("post_id")),
             ),
-            _findings(lookup(located, shared, ["location"], "left_semi"), shared_location=F.lit(True)),
+            _findings(
+                lookup(located, shared, ["location"], "left_semi"), shared_location=F.lit(True)
+            ),
         ]
     )
 

@@ -20,9 +20,7 @@ ITEM_ID_ELEMENTS = {"RSS": "guid", "GenericXML": "cId", "Migration": "article_ui
 
 
 def feed_health(gated_polls: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Per publisher, its polls by result, its last change and how many polls have failed since
-    the last one that did not.
-    """
+    """Per publisher, its polls by result, its last change and its current run of failures."""
     failed = F.col("load_status").isin(*LOAD_FAULTS)
     last_good = gated_polls.where(~failed).groupBy("pub_key").agg(F.max("poll_id").alias("good_id"))
     counts = {
@@ -104,7 +102,11 @@ def item_changes(items: DataFrame) -> DataFrame:
         return F.min_by("digest", F.when(F.col("side_id") == F.col(poll), F.col("pos")))
 
     now, before = digest_in("poll_id"), digest_in("previous_poll_id")
-    kind = F.when(before.isNull(), "added").when(now.isNull(), "removed").when(now != before, "edited")
+    kind = (
+        F.when(before.isNull(), "added")
+        .when(now.isNull(), "removed")
+        .when(now != before, "edited")
+    )
     return (
         sides.join(named.drop("pub_key"), "side_id")
         .groupBy("poll_id", "item_id", "pub_key", "previous_poll_id")

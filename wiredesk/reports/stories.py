@@ -23,11 +23,14 @@ def story_versions(gated: DataFrame) -> DataFrame:
             "content_key", "arrival_id", "pub_key", "received_at", "story_md5", "title", "status"
         )
     )
-    numbered = look_back(arrivals, ["content_key"], ["arrival_id"], {"before": count_where(passed())})
+    numbered = look_back(
+        arrivals, ["content_key"], ["arrival_id"], {"before": count_where(passed())}
+    )
     version_no = (F.col("before") + passed().cast("long")).cast("int")
 
     # An arrival that opens a version is also the end of the one before, so it joins both groups.
-    groups = F.array_compact(F.array(version_no, F.when(passed() & (version_no > 1), version_no - 1)))
+    ended_no = F.when(passed() & (version_no > 1), version_no - 1)
+    groups = F.array_compact(F.array(version_no, ended_no))
     members = numbered.select("*", F.posexplode(groups).alias("role", "version_no"))
     is_sighting = F.col("role") == 0
     versions = members.groupBy("content_key", "version_no").agg(

@@ -10,7 +10,7 @@ from wiredesk.operators.graphs import connected_components, page_rank
 from wiredesk.operators.joins import lookup
 from wiredesk.sources.scratch import materialize
 
-ORIGIN_RANK_ROUNDS = 20
+ORIGIN_RANK_ITERATIONS = 20
 
 
 def feed_overlap(stories: DataFrame, block_size: int = 256) -> DataFrame:
@@ -43,7 +43,7 @@ def feed_overlap(stories: DataFrame, block_size: int = 256) -> DataFrame:
     return overlaps.select("feed_a", "feed_b", shared, jaccard.alias("jaccard"), "a_first")
 
 
-def feed_origin_rank(stories: DataFrame, rounds: int = ORIGIN_RANK_ROUNDS) -> DataFrame:
+def feed_origin_rank(stories: DataFrame, iterations: int = ORIGIN_RANK_ITERATIONS) -> DataFrame:
     """PageRank of feeds, where a feed points to those that had its stories before anyone else."""
     carriers = _carriers(stories)
     origins = carriers.groupBy("content_key").agg(F.min_by("pub_key", "first_id").alias("target"))
@@ -56,7 +56,7 @@ def feed_origin_rank(stories: DataFrame, rounds: int = ORIGIN_RANK_ROUNDS) -> Da
     feeds = links.groupBy(F.col("source").alias("node")).agg(
         F.sum(F.when(is_own, F.col("weight")).otherwise(0)).alias("originated")
     )
-    ranked = page_rank(feeds, links.where(~is_own), rounds)
+    ranked = page_rank(feeds, links.where(~is_own), iterations)
     return ranked.withColumnsRenamed({"node": "pub_key", "score": "origin_score"})
 
 

@@ -46,16 +46,16 @@ class Ledger:
         row_id = F.col(self.id_column)
         taken = store.versions(self.table).select(row_id)
         both = ids.unionByName(taken.toDF("taken"), allowMissingColumns=True)
-        lowest, highest, highest_taken = both.agg(F.min(row_id), F.max(row_id), F.max("taken")).first()
+        bounds = both.agg(F.min(row_id), F.max(row_id), F.max("taken"))
+        lowest, highest, highest_taken = bounds.first()
         if highest is None:
             return None
         if highest_taken is None or lowest > highest_taken:
             return rows
 
         is_older = row_id <= highest_taken
-        stragglers = ids.where(is_older).distinct().join(
-            taken.where(row_id >= lowest), self.id_column, "left_anti"
-        )
+        older_ids = ids.where(is_older).distinct()
+        stragglers = older_ids.join(taken.where(row_id >= lowest), self.id_column, "left_anti")
         if stragglers.isEmpty():
             return rows.where(~is_older) if highest > highest_taken else None
         late_rows = scan.where(is_older).join(materialize(stragglers), self.id_column)

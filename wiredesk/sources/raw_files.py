@@ -19,12 +19,12 @@ def read_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     name = F.col("_metadata.file_name")
     poll_id = F.regexp_extract(name, r"\A([0-9]+)\.xml\z", 1).try_cast("long")
+    misnamed = F.raise_error(F.concat(F.lit("no poll id in "), name))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     since_epoch = F.unix_micros("_metadata.file_modification_time")
     return files.select(
-        F.coalesce(poll_id, F.raise_error(F.concat(F.lit("no poll id in "), name))).alias("poll_id"),
+        F.coalesce(poll_id, misnamed).alias("poll_id"),
         "pub_key",
-        F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz")).alias(
-            "fetched_at"
-        ),
+        F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("fetched_at"),
         F.col("value").alias("body"),
     )

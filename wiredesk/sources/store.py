@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,7 +68,7 @@ class Store:
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None, state_dir: str | None = None) -> Store:
-        """The store in the folders given; without any, a new one in the shared checkpoint folder."""
+        """The store in the folders given; without any, a new one in the shared folder."""
         return cls(spark, output_dir or state_dir or new_path(spark, "output"), state_dir)
 
     @property
@@ -99,7 +99,8 @@ class Store:
 
     def read_last(self, table: Table) -> DataFrame:
         """Only the rows that the table's latest batch wrote."""
-        return self._read_batches(table, self.folder(table), [self.last_batch_of(table)]).drop(BATCH)
+        latest = [self.last_batch_of(table)]
+        return self._read_batches(table, self.folder(table), latest).drop(BATCH)
 
     def versions(self, table: Table) -> DataFrame:
         """A keyed table before its versions are resolved, for readers that first pick keys."""
@@ -150,7 +151,7 @@ class Store:
         paths = [(folder / f"{BATCH}={number}").path for number in batches]
         return self._reader(table).option("basePath", folder.path).parquet(*paths)
 
-    def _reader(self, table: Table):
+    def _reader(self, table: Table) -> DataFrameReader:
         schema = self._schemas.get(table)
         return self.spark.read.schema(schema) if schema else self.spark.read
 

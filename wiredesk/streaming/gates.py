@@ -43,7 +43,9 @@ def start_feed_delivery(job: FeedDelivery, landing: str, pace: Pace = Pace()) ->
     return start(polls, job.store, handle, pace)
 
 
-def start_feed_gate(inputs: Inputs, landing: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
+def start_feed_gate(
+    inputs: Inputs, landing: str, store: Store, pace: Pace = Pace()
+) -> StreamingQuery:
     """Append the polls that find their feed changed to ``CHANGED_POLLS``.
 
     The rows are whole polls plus the verdict, so that table can be another job's landing folder.

@@ -34,7 +34,9 @@ def start_reply_outcomes(
     state is one small row per request, and neither copies nor the order of arrival affect it.
     """
     requests = read_landing(store.spark, request_landing, "site_requests", pace)
-    answers = replies.counted_replies(read_landing(store.spark, reply_landing, "site_replies", pace))
+    answers = replies.counted_replies(
+        read_landing(store.spark, reply_landing, "site_replies", pace)
+    )
     summaries = (
         requests.select("request_id", "kind")
         .unionByName(answers, allowMissingColumns=True)
