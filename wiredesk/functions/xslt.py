@@ -31,11 +31,12 @@ _PREFIX = r"(?:<|\s(?=[\w.:-]++\s*+=))(?!xml(?:ns)?:)([A-Za-z_][\w.-]*+):"
 def apply_stylesheet(spark: SparkSession, stylesheet: Column, document: ColumnOrName) -> Column:
     """A struct of the stylesheet's ``output`` for the document, or else the ``error``.
 
-    Null if either is null. A stylesheet that does not compile fails the job.
+    Null if either is null. A stylesheet that does not compile fails the job. Pass a document
+    through ``declare_prefixes`` first if it may use prefixes that it does not declare.
     """
     if not spark.catalog.functionExists(_FUNCTION):
         _register(spark)
-    return F.call_udf(_FUNCTION, stylesheet, declare_prefixes(document))
+    return F.call_udf(_FUNCTION, stylesheet, document)
 
 
 def declare_prefixes(document: ColumnOrName) -> Column:

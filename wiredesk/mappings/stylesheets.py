@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.columns import ColumnOrName, or_empty
-from wiredesk.functions.xslt import apply_stylesheet
+from wiredesk.functions.columns import or_empty
+from wiredesk.functions.xslt import apply_stylesheet, declare_prefixes
 from wiredesk.mappings.feed_types import image
 
 FALLBACK = "Default"
@@ -42,9 +42,8 @@ def load_stylesheets(folder: str | Path, stage: str) -> dict[str, str]:
     }
 
 
-def bind_story(xml: ColumnOrName) -> dict[str, Column]:
+def bind_story(record: Column) -> dict[str, Column]:
     """The story columns of a ``STORY_RECORD``."""
-    record = F.from_xml(xml, STORY_RECORD, _EXACT_TEXT)
     return {
         "guid": record["guid"],
         "title": record["title"],
@@ -55,7 +54,7 @@ def bind_story(xml: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def bind_post(xml: ColumnOrName) -> dict[str, Column]:
+def bind_post(record: Column) -> dict[str, Column]:
     """The post columns of a ``POST_RECORD``."""
 
     def bind_image(raw: Column) -> Column:
@@ -69,7 +68,6 @@ def bind_post(xml: ColumnOrName) -> dict[str, Column]:
             mimetype=raw["mime-type"],
         )
 
-    record = F.from_xml(xml, POST_RECORD, _EXACT_TEXT)
     return {
         "post_date": record["date"],
         "post_title": record["title"],
@@ -93,14 +91,19 @@ def transform_stories(
         by_type = [F.when(F.col("feed_type") == name, sheet) for name, sheet in sheets.items()]
         fallback = F.when(F.isnotnull("feed_type"), F.lit(sheets.get(FALLBACK)).cast("string"))
         sheet = F.coalesce(*by_type, fallback)
-        return apply_stylesheet(texts.sparkSession, sheet, or_empty("story_text"))
+        return apply_stylesheet(texts.sparkSession, sheet, "_document")
 
     has_sheet = F.isnotnull("_story") | F.isnotnull("_post")
     error = F.coalesce("_story.error", "_post.error")
     status = F.when(~has_sheet, "no_stylesheet").when(error.isNull(), "ok").otherwise("failed")
+    records = {
+        "_story": F.from_xml("_story.output", STORY_RECORD, _EXACT_TEXT),
+        "_post": F.from_xml("_post.output", POST_RECORD, _EXACT_TEXT),
+    }
     return (
-        texts.withColumns({"_story": transformed(story_sheets), "_post": transformed(post_sheets)})
-        .withColumns({"status": status, "error": error})
-        .withColumns({**bind_story("_story.output"), **bind_post("_post.output")})
-        .drop("_story", "_post")
+        texts.withColumn("_document", declare_prefixes(or_empty("story_text")))
+        .withColumns({"_story": transformed(story_sheets), "_post": transformed(post_sheets)})
+        .withColumns({"status": status, "error": error, **records})
+        .withColumns({**bind_story(F.col("_story")), **bind_post(F.col("_post"))})
+        .drop("_document", "_story", "_post")
     )

@@ -37,16 +37,19 @@ def load_documents(polls: DataFrame) -> DataFrame:
     ).dropDuplicates(["poll_id"])
 
 
-def split_polls(polls: DataFrame, publishers: DataFrame) -> DataFrame:
-    """One row per item of each publisher's polls, with its ``pos`` in delivery order."""
+def split_polls(polls: DataFrame, publishers: DataFrame, *, distinct: bool = True) -> DataFrame:
+    """One row per item of each publisher's polls, with its ``pos`` in delivery order.
+
+    Args:
+        distinct: count a repeated poll once. That shuffles the text, so a caller that is going to
+            reduce the items had better do it afterwards.
+    """
     poll = ["poll_id", "pub_key", *ITEM_SETTINGS]
-    return (
-        _locate_items(polls, publishers, "inner")
-        .where(F.size("spans") > 0)
-        .select(*poll, xml.cut_spans("document", "spans").alias("items"))
-        .dropDuplicates(["poll_id"])
-        .select(*poll, F.posexplode("items").alias("pos", "item_xml"))
-    )
+    located = _locate_items(polls, publishers, "inner").where(F.size("spans") > 0)
+    cut = located.select(*poll, xml.cut_spans("document", "spans").alias("items"))
+    if distinct:
+        cut = cut.dropDuplicates(["poll_id"])
+    return cut.select(*poll, F.posexplode("items").alias("pos", "item_xml"))
 
 
 def index_polls(polls: DataFrame, publishers: DataFrame, how: str = "left") -> DataFrame:

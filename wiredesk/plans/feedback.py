@@ -11,21 +11,21 @@ from wiredesk.operators.state import State
 from wiredesk.plans import tables
 from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store, Table
-from wiredesk.sources.tables import Inputs
+from wiredesk.sources.tables import Inputs, spread
 
 
-def outcomes_of(inputs: Inputs, kind: str) -> DataFrame:
-    """The logged requests of one kind, with their outcomes."""
-    requests = inputs.site_requests.where(F.col("kind") == kind)
-    return replies.request_outcomes(requests, inputs.site_replies)
+def outcomes_of(inputs: Inputs, kind: str | None = None) -> DataFrame:
+    """The logged requests, of one kind or of all, with their outcomes."""
+    requests = inputs.site_requests.where(F.col("kind") == kind) if kind else inputs.site_requests
+    return replies.request_outcomes(requests, spread(inputs.site_replies, "request_id"))
 
 
 def record_posts(inputs: Inputs, store: Store) -> None:
     """Record id, location, title and check value of every post that a site has accepted."""
     with scratch_scope(inputs.spark):
         posts = inputs.site_requests.where(F.col("kind").isin(*replies.POST_KINDS))
-        titled = replies.with_post_title(posts)
-        outcomes = materialize(replies.request_outcomes(titled, inputs.site_replies))
+        answers = spread(inputs.site_replies, "request_id")
+        outcomes = materialize(replies.request_outcomes(replies.with_post_title(posts), answers))
         known = inputs.site_requests.select("request_id").distinct()
         strays = lookup(inputs.site_replies, known, ["request_id"], "left_anti").distinct()
         stray_ids = ["request_id", "attempt"]

@@ -14,7 +14,7 @@ from wiredesk.plans.ingest import Ingest
 from wiredesk.reports import audits, feeds, sites, stories, syndication, traffic
 from wiredesk.sources.scratch import new_path
 from wiredesk.sources.store import Store, Table
-from wiredesk.sources.tables import Inputs
+from wiredesk.sources.tables import Inputs, spread
 
 KEY_SKETCHES = Table("key_sketches")
 
@@ -33,7 +33,7 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each poll added, edited or dropped."""
     ingest = Ingest.of_all(Inputs(spark, data_dir))
-    return feeds.item_changes(split_polls(ingest.polls, ingest.publishers))
+    return feeds.item_changes(split_polls(ingest.polls, ingest.publishers, distinct=False))
 
 
 def story_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery records compared with what the sites really hold."""
     inputs = Inputs(spark, data_dir)
-    read_posts = replies.read_back_posts(inputs.site_posts)
+    read_posts = replies.read_back_posts(spread(inputs.site_posts, "read_id"))
     return audits.reconcile_sites(State.from_journal(inputs.state_writes), read_posts)
 
 

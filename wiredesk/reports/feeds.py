@@ -80,7 +80,7 @@ def item_changes(items: DataFrame) -> DataFrame:
     """The items that each poll ``added``, ``edited`` or ``removed``, by id.
 
     A poll is compared with the feed's previous poll that had items. Only a digest of each item is
-    shuffled: once as itself, and once as the past of the following poll.
+    shuffled: once as itself, and once as the past of the following poll. ``items`` may hold copies.
     """
     versions = materialize(
         _with_item_id(items).select(
@@ -92,6 +92,7 @@ def item_changes(items: DataFrame) -> DataFrame:
         ["pub_key"],
         ["poll_id"],
         {"previous_poll_id": latest("poll_id")},
+        distinct=True,
     )
     sides = polls.withColumn(
         "side_id", F.explode(F.array_compact(F.array("poll_id", "previous_poll_id")))
@@ -108,7 +109,7 @@ def item_changes(items: DataFrame) -> DataFrame:
         .when(now != before, "edited")
     )
     return (
-        sides.join(named.drop("pub_key"), "side_id")
+        sides.join(named.drop("pub_key").hint("merge"), "side_id")
         .groupBy("poll_id", "item_id", "pub_key", "previous_poll_id")
         .agg(kind.alias("change_kind"))
         .where(F.isnotnull("change_kind"))

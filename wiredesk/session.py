@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can be an archive dump, so the default of 4096 rows is too much to hold per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # The state of the streaming aggregations never expires, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down building the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch generates several hundred classes; keep them compiled for the next batch.

@@ -100,8 +100,8 @@ def table_bytes(scan: DataFrame) -> int:
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Share a small scan out among the cores, which Spark's 4 MB splits would leave idle.
 
-    XML compresses so well that a few megabytes are much to parse. Larger scans are left alone, so
-    their text is not shuffled.
+    XML and JSON compress so well that a few megabytes are much to parse. Larger scans are left
+    alone, so their text is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     file_bytes = table_bytes(scan)
