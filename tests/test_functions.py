@@ -154,6 +154,12 @@ def test_fields_are_read_by_local_name_in_document_order(spark):
     ]
 
 
+@pytest.mark.parametrize("path", ["a/b", "//a/text()", "//a[contains(@b, 'c')]", "//a["])
+def test_an_unsupported_xpath_is_refused_before_any_task_runs(path):
+    with pytest.raises(ValueError, match="XPath"):
+        xml.xpath_field(path)
+
+
 def test_deep_nesting_does_not_stop_the_reader(spark):
     document = "<a>" * 50_000 + "x" + "</a>" * 50_000
     assert apply(spark, lambda c: xml.read_fields(c, text=First("a")), [document]) == [

@@ -39,12 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Plan the requests for the polls that have landed since the last run."""
-    FeedDelivery(*_folders(spark, args), args.pattern).run(_poll_files(spark, args))
+    _delivery_job(spark, args).run(_poll_files(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Plan requests as polls land."""
-    job = FeedDelivery(*_folders(spark, args), args.pattern)
+    job = _delivery_job(spark, args)
     start_feed_delivery(job, args.landing, Pace(args.every, args.max_files)).awaitTermination()
 
 
@@ -82,6 +82,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _delivery_job(spark: SparkSession, args: argparse.Namespace) -> FeedDelivery:
+    return FeedDelivery(*_folders(spark, args), args.pattern, repost=args.repost)
+
+
 def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]:
     return Inputs(spark, args.input), Store(spark, args.output, args.state)
 
@@ -112,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = job("ingest", _ingest)
     for options in (deliver, stream):
         options.add_argument("--pattern", default="publishers:*", help="glob over publisher keys")
+        options.add_argument("--repost", action="store_true", help="update posts that changed")
     for options in (deliver, ingest):
         options.add_argument("--poll-files", help="read polls from raw XML files in this folder")
     stream.add_argument("--landing", required=True, help="folder in which Parquet polls land")

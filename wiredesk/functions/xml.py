@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from typing import Any
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -83,6 +84,10 @@ def xpath_field(xpath: str) -> Field:
     if not parts:
         raise ValueError(f"not an absolute XPath: {xpath!r}")
     path, attribute = "." + parts["elements"], parts["attribute"]
+    try:
+        Element("document").findall(path)
+    except (SyntaxError, KeyError, TypeError) as error:
+        raise ValueError(f"unsupported XPath: {xpath!r}") from error
     return First(f"{path}[@{attribute}]", Attribute(attribute)) if attribute else First(path)
 
 

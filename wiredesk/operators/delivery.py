@@ -150,7 +150,7 @@ def posted_pairs(pairs: DataFrame, state: State) -> DataFrame:
     return lookup(pairs, posts.where(F.col("post_id") != ""), ["delivered_key"], "inner")
 
 
-def recorded_pairs(pairs: DataFrame, state: State) -> DataFrame:
+def recorded_pairs(pairs: DataFrame, state: State | None) -> DataFrame:
     """The checked pairs whose site holds a post that they can be compared with."""
     comparable = (F.col("check_field") == "md5") | (
         (F.col("check_field") == "sequence") & F.isnotnull(to_int("stored_value"))

@@ -32,6 +32,7 @@ class Deliveries:
         order: the columns that identify a story, in arrival order.
         first: story and subscription pairs in which the story is new to the site.
         further: pairs that bring a known story under a new ``catid``, with the stored ``post_id``.
+        updates: pairs whose story supersedes the post ``post_id``; None unless reposting is on.
         posts: the post columns of the stories, by ``order``.
         taxonomy: the sites' tags.
         state: what earlier runs recorded, if there were any.
@@ -40,6 +41,7 @@ class Deliveries:
     order: Sequence[str]
     first: DataFrame
     further: DataFrame
+    updates: DataFrame | None
     posts: DataFrame
     taxonomy: DataFrame
     state: State | None

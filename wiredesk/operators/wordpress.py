@@ -176,14 +176,15 @@ def _can_serve() -> Column:
 
 def _build_requests(deliveries: Deliveries) -> DataFrame:
     first, posts, order = deliveries.first, deliveries.posts, deliveries.order
-    return union_all(
-        [
-            post_requests(first, posts, deliveries.taxonomy, order),
-            media_requests(images_to_upload(first, posts, order, deliveries.state), order),
-            meta_requests(first, order),
-            category_requests(deliveries.further, order),
-        ]
-    )
+    requests = [
+        post_requests(first, posts, deliveries.taxonomy, order),
+        media_requests(images_to_upload(first, posts, order, deliveries.state), order),
+        meta_requests(first, order),
+        category_requests(deliveries.further, order),
+    ]
+    if deliveries.updates is not None:
+        requests.append(update_requests(deliveries.updates, posts, order))
+    return union_all(requests)
 
 
 WORDPRESS = SubscriberType(_can_serve, _build_requests)

@@ -7,7 +7,7 @@ that are to get it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from types import MappingProxyType
 
@@ -21,7 +21,7 @@ from wiredesk.operators import delivery, fanout, registry, stories
 from wiredesk.operators.entries import ITEM_ORDER
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import ERROR, NEW
-from wiredesk.operators.joins import union_all
+from wiredesk.operators.joins import last_per_key, union_all
 from wiredesk.operators.outbox import Deliveries, SubscriberTypes
 from wiredesk.operators.state import State, field_writes
 from wiredesk.operators.wordpress import WORDPRESS
@@ -50,6 +50,7 @@ class Delivery:
         posts: a table with the ``POST_FIELDS`` of at least those stories.
         order: the columns that identify a story in both, in arrival order.
         state: what earlier batches left; without it, no site has any story yet.
+        repost: also update the posts whose story has changed.
     """
 
     inputs: Inputs
@@ -58,6 +59,7 @@ class Delivery:
     order: Sequence[str]
     state: State | None = None
     subscriber_types: SubscriberTypes = field(default_factory=lambda: SUBSCRIBER_TYPES)
+    repost: bool = False
 
     @classmethod
     def of_arrivals(
@@ -112,6 +114,12 @@ class Delivery:
         judged = self.decisions.where(F.col("status") != ERROR).drop("subjects")
         return delivery.unattached_categories(judged, self.order, self.state)
 
+    @cached_property
+    def updates(self) -> DataFrame:
+        """The pairs whose story supersedes a post that is recorded with its id."""
+        recorded = delivery.recorded_pairs(delivery.with_update_check(self.pairs), self.state)
+        return delivery.accept_updates(materialize(recorded), self.order)
+
     def requests(self) -> DataFrame:
         """The outbox rows, built by each subscriber type for its own subscriptions."""
         further = self.categories.where(F.col("status") != NEW)
@@ -122,6 +130,7 @@ class Delivery:
                 order=self.order,
                 first=self.first_deliveries.where(own),
                 further=further.where(own),
+                updates=self.updates.where(own) if self.repost else None,
                 posts=self.posts,
                 taxonomy=self.inputs.taxonomy,
                 state=self.state,
@@ -150,9 +159,14 @@ class Delivery:
         return delivery.category_writes(self.categories, log, self.order[0])
 
     def state_writes(self, log: str) -> DataFrame:
-        """State rows that count the planned posts and categories as delivered."""
+        """State rows that count the planned posts, updates and categories as delivered."""
+        columns = ["delivered_key", "check_field", "check_value", *self.order]
+        versions = self.first_deliveries.select(*columns)
+        if self.repost:
+            last_updates = last_per_key(self.updates.select(*columns), columns[:2], self.order)
+            versions = versions.unionByName(last_updates)
         posted = field_writes(
-            self.first_deliveries,
+            versions,
             "delivered_key",
             {},
             more=F.array(F.struct("check_field", "check_value")),
@@ -171,6 +185,7 @@ class FeedDelivery:
 
     Attributes:
         pattern: a glob over publisher keys that picks the feeds to run.
+        repost: also update the posts whose story has changed, once their id is recorded.
     """
 
     inputs: Inputs
@@ -178,6 +193,7 @@ class FeedDelivery:
     pattern: str = "publishers:*"
     feed_types: FeedTypes = field(default_factory=lambda: BUILT_IN)
     subscriber_types: SubscriberTypes = field(default_factory=lambda: SUBSCRIBER_TYPES)
+    repost: bool = False
 
     def run(self, polls: DataFrame | None = None, *, check_registries: bool = True) -> None:
         """Commit one batch for the polls that no earlier batch has taken, if there are any.
@@ -196,7 +212,7 @@ class FeedDelivery:
     def _batch(self, polls: DataFrame, check_registries: bool) -> dict[Table, DataFrame]:
         state = tables.saved_state(self.store)
         ingest = Ingest(self.inputs, polls, state, DELIVERED_FIELDS, self.feed_types)
-        planned = Delivery.of_ingest(ingest, self.subscriber_types)
+        planned = replace(Delivery.of_ingest(ingest, self.subscriber_types), repost=self.repost)
         batch = delivery_batch(ingest, planned)
         if check_registries:
             scanned = registry.scan_publishers(

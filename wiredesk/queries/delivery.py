@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,9 +133,7 @@ def post_updates(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Repost mode: plan an update of the existing post whenever a delivered story changes."""
     planned = _delivery(spark, data_dir, *CHECK_FIELDS, *wordpress.STORY_MEMBERS.values())
     stored = State.from_journal(planned.inputs.state_writes)
-    checked = delivery.with_update_check(planned.pairs)
-    recorded = materialize(delivery.recorded_pairs(checked, stored))
-    updates = delivery.accept_updates(recorded, ARRIVAL_ORDER)
+    updates = replace(planned, state=stored).updates
     requests = wordpress.update_requests(updates, planned.posts, ARRIVAL_ORDER)
     Store.at(spark, output_dir).commit({tables.OUTBOX: requests})
     texts = planned.posts.select("arrival_id", F.col("post_title").alias("title"), "content")
