@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,11 +107,10 @@ def _apply(
     rules_by_type: Mapping[str, Mapping[str, Rule]],
 ) -> DataFrame:
     """Parse each document once, reading only the fields that the wanted columns depend on."""
-    columns = tuple(dict.fromkeys(columns))
-    layouts = [
-        _layout(index, name, tuple((c, rules[c]) for c in ("guid", *columns) if c in rules))
-        for index, (name, rules) in enumerate(rules_by_type.items())
-    ]
+    layouts = []
+    for index, (type_name, rules) in enumerate(rules_by_type.items()):
+        wanted = tuple((name, rules[name]) for name in ("guid", *columns) if name in rules)
+        layouts.append(_layout(rows.sparkSession.sparkContext, index, type_name, wanted))
     mapped = {}
     for name in columns:
         by_type = [layout.values[name] for layout in layouts if name in layout.values]
@@ -133,8 +133,10 @@ class _Layout(NamedTuple):
 
 
 @lru_cache(maxsize=256)
-def _layout(index: int, type_name: str, rules: tuple[tuple[str, Rule], ...]) -> _Layout:
-    """Cached, because a stream would otherwise build the same expressions for every batch."""
+def _layout(
+    _application: SparkContext, index: int, type_name: str, rules: tuple[tuple[str, Rule], ...]
+) -> _Layout:
+    """Cached per application, as a stream would build the same expressions for every batch."""
     fields = dict.fromkeys(field for _, rule in rules for field in rule.fields)
     names = {field: f"f{number}" for number, field in enumerate(fields)}
     raw = {field: F.col(f"_raw.{index}.{name}") for field, name in names.items()}

@@ -15,7 +15,7 @@ from wiredesk.operators.joins import first_per_key, lookup
 from wiredesk.operators.ordered import highest, latest, look_back
 from wiredesk.operators.state import State, field_writes, stored_for
 
-_GATE_KEY = ("delivered_key", "check_field")
+GATE_KEY = ("delivered_key", "check_field")
 _CHECK_FIELDS = ("md5", "sequence", "key")
 
 
@@ -60,7 +60,7 @@ def gate_deliveries(
     position = F.struct(*order, "sub_key")
     firsts = (
         pairs.where(F.isnotnull("check_value"))
-        .groupBy(*_GATE_KEY)
+        .groupBy(*GATE_KEY)
         .agg(F.min(position).alias("first_at"), F.min_by("check_value", position).alias("first"))
     )
     field, value = F.col("check_field"), F.col("check_value")
@@ -80,12 +80,23 @@ def gate_deliveries(
         .otherwise(SAME)
     )
     return (
-        lookup(pairs, with_stored_delivery(firsts, state), _GATE_KEY)
+        lookup(pairs, with_stored_delivery(firsts, state), GATE_KEY)
         .withColumns({"status": status, "reason": reason})
         .drop("first_at", "first", "stored_value")
     )
 
 
+def check_writes(pairs: DataFrame, log: str, write_id: str) -> DataFrame:
+    """State rows that make each pair's check value the standard for its delivery."""
+    return pairs.select(
+        F.col("delivered_key").alias("state_key"),
+        F.col("check_field").alias("field_name"),
+        F.col("check_value").alias("field_value"),
+        F.lit(log).alias("written_by"),
+        F.col(write_id).alias("write_id"),
+    )
+
+
 def unattached_categories(
     pairs: DataFrame, order: Sequence[str], state: State | None = None
 ) -> DataFrame:
@@ -183,7 +194,7 @@ def accept_updates(recorded: DataFrame, order: Sequence[str]) -> DataFrame:
         number > to_int("old_value")
     )
     return (
-        look_back(recorded, _GATE_KEY, [*order, "sub_key"], summaries)
+        look_back(recorded, GATE_KEY, [*order, "sub_key"], summaries)
         .withColumn("old_value", old_value)
         .where(supersedes)
         .drop(*summaries)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.sources.scratch import materialize
 from wiredesk.sources.tables import table_bytes
 
 # `multiply` gives a key one salt per this many partners, for at most this many keys.
@@ -37,7 +38,8 @@ def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """
     if _is_small(table):
         return table
-    return lookup(table, wanted.toDF(column).distinct(), [column], "left_semi")
+    # Written first, because Spark must know that the values are few before it starts a shuffle.
+    return lookup(table, materialize(wanted.toDF(column).distinct()), [column], "left_semi")
 
 
 def multiply(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

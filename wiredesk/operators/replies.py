@@ -123,13 +123,18 @@ def delivery_writes(outcomes: DataFrame, order: str = "request_id") -> DataFrame
     return last_per_key(writes, FIELD_KEY, ["write_id"])
 
 
+def with_image_members(requests: DataFrame) -> DataFrame:
+    """Reduce each upload's payload to the ``image`` members that are recorded."""
+    members = json_members("payload", "post_id", "guid", "name")
+    return requests.withColumn("image", members).drop("payload")
+
+
 def image_records(outcomes: DataFrame) -> DataFrame:
-    """One row per uploaded image, from its last accepted upload, with the ``upload_count``."""
-    uploads = (
-        accepted(outcomes, "media")
-        .withColumn("image", json_members("payload", "post_id", "guid", "name"))
-        .where(F.isnotnull("image.post_id"))
-    )
+    """One row per uploaded image, from its last accepted upload, with the ``upload_count``.
+
+    ``outcomes`` need the ``image`` that ``with_image_members`` adds.
+    """
+    uploads = accepted(outcomes, "media").where(F.isnotnull("image.post_id"))
     record = F.struct(
         "request_id",
         F.col("reply_id").alias("media_id"),

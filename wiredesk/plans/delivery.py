@@ -23,7 +23,7 @@ from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import ERROR, NEW
 from wiredesk.operators.joins import last_per_key, union_all
 from wiredesk.operators.outbox import Deliveries, SubscriberTypes
-from wiredesk.operators.state import State, field_writes
+from wiredesk.operators.state import State
 from wiredesk.operators.wordpress import WORDPRESS
 from wiredesk.plans import tables
 from wiredesk.plans.arrivals import ARRIVAL_ORDER, Arrivals
@@ -88,9 +88,9 @@ class Delivery:
     @cached_property
     def pairs(self) -> DataFrame:
         """Each story, without its text, with each servable subscription of its feed."""
-        narrow = {"pub_key", "content_key", "status", "subjects", "content_md5", "sequence_text"}
-        columns = [name for name in self.changed.columns if name in narrow or name in self.order]
-        return fanout.fan_out(self.changed.select(*columns), fanout.servable(self.routes))
+        mapped = [name for name in ("subjects", *CHECK_FIELDS) if name in self.changed.columns]
+        narrow = self.changed.select(*self.order, "pub_key", "content_key", "status", *mapped)
+        return fanout.fan_out(narrow, fanout.servable(self.routes))
 
     @cached_property
     def gated(self) -> DataFrame:
@@ -154,26 +154,17 @@ class Delivery:
         ids = [*self.order, "sub_key", "content_key"]
         return set_aside(pairs, "subscriber", "route_status", ids, "sub_type")
 
-    def category_writes(self, log: str) -> DataFrame:
-        """State rows for the categories that this batch attaches."""
-        return delivery.category_writes(self.categories, log, self.order[0])
-
     def state_writes(self, log: str) -> DataFrame:
         """State rows that count the planned posts, updates and categories as delivered."""
-        columns = ["delivered_key", "check_field", "check_value", *self.order]
-        versions = self.first_deliveries.select(*columns)
+        write_id = self.order[0]
+        writes = [
+            delivery.check_writes(self.first_deliveries, log, write_id),
+            delivery.category_writes(self.categories, log, write_id),
+        ]
         if self.repost:
-            last_updates = last_per_key(self.updates.select(*columns), columns[:2], self.order)
-            versions = versions.unionByName(last_updates)
-        posted = field_writes(
-            versions,
-            "delivered_key",
-            {},
-            more=F.array(F.struct("check_field", "check_value")),
-            log=log,
-            write_id=self.order[0],
-        )
-        return posted.unionByName(self.category_writes(log))
+            last_updates = last_per_key(self.updates, delivery.GATE_KEY, self.order)
+            writes.append(delivery.check_writes(last_updates, log, write_id))
+        return union_all(writes)
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def record_posts(inputs: Inputs, store: Store) -> None:
 
 def record_images(inputs: Inputs, store: Store) -> DataFrame:
     """Record every image that a site has accepted, and return the records."""
-    outcomes = materialize(outcomes_of(inputs, "media"))
+    outcomes = materialize(replies.with_image_members(outcomes_of(inputs, "media")))
     records = replies.image_records(outcomes)
     store.commit(
         {tables.ERRORS: _unrecorded(outcomes), tables.STATE: replies.image_writes(records)}
