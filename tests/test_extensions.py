@@ -9,7 +9,8 @@ import pytest
 from tests import model
 from tests.compare import assert_rows, rows_of
 from tests.model.data import normalized, parse, value
-from tests.tables import arrival, item, publisher, write_tables
+from tests.tables import arrival, item, poll, publisher, subscriber, write_table, write_tables
+from wiredesk import cli
 from wiredesk.mappings import FeedType, constant, text
 from wiredesk.mappings.built_in import RSS_WITH_LEAD_EXCERPT
 from wiredesk.plans.arrivals import Arrivals
@@ -94,6 +95,39 @@ def test_stylesheets_see_namespaces_and_fail_row_by_row(spark, tmp_path):
     ]
 
 
+def test_a_stream_delivers_a_multi_phase_type_made_of_stylesheets(spark, tmp_path):
+    def copy(element, path):
+        return f'<{element}><xsl:value-of select="{path}"/></{element}>'
+
+    link = f"<storyLinks>{copy('storyLink', '//@at')}</storyLinks>"
+    picture = f"<images><image>{copy('source', '//@picture')}</image></images>"
+    for stage, body in {
+        "MultiPhase": copy("guid", "//@at") + copy("updateTest", "//@mark") + link,
+        "Story": copy("guid", "//@id"),
+        "WordPress": copy("title", "//head") + copy("content", "/") + picture,
+    }.items():
+        (tmp_path / f"Own_{stage}.xslt").write_text(f"<record {XSL}>{body}</record>")
+    folder = write_tables(
+        tmp_path,
+        publishers=[publisher("own", feed_type="Own", phase_type="MultiPhase"), publisher("town")],
+        subscribers=[subscriber("north", "own"), subscriber("north", "town")],
+        linked_docs=[
+            {"fetch_id": 1, "url": "u", "body": '<n id="g" picture="p"><head>H</head></n>'}
+        ],
+    )
+    polls = [poll(1, "own", '<item at="u" mark="1"/>'), poll(2, "town", item("r", "Plain"))]
+    write_table(tmp_path / "landing" / "polls.parquet", "feed_polls", polls)
+
+    options = {"input": folder, "stylesheets": folder, "landing": f"{folder}/landing"}
+    cli.main(["stream", f"--output={folder}/store", *(f"--{k}={v}" for k, v in options.items())])
+    outbox = spark.read.parquet(f"{folder}/store/outbox").where("kind != 'meta'")
+    assert sorted(outbox.select("content_key", "kind", "detail").collect()) == [
+        ("content:local:g", "media", "p"),
+        ("content:local:g", "post", "H"),
+        ("content:local:r", "post", "Plain"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("write", "read"),
     [

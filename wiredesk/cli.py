@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiredesk.mappings import BUILT_IN, FeedTypes
+from wiredesk.mappings.stylesheets import load_stylesheets, stylesheet_types
 from wiredesk.plans import feedback, tables
 from wiredesk.plans.delivery import FeedDelivery
 from wiredesk.plans.ingest import run_story_ingest
@@ -50,7 +52,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new and changed stories of the polls that have landed since the last run."""
-    run_story_ingest(*_folders(spark, args), _poll_files(spark, args))
+    run_story_ingest(*_folders(spark, args), _poll_files(spark, args), _feed_types(args))
 
 
 def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +85,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _delivery_job(spark: SparkSession, args: argparse.Namespace) -> FeedDelivery:
-    return FeedDelivery(*_folders(spark, args), args.pattern, repost=args.repost)
+    return FeedDelivery(*_folders(spark, args), args.pattern, _feed_types(args), repost=args.repost)
+
+
+def _feed_types(args: argparse.Namespace) -> FeedTypes:
+    own = stylesheet_types(load_stylesheets(args.stylesheets)) if args.stylesheets else {}
+    return {**BUILT_IN, **own}
 
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]:
@@ -119,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--repost", action="store_true", help="update posts that changed")
     for options in (deliver, ingest):
         options.add_argument("--poll-files", help="read polls from raw XML files in this folder")
+    for options in (deliver, stream, ingest):
+        options.add_argument("--stylesheets", help="local folder of XSLT for further feed types")
     stream.add_argument("--landing", required=True, help="folder in which Parquet polls land")
     stream.add_argument("--every", help='keep running and look for files this often: "30 seconds"')
     stream.add_argument("--max-files", type=int, help="most files in one batch")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiredesk.functions.columns import ColumnOrName, null
+from wiredesk.functions.columns import ColumnOrName, as_column, null
 from wiredesk.functions.xml import read_one_of
-from wiredesk.functions.xml_reader import Record
+from wiredesk.functions.xml_reader import Field, Record
 from wiredesk.mappings.rules import Rule
 
 IMAGE_FIELDS = ("source_url", "image_guid", "file_name", "title", "caption", "credit", "mimetype")
@@ -48,10 +48,12 @@ class FeedType:
         story: rules for ``STORY_COLUMNS`` and ``POST_COLUMNS``, applied to a full story.
         entry: rules for ``ENTRY_COLUMNS``, applied to the short entries of a multi-phase feed;
             None if the format has no such feeds.
+        prepare: rewrites a document before the given fields are read from it; null if it cannot.
     """
 
     story: Mapping[str, Rule]
     entry: Mapping[str, Rule] | None = None
+    prepare: Callable[[SparkSession, Column, Collection[Field]], Column] | None = None
 
     def __post_init__(self) -> None:
         _check_rules(self.story, STORY_COLUMNS + POST_COLUMNS, required={"guid"})
@@ -60,7 +62,7 @@ class FeedType:
 
     def with_rules(self, **story_rules: Rule) -> FeedType:
         """A copy with some story rules added or replaced."""
-        return FeedType({**self.story, **story_rules}, self.entry)
+        return replace(self, story={**self.story, **story_rules})
 
 
 FeedTypes = Mapping[str, FeedType]
@@ -86,8 +88,8 @@ def map_stories(
     """
     rules = {name: feed_type.story for name, feed_type in feed_types.items()}
     if "content_md5" not in columns:
-        return _apply(rows, xml, columns, rules)
-    mapped = _apply(rows, xml, [*columns, "content"], rules)
+        return _apply(rows, xml, columns, rules, feed_types)
+    mapped = _apply(rows, xml, [*columns, "content"], rules, feed_types)
     digested = mapped.withColumn("content_md5", F.md5("content"))
     return digested if "content" in columns else digested.drop("content")
 
@@ -97,7 +99,7 @@ def map_entries(
 ) -> DataFrame:
     """Like ``map_stories``, for the entries of multi-phase feeds."""
     rules = {name: feed_types[name].entry for name in multi_phase_types(feed_types)}
-    return _apply(rows, xml, columns, rules)
+    return _apply(rows, xml, columns, rules, feed_types)
 
 
 def _apply(
@@ -105,18 +107,25 @@ def _apply(
     xml: ColumnOrName,
     columns: Sequence[str],
     rules_by_type: Mapping[str, Mapping[str, Rule]],
+    feed_types: FeedTypes,
 ) -> DataFrame:
     """Parse each document once, reading only the fields that the wanted columns depend on."""
+    document = xml = as_column(xml)
     layouts = []
     for index, (type_name, rules) in enumerate(rules_by_type.items()):
         wanted = tuple((name, rules[name]) for name in ("guid", *columns) if name in rules)
         layouts.append(_layout(rows.sparkSession.sparkContext, index, type_name, wanted))
+        if prepare := feed_types[type_name].prepare:
+            fields = [field for _, rule in wanted for field in rule.fields]
+            prepared = prepare(rows.sparkSession, xml, fields)
+            document = F.when(F.col("feed_type") == type_name, prepared).otherwise(document)
     mapped = {}
     for name in columns:
         by_type = [layout.values[name] for layout in layouts if name in layout.values]
         mapped[name] = F.coalesce(*by_type, _missing(name))
     choice = F.coalesce(*(layout.choice for layout in layouts), null("int"))
-    raw = read_one_of(xml, [layout.record for layout in layouts], choice) if layouts else null()
+    records = [layout.record for layout in layouts]
+    raw = read_one_of(document, records, choice) if records else null()
     return (
         rows.withColumn("_raw", raw)
         .withColumns({"is_mapped": F.isnotnull("_raw"), **mapped})

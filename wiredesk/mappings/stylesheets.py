@@ -1,109 +1,146 @@
 """Mapping stories by the user's own XSLT stylesheets instead of by rules.
 
-A folder holds one stylesheet per feed type and stage, named ``<feed type>_<stage>.xslt``, and may
-hold ``Default_<stage>.xslt`` for all other types. Each writes a record: a root of any name with the
-child elements of ``STORY_RECORD`` or ``POST_RECORD``. Others are ignored, and absent ones are null.
+A folder holds one stylesheet per feed type and stage, named ``<feed type>_<stage>.xslt``. Each
+writes a record: a root of any name with these children, of which absent ones give null.
+
+``Story``       guid, title, updateTest, viewURI, subjects/subject
+``WordPress``   date, title, content, excerpt, sequence, and images/image with source, guid, name,
+                title, caption, credit and mime-type
+``MultiPhase``  guid, title, updateTest, subjects/subject, storyLinks/storyLink
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.functions.columns import or_empty
+from wiredesk.functions.xml_reader import Each, First, Record
 from wiredesk.functions.xslt import apply_stylesheet, declare_prefixes
-from wiredesk.mappings.feed_types import image
+from wiredesk.mappings.feed_types import FeedType, map_stories
+from wiredesk.mappings.rules import Rule, each, text
 
-FALLBACK = "Default"
+STORY, POST, ENTRY = "Story", "WordPress", "MultiPhase"
 
-STORY_RECORD = """
-    guid string, title string, updateTest string, viewURI string,
-    subjects struct<subject: array<string>>, storyLinks struct<storyLink: array<string>>"""
-
-POST_RECORD = """
-    date string, title string, content string, excerpt string, sequence string,
-    images struct<image: array<struct<
-        source: string, guid: string, name: string, title: string, caption: string,
-        credit: string, `mime-type`: string>>>"""
-
-_EXACT_TEXT = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
-
-
-def load_stylesheets(folder: str | Path, stage: str) -> dict[str, str]:
-    """The stylesheets of one stage in a local folder, by feed type."""
-    ending = f"_{stage}.xslt"
-    return {
-        path.name.removesuffix(ending): path.read_text("utf-8-sig")
-        for path in sorted(Path(folder).iterdir())
-        if path.name.endswith(ending)
-    }
-
-
-def bind_story(record: Column) -> dict[str, Column]:
-    """The story columns of a ``STORY_RECORD``."""
-    return {
-        "guid": record["guid"],
-        "title": record["title"],
-        "update_test": record["updateTest"],
-        "view_uri": record["viewURI"],
-        "subjects": F.coalesce(record["subjects"]["subject"], F.array()),
-        "links": F.coalesce(record["storyLinks"]["storyLink"], F.array()),
-    }
-
-
-def bind_post(record: Column) -> dict[str, Column]:
-    """The post columns of a ``POST_RECORD``."""
-
-    def bind_image(raw: Column) -> Column:
-        return image(
-            source_url=raw["source"],
-            image_guid=raw["guid"],
-            file_name=raw["name"],
-            title=raw["title"],
-            caption=raw["caption"],
-            credit=raw["credit"],
-            mimetype=raw["mime-type"],
-        )
+# `transform_stories` uses the stylesheets of this name for the types that have none of their own.
+FALLBACK = "Default"
 
-    return {
-        "post_date": record["date"],
-        "post_title": record["title"],
-        "content": record["content"],
-        "excerpt": record["excerpt"],
-        "sequence_text": record["sequence"],
-        "images": F.coalesce(F.transform(record["images"]["image"], bind_image), F.array()),
-    }
+# The text of each stylesheet, by feed type and stage.
+Stylesheets = Mapping[str, Mapping[str, str]]
+
+
+def _optional(path: str) -> First:
+    return First(path, default=None)
+
+
+_IMAGE = Record.of(
+    source_url=_optional("source"),
+    image_guid=_optional("guid"),
+    file_name=_optional("name"),
+    title=_optional("title"),
+    caption=_optional("caption"),
+    credit=_optional("credit"),
+    mimetype=_optional("mime-type"),
+)
+
+# These rules read a `_bundle` of records.
+_STORY_RULES = {
+    "guid": Rule.of(_optional(f"{STORY}/*/guid")),
+    "title": Rule.of(_optional(f"{STORY}/*/title")),
+    "update_test": Rule.of(_optional(f"{STORY}/*/updateTest")),
+    "view_uri": Rule.of(_optional(f"{STORY}/*/viewURI")),
+    "subjects": each(f"{STORY}/*/subjects/subject"),
+    "post_date": Rule.of(_optional(f"{POST}/*/date")),
+    "post_title": Rule.of(_optional(f"{POST}/*/title")),
+    "content": Rule.of(_optional(f"{POST}/*/content")),
+    "excerpt": Rule.of(_optional(f"{POST}/*/excerpt")),
+    "sequence_text": Rule.of(_optional(f"{POST}/*/sequence")),
+    "images": each(f"{POST}/*/images/image", _IMAGE),
+}
+_ENTRY_RULES = {
+    "guid": Rule.of(_optional(f"{ENTRY}/*/guid")),
+    "title": Rule.of(_optional(f"{ENTRY}/*/title")),
+    "update_test": text(f"{ENTRY}/*/updateTest"),
+    "subjects": each(f"{ENTRY}/*/subjects/subject"),
+    "links": each(f"{ENTRY}/*/storyLinks/storyLink"),
+}
+
+
+def load_stylesheets(folder: str | Path) -> Stylesheets:
+    """The stylesheets in a local folder."""
+    sheets: dict[str, dict[str, str]] = {}
+    for path in sorted(Path(folder).iterdir()):
+        feed_type, _, stage = path.stem.rpartition("_")
+        if path.suffix == ".xslt" and stage in (STORY, POST, ENTRY):
+            sheets.setdefault(feed_type, {})[stage] = path.read_text("utf-8-sig")
+    return sheets
+
+
+def stylesheet_types(sheets: Stylesheets) -> dict[str, FeedType]:
+    """A feed type, for any job, per set of stylesheets that has one for ``STORY``.
+
+    A story on which a stylesheet fails counts as malformed; ``transform_stories`` tells why.
+    """
+    return {name: _feed_type(stages) for name, stages in sheets.items() if STORY in stages}
 
 
-def transform_stories(
-    texts: DataFrame, story_sheets: Mapping[str, str], post_sheets: Mapping[str, str]
-) -> DataFrame:
+def transform_stories(texts: DataFrame, sheets: Stylesheets) -> DataFrame:
     """Add story and post columns to rows of ``feed_type`` and ``story_text``.
 
     ``status`` is ``ok``, ``no_stylesheet`` if the type has none for either stage, or ``failed``,
     in which case ``error`` says why.
     """
 
-    def transformed(sheets: Mapping[str, str]) -> Column:
-        by_type = [F.when(F.col("feed_type") == name, sheet) for name, sheet in sheets.items()]
-        fallback = F.when(F.isnotnull("feed_type"), F.lit(sheets.get(FALLBACK)).cast("string"))
-        sheet = F.coalesce(*by_type, fallback)
-        return apply_stylesheet(texts.sparkSession, sheet, "_document")
+    def transformed(stage: str) -> Column:
+        own = {name: stages[stage] for name, stages in sheets.items() if stage in stages}
+        by_type = [F.when(F.col("feed_type") == name, sheet) for name, sheet in own.items()]
+        fallback = F.when(F.isnotnull("feed_type"), F.lit(own.get(FALLBACK)).cast("string"))
+        return apply_stylesheet(texts.sparkSession, F.coalesce(*by_type, fallback), "_document")
 
     has_sheet = F.isnotnull("_story") | F.isnotnull("_post")
     error = F.coalesce("_story.error", "_post.error")
     status = F.when(~has_sheet, "no_stylesheet").when(error.isNull(), "ok").otherwise("failed")
-    records = {
-        "_story": F.from_xml("_story.output", STORY_RECORD, _EXACT_TEXT),
-        "_post": F.from_xml("_post.output", POST_RECORD, _EXACT_TEXT),
-    }
-    return (
+    results = (
         texts.withColumn("_document", declare_prefixes(or_empty("story_text")))
-        .withColumns({"_story": transformed(story_sheets), "_post": transformed(post_sheets)})
-        .withColumns({"status": status, "error": error, **records})
-        .withColumns({**bind_story(F.col("_story")), **bind_post(F.col("_post"))})
-        .drop("_document", "_story", "_post")
+        .withColumns({"_story": transformed(STORY), "_post": transformed(POST)})
+        .withColumns({"status": status, "error": error})
+        .withColumns({"_own_type": F.col("feed_type"), "feed_type": F.lit("bundle")})
     )
+    bundle = _bundle({STORY: or_empty("_story.output"), POST: or_empty("_post.output")})
+    bound = map_stories(results, bundle, list(_STORY_RULES), {"bundle": FeedType(_STORY_RULES)})
+    is_no_xml = ~F.col("is_mapped")
+    return bound.withColumns(
+        {
+            "feed_type": F.col("_own_type"),
+            "status": F.when(is_no_xml, "failed").otherwise(F.col("status")),
+            "error": F.coalesce("error", F.when(is_no_xml, "the output is not XML")),
+        }
+    ).drop("_document", "_story", "_post", "_own_type", "is_mapped")
+
+
+def _feed_type(stages: Mapping[str, str]) -> FeedType:
+    def prepare(spark: SparkSession, xml: Column, fields: Collection[First | Each]) -> Column:
+        # A story is readable only if both its stylesheets succeed, whichever fields are wanted.
+        is_entry = any(field.path.startswith(ENTRY) for field in fields)
+        document = declare_prefixes(xml)
+        return _bundle(
+            {
+                stage: apply_stylesheet(spark, F.lit(sheet), document)["output"]
+                for stage, sheet in stages.items()
+                if (stage == ENTRY) == is_entry
+            }
+        )
+
+    return FeedType(_STORY_RULES, _ENTRY_RULES if ENTRY in stages else None, prepare)
+
+
+def _bundle(records: Mapping[str, Column]) -> Column:
+    """One document that holds each record in an element named after its stage."""
+    pieces = []
+    for stage, record in records.items():
+        without_declaration = F.regexp_replace(record, r"\A<\?xml[^>]*>", "")
+        pieces += [F.lit(f"<{stage}>"), without_declaration, F.lit(f"</{stage}>")]
+    return F.concat(F.lit("<records>"), *pieces, F.lit("</records>"))

@@ -21,7 +21,7 @@ from wiredesk.operators.joins import lookup
 
 # A key is never cut into slices of fewer rows than this.
 SLICE_ROWS_SETTING = "spark.wiredesk.minSliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
 
 # Bounds the cut points that are collected, and the carry table that is broadcast.
 MAX_SLICES = 20_000

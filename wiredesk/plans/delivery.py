@@ -40,6 +40,14 @@ POST_FIELDS = (*CHECK_FIELDS, "subjects", "post_date", "post_title", "content",
 DELIVERED_FIELDS = tuple(dict.fromkeys(STORY_FIELDS + POST_FIELDS))
 
 
+def subscription_routes(
+    inputs: Inputs, subscriber_types: SubscriberTypes = SUBSCRIBER_TYPES
+) -> DataFrame:
+    """The subscriptions of each usable publisher's feed, servable or not."""
+    publishers = registry.usable_publishers(inputs.publishers)
+    return fanout.route_subscriptions(publishers, inputs.subscribers, subscriber_types)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The stages of delivering one batch of stories. Each is computed when it is first asked for.
@@ -79,11 +87,8 @@ class Delivery:
 
     @cached_property
     def routes(self) -> DataFrame:
-        """Each feed's subscriptions, servable or not."""
-        publishers = registry.usable_publishers(self.inputs.publishers)
-        return materialize(
-            fanout.route_subscriptions(publishers, self.inputs.subscribers, self.subscriber_types)
-        )
+        """``subscription_routes`` as a table, so that the fan-out knows its size."""
+        return materialize(subscription_routes(self.inputs, self.subscriber_types))
 
     @cached_property
     def pairs(self) -> DataFrame:

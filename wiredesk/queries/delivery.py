@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.examples.webhook import WEBHOOK
-from wiredesk.operators import delivery, fanout, registry, wordpress
+from wiredesk.operators import delivery, fanout, wordpress
 from wiredesk.operators.entries import ITEM_ORDER
 from wiredesk.operators.outbox import SubscriberTypes
 from wiredesk.operators.state import State
@@ -21,6 +21,7 @@ from wiredesk.plans.delivery import (
     Delivery,
     FeedDelivery,
     run_story_delivery,
+    subscription_routes,
 )
 from wiredesk.sources.scratch import materialize
 from wiredesk.sources.store import BATCH, Store
@@ -86,9 +87,7 @@ def custom_subscriber_type(
 
 def subscriber_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriptions of every feed, and whether each can be served."""
-    inputs = Inputs(spark, data_dir)
-    publishers = registry.usable_publishers(inputs.publishers)
-    routes = fanout.route_subscriptions(publishers, inputs.subscribers, SUBSCRIBER_TYPES)
+    routes = subscription_routes(Inputs(spark, data_dir))
     return routes.select("pub_key", "sub_key", "site_name", F.col("route_status").alias("status"))
 
 

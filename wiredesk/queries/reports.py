@@ -9,10 +9,10 @@ from wiredesk.operators.feeds import split_polls
 from wiredesk.operators.state import State
 from wiredesk.operators.stories import identified
 from wiredesk.plans.arrivals import Arrivals
-from wiredesk.plans.delivery import Delivery
+from wiredesk.plans.delivery import Delivery, subscription_routes
 from wiredesk.plans.ingest import Ingest
 from wiredesk.reports import audits, feeds, sites, stories, syndication, traffic
-from wiredesk.sources.scratch import new_path
+from wiredesk.sources.scratch import materialize, new_path
 from wiredesk.sources.store import Store, Table
 from wiredesk.sources.tables import Inputs, spread
 
@@ -44,7 +44,7 @@ def story_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stories that a site subscribed to but never got: the input of a backfill."""
     arrivals = Arrivals(Inputs(spark, data_dir))
-    routes = fanout.servable(Delivery.of_arrivals(arrivals).routes)
+    routes = materialize(fanout.servable(subscription_routes(arrivals.inputs)))
     return stories.missed_deliveries(arrivals.gated, routes)
 
 

@@ -116,12 +116,14 @@ class Store:
         """Add one batch to several tables: to all of them or, on failure, to none."""
         mark = f"{self.last_batch + 1:010d}-{uuid4().hex}"
 
-        @inheritable_thread_target(self.spark)
         def write(table: Table) -> None:
             frames[table].write.parquet((self._root(table) / "_pending" / mark / table.name).path)
 
         with ThreadPoolExecutor(len(frames)) as pool:
-            list(pool.map(write, frames))
+            # Wrapped anew for each thread, so that each has its own copy of the job's properties.
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write), t) for t in frames]
+        for written in writes:
+            written.result()
         if self._newest_mark() != self._last_commit:
             raise ConcurrentRunError(f"{self.state.path} was changed by another run")
         (self.state / "_commits" / mark).create()
