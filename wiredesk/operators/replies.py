@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wiredesk.functions import keys
 from wiredesk.functions.json import json_member, json_members, json_record
 from wiredesk.functions.text import remove
-from wiredesk.operators.joins import last_per_key
-from wiredesk.operators.state import FIELD_KEY, field_writes
+from wiredesk.operators.state import field_writes
 
 OK, RETRIED, FATAL, PENDING = "ok", "retried", "fatal", "pending"
 
@@ -101,8 +100,8 @@ def with_post_title(requests: DataFrame) -> DataFrame:
     return requests.withColumn("title", json_member("payload", "title")).drop("payload")
 
 
-def delivery_writes(outcomes: DataFrame, order: str = "request_id") -> DataFrame:
-    """State rows that record accepted posts; per field, the last request by ``order`` wins.
+def delivery_writes(outcomes: DataFrame) -> DataFrame:
+    """State rows that record each accepted post; several requests may write the same field.
 
     ``outcomes`` need the ``title`` that ``with_post_title`` adds.
     """
@@ -112,15 +111,14 @@ def delivery_writes(outcomes: DataFrame, order: str = "request_id") -> DataFrame
         return F.when(~is_checked, F.col(column))
 
     fields = {"id": "reply_id", "location": "reply_location", "title": "title"}
-    writes = field_writes(
+    return field_writes(
         accepted(outcomes, *POST_KINDS),
         "delivered_key",
         {field: unless_checked(field, column) for field, column in fields.items()},
         more=F.array(F.struct("check_field", "check_value")),
         log="site_requests",
-        write_id=order,
+        write_id="request_id",
     )
-    return last_per_key(writes, FIELD_KEY, ["write_id"])
 
 
 def with_image_members(requests: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class State:
         return cls(versions, "write_id")
 
     def where(self, condition: Column) -> State:
-        """The part that meets a condition on ``state_key`` or ``field_name``."""
+        """The versions that meet a condition."""
         return State(self.versions.where(condition), self.version)
 
     def under(self, prefix: str) -> State:
@@ -70,13 +70,10 @@ class State:
         """At least the keys in column ``key`` of ``rows``; of a large state, no others."""
         return State(prefilter(self.versions, "state_key", rows.select(key)), self.version)
 
-    def latest(self) -> DataFrame:
-        """The deciding write of every field, deletions included."""
-        return last_per_key(self.versions, FIELD_KEY, [self.version]).select(*STATE_COLUMNS)
-
     def fields(self) -> DataFrame:
         """One row per field that exists."""
-        return self.latest().where(F.isnotnull("field_value"))
+        deciding = last_per_key(self.versions, FIELD_KEY, [self.version])
+        return deciding.where(F.isnotnull("field_value")).select(*STATE_COLUMNS)
 
     def records(self, key: str, **columns: str) -> DataFrame:
         """One row per key that has any of the fields, given as ``column="field name"``.
@@ -136,19 +133,20 @@ def field_writes(
     ).dropna(subset=[*FIELD_KEY, "field_value"])
 
 
-def newer_journal_writes(journal: State, state: State | None) -> DataFrame:
-    """The rows to commit so that ``state`` includes ``journal``, in whatever order it arrives.
+def unapplied_writes(writes: DataFrame, state: State | None, log: str) -> DataFrame:
+    """Per field, the last of a log's ``writes``, unless the state has that one or a later one.
 
-    Deletions are kept as rows, so that a late older write cannot bring a field back.
+    So a log can be applied in any order and any number of times. Deletions are kept as rows, so
+    that a late older write cannot bring a field back.
     """
     if state is None:
-        return journal.latest()
-    earlier = state.for_keys(journal.versions, "state_key").latest()
-    contenders = journal.versions.withColumn("is_stored", F.lit(False)).unionByName(
-        earlier.where(F.col("written_by") == "state_writes").withColumn("is_stored", F.lit(True))
+        return last_per_key(writes, FIELD_KEY, ["write_id"])
+    applied = state.where(F.col("written_by") == log).for_keys(writes, "state_key").versions
+    contenders = writes.withColumn("is_applied", F.lit(False)).unionByName(
+        applied.select(*STATE_COLUMNS, F.lit(True).alias("is_applied"))
     )
-    winners = last_per_key(contenders, FIELD_KEY, ["write_id", "is_stored"])
-    return winners.where(~F.col("is_stored")).select(*STATE_COLUMNS)
+    winners = last_per_key(contenders, FIELD_KEY, ["write_id", "is_applied"])
+    return winners.where(~F.col("is_applied")).select(*STATE_COLUMNS)
 
 
 def compare_with_state(stories: DataFrame, state: State) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.operators import errors, recovery, replies
 from wiredesk.operators.joins import lookup
-from wiredesk.operators.state import State
+from wiredesk.operators.state import State, unapplied_writes
 from wiredesk.plans import tables
 from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store, Table
@@ -28,25 +28,19 @@ def record_posts(inputs: Inputs, store: Store) -> None:
         outcomes = materialize(replies.request_outcomes(replies.with_post_title(posts), answers))
         known = inputs.site_requests.select("request_id").distinct()
         strays = lookup(inputs.site_replies, known, ["request_id"], "left_anti").distinct()
-        stray_ids = ["request_id", "attempt"]
-        store.commit(
-            {
-                tables.ERRORS: _unrecorded(outcomes),
-                tables.UNROUTED: errors.set_aside(
-                    strays, "reply", F.lit("unknown_request"), stray_ids, "reply_body"
-                ),
-                tables.STATE: replies.delivery_writes(outcomes),
-            }
-        )
+        ids, reason = ["request_id", "attempt"], F.lit("unknown_request")
+        findings = {
+            tables.ERRORS: _unrecorded(outcomes),
+            tables.UNROUTED: errors.set_aside(strays, "reply", reason, ids, "reply_body"),
+        }
+        _record(store, replies.delivery_writes(outcomes), findings)
 
 
 def record_images(inputs: Inputs, store: Store) -> DataFrame:
     """Record every image that a site has accepted, and return the records."""
     outcomes = materialize(replies.with_image_members(outcomes_of(inputs, "media")))
     records = replies.image_records(outcomes)
-    store.commit(
-        {tables.ERRORS: _unrecorded(outcomes), tables.STATE: replies.image_writes(records)}
-    )
+    _record(store, replies.image_writes(records), {tables.ERRORS: _unrecorded(outcomes)})
     return records
 
 
@@ -106,6 +100,15 @@ def requeue_refused(inputs: Inputs, store: Store) -> DataFrame:
     return changes
 
 
+def _record(store: Store, writes: DataFrame, findings: dict[Table, DataFrame]) -> None:
+    """Commit those of the writes and findings that no earlier run over the same logs has."""
+    batch = {tables.STATE: unapplied_writes(writes, tables.saved_state(store), "site_requests")}
+    identity = ["stage", "reason", "subject"]
+    for table in filter(store.has, findings):
+        batch[table] = findings[table].join(store.read(table), identity, "left_anti")
+    store.commit({**findings, **batch})
+
+
 def _required_state(store: Store) -> State:
     state = tables.saved_state(store)
     if state is None:

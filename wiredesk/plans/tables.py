@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wiredesk.operators.state import FIELD_KEY, State, newer_journal_writes
+from wiredesk.operators.state import FIELD_KEY, State, unapplied_writes
 from wiredesk.sources.ledger import Ledger
 from wiredesk.sources.scratch import scratch_scope
 from wiredesk.sources.store import BATCH, Store, Table
@@ -33,9 +33,9 @@ def saved_state(store: Store) -> State | None:
 
 def merge_journal(store: Store, state_writes: DataFrame) -> None:
     """Merge journal rows into the store's state, in any order and any number of times."""
-    journal = State.from_journal(state_writes)
+    writes = State.from_journal(state_writes).versions
     with scratch_scope(store.spark):
-        store.commit({STATE: newer_journal_writes(journal, saved_state(store))})
+        store.commit({STATE: unapplied_writes(writes, saved_state(store), "state_writes")})
 
 
 def restore_state(store: Store, state_writes: DataFrame) -> State:

@@ -44,18 +44,17 @@ class Ledger:
         if not store.has(self.table):
             return rows
         row_id = F.col(self.id_column)
-        taken = store.versions(self.table).select(row_id)
-        both = ids.unionByName(taken.toDF("taken"), allowMissingColumns=True)
-        bounds = both.agg(F.min(row_id), F.max(row_id), F.max("taken"))
-        lowest, highest, highest_taken = bounds.first()
+        lowest, highest = ids.agg(F.min(row_id), F.max(row_id)).first()
         if highest is None:
             return None
-        if highest_taken is None or lowest > highest_taken:
+        taken = store.versions(self.table).select(row_id).where(row_id.between(lowest, highest))
+        (highest_taken,) = taken.agg(F.max(row_id)).first()
+        if highest_taken is None:
             return rows
 
         is_older = row_id <= highest_taken
         older_ids = ids.where(is_older).distinct()
-        stragglers = older_ids.join(taken.where(row_id >= lowest), self.id_column, "left_anti")
+        stragglers = older_ids.join(taken, self.id_column, "left_anti")
         if stragglers.isEmpty():
             return rows.where(~is_older) if highest > highest_taken else None
         late_rows = scan.where(is_older).join(materialize(stragglers), self.id_column)

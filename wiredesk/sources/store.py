@@ -142,7 +142,8 @@ class Store:
 
     def _compact(self, table: Table) -> None:
         draft = self.state / "_pending" / uuid4().hex
-        self.read(table).drop(BATCH).write.parquet(draft.path)
+        # In key order, so that a reader of one key prefix or id range can skip most files.
+        self.read(table).drop(BATCH).orderBy(*table.keys).write.parquet(draft.path)
         draft.rename_to(self._snapshots(table) / f"{BATCH}={self.last_batch}")
 
     def _live_batches(self, table: Table) -> tuple[int | None, list[int]]:

@@ -60,6 +60,7 @@ def start_feed_gate(
             CHANGED_POLLS: polls.join(verdicts, "poll_id").dropDuplicates(["poll_id"]),
             tables.ERRORS: ingest.feed_errors(),
             tables.STATE: ingest.feed_writes(),
+            **tables.TAKEN_POLLS.entry(ingest.poll_index),
         }
 
     polls = read_landing(store.spark, landing, "feed_polls", pace)
@@ -80,6 +81,7 @@ def start_story_fanout(
             ),
             tables.ERRORS: arrivals.errors(),
             tables.STATE: arrivals.digest_writes(),
+            **tables.TAKEN_STORIES.entry(arrivals.records),
         }
 
     story_docs = read_landing(store.spark, landing, "story_docs", pace)
@@ -99,6 +101,7 @@ def start_content_gate(landing: str, store: Store, pace: Pace = Pace()) -> Strea
         return {
             PASSED_SIGHTINGS: gated.where(gates.passed() & ~F.col("is_reset")).drop("is_reset"),
             tables.STATE: _gate_writes(last, "md5", "seen_value"),
+            **tables.TAKEN_SIGHTINGS.entry(sightings),
         }
 
     sightings = read_landing(store.spark, landing, "sightings", pace)
@@ -120,6 +123,7 @@ def start_sequence_gate(landing: str, store: Store, pace: Pace = Pace()) -> Stre
         return {
             PASSED_SIGHTINGS: passed,
             tables.STATE: _gate_writes(last, "sequence", "sequence_no"),
+            **tables.TAKEN_SIGHTINGS.entry(sightings),
         }
 
     sightings = read_landing(store.spark, landing, "sightings", pace)
@@ -136,7 +140,7 @@ def _start_gate(
     def handle(batch: DataFrame) -> None:
         rows = ledger.untaken(store, batch)
         if rows is not None:
-            store.commit({**plan(rows, tables.saved_state(store)), **ledger.entry(rows)})
+            store.commit(plan(rows, tables.saved_state(store)))
 
     return start(stream, store, handle, pace)
 
