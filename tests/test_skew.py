@@ -80,6 +80,18 @@ def test_copies_and_stored_state_under_slicing(spark, slice_at, skewed_rows, cop
     assert_rows(result, scanned(skewed_rows, stored))
 
 
+def test_a_sliced_result_is_rebuilt_after_its_executor_is_lost(spark, slice_at, data):
+    slice_at(2)
+    expected, result = model.expected("story_gate", data), QUERIES["story_gate"](spark, data.folder)
+    assert_rows(result, expected)
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(result, expected)
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, configure):
     configure({SLICE_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark import SparkContext
@@ -86,10 +87,9 @@ def map_stories(
     ``is_mapped`` is false where the type is unknown or the XML is null or not well-formed.
     ``content_md5`` may be asked for too, so that versions can be compared without their text.
     """
-    rules = {name: feed_type.story for name, feed_type in feed_types.items()}
     if "content_md5" not in columns:
-        return _apply(rows, xml, columns, rules, feed_types)
-    mapped = _apply(rows, xml, [*columns, "content"], rules, feed_types)
+        return _apply(rows, xml, columns, feed_types, attrgetter("story"))
+    mapped = _apply(rows, xml, [*columns, "content"], feed_types, attrgetter("story"))
     digested = mapped.withColumn("content_md5", F.md5("content"))
     return digested if "content" in columns else digested.drop("content")
 
@@ -98,27 +98,29 @@ def map_entries(
     rows: DataFrame, xml: ColumnOrName, columns: Sequence[str], feed_types: FeedTypes
 ) -> DataFrame:
     """Like ``map_stories``, for the entries of multi-phase feeds."""
-    rules = {name: feed_types[name].entry for name in multi_phase_types(feed_types)}
-    return _apply(rows, xml, columns, rules, feed_types)
+    multi_phase = {name: feed_types[name] for name in multi_phase_types(feed_types)}
+    return _apply(rows, xml, columns, multi_phase, attrgetter("entry"))
 
 
 def _apply(
     rows: DataFrame,
     xml: ColumnOrName,
     columns: Sequence[str],
-    rules_by_type: Mapping[str, Mapping[str, Rule]],
     feed_types: FeedTypes,
+    rules_of: Callable[[FeedType], Mapping[str, Rule]],
 ) -> DataFrame:
     """Parse each document once, reading only the fields that the wanted columns depend on."""
     document = xml = as_column(xml)
     layouts = []
-    for index, (type_name, rules) in enumerate(rules_by_type.items()):
+    for index, (type_name, feed_type) in enumerate(feed_types.items()):
+        rules = rules_of(feed_type)
         wanted = tuple((name, rules[name]) for name in ("guid", *columns) if name in rules)
         layouts.append(_layout(rows.sparkSession.sparkContext, index, type_name, wanted))
-        if prepare := feed_types[type_name].prepare:
+        if feed_type.prepare:
             fields = [field for _, rule in wanted for field in rule.fields]
-            prepared = prepare(rows.sparkSession, xml, fields)
+            prepared = feed_type.prepare(rows.sparkSession, xml, fields)
             document = F.when(F.col("feed_type") == type_name, prepared).otherwise(document)
+
     mapped = {}
     for name in columns:
         by_type = [layout.values[name] for layout in layouts if name in layout.values]
