@@ -34,7 +34,7 @@ def apply_stylesheet(spark: SparkSession, stylesheet: Column, document: ColumnOr
     Null if either is null. A stylesheet that does not compile fails the job. Pass a document
     through ``declare_prefixes`` first if it may use prefixes that it does not declare.
     """
-    if not spark.catalog.functionExists(_FUNCTION):
+    if not _is_registered(spark):
         _register(spark)
     return F.call_udf(_FUNCTION, stylesheet, document)
 
@@ -56,6 +56,12 @@ def declare_prefixes(document: ColumnOrName) -> Column:
     return F.regexp_replace(as_column(document), F.lit(_UP_TO_ROOT_NAME), replacement)
 
 
+def _is_registered(spark: SparkSession) -> bool:
+    """Asks the session alone; ``spark.catalog`` would also open the metastore."""
+    name = getattr(spark._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")(_FUNCTION)
+    return spark._jsparkSession.sessionState().functionRegistry().functionExists(name)
+
+
 def _register(spark: SparkSession) -> None:
     compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
     compiler.cook(files(__package__).joinpath("ApplyStylesheet.java").read_text("utf-8"))
