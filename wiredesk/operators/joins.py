@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.operators.key_filter import sieve
 from wiredesk.sources.scratch import materialize
 from wiredesk.sources.tables import table_bytes
 
@@ -30,6 +31,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_text(
+    rows: DataFrame, texts: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a frame of whole documents, which is never broadcast.
+
+    Spark takes a string for 20 bytes when it sizes a join, and would broadcast whole articles.
+    """
+    return rows.join(texts.hint("merge"), list(on), how)
+
+
+def fetch(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
+    """Inner join of a narrow table with ``texts``, of which little more is shuffled than wanted."""
+    likely, _ = sieve(texts, key, wanted)
+    return join_text(wanted, likely, [key])
+
+
+def attach(texts: DataFrame, extras: DataFrame, key: str) -> DataFrame:
+    """Left join of ``texts`` with a narrow table. Most rows without a match are not shuffled."""
+    likely, others = sieve(texts, key, extras)
+    return join_text(extras, likely, [key], "right").unionByName(others, allowMissingColumns=True)
+
+
 def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """A large table without the rows whose ``column`` is not among the ``wanted`` values.
 

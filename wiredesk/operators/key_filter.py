@@ -16,25 +16,53 @@ _WORDS = [f"word_{number}" for number in range(8)]
 _KEYS_PER_BLOCK = 26
 _MIN_BLOCKS = 64
 
+# A filter of this many keys takes about 70 MB as a broadcast table.
+MAX_SIEVE_KEYS = 20_000_000
+
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of column ``key``. ``rows`` is counted first, to size it."""
-    block_count = max(_MIN_BLOCKS, math.ceil(rows.count() / _KEYS_PER_BLOCK))
-    return (
-        rows.groupBy(_block(key, block_count).alias("block"))
-        .agg(*(F.bit_or(_bit(key, word)).alias(word) for word in _WORDS))
-        .withColumn("block_count", F.lit(block_count).cast("long"))
-    )
+    block_count = _blocks_for(rows.count())
+    blocks = _build_blocks(rows, key, block_count)
+    return blocks.withColumn("block_count", F.lit(block_count).cast("long"))
 
 
 def screen(rows: DataFrame, key: str, key_filter: DataFrame) -> DataFrame:
     """Add ``maybe_known``, which is false only for keys that the filter was not built from."""
     any_block = key_filter.select("block_count").first()
-    block_count = any_block["block_count"] if any_block else _MIN_BLOCKS
+    return _test(rows, key, key_filter, any_block["block_count"] if any_block else _MIN_BLOCKS)
+
+
+def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle: those whose key may be in ``wanted``, and the others.
+
+    The filter is broadcast, so it is built only for up to ``MAX_SIEVE_KEYS`` rows of ``wanted``,
+    which should be a table. With more, all rows may be wanted.
+    """
+    key_count = wanted.count()
+    if key_count > MAX_SIEVE_KEYS:
+        return rows, rows.limit(0)
+    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    block_count = _blocks_for(key_count)
+    tested = _test(rows, key, F.broadcast(_build_blocks(keys, key, block_count)), block_count)
+    likely, others = tested.where("maybe_known"), tested.where("NOT maybe_known")
+    return likely.drop("maybe_known"), others.drop("maybe_known")
+
+
+def _blocks_for(key_count: int) -> int:
+    return max(_MIN_BLOCKS, math.ceil(key_count / _KEYS_PER_BLOCK))
+
+
+def _build_blocks(rows: DataFrame, key: str, block_count: int) -> DataFrame:
+    words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
+    return rows.groupBy(_block(key, block_count).alias("block")).agg(*words)
+
+
+def _test(rows: DataFrame, key: str, blocks: DataFrame, block_count: int) -> DataFrame:
     all_set = F.least(*(F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS))
     return (
         rows.withColumn("block", _block(key, block_count))
-        .join(key_filter, "block", "left")
+        .join(blocks, "block", "left")
         .select(*rows.columns, all_set.eqNullSafe(True).alias("maybe_known"))
     )
 
