@@ -92,11 +92,15 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
 
 
+def _fingerprint(lines: Column) -> Column:
+    return F.xxhash64(lines)
+
+
 def _chunks_with_shared_fingerprints(texts: DataFrame, window: int, radius: int) -> DataFrame:
     """Per ``document`` that has any, the ``spans`` of the chunks that may be repeated."""
 
     def fingerprints(lines: Column) -> Column:
-        return _per_chunk(lines, chunk_spans(lines, window, radius), "hash", F.xxhash64)
+        return _per_chunk(lines, chunk_spans(lines, window, radius), "hash", _fingerprint)
 
     chunks = materialize(
         texts.where(F.isnotnull("text")).select(

@@ -8,16 +8,17 @@ is one aggregation over all documents and judging is a map. Only built-in functi
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.columns import evaluate_once, or_empty
+from wiredesk.functions.columns import ColumnOrName, as_column, evaluate_once, or_empty
 from wiredesk.llm.frames import packed_row, unpack_row
 from wiredesk.llm.text import WORD, words_of
 
-BUCKETS = 2**16
+BUCKET_BITS = 15
 MIN_LOG_RATIO = -0.1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -37,36 +38,50 @@ class NgramRatios:
 
     def mean_log_ratio(self, words: Column) -> Column:
         """The log-likelihood ratio of an array of words, in nats per n-gram; 0 without words."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<int>")
-
-        def of_word(word: Column, index: Column) -> Column:
-            alone, paired = _buckets(word, F.get(words, index + 1), len(self.log_ratios))
-            return F.get(table, alone) + F.get(table, paired)
-
-        total = F.aggregate(F.transform(words, of_word), F.lit(0).cast("long"), lambda a, b: a + b)
+        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<bigint>")
+        hashes = F.concat(
+            F.transform(words, lambda word: F.hash(word)),
+            F.zip_with(words, _after(words, 1), _pair_hash),
+        )
+        total = F.aggregate(
+            hashes,
+            F.lit(0).cast("long"),
+            lambda total, hashed: total + F.get(table, hashed.bitwiseAND(len(self.log_ratios) - 1)),
+        )
         return total * _RESOLUTION / F.greatest(_NGRAMS_PER_WORD * F.size(words), F.lit(1))
 
 
 def fit_ngram_ratios(
-    trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS, pseudo_count: float = 2.0
+    corpus: DataFrame,
+    is_trusted: ColumnOrName,
+    bucket_bits: int = BUCKET_BITS,
+    pseudo_count: float = 8.0,
 ) -> NgramRatios:
-    """Count the n-grams in the ``text`` of every row of both frames.
+    """Count the n-grams in the ``text`` of all rows, and of those where ``is_trusted`` is true.
 
     Each bucket gets ``pseudo_count`` more trusted n-grams, and proportionally many in the corpus,
-    so that rare n-grams are neutral. If either side has no words, all n-grams are neutral.
+    so that rare n-grams are neutral. If no trusted row has words, all n-grams are neutral.
     """
-    ngrams = _ngrams(trusted, buckets, True).unionByName(_ngrams(corpus, buckets, False))
-    counts = ngrams.groupBy("bucket").agg(
-        F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw")
+    buckets = 2**bucket_bits
+    flag = as_column(is_trusted).alias("is_trusted")
+    texts = corpus.select(flag, words_of("text").alias("words"))
+    hashes = F.array(F.hash("word"), _pair_hash(F.col("word"), F.get("words", F.col("index") + 1)))
+    counts = (
+        # The outer form, because the inner one makes Spark split each text again to test for words.
+        texts.select("*", F.posexplode_outer("words").alias("index", "word"))
+        .where(F.isnotnull("word"))
+        .select("is_trusted", F.explode(hashes).alias("hash"))
+        .groupBy(F.col("hash").bitwiseAND(buckets - 1).alias("bucket"))
+        .agg(F.count_if("is_trusted").alias("trusted"), F.count("*").alias("raw"))
     )
     table = counts.agg(
         F.collect_list(F.struct("*")).alias("counts"),
-        F.nullifzero(F.try_divide(F.sum("trusted"), F.sum("raw"))).alias("share"),
+        F.try_divide(F.sum("trusted"), F.sum("raw")).alias("share"),
     ).select(F.inline("counts"), "share")
     expected = F.col("raw") * F.col("share")
     log_ratio = F.ln((F.col("trusted") + pseudo_count) / (expected + pseudo_count))
     known = dict(table.select("bucket", F.round(log_ratio / _RESOLUTION).cast("int")).collect())
-    return NgramRatios([known.get(bucket) or 0 for bucket in range(buckets)])
+    return NgramRatios([known.get(bucket, 0) for bucket in range(buckets)])
 
 
 def judge_quality(
@@ -106,21 +121,13 @@ def judge_quality(
     return unpack_row(measured, *measured.columns[1:], base_failed=failed, kept=kept)
 
 
-def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
-    """Those of a word and of the pair it starts. The last word pairs with the end of the text."""
-    hashes = [F.hash(word), F.hash(word, or_empty(following))]
-    return [F.pmod(hashed, F.lit(buckets)) for hashed in hashes]
+def _pair_hash(word: Column, following: Column) -> Column:
+    """The last word, which null follows, pairs with the end of the text."""
+    return F.hash(word, or_empty(following))
 
 
-def _ngrams(documents: DataFrame, buckets: int, is_trusted: bool) -> DataFrame:
-    # The outer form, because the inner one makes Spark split each text again to test for words.
-    words = documents.select(words_of("text").alias("words")).select(
-        "words", F.posexplode_outer("words").alias("index", "word")
-    )
-    both = F.array(*_buckets(F.col("word"), F.get("words", F.col("index") + 1), buckets))
-    return words.where(F.isnotnull("word")).select(
-        F.explode(both).alias("bucket"), F.lit(is_trusted).alias("is_trusted")
-    )
+def _after(values: Column, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -129,22 +136,37 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, in n log n steps for a text of n words."""
-    count = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
-    fields = [f"word_{shift}" for shift in range(_REPEAT_WINDOW)]
-    windows = F.arrays_zip(
-        *(F.slice(words, shift + 1, count).alias(name) for shift, name in enumerate(fields)),
-        F.slice(F.sequence(F.lit(0), count), 1, count).alias("start"),
-    )
-
-    def covered(ordered: Column) -> Column:
-        def equals_next(window: Column, index: Column) -> Column:
-            following = F.get(ordered, index + 1)
-            first, second, third = (window[name] == following[name] for name in fields)
-            return F.when(third & second & first, F.array(window, following))
-
-        starts = F.flatten(F.array_compact(F.transform(ordered, equals_next)))["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    return evaluate_once(F.sort_array(windows), covered)
+    """Hashes single out the few windows that may repeat, and their words are then compared."""
+    half = 32
+
+    def hashed_windows(shifted: Column) -> Column:
+        """For each window, a number with its hash in the upper half and its start in the lower."""
+        return F.transform(
+            _after(words, 2),
+            lambda last, start: F.shiftleft(
+                F.xxhash64(F.get(words, start), F.get(shifted, start), last), half
+            ).bitwiseOR(start),
+        )
+
+    def window(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**half - 1).cast("int")
+        places = F.sequence(start, start + _REPEAT_WINDOW - 1).alias("places")
+        return F.struct(F.slice(words, start + 1, _REPEAT_WINDOW).alias("words"), places)
+
+    hashed = evaluate_once(_after(words, 1), hashed_windows)
+    suspects = F.array_distinct(_ties(hashed, lambda number: F.shiftright(number, half)))
+    repeated = _ties(F.transform(suspects, window), lambda suspect: suspect["words"])
+    return F.size(F.array_distinct(F.flatten(repeated["places"])))
+
+
+def _ties(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values, each once or twice, that share with another the key by which they sort."""
+
+    def tied_neighbours(ordered: Column) -> Column:
+        return F.zip_with(
+            ordered,
+            _after(ordered, 1),
+            lambda value, other: F.when(key(value) == key(other), F.array(value, other)),
+        )
+
+    return F.flatten(F.array_compact(evaluate_once(F.sort_array(values), tied_neighbours)))

@@ -22,7 +22,7 @@ from wiredesk.llm.secret_scan import RULES, UNDECODED, find_secrets, span_list
 from wiredesk.llm.tables import read_spread, read_table
 from wiredesk.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from wiredesk.llm.vector_search import quantize, top_inner_products
-from wiredesk.operators.joins import fetch
+from wiredesk.operators.joins import attach
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_TOKEN = 0
@@ -43,8 +43,9 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and a verdict for each document. Those labelled as good are the trusted text."""
     documents = read_spread(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    ratios = fit_ngram_ratios(fetch(good, documents, "doc_id"), documents)
+    is_good = F.col("quality") == 1
+    good = read_table(spark, data_dir, "labels").where(is_good).select("doc_id", "quality")
+    ratios = fit_ngram_ratios(attach(documents, good.distinct(), "doc_id"), is_good)
     return judge_quality(documents, ratios).drop("text")
 
 

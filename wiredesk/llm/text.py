@@ -14,14 +14,14 @@ from pyspark.sql.types import DataType
 from wiredesk.functions.columns import ColumnOrName, or_empty
 from wiredesk.llm.kernels.arrays import slices_by_size
 
-SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 MEGABYTE = 1024 * 1024
 
 
 def words_of(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.array_remove(F.split(or_empty(text), SPACE), "")
+    # Splitting at one plain character is much faster than at a pattern.
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 
 def count_words(text: ColumnOrName) -> Column:
