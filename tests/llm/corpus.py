@@ -24,7 +24,7 @@ CLASHING = "row words word hash count key block spans document node shard weight
 
 def prose(seed, words):
     """That many words, which no other seed repeats."""
-    draw = random.Random(seed)
+    draw = random.Random(str(seed))
     return " ".join("".join(draw.choices("ghijklmnopqrstuvw", k=6)) for _ in range(words))
 
 
@@ -37,6 +37,7 @@ ODD_TEXTS = [
     " a b c a b c a b\n\n a b c a b c a b\n \n \nx\r\nx\r\nx",
     "no\u00a0break \u2003 🌧 e\u0301 ΟΔΟΣ \x1c <|endoftext|> #*$%&|<> it's\x00",
     "same " * 3000,
+    "\n".join(prose(line, 20) for line in range(1000, 1020)),
     "\n".join(prose(line, 20) for line in range(2000)),
 ]
 ODD_DOCUMENTS = [

@@ -71,7 +71,7 @@ def test_crowded_nodes_are_branched_and_the_rest_is_tiled(spark):
     sharers = [f"{passage} {prose(seed, 8 + seed % 20)}" for seed in range(120)]
     texts = fringe + copies + sharers
     with patch.object(_Forest, "_branch", autospec=True, side_effect=_Forest._branch) as branch:
-        paths = ChosenPaths(leaf_size=16, max_depth=3)
+        paths = ChosenPaths(leaf_size=16, block_shingles=30_000, max_depth=3)
         result = near_duplicate_components(texts_frame(spark, texts), paths)
     assert branch.call_count == 2
     assert_rows(result, brute_force(dict(enumerate(texts))))

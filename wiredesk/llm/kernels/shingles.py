@@ -21,6 +21,7 @@ from wiredesk.llm.kernels.arrays import (
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # So many shingles stay in a core's cache while all hash functions pass over them.
 _SHINGLES_AT_ONCE = 48_000
+_TEXT_BYTES_AT_ONCE = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -28,6 +29,11 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
     A text with fewer words has one shingle, and a text without words has none.
     """
+    parts = slices_by_size(pc.binary_length(texts).to_numpy(), _TEXT_BYTES_AT_ONCE)
+    return [members for part in parts for members in _shingle_sets(texts[part], size)]
+
+
+def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     word_hashes = hash_strings(words.vocabulary)[words.ids]
     runs = cover(words.offsets, size, 1)
@@ -63,19 +69,20 @@ def plausible_classes(
     A pair is ruled out by its sizes, or by having fewer than ``min_equal`` equal sketch bytes.
     """
     classes = np.arange(len(sizes))
-    can_match = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
-    can_match &= np.less.outer(components, components)
-    for row in np.flatnonzero(can_match.any(axis=1)):
-        others = np.flatnonzero(can_match[row] & (classes != classes[row]))
+    for row, size in enumerate(sizes[1:], 1):
+        is_apart = (components[:row] != components[row]) & (classes[:row] != classes[row])
+        fits = (100 * sizes[:row] >= percent * size) & (100 * size >= percent * sizes[:row])
+        others = np.flatnonzero(is_apart & fits)
         close = others[(sketches[others] == sketches[row]).sum(axis=1) >= min_equal]
-        classes[(classes[:, None] == classes[close]).any(axis=1)] = classes[row]
+        is_merged = np.bincount(classes[close], minlength=len(classes)) > 0
+        classes[is_merged[classes]] = classes[row]
     return classes
 
 
 def spanning_links(
     sets: list[np.ndarray], components: np.ndarray, percent: int
 ) -> list[tuple[int, int]]:
-    """Pairs of components that connect all whose sets have a Jaccard similarity of ``percent``.
+    """Each component with the least one that Jaccard similarities of ``percent`` connect it to.
 
     Every pair that is not connected yet is compared exactly, on bitmaps of the shingles that
     occur more than once. The result has fewer links than there are sets.
@@ -83,15 +90,21 @@ def spanning_links(
     sizes = np.array([len(members) for members in sets])
     everything = np.sort(np.concatenate(sets))
     shared = sorted_distinct(everything[1:][everything[1:] == everything[:-1]])
-    nearest = (members.take(members.searchsorted(shared), mode="clip") for members in sets)
-    bitmaps = np.stack([np.packbits(found == shared) for found in nearest])
+    bitmaps = np.stack([_bitmap(members, shared) for members in sets])
 
-    links, current = [], components.copy()
+    current = components.copy()
     for row in range(1, len(sets)):
         others = np.flatnonzero(current[:row] != current[row])
         common = np.bitwise_count(bitmaps[others] & bitmaps[row]).sum(axis=1, dtype=np.int64)
-        for other in others[100 * common >= percent * (sizes[others] + sizes[row] - common)]:
-            if current[other] != current[row]:
-                links.append((components[row], components[other]))
-                current[current == current[other]] = current[row]
-    return links
+        similar = others[100 * common >= percent * (sizes[others] + sizes[row] - common)]
+        for component in sorted_distinct(current[similar]):
+            least, other = sorted([component, current[row]])
+            current[current == other] = least
+    return sorted({(own, least) for own, least in zip(components, current) if own != least})
+
+
+def _bitmap(members: np.ndarray, universe: np.ndarray) -> np.ndarray:
+    bits = np.zeros(len(universe) + -len(universe) % 64, bool)
+    places = universe.searchsorted(members)
+    bits[places[places < universe.searchsorted(members, side="right")]] = True
+    return np.packbits(bits).view(np.uint64)

@@ -6,8 +6,8 @@ Pagh and Sivertsen, "Scalable and Robust Set Similarity Join", 2018). Sketches r
 every link is confirmed on the full sets.
 
 Only the connected components are wanted, which keeps large groups cheap. Equal sets are reduced to
-one at the start. The members of a crowded node are first compared with one pivot, and pairs that
-are connected by then are not compared again. No step lists all pairs of a group.
+one at the start. A scouting pass over a few nodes of each document connects most of a group in
+linear time, and pairs that are connected are not compared again. No step lists all pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ from wiredesk.sources.scratch import materialize
 
 SKETCH_TOKENS = 256
 _TOKENS_PER_BRANCH = 2
-_MIN_PIVOT_NODE = 4
+_SCOUTED_NODES = 3
+# In a block, each document counts as so many shingles more than it has.
+_DOCUMENT_OVERHEAD = 512
 # How often the sketches may wrongly rule out a pair that lies exactly at the threshold.
 _SKETCH_ERROR = 1e-6
 
@@ -49,13 +51,15 @@ class ChosenPaths:
             branched ``max_depth`` times. Most pairs meet in a small node at once, and are then
             missed far more rarely.
         leaf_size: how many members outside its largest component make a node still small.
+        block_shingles: about how much of a node is in one block. A task holds two at a time.
         max_depth: where nodes are compared exhaustively, in tiles, whatever their size.
     """
 
     percent: int = 75
     shingle_words: int = 5
     recall: float = 0.999
-    leaf_size: int = 256
+    leaf_size: int = 1024
+    block_shingles: int = 2**20
     max_depth: int = 8
     seed: int = 0
 
@@ -146,7 +150,7 @@ def _sketch(documents: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Forest:
-    """The trees over distinct sets. Their rows are (``node``, ``doc_id``, ``component``)."""
+    """The trees over the distinct sets, as rows that each put one ``doc_id`` in one ``node``."""
 
     sets: DataFrame
     texts: DataFrame
@@ -155,30 +159,47 @@ class _Forest:
     def components(self) -> DataFrame:
         """``doc_id`` and ``component`` of the sets that are linked to a lesser one."""
         members = self._shared_first_nodes()
-        known = connected_components(self._links(_pairs_with_pivots(members)))
+        known = connected_components(self._links(self._scouting_tiles(members)))
         known = known.toDF("doc_id", "component")
         frontier = members.join(known, "doc_id", "left").select(
-            "node", "doc_id", F.coalesce("component", "doc_id").alias("component")
+            "node", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component")
         )
         links = self._links(union_all(self._tiles_of_leaves(frontier)))
         return connected_components(known.union(links)).toDF("doc_id", "component")
 
     def _shared_first_nodes(self) -> DataFrame:
-        members = self.sets.select(F.explode("nodes").alias("node"), "doc_id")
+        weight = (F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight")
+        members = self.sets.select(F.explode("nodes").alias("node"), "doc_id", weight)
         nodes = members.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("pivot")
+            F.count("*").alias("size"), F.sum("weight").alias("node_weight")
         )
         return materialize(lookup(members, nodes.where(F.col("size") > 1), ["node"], "inner"))
 
+    def _scouting_tiles(self, members: DataFrame) -> DataFrame:
+        """Each document in one block of its first few nodes that hold more than a pair.
+
+        Similar documents have the same first nodes. Each node is cut in another way, so the links
+        within its blocks join up across them.
+        """
+        blocks = F.ceil(F.col("node_weight") / self.paths.block_shingles)
+        place = F.struct("node", F.pmod(F.xxhash64("node", "doc_id"), blocks))
+        first_few = F.slice(F.sort_array(F.collect_list(place)), 1, _SCOUTED_NODES)
+        return (
+            members.where(F.col("size") > 2)
+            .groupBy("doc_id")
+            .agg(F.explode(first_few).alias("place"))
+            .select(F.xxhash64("place").alias("tile"), "doc_id", F.col("doc_id").alias("component"))
+        )
+
     def _tiles_of_leaves(self, frontier: DataFrame) -> Iterator[DataFrame]:
         """Grow all trees a level at a time, until no node is left to branch."""
         is_small = F.col("outsiders") <= self.paths.leaf_size
         for depth in count(1):
             members = materialize(_in_mixed_nodes(frontier))
             if depth == self.paths.max_depth or members.where(~is_small).isEmpty():
-                yield _tiles(members, self.paths.leaf_size)
+                yield _tiles(members, self.paths.block_shingles)
                 return
-            yield _tiles(members.where(is_small), self.paths.leaf_size)
+            yield _tiles(members.where(is_small), self.paths.block_shingles)
             frontier = materialize(self._branch(members.where(~is_small)))
 
     def _branch(self, members: DataFrame) -> DataFrame:
@@ -189,7 +210,7 @@ class _Forest:
             return F.xxhash64("node", F.lit(branch), *tokens)
 
         children = F.explode(F.array(*map(child, range(self.paths.fan_out)))).alias("node")
-        return self._with_sketches(members).select(children, "doc_id", "component")
+        return self._with_sketches(members).select(children, "doc_id", "weight", "component")
 
     def _with_sketches(self, rows: DataFrame) -> DataFrame:
         return fetch(rows, self.sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
@@ -212,35 +233,30 @@ class _Forest:
         return texts.mapInArrow(confirm, "component long, other long")
 
 
-def _pairs_with_pivots(members: DataFrame) -> DataFrame:
-    """A tile of two for each member of a crowded node and the least one there."""
-    others = members.where((F.col("size") >= _MIN_PIVOT_NODE) & (F.col("doc_id") != F.col("pivot")))
-    return others.select(
-        F.xxhash64("pivot", "doc_id").alias("tile"),
-        F.explode(F.array("pivot", "doc_id")).alias("member"),
-    ).select("tile", F.col("member").alias("doc_id"), F.col("member").alias("component"))
-
-
 def _in_mixed_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes that hold several components, with the make-up of their node."""
     components = members.groupBy("node", "component").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("line_up")
+        F.count("*").alias("size"),
+        F.sum("weight").alias("weight"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("line_up"),
     )
     nodes = components.groupBy("node").agg(
         F.max_by("component", F.struct("size", "component")).alias("largest"),
-        F.max("size").alias("insiders"),
+        F.max_by("weight", F.struct("size", "component")).alias("inner_weight"),
+        F.sum("weight").alias("node_weight"),
         (F.sum("size") - F.max("size")).alias("outsiders"),
         F.bit_xor("line_up").alias("line_up"),
     )
     return lookup(members, nodes.where(F.col("outsiders") > 0), ["node"], "inner")
 
 
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Cut leaves into blocks and pair those, except where both lie in the largest component.
 
     Tiles are named after the leaf's line-up, so a leaf that many trees have is compared once.
     """
-    outer, inner = (F.ceil(F.col(name) / block_size) for name in ("outsiders", "insiders"))
+    inner = F.ceil(F.col("inner_weight") / block_weight)
+    outer = F.ceil((F.col("node_weight") - F.col("inner_weight")) / block_weight)
     is_inside = F.col("component") == F.col("largest")
     draw = F.xxhash64("doc_id")
     own = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
