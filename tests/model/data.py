@@ -34,7 +34,7 @@ class Data:
     def __getattr__(self, table):
         if table.startswith("_"):
             raise AttributeError(table)
-        width = 2 if table == "site_replies" else 1
+        width = {"site_replies": 2, "site_answers": 5}.get(table, 1)
         by_id = {tuple(row.values())[:width]: row for row in self.raw(table)}
         setattr(self, table, [by_id[row_id] for row_id in sorted(by_id)])
         return getattr(self, table)
@@ -116,9 +116,13 @@ def encoded(text, keep_controls=False):
     return result
 
 
+def whole_number(spelling):
+    return spelling if spelling == "-0" else int(spelling)
+
+
 def json_record(text):
     try:
-        value = json.loads(text, parse_constant=int)
+        value = json.loads(text, parse_constant=int, parse_float=str, parse_int=whole_number)
     except (TypeError, ValueError):
         return {}
     if isinstance(value, list) and value:

@@ -2,6 +2,7 @@
 
 import json
 from functools import cache
+from itertools import count
 
 from tests.model.data import (
     Data,
@@ -12,10 +13,12 @@ from tests.model.data import (
     key,
     lower,
     md5,
+    member,
     passed,
     written,
 )
 from tests.model.feeds import story_ingest
+from tests.model.sites import is_good, judge_replies, refusal
 from tests.model.state import field, stored
 from tests.model.stories import gate_stories, story_gate, story_records, usable
 
@@ -89,6 +92,15 @@ def uploads(pair, state):
             yield image.plus(number=number, image_key=image_key)
 
 
+def first_requests(pair, state):
+    plain = pair.plus(seq=0, tags=None, post_id=None)
+    yield plain.plus(kind="post", detail=pair.post_title, tags=pair.tags)
+    for image in uploads(pair, state):
+        yield plain.plus(kind="media", seq=image.number, detail=image.source_url)
+    yield plain.plus(kind="meta", detail=pair.feed_key)
+    yield plain.plus(kind="meta", seq=1, detail=pair.delivered_key)
+
+
 def requests(data, stories, state):
     planned, attached = [], set()
     for pair in gate(fan_out(data, stories), state):
@@ -97,11 +109,7 @@ def requests(data, stories, state):
         if pair.status == "error":
             continue
         if pair.status == "new":
-            planned.append(plain.plus(kind="post", detail=pair.post_title, tags=pair.tags))
-            for image in uploads(pair, state):
-                planned.append(plain.plus(kind="media", seq=image.number, detail=image.source_url))
-            planned.append(plain.plus(kind="meta", detail=pair.feed_key))
-            planned.append(plain.plus(kind="meta", seq=1, detail=pair.delivered_key))
+            planned += first_requests(pair, state)
         elif category_key not in attached and field(state, category_key, "id") is None:
             post_id = field(state, pair.delivered_key, "id")
             planned.append(plain.plus(kind="category", detail=pair.catid, post_id=post_id))
@@ -135,6 +143,83 @@ def feed_delivery_run(data):
     return requests(data, story_ingest(data), {})
 
 
+@cache
+def answers(data):
+    return {tuple(row.values())[:5]: row for row in data.site_answers}
+
+
+def answered(data, request):
+    identity = (request.delivered_key, request.kind, request.seq, request.try_no)
+    first, retry = (answers(data).get((*identity, attempt)) for attempt in (1, 2))
+    outcome, reply = judge_replies(request.kind, first, retry)
+    return request.plus(
+        outcome=outcome,
+        http_code=reply and reply.http_code,
+        reply_id=member(reply.reply_body, "id") if is_good(reply) else None,
+        reply_location=reply.reply_location if is_good(reply) else None,
+        reason=refusal(reply.reply_body).reason if outcome == "fatal" else None,
+    )
+
+
+@cache
+def delivery_retry_loop(data):
+    planned, sent = [row for row in feed_delivery_run(data) if row.kind == "post"], []
+    for first, *_ in grouped(planned, "delivered_key").values():
+        for try_no in count(1):
+            post = answered(data, first.plus(try_no=try_no))
+            sent.append(post.plus(post_id=post.reply_id))
+            if post.outcome != "fatal":
+                break
+    return sent
+
+
+def follow_chain(data, post, steps):
+    is_stopped, media_ids = False, {}
+    for kind, seq in steps:
+        row = post.plus(kind=kind, seq=seq, outcome="unsent", endpoint=None, reason=None)
+        if not is_stopped:
+            endpoints = {
+                "media": f"{post.api_url}media/",
+                "featured": post.reply_location,
+                "media_meta": f"{post.api_url}media/{media_ids.get(seq)}",
+                "meta": f"{post.reply_location}/meta",
+            }
+            row = answered(data, row.plus(endpoint=endpoints[kind]))
+            is_stopped = row.outcome in ("fatal", "pending")
+            if kind == "media":
+                media_ids[seq], is_stopped = row.reply_id, row.reply_id is None
+        yield row.plus(media_id=media_ids.get(seq))
+
+
+def post_completion(data):
+    rows = []
+    for post in delivery_retry_loop(data):
+        if None not in (post.post_id, post.reply_location):
+            images = [
+                (kind, image.number)
+                for image in uploads(post, {})
+                for kind in ("media", "featured", "media_meta")
+                if kind != "featured" or image.number == 0
+            ]
+            rows += follow_chain(data, post, images)
+            rows += follow_chain(data, post, [("meta", 0), ("meta", 1)])
+    return rows
+
+
+def story_backfill(data):
+    planned = []
+    for delivered_key, pairs in grouped(fan_out(data, story_gate(data)), "delivered_key").items():
+        if passed(pairs) or field(stored(data), delivered_key, "id"):
+            continue
+        post, *older = sorted(pairs, key=lambda pair: (-pair.arrival_id, pair.sub_key))
+        planned += first_requests(post, {})
+        further = grouped([pair for pair in older if pair.catid != post.catid], "catid")
+        for seq, catid in enumerate(sorted(further)):
+            latest = further[catid][0]
+            planned.append(latest.plus(kind="category", seq=seq, detail=catid, tags=None))
+    return planned
+
+
 def archive_migration(data):
     archives = Data(data.folder)
     archives.publishers = [

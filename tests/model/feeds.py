@@ -7,18 +7,22 @@ from tests.model.data import (
     WHITE_SPACE,
     Row,
     all_text,
+    before,
     children,
     find,
+    grouped,
     judge,
     key,
     local_name,
     md5,
+    normalized,
     one_line,
     parse,
     passed,
     subtree,
     value,
 )
+from tests.model.state import stored
 from tests.model.stories import gate_stories, read_story, usable, wire_subjects, with_root
 
 MARKUP = re.compile(
@@ -208,6 +212,64 @@ def incremental_ingest(data):
     return list(fields.values())
 
 
+def multilink_ingest(data):
+    digests, marks = (
+        {state_key: fields.get(name) for state_key, fields in stored(data).items()}
+        for name in ("md5", "updateTest")
+    )
+    statuses = {p.poll_id: judge(digests, p.feed_key, p.digest)[0] for p in feed_gate(data)}
+    loads = []
+    for entry in multiphase_entries(data):
+        entry_key = key("content", entry.publisher.source_type, entry.guid)
+        texts = [documents(data).get(link) for link in entry.links]
+        is_due = entry.update_test not in ("", marks.get(entry_key))
+        if statuses[entry.poll_id] != "same" and is_due and texts and None not in texts:
+            marks[entry_key] = entry.update_test
+            found = {"link_count": len(texts), "joined_text": "".join(texts)}
+            loads.append(entry.plus(entry_key=entry_key, source_url=entry.links[-1], **found))
+    return [own[-1].plus(load_count=len(own)) for own in grouped(loads, "entry_key").values()]
+
+
+def nitf_values(root):
+    def named(elements, *names):
+        return [element for element in elements if element.tagName in names]
+
+    def beside(element, name, side):
+        siblings = children(element.parentNode)
+        at = siblings.index(element)
+        return named(siblings[:at] if side == "before" else siblings[at + 1 :], name)
+
+    def first(elements, name):
+        return next((e.getAttribute(name) for e in elements if e.hasAttribute(name)), "")
+
+    everything = subtree(root)
+    photos = [e for e in named(everything, "media") if e.getAttribute("media-type") == "Photo"]
+    blocks = named(everything, "block")
+    main = [block for block in blocks if block.getAttribute("id") == "Main"]
+    paragraphs = [e for e in named(everything, "p") if e.parentNode in main]
+    pngs = [e for e in named(everything, "media-reference") if "png" in e.getAttribute("mime-type")]
+    metadata = [e for png in pngs for e in beside(png, "media-metadata", "before")[-1:]]
+    marked = [block for block in blocks if named(subtree(block), "em", "org", "person")]
+    last_headlines = [e for e in named(everything, "hl2") if not beside(e, "p", "after")]
+    return {
+        "photo_count": str(len(photos)),
+        "last_paragraph": normalized("".join(map(all_text, paragraphs[-1:]))),
+        "issue_day": before(first(named(everything, "date.issue"), "norm"), "T"),
+        "png_name": first(metadata, "value"),
+        "marked_block": first(marked, "id"),
+        "headlines_only": "true" if last_headlines else "false",
+    }
+
+
+def xpath_values(data):
+    blank = dict.fromkeys(nitf_values(parse("<a/>")))
+    roots = [(row, parse(one_line(row.body))) for row in data.linked_docs]
+    return [
+        row.plus(well_formed=root is not None, **(nitf_values(root) if root else blank))
+        for row, root in roots
+    ]
+
+
 def xml_first_values(data):
     found = []
     for row in data.linked_docs:

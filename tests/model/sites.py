@@ -23,6 +23,22 @@ def is_good(reply):
     return reply is not None and reply.http_code is not None and 200 <= reply.http_code <= 299
 
 
+def judge_replies(kind, first, retry):
+    """The outcome of a request, and the reply that decides it."""
+    deciding = first if is_good(first) else retry or first
+    if is_good(deciding):
+        return ("ok" if deciding is first else "retried"), deciding
+    return ("fatal" if retry or (first and kind == "media") else "pending"), deciding
+
+
+def refusal(body):
+    """The class of a bad reply's text, and the reason in it."""
+    form = "none" if body is None else {"[": "json", "<": "html"}.get(body[:1], "raw")
+    if form == "json":
+        body = member(body.replace("[", "").replace("]", ""), "message")
+    return Row(body_class=form, reason=body)
+
+
 @cache
 def reply_outcomes(data):
     replies = {(reply.request_id, reply.attempt): reply for reply in data.site_replies}
@@ -30,11 +46,7 @@ def reply_outcomes(data):
     outcomes = []
     for request in data.site_requests:
         first, retry = (replies.get((request.request_id, attempt)) for attempt in (1, 2))
-        deciding = first if is_good(first) else retry or first
-        if is_good(deciding):
-            outcome = "ok" if deciding is first else "retried"
-        else:
-            outcome = "fatal" if retry or (first and request.kind == "media") else "pending"
+        outcome, deciding = judge_replies(request.kind, first, retry)
         subscriber = subscribers.get(request.sub_key, {})
         outcomes.append(
             request.plus(
@@ -63,15 +75,7 @@ def accepted(data, *kinds):
 
 
 def reply_error_text(data):
-    refusals = []
-    for reply in data.site_replies:
-        if not is_good(reply):
-            body = reply.reply_body
-            form = "none" if body is None else {"[": "json", "<": "html"}.get(body[:1], "raw")
-            if form == "json":
-                body = member(body.replace("[", "").replace("]", ""), "message")
-            refusals.append(reply.plus(body_class=form, reason=body))
-    return refusals
+    return [row.plus(**refusal(row.reply_body)) for row in data.site_replies if not is_good(row)]
 
 
 def payload_text_clean(data):
@@ -105,12 +109,18 @@ def delivery_record(data):
 
 def refused_post_requeue(data):
     posts = grouped([row for row in reply_outcomes(data) if row.kind == "post"], "delivered_key")
-    refused = [
-        rows[-1]
-        for delivered_key, rows in posts.items()
-        if all(row.outcome == "fatal" for row in rows)
-        if not field(stored(data), delivered_key, "id")
-    ]
+    all_fatal = [rows for rows in posts.values() if all(row.outcome == "fatal" for row in rows)]
+    return requeued(data, [rows[-1] for rows in all_fatal])
+
+
+def failed_post_requeue(data):
+    posted = {r.delivered_key for r in reply_outcomes(data) if r.kind == "post" and r.is_accepted}
+    failed = [row for row in data.failures if row.stage == "delivery"]
+    return requeued(data, [row for row in failed if row.delivered_key not in {None, *posted}])
+
+
+def requeued(data, posts):
+    refused = [row for row in posts if not field(stored(data), row.delivered_key, "id")]
     reset = {(state_key, "md5") for row in refused for state_key in (row.feed_key, row.content_key)}
     marks = grouped(delivery_entries(data, "record", "category", "image"), "parent")
     withdrawn = {entry.state_key for row in refused for entry in marks[row.delivered_key]}
@@ -176,19 +186,24 @@ def media_followups(data):
     return [row for row in due if (row.kind, row.endpoint) not in sent]
 
 
+def elements(record, name, kind):
+    array = record.get(name)
+    return [value for value in array if type(value) is kind] if isinstance(array, list) else []
+
+
 def post_readback(data):
     posts = []
     for row in data.site_posts:
         record = json_record(row.body)
-        meta = [m for m in record.get("meta") or [] if m.get("key") == "deliveredStoryKey"]
+        meta = [m for m in elements(record, "meta", dict) if m.get("key") == "deliveredStoryKey"]
         title = record.get("title")
         values = {
             "post_id": json_text(record.get("id")),
             "post_status": json_text(record.get("status")),
             "title": title.get("rendered") if isinstance(title, dict) else None,
-            "categories": record.get("categories") or [],
-            "tags": record.get("tags") or [],
-            "delivered_key": meta[0].get("value") if meta else None,
+            "categories": elements(record, "categories", int),
+            "tags": elements(record, "tags", int),
+            "delivered_key": json_text(meta[0].get("value")) if meta else None,
         }
         if values["post_id"] is None:
             posts.append(row.plus(status="error", **dict.fromkeys(values)))
@@ -219,6 +234,26 @@ def site_reconcile(data):
     return findings
 
 
+def delivery_state_repair(data):
+    live = {row.post_location: row for row in post_readback(data) if row.status == "ok"}
+    repairs = []
+    for name, posts in grouped((live[at] for at in sorted(live)), "delivered_key").items():
+        if not (name or "").startswith("delivered:") or ":category:" in name or ":image:" in name:
+            continue
+        old_id, old_location = (field(stored(data), name, part) for part in ("id", "location"))
+        chosen = next((post for post in posts if post.post_location == old_location), posts[0])
+        is_right = (old_id, old_location) == (chosen.post_id, chosen.post_location)
+        repairs.append(
+            chosen.plus(
+                action="restored" if not old_id else "confirmed" if is_right else "corrected",
+                old_post_id=old_id,
+                old_location=old_location,
+                surplus_locations=[post.post_location for post in posts if post is not chosen],
+            )
+        )
+    return repairs
+
+
 def site_reliability(data):
     def tally(rows, **labels):
         counts = Counter(row.outcome for row in rows)

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from tests.model.data import BACKSLASH
 from tests.tables import (
+    answer,
     arrival,
     entry,
     item,
@@ -125,6 +126,7 @@ POLLS = [
     poll(31, "linked", entry("w", "t1", "lost"), entry("y", "t1", "lost"), entry("z", "t1")),
     poll(32, "linked", entry("w", "t2", "lost"), entry("y", "t1", "html", "lost")),
     poll(33, "linked", entry("w", "t2", "u2"), entry("w", "t0", "u1"), "<entry/>"),
+    poll(34, "linked", entry("parts", "t", "side", " u2", "side"), entry("gap", "t", "u1", "lost")),
     poll(40, "archive", article("m", "i", "i", "", ""), article("n")),
     poll(41, "archive", article("m", "j"), fetched_at=datetime(2025, 3, 1)),
     poll(42, "a*[b]", item("k"), item("k", text="Other")),
@@ -274,6 +276,9 @@ READ_BACKS = [
     ("there", '{"id":2,"title":"plain","categories":[3]}'),
     ("there", '{"id":2,"title":{"rendered":"cut'),
     ("nowhere", None),
+    ("nowhere", json.dumps({"id": 8, "categories": [1, "x", 2.5, 3], "meta": ["x", 7, *META]})),
+    ("spelled", '{"id":1.50,"status":1e3,"meta":[{"key":"deliveredStoryKey","value":[]}]}'),
+    ("child", json.dumps({"id": 9, "meta": [{**META[1], "value": NORTH + "a:image:x"}]})),
 ]
 
 FAILURES = [
@@ -294,6 +299,21 @@ FAILURES = [
     {"stage": "feed_reader", "feed_key": "feeds:town", "content_key": "content:untouched"},
     {"stage": "feed_reader", "feed_key": "feeds:town", "exception_text": "Timeout\n\tat step"},
     {"stage": "Delivery", "feed_key": "feeds:untouched"},
+    {"stage": "delivery", "feed_key": "feeds:town", "delivered_key": NORTH + "r11"},
+]
+
+ANSWERS = [
+    answer(NORTH + "w", "post", 503, '[{"message":"Busy"}]', attempt=2),
+    answer(NORTH + "w", "post", 201, '{"id":"1\\"0"}', "p/10", try_no=2),
+    answer(NORTH + "w", "media", 201, '{"id":11}', seq=1, try_no=2),
+    answer(NORTH + "w", "media_meta", 500, "Not yet", seq=1, try_no=2),
+    answer(NORTH + "w", "meta", None, try_no=2, attempt=2),
+    answer(NORTH + "m", "post", 201, '{"id":20}', "p/20"),
+    answer(NORTH + "m", "media", 201, '{"id":21}', "m/21"),
+    answer(NORTH + "m", "featured", 403, "<html>No</html>", attempt=2),
+    answer(NORTH + "m", "featured", 200, "{}", attempt=3),
+    answer(NORTH + "n", "post", 201, '{"id":30}'),
+    answer(NORTH + "k", "post", 200, "Thanks", "p/40"),
 ]
 
 TABLES = {
@@ -315,6 +335,7 @@ TABLES = {
     "state_writes": [state_write(number, *row) for number, row in enumerate(STATE_WRITES)][::-1],
     "site_requests": REQUESTS,
     "site_replies": REPLIES,
+    "site_answers": ANSWERS * 2,
     "site_posts": [
         {"read_id": number, "post_location": location, "body": body}
         for number, (location, body) in enumerate(READ_BACKS)

@@ -105,6 +105,11 @@ def reply(request_id, code, body=None, location=None, attempt=1):
     return {**ids, "http_code": code, "reply_body": body, "reply_location": location}
 
 
+def answer(delivered_key, kind, code, body=None, location=None, **numbers):
+    ids = {"delivered_key": delivered_key, "kind": kind, "seq": 0, "try_no": 1, "attempt": 1}
+    return {**ids, **numbers, "http_code": code, "reply_body": body, "reply_location": location}
+
+
 def item(guid, title="A title", text="Some text"):
     texts = f"<title>{title}</title><description>{text}</description>"
     return f"<item><guid>{guid}</guid>{texts}</item>"

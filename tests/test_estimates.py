@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.model import Data, feeds, sites, state, stories
-from tests.model.data import grouped, md5
+from tests.model.data import grouped, md5, one_line
 from tests.tables import sighting, write_tables
 from wiredesk.operators.key_filter import build_filter, screen
 from wiredesk.queries import models, reports
@@ -134,6 +134,37 @@ def test_the_failure_risk_beats_chance_on_later_requests(spark, large, tmp_path)
     assert reported(spark, tmp_path) == pytest.approx(area)
 
 
+def test_held_out_subjects_change_no_prediction(spark, data, configure, tmp_path):
+    held_out = {r.arrival_id for r in stories.readable(data) if md5(r.content_key)[0] in "0123"}
+    relabelled = [
+        row.plus(story_xml=row.story_xml.replace(' Value="', ' Value="Other '))
+        if row.arrival_id in held_out
+        else row
+        for row in data.story_docs
+    ]
+    folder = write_tables(tmp_path, publishers=data.publishers, story_docs=relabelled)
+    original = rows_of(models.subject_tagger(spark, data.folder))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    again = models.subject_tagger(spark, folder)
+    assert not again.where(F.col("true_subject").startswith("Other ")).isEmpty()
+    assert_rows(again.drop("true_subject"), original)
+
+
+def test_a_forecast_does_not_depend_on_the_polls_own_body(spark, data, tmp_path):
+    later = [p for p in feeds.feed_gate(data) if p.fetched_at >= models.DEFAULT_CUTOFF]
+    last = {polls[-1].poll_id for polls in grouped(feeds.feed_gate(data), "feed_key").values()}
+    bodies = {
+        poll.poll_id: one_line(poll.body).replace(poll.texts[0], poll.texts[0] * 2)
+        for poll in later
+        if poll.poll_id in last and poll.status == "same"
+    }
+    altered = [row.plus(body=bodies.get(row.poll_id, row.body)) for row in data.feed_polls]
+    folders = [data.folder, write_tables(tmp_path, publishers=data.publishers, feed_polls=altered)]
+    original, again = (models.feed_change_forecast(spark, folder) for folder in folders)
+    assert again.where("changed").count() > original.where("changed").count()
+    assert_rows(again.drop("changed"), rows_of(original))
+
+
 def test_a_risk_does_not_depend_on_replies_that_came_later(spark, data, tmp_path):
     moment = datetime(2025, 3, 15)
     altered = [

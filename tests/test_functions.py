@@ -13,6 +13,7 @@ from tests.model.data import BACKSLASH
 from wiredesk.functions import keys, text, xml
 from wiredesk.functions.json import json_member, json_object
 from wiredesk.functions.xml_reader import Each, First, OwnText
+from wiredesk.functions.xpath import with_xpath_values
 
 # Each example is a whole column, so a few of them cover hundreds of values.
 few_columns = settings(max_examples=3, deadline=None, derandomize=True, database=None)
@@ -30,7 +31,11 @@ PIECES = [
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=8).map("".join), min_size=150)
 
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.sampled_from(["", "x", "[1]", '{"id":2}']),
+    st.none()
+    | st.booleans()
+    | st.integers()
+    | st.floats(allow_nan=False, allow_infinity=False)
+    | st.sampled_from(["", "x", "[1]", '{"id":2}', '\\": 1.5,']),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(
         st.sampled_from(["id", "x"]), inner
     ),
@@ -102,6 +107,11 @@ def test_json_member_agrees_with_the_model(spark, values):
             lambda t: keys.make_key(F.lit("k"), t),
             {"http://x/https://y": "k:x/https://y", None: "k:null"},
         ),
+        (
+            lambda t: json_member(F.format_string('{"a":["1.0",0.5],"id":%s}', t), "id"),
+            {"1.50": "1.50", "1e3": "1e3", "-0": "-0", "2E+400 ": "2E+400", "01.5": None},
+        ),
+        (lambda t: json_member(t, "id"), {'{1.5:2,"id":1}': None, '{"id":1.5 2.5}': None}),
         (lambda t: json_object(b=t, a=F.lit(1)), {"</": '{"b":"</","a":1}', None: '{"a":1}'}),
     ],
 )
@@ -160,6 +170,28 @@ def test_an_unsupported_xpath_is_refused_before_any_task_runs(path):
         xml.xpath_field(path)
 
 
+def test_full_xpath_survives_every_document(spark):
+    cases = {
+        '<r xmlns="urn:d"><x:p>no</x:p><p>yes <![CDATA[<y:p>]]></p></r>': (True, "yes <y:p>", "1"),
+        '\ufeff<?xml version="1.7" encoding="latin1"?><p>é</p>': (True, "é", "0"),
+        "<r/>": (True, "", "0"),
+        "<p>" * 900 + "deep" + "</p>" * 900: (True, "deep", "0"),
+        "<p>" * 50_000 + "</p>" * 50_000: (True, None, None),
+        f"<{'n' * 2000}/>": (True, None, None),
+        "<p>": (False, None, None),
+        None: (False, None, None),
+    }
+    documents = spark.range(1).select(F.explode(F.lit(list(cases))).alias("document"))
+    values = with_xpath_values(documents, "document", {"text": "//p", "prefixed": "count(//x.p)"})
+    assert {row[0]: tuple(row[1:]) for row in values.collect()} == cases
+
+
+@pytest.mark.parametrize("expression", ["//a[", "unknown(1)", "count(1)", "$variable", ""])
+def test_an_invalid_xpath_is_refused_by_name(spark, expression):
+    with pytest.raises(ValueError, match="'headline': invalid XPath"):
+        with_xpath_values(spark.range(1), F.lit("<a/>"), {"headline": expression})
+
+
 def test_deep_nesting_does_not_stop_the_reader(spark):
     document = "<a>" * 50_000 + "x" + "</a>" * 50_000
     assert apply(spark, lambda c: xml.read_fields(c, text=First("a")), [document]) == [

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from wiredesk.cli import QUERIES
 
@@ -46,3 +47,55 @@ def test_subscription_patterns_become_an_equi_join(spark, data):
     plan = plan_of(spark, data, "subscriber_routes")
     assert operators(plan, "(BroadcastHashJoin|SortMergeJoin)") == 1
     assert "StringStartsWith(sub_key,subscribers:)" in plan
+
+
+def shuffles_in(node):
+    """For each exchange of a physical plan: its keys, its columns and the text of all below it."""
+    if node.nodeName() == "Exchange":
+        keys, columns = node.outputPartitioning().toString(), node.schema().catalogString()
+        yield set(re.findall(r"(\w+)#", keys)), set(re.findall(r"(\w+):", columns)), node.toString()
+    children = node.children()
+    for index in range(children.size()):
+        yield from shuffles_in(children.apply(index))
+
+
+@pytest.fixture
+def shuffles_of(spark, data, configure, monkeypatch):
+    """The exchanges of all tables that a job writes, planned as if no table were small."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        is_adaptive = plan.nodeName() == "AdaptiveSparkPlan"
+        shuffles.extend(shuffles_in(plan.initialPlan() if is_adaptive else plan))
+        write(writer, path)
+
+    def run(name):
+        monkeypatch.setattr(DataFrameWriter, "parquet", record)
+        QUERIES[name](spark, data.folder)
+        return shuffles
+
+    return run
+
+
+def test_the_whole_job_shuffles_only_the_text_that_passed_a_gate(shuffles_of):
+    unscreened, gates = [], set()
+    for keys, columns, below in shuffles_of("feed_delivery_run"):
+        if columns.isdisjoint({"body", "document", "story_text", "item_xml"}):
+            gates |= keys
+        elif "bit_or(" not in below:
+            unscreened.append((keys, columns))
+        else:
+            assert keys <= {"poll_id", "pos", "fetch_id"}
+    assert gates >= {"feed_key", "entry_key", "content_key", "delivered_key"}
+    # Every poll has to be parsed once, and meets its publisher's settings by its own id.
+    assert unscreened == [({"poll_id"}, {"poll_id", "fetched_at", "body"})]
+
+
+def test_stories_fan_out_once_and_only_subjects_meet_the_taxonomy(shuffles_of):
+    shuffles = shuffles_of("story_delivery")
+    # Once for the subscriptions that can be served, and once for those that are set aside.
+    assert sum("_salt" in keys and "content_key" in columns for keys, columns, _ in shuffles) == 2
+    (subjects,) = [below for keys, columns, below in shuffles if {"tax_key", "subject"} <= columns]
+    assert "size(subjects" in subjects

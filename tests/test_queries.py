@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from tests import model
+from tests.columns import COLUMNS, assert_columns
 from tests.compare import assert_rows
+from tests.tables import write_tables
 from wiredesk import queries
 from wiredesk.cli import QUERIES
 from wiredesk.sources.tables import SCHEMAS
@@ -18,7 +20,14 @@ WITH_SQL = sorted(path.stem for path in Path(queries.__file__).parent.glob("*.sq
 def test_query_agrees_with_the_model(spark, data, name):
     expected = model.expected(name, data)
     assert expected
-    assert_rows(QUERIES[name](spark, data.folder), expected)
+    result = QUERIES[name](spark, data.folder)
+    assert_columns(result, COLUMNS[name])
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not model.is_modelled(name)])
+def test_query_without_an_exact_result_has_its_columns(spark, tmp_path, name):
+    assert_columns(QUERIES[name](spark, write_tables(tmp_path)), COLUMNS[name])
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

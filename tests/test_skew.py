@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tests import model
 from tests.compare import assert_rows, rows_of
+from tests.tables import item, poll, publisher, write_tables
 from wiredesk.cli import QUERIES
-from wiredesk.operators import ordered
-from wiredesk.operators.joins import lookup, multiply
+from wiredesk.operators import key_filter, ordered
+from wiredesk.operators.feeds import split_polls
+from wiredesk.operators.joins import attach, fetch, lookup, multiply, prefilter
 from wiredesk.operators.ordered import SLICE_ROWS_SETTING, count_where, highest, latest, look_back
+from wiredesk.operators.registry import usable_publishers
 from wiredesk.sources.scratch import materialize
+from wiredesk.sources.tables import Inputs
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +84,11 @@ def test_copies_and_stored_state_under_slicing(spark, slice_at, skewed_rows, cop
     assert_rows(result, scanned(skewed_rows, stored))
 
 
+def test_repeated_rows_cannot_be_counted_away(spark):
+    with pytest.raises(ValueError, match="repeated rows"):
+        look_back(spark.range(1), ["id"], ["id"], {"n": count_where(F.lit(True))}, distinct=True)
+
+
 def test_a_sliced_result_is_rebuilt_after_its_executor_is_lost(spark, slice_at, data):
     slice_at(2)
     expected, result = model.expected("story_gate", data), QUERIES["story_gate"](spark, data.folder)
@@ -134,6 +143,34 @@ def test_a_key_with_many_rows_and_many_partners_is_salted(spark, configure):
     assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 3
 
 
+def test_the_polls_of_a_hot_feed_are_parsed_in_many_tasks(spark, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    polls = [poll(poll_id, "hot", item("g")) for poll_id in range(400)]
+    inputs = Inputs(spark, write_tables(tmp_path, publishers=[publisher("hot")], feed_polls=polls))
+    items = split_polls(inputs.feed_polls, usable_publishers(inputs.publishers), distinct=False)
+    tasks = Counter(row[0] for row in items.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 400
+    assert max(tasks.values()) < 400 / 4
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+@pytest.mark.parametrize("sieve_keys", [key_filter.MAX_SIEVE_KEYS, 0])
+def test_joins_give_the_same_rows_at_any_size(spark, configure, monkeypatch, threshold, sieve_keys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(key_filter, "MAX_SIEVE_KEYS", sieve_keys)
+    texts = materialize(spark.range(50).withColumn("text", F.col("id").cast("string")))
+    wanted = materialize(spark.range(0, 70, 7).select(F.col("id").cast("int"), F.lit(1).alias("n")))
+    rows = [{"id": n, "text": str(n), "n": None if n % 7 else 1} for n in range(50)]
+    assert_rows(attach(texts, wanted, "id"), rows)
+    assert_rows(fetch(wanted, texts, "id"), rows[::7])
+    assert_rows(prefilter(texts, "id", wanted.select("id")), rows[::7])
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -152,7 +189,17 @@ def test_queries_give_the_same_rows_when_keys_are_sliced(spark, slice_at, data,
     assert_rows(QUERIES[name](spark, data.folder), model.expected(name, data))
 
 
-@pytest.mark.parametrize("name", ["delivery_resume", "failure_recovery", "state_merge"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delivery_resume",
+        "failure_recovery",
+        "state_merge",
+        "feed_delivery_run",
+        "multilink_ingest",
+        "story_tag_ids",
+    ],
+)
 def test_queries_give_the_same_rows_when_no_table_is_small(spark, configure, data, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_rows(QUERIES[name](spark, data.folder), model.expected(name, data))

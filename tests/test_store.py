@@ -85,6 +85,29 @@ def test_the_ledger_drops_copies_but_keeps_stragglers(spark, reopen):
     assert content(ledger.untaken(store, rows(spark, 1, 2, 4))) == [(2, ""), (4, "")]
 
 
+def test_a_snapshot_rewrites_only_what_came_since_the_last(spark, reopen):
+    store = reopen(compact_after=2)
+    for number in range(7):
+        store.commit({LATEST: rows(spark, number, 9, note=str(number))})
+    latest = reopen().read(LATEST)
+    assert content(latest) == [*((number, str(number)) for number in range(7)), (9, "6")]
+    folders = {"/".join(path.split("/")[-3:-1]) for path in latest.inputFiles()}
+    assert folders == {"latest_snapshots2/batch=4", "latest_snapshots/batch=6", "latest/batch=7"}
+    last_snapshot = spark.read.parquet((store.state / "latest_snapshots/batch=6").path)
+    assert content(last_snapshot) == [(4, "4"), (5, "5"), (9, "5")]
+
+
+def test_the_ledger_is_compact_and_exact_across_snapshots(spark, reopen):
+    ledger, store = Ledger("taken", "id"), reopen(compact_after=2)
+    late, extremes = [-640, -1, 0, 63, 64, 4095], [-(2**63), 2**63 - 1]
+    everything = spark.range(-640, 6400).union(rows(spark, *extremes).select("id"))
+    for third in range(3):
+        taken = everything.where(~F.col("id").isin(late) & (F.pmod("id", F.lit(3)) == third))
+        store.commit(ledger.entry(taken))
+    assert sorted(row.id for row in ledger.untaken(store, everything).collect()) == late
+    assert store.read(ledger.table).count() == 7040 / 64 + len(extremes)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         (path,) = materialize(rows(spark, 1)).inputFiles()

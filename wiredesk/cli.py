@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wiredesk.mappings import BUILT_IN, FeedTypes
 from wiredesk.mappings.stylesheets import load_stylesheets, stylesheet_types
 from wiredesk.plans import feedback, tables
+from wiredesk.plans.backfill import run_backfill
 from wiredesk.plans.delivery import FeedDelivery
 from wiredesk.plans.ingest import run_story_ingest
+from wiredesk.plans.repair import repair_deliveries
 from wiredesk.queries import delivery, feeds, gates, models, replies, reports, state, stories, text
 from wiredesk.session import build_session
 from wiredesk.sources.raw_files import read_poll_files
@@ -62,19 +64,31 @@ def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Record the posts and images that the sites have accepted."""
+    """Record the posts and images that the sites have accepted, and plan what follows them."""
     inputs, store = _folders(spark, args)
     feedback.record_posts(inputs, store)
     feedback.record_images(inputs, store)
+    feedback.plan_media_followups(inputs, store)
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Log new failures, and have the next poll retry them and the posts that were refused."""
     inputs, store = _folders(spark, args)
     feedback.recover(inputs.failures, store)
+    feedback.requeue_failed(inputs, store)
     feedback.requeue_refused(inputs, store)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Plan the posts that sites missed because another feed brought the same text first."""
+    run_backfill(*_folders(spark, args))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild lost or wrong delivery records from the posts read back from the sites."""
+    repair_deliveries(*_folders(spark, args))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one ready-made query."""
     result = QUERIES[args.name](spark, args.input)
@@ -135,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     job("merge-state", _merge_state)
     job("record", _record)
     job("recover", _recover)
+    job("backfill", _backfill)
+    job("repair", _repair)
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

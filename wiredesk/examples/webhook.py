@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.json import json_object
+from wiredesk.operators.joins import join_text
 from wiredesk.operators.outbox import Deliveries, SubscriberType, as_requests
 
 
@@ -26,7 +27,7 @@ def _build_events(deliveries: Deliveries) -> DataFrame:
         images=F.filter("images.source_url", lambda url: url != ""),
     )
     return as_requests(
-        deliveries.first.join(texts, order),
+        join_text(deliveries.first, texts, order),
         order,
         kind=F.lit("event"),
         endpoint=F.concat("api_url", F.lit("events")),

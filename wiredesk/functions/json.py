@@ -10,6 +10,12 @@ from wiredesk.functions.columns import ColumnOrName, as_column, evaluate_once
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NESTED = r"\A[\[{]"
 
+# All text up to the next number that the parser would spell in its own way, and that number.
+_RESPELLED_NUMBER = (
+    r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[1-9]\d*+(?![.eE]))*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+
 
 def json_object(**members: ColumnOrName) -> Column:
     """A compact JSON object with the members in the order given; null members are left out."""
@@ -29,8 +35,13 @@ def json_record(text: ColumnOrName, schema: str) -> Column:
 
 
 def json_members(text: ColumnOrName, *names: str) -> Column:
-    """A struct of the named members of ``json_record`` as text; null if absent, null or nested."""
-    as_text = json_record(text, ", ".join(f"`{name}` string" for name in names))
+    """A struct of the named members of ``json_record`` as text; null if absent, null or nested.
+
+    A number keeps its spelling: ``1.50`` and ``1e3`` stay as they are.
+    """
+    schema = ", ".join(f"`{name}` string" for name in names)
+    numbers_quoted = F.regexp_replace(text, _RESPELLED_NUMBER, '$1"$2"')
+    as_text = evaluate_once(numbers_quoted, lambda quoted: json_record(quoted, schema))
 
     # A nested value reads as its JSON text. Only text that looks so needs a second, typed parse.
     typed = json_record(text, ", ".join(f"`{name}` variant" for name in names))
@@ -51,6 +62,11 @@ def json_member(text: ColumnOrName, name: str) -> Column:
     return json_members(text, name)[name]
 
 
+def scalar_text(value: Column) -> Column:
+    """A variant's string, number or boolean as text; null if it is null or nested."""
+    return F.when(~F.to_json(value).rlike(_NESTED), value.cast("string"))
+
+
 def _parse_whole(text: Column, schema: str | None = None) -> Column:
     """One JSON value as a struct of ``schema``, or else as text; null if anything follows it.
 

@@ -30,6 +30,12 @@ def root_name(document: ColumnOrName) -> Column:
     return _per_document(xml_reader.root_name, "string", document)
 
 
+def extent(document: ColumnOrName) -> Column:
+    """The greatest ``depth``, ``name_length`` and number of ``attributes`` in the document."""
+    result_type = "struct<depth: int, name_length: int, attributes: int>"
+    return _per_document(xml_reader.extent, result_type, document)
+
+
 def element_spans(document: ColumnOrName, element: ColumnOrName, namespace: ColumnOrName) -> Column:
     """Where the outermost elements of a name lie in the document's UTF-8 bytes.
 
@@ -78,7 +84,7 @@ def xpath_field(xpath: str) -> Field:
     """The string value of an absolute XPath, as a field for ``read_fields``.
 
     The abbreviated syntax is supported: ``/`` and ``//`` steps, ``*``, predicates on attributes,
-    child text and position, and a final ``/@attribute``.
+    child text and position, and a final ``/@attribute``. ``functions.xpath`` has the rest.
     """
     parts = re.fullmatch(r"(?P<elements>/.+?)(?:/@(?P<attribute>[\w.:-]+))?", xpath)
     if not parts:

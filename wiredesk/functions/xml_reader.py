@@ -10,6 +10,7 @@ sent to the workers by value.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any, Protocol
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -144,6 +145,26 @@ def root_name(document: bytes | None) -> str | None:
     return names[0] if _is_well_formed(parser, document) else None
 
 
+def extent(document: bytes | None) -> tuple[int, int, int] | None:
+    """The greatest depth, name length and number of attributes; None unless well-formed."""
+    parser = _new_parser()
+    open_names: list[str] = []
+    greatest = [0, 0, 0]
+
+    def note(name: str, attributes: Collection[str] = ()) -> None:
+        own = (len(open_names), max(map(len, [name, *attributes])), len(attributes))
+        greatest[:] = map(max, greatest, own)
+
+    def at_start(name: str, attributes: dict[str, str]) -> None:
+        open_names.append(name)
+        note(name, attributes)
+
+    parser.StartElementHandler = at_start
+    parser.EndElementHandler = lambda _name: open_names.pop()
+    parser.ProcessingInstructionHandler = lambda target, _data: note(target)
+    return tuple(greatest) if _is_well_formed(parser, document) else None
+
+
 def element_spans(
     document: bytes | None, element: str | None, namespace: str | None
 ) -> list[Span] | None:

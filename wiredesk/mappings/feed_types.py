@@ -50,11 +50,14 @@ class FeedType:
         entry: rules for ``ENTRY_COLUMNS``, applied to the short entries of a multi-phase feed;
             None if the format has no such feeds.
         prepare: rewrites a document before the given fields are read from it; null if it cannot.
+        loads_all_links: an entry's story is the documents of all its links, joined in their
+            order, and not just that of the first.
     """
 
     story: Mapping[str, Rule]
     entry: Mapping[str, Rule] | None = None
     prepare: Callable[[SparkSession, Column, Collection[Field]], Column] | None = None
+    loads_all_links: bool = False
 
     def __post_init__(self) -> None:
         _check_rules(self.story, STORY_COLUMNS + POST_COLUMNS, required={"guid"})

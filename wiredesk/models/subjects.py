@@ -5,9 +5,10 @@ The model is two tables, so neither the vocabulary nor the subjects have to fit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wiredesk.functions.columns import null
 from wiredesk.operators.joins import last_per_key, lookup
 
 # Added to the count of every word under every subject.
@@ -62,15 +63,22 @@ def predict(stories: DataFrame, path: str) -> DataFrame:
     """
     read = stories.sparkSession.read.parquet
     lifts, subjects = read(f"{path}/words"), read(f"{path}/subjects")
+    # One row per word, so that a common word is a skewed lookup and not a many-to-many join.
+    # The entry without a subject counts the story's known words along the way.
+    counter = F.struct(null().alias("subject"), F.lit(1).cast("long").alias("lift"))
+    by_word = lifts.groupBy("word").agg(
+        F.array_append(F.collect_list(F.struct("subject", "lift")), counter).alias("lifts")
+    )
     words = stories.select("content_key", F.explode("words").alias("word"))
-    known = lookup(words, lifts.select("word").distinct(), ["word"], "left_semi")
-    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("lift")
+    known = F.max(F.when(F.isnull("subject"), F.col("lift")))
+    score = F.col("prior") + F.col("known") * F.col("unseen") + F.col("lift")
     best = (
-        words.join(lifts, "word")
+        lookup(words, by_word, ["word"], "inner")
+        .select("content_key", F.inline("lifts"))
         .groupBy("content_key", "subject")
         .agg(F.sum("lift").alias("lift"))
+        .withColumn("known", known.over(Window.partitionBy("content_key")))
         .join(subjects, "subject")
-        .join(known.groupBy("content_key").count(), "content_key")
         .groupBy("content_key")
         .agg(F.max_by("subject", F.struct(score, "subject")).alias("predicted_subject"))
     )

@@ -11,7 +11,7 @@ from wiredesk.functions import keys
 from wiredesk.functions.columns import evaluate_once, null, or_empty
 from wiredesk.functions.text import equals_ignoring_case, hyphenate, to_int
 from wiredesk.operators.gates import ERROR, NEW, SAME, UPDATED
-from wiredesk.operators.joins import first_per_key, lookup
+from wiredesk.operators.joins import first_per_key, join_text, lookup
 from wiredesk.operators.ordered import highest, latest, look_back
 from wiredesk.operators.state import State, field_writes, stored_for
 
@@ -56,6 +56,7 @@ def gate_deliveries(
 
     The check value of the first delivery stays the standard, as later versions are not posted.
     So one aggregated row per delivery decides for all its pairs, and no ordered scan is needed.
+    ``pairs`` is read twice, so it should be a table.
     """
     position = F.struct(*order, "sub_key")
     firsts = (
@@ -110,9 +111,9 @@ def unattached_categories(
 
 
 def category_writes(categories: DataFrame, log: str, write_id: str) -> DataFrame:
-    """State rows that record ``unattached_categories`` as attached."""
-    fields = {"id": "catid", "name": "catname"}
-    return field_writes(categories, "category_key", fields, log=log, write_id=write_id)
+    """State rows that record the category of each pair as attached."""
+    key, fields = keys.category_key("delivered_key", "catid"), {"id": "catid", "name": "catname"}
+    return field_writes(categories, key, fields, log=log, write_id=write_id)
 
 
 def uploadable_images() -> Column:
@@ -138,7 +139,7 @@ def images_to_upload(
 ) -> DataFrame:
     """One row per new post and each of its ``uploadable_images`` whose guid is not recorded."""
     images = posts.select(*order, "post_date", F.inline(uploadable_images()))
-    uploads = first_deliveries.join(images, list(order)).withColumns(
+    uploads = join_text(first_deliveries, images, order).withColumns(
         {
             "featured": F.col("image_no") == 0,
             "image_key": keys.image_key("delivered_key", "image_guid"),

@@ -12,10 +12,11 @@ from wiredesk.functions.columns import ColumnOrName, or_empty
 from wiredesk.functions.text import join_lines
 from wiredesk.mappings import BUILT_IN, FeedTypes, map_entries
 from wiredesk.operators.gates import NEW, SAME, UPDATED
-from wiredesk.operators.joins import last_per_key, lookup
+from wiredesk.operators.joins import fetch, last_per_key, lookup, prefilter
 from wiredesk.operators.ordered import latest, look_back
 from wiredesk.operators.registry import MULTI
 from wiredesk.operators.state import field_writes
+from wiredesk.sources.scratch import materialize
 
 ITEM_ORDER = ("poll_id", "pos")
 
@@ -27,55 +28,101 @@ def read_entries(
 ) -> DataFrame:
     """Add ``is_entry`` to items and, where it holds, the entry's key, mark, links and ``columns``.
 
-    ``items`` need their publisher's ``route``, ``feed_type`` and ``source_type``.
+    ``items`` need their publisher's ``route``, ``feed_type`` and ``source_type``. ``story_links``
+    are the links that make up the story, and ``source_url`` is the last of those.
     """
     entry_xml = F.when(F.col("route") == MULTI, F.col("item_xml"))
     mapped = map_entries(items, entry_xml, ["guid", "update_test", "links", *columns], feed_types)
-    link_url = or_empty(F.get("links", 0))
+    link_url, links = or_empty(F.get("links", 0)), F.transform("links", _trimmed)
+    loading_all = [name for name, feed_type in feed_types.items() if feed_type.loads_all_links]
+    story_links = F.when(F.col("feed_type").isin(loading_all), links).otherwise(
+        F.array(_trimmed(link_url))
+    )
     return mapped.withColumnRenamed("is_mapped", "is_entry").withColumns(
         {
             "entry_key": keys.content_key("source_type", "guid"),
             "link_url": link_url,
-            "source_url": _trimmed(link_url),
+            "links": links,
+            "story_links": story_links,
+            "source_url": F.try_element_at(story_links, F.lit(-1)),
         }
     )
 
 
-def attach_documents(rows: DataFrame, linked_docs: DataFrame) -> DataFrame:
-    """Add the ``document`` last downloaded from each row's ``source_url``, in one line."""
-    last_body = join_lines(F.max_by("body", "fetch_id")).alias("document")
-    documents = _downloads(linked_docs).groupBy("source_url").agg(last_body)
-    return lookup(rows, documents, ["source_url"])
+def find_downloads(entries: DataFrame, links: str, linked_docs: DataFrame) -> DataFrame:
+    """Add or replace ``fetch_ids``: for each of the ``links``, its last good download or null.
+
+    No document is shuffled. ``entries`` is read twice, so it should be a table.
+    """
+    others = [name for name in entries.columns if name not in (*ITEM_ORDER, "fetch_ids")]
+    each = entries.select(
+        *ITEM_ORDER, F.struct(*others).alias("entry"), F.posexplode_outer(links).alias("no", "url")
+    )
+    downloads = linked_docs.where(F.isnotnull("body")).select("url", "fetch_id")
+    wanted = prefilter(downloads, "url", each.select("url"))
+    last = wanted.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
+    found = F.collect_list(F.when(F.isnotnull("no"), F.struct("no", "fetch_id")))
+    return (
+        lookup(each, last, ["url"])
+        .groupBy(*ITEM_ORDER, "entry")
+        .agg(F.sort_array(found)["fetch_id"].alias("fetch_ids"))
+        .select(*ITEM_ORDER, "entry.*", "fetch_ids")
+    )
+
+
+def is_downloaded() -> Column:
+    """Whether an entry has links, and ``fetch_ids`` for all of them."""
+    return (F.size("fetch_ids") > 0) & ~F.exists("fetch_ids", F.isnull)
+
+
+def attach_documents(entries: DataFrame, linked_docs: DataFrame) -> DataFrame:
+    """Add ``document``: the downloads in ``fetch_ids``, each in one line, joined in their order.
+
+    It is null unless the entry ``is_downloaded``, so no story is loaded in part. ``entries`` must
+    be a table, whose ids screen the downloads before any text is shuffled.
+    """
+    others = F.struct(*(name for name in entries.columns if name not in ITEM_ORDER))
+    parts = entries.where(is_downloaded()).select(
+        *ITEM_ORDER, others.alias("entry"), F.posexplode("fetch_ids").alias("no", "fetch_id")
+    )
+    # A set, as a download may have been landed twice.
+    in_link_order = F.sort_array(F.collect_set(F.struct("no", join_lines("body").alias("text"))))
+    return (
+        fetch(parts, linked_docs.select("fetch_id", "body"), "fetch_id")
+        .groupBy(*ITEM_ORDER, "entry")
+        .agg(F.array_join(in_link_order["text"], "").alias("document"))
+        .select(*ITEM_ORDER, "entry.*", "document")
+        .unionByName(entries.where(~is_downloaded()), allowMissingColumns=True)
+    )
 
 
 def gate_entries(
     entries: DataFrame, linked_docs: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``old_update_test`` and ``status``: whether an entry's story has to be loaded.
+    """Add ``fetch_ids``, ``old_update_test`` and ``status``: whether a story has to be loaded.
 
-    An entry without a mark is ``skipped``. One whose story would have to be loaded but was never
-    downloaded is ``missing``; its mark is not remembered, so the next poll tries it again.
+    An entry without a mark is ``skipped``. One whose story would have to be loaded but was not
+    downloaded in full is ``missing``; its mark is not remembered, so the next poll tries it again.
 
     Args:
         stored: ``entry_key`` and ``loaded_mark`` as earlier runs left them.
     """
     mark, old = F.col("update_test"), F.col("old_update_test")
-    downloads = _downloads(linked_docs).groupBy("source_url").agg(F.lit(True).alias("found"))
-    rows = lookup(entries, downloads, ["source_url"]).withColumn(
-        "loaded_mark", F.when((mark != "") & F.col("found"), mark)
+    rows = find_downloads(entries, "story_links", linked_docs).withColumn(
+        "loaded_mark", F.when((mark != "") & is_downloaded(), mark)
     )
     summaries = {"old_update_test": latest("loaded_mark")}
     status = (
         F.when(mark == "", SKIPPED)
         .when(mark == old, SAME)
-        .when(F.isnull("found"), MISSING)
+        .when(~is_downloaded(), MISSING)
         .when(old.isNull(), NEW)
         .otherwise(UPDATED)
     )
     return (
         look_back(rows, ["entry_key"], ITEM_ORDER, summaries, start=stored, sample_from=entries)
         .withColumns({"status": status, "old_update_test": or_empty(old)})
-        .drop("loaded_mark", "found")
+        .drop("loaded_mark")
     )
 
 
@@ -85,43 +132,29 @@ def due_for_loading(gated: DataFrame) -> DataFrame:
 
 
 def entry_writes(loaded: DataFrame) -> DataFrame:
-    """State rows for loaded entries: each one's mark and address, and each story's entry."""
+    """State rows for loaded entries: each one's mark, address and title, and each story's entry."""
 
     def writes(key: str, **fields: str) -> DataFrame:
         last = last_per_key(loaded.select(key, *ITEM_ORDER, *fields.values()), [key], ITEM_ORDER)
         return field_writes(last, key, fields, log="feed_polls", write_id="poll_id")
 
-    marks = writes("entry_key", updateTest="update_test", sourceURL="source_url")
+    marks = writes("entry_key", updateTest="update_test", sourceURL="source_url", title="title")
     return marks.unionByName(writes("content_key", entryKey="entry_key"))
 
 
 def concat_links(entries: DataFrame, linked_docs: DataFrame) -> DataFrame:
-    """Join all documents that each entry links to, in link order.
+    """Join all documents that each entry of a table links to, whichever its story consists of.
 
     ``joined_text`` is null unless the entry has links and all of them were downloaded.
     """
-    links = entries.select(
+    located = find_downloads(entries.select(*ITEM_ORDER, "links"), "links", linked_docs)
+    return attach_documents(materialize(located), linked_docs).select(
         *ITEM_ORDER,
-        F.posexplode_outer(F.transform("links", _trimmed)).alias("link_no", "source_url"),
+        F.size("links").alias("link_count"),
+        F.size(F.filter("fetch_ids", F.isnull)).alias("missing_count"),
+        F.try_element_at("links", F.lit(-1)).alias("source_url"),
+        F.col("document").alias("joined_text"),
     )
-    link_count, found = F.count("link_no"), F.count("document")
-    in_link_order = F.sort_array(F.collect_list(F.struct("link_no", "document")))["document"]
-    return (
-        attach_documents(links, linked_docs)
-        .groupBy(*ITEM_ORDER)
-        .agg(
-            link_count.cast("int").alias("link_count"),
-            (link_count - found).cast("int").alias("missing_count"),
-            F.max_by("source_url", "link_no").alias("source_url"),
-            F.when((found > 0) & (found == link_count), F.array_join(in_link_order, "")).alias(
-                "joined_text"
-            ),
-        )
-    )
-
-
-def _downloads(linked_docs: DataFrame) -> DataFrame:
-    return linked_docs.where(F.isnotnull("body")).withColumnRenamed("url", "source_url")
 
 
 def _trimmed(url: ColumnOrName) -> Column:

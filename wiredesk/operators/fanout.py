@@ -66,16 +66,12 @@ def fan_out(stories: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def look_up_tags(pairs: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """One row per pair and ``subject``, with the site's ``tag_id`` or null.
-
-    A pair without subjects keeps one row, in which ``subject`` is null.
-    """
+    """One row per pair and each ``subject`` of its story, with the site's ``tag_id`` or null."""
     tags = taxonomy.select("tax_key", to_int("tag_id").alias("tag_id"))
     return (
-        pairs.select("*", F.posexplode_outer("subjects").alias("subject_no", "subject"))
+        pairs.select("*", F.posexplode("subjects").alias("subject_no", "subject"))
         .withColumn("tax_key", keys.taxonomy_key("sub_type", "site_name", "feed_type", "subject"))
         .join(tags, "tax_key", "left")
-        .withColumn("tag_id", F.when(F.isnotnull("subject"), F.col("tag_id")))
         .drop("subjects", "tax_key")
     )
 
@@ -83,19 +79,23 @@ def look_up_tags(pairs: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def with_tag_ids(pairs: DataFrame, taxonomy: DataFrame, *columns: str) -> DataFrame:
     """``columns``, which must identify a pair, with its ``tags`` and ``unknown_subjects``.
 
-    Both arrays keep the order and the repeats of the story's subjects.
+    Both arrays keep the order and the repeats of the story's subjects. Most feed types have no
+    subjects, and their pairs are neither joined nor shuffled.
     """
 
     def in_subject_order(value: str, condition: Column) -> Column:
         listed = F.collect_list(F.when(condition, F.struct("subject_no", value)))
         return F.sort_array(listed)[value]
 
-    is_unknown = F.isnotnull("subject") & F.isnull("tag_id")
-    return (
+    tagged = (
         look_up_tags(pairs, taxonomy)
         .groupBy(*columns)
         .agg(
             in_subject_order("tag_id", F.isnotnull("tag_id")).alias("tags"),
-            in_subject_order("subject", is_unknown).alias("unknown_subjects"),
+            in_subject_order("subject", F.isnull("tag_id")).alias("unknown_subjects"),
         )
     )
+    untagged = pairs.where(F.size("subjects") == 0).select(
+        *columns, F.array().alias("tags"), F.array().alias("unknown_subjects")
+    )
+    return tagged.unionByName(untagged)

@@ -9,6 +9,7 @@ from wiredesk.functions import xml
 from wiredesk.functions.text import join_lines
 from wiredesk.functions.xml_reader import First
 from wiredesk.operators.gates import content_gate
+from wiredesk.operators.joins import fetch, join_registry
 from wiredesk.operators.registry import SINGLE
 from wiredesk.operators.stories import READER_SETTINGS
 
@@ -97,8 +98,8 @@ def gate_polls(index: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 
 
 def cut_items(polls: DataFrame, index: DataFrame) -> DataFrame:
-    """``pos`` and ``item_xml`` for the polls in ``index``, cut by its spans without a new parse."""
-    wanted = polls.select("poll_id", "body").join(index, "poll_id")
+    """``pos`` and ``item_xml`` for the polls in the table ``index``, cut without a new parse."""
+    wanted = fetch(index, polls.select("poll_id", "body"), "poll_id")
     documents = wanted.select("*", _document()).drop("body").dropDuplicates(["poll_id"])
     items = F.posexplode(xml.cut_spans("document", "spans")).alias("pos", "item_xml")
     return documents.select("*", items).drop("document", "spans")
@@ -118,7 +119,7 @@ def _document() -> Column:
 def _locate_items(polls: DataFrame, publishers: DataFrame, how: str) -> DataFrame:
     settings = ["pub_key", "item_namespace", "is_reversed", *ITEM_SETTINGS]
     return (
-        polls.join(publishers.select(*settings), "pub_key", how)
+        join_registry(polls, "poll_id", publishers.select(*settings), "pub_key", how)
         .select("*", _document())
         .withColumn("spans", xml.element_spans("document", "item_element", "item_namespace"))
         .withColumn(

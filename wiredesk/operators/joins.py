@@ -41,28 +41,50 @@ def join_text(
     return rows.join(texts.hint("merge"), list(on), how)
 
 
-def fetch(wanted: DataFrame, texts: DataFrame, key: str) -> DataFrame:
-    """Inner join of a narrow table with ``texts``, of which little more is shuffled than wanted."""
-    likely, _ = sieve(texts, key, wanted)
-    return join_text(wanted, likely, [key])
+def fetch(wanted: DataFrame, texts: DataFrame, *on: str) -> DataFrame:
+    """Inner join of a narrow table with ``texts``, of which little more is shuffled than wanted.
+
+    The table is broadcast if its files are within Spark's limit. Otherwise a Bloom filter of its
+    keys screens the texts before the join.
+    """
+    if _is_small(wanted):
+        return F.broadcast(wanted).join(texts, list(on))
+    likely, _ = sieve(texts, on, wanted)
+    return join_text(wanted, likely, on)
 
 
-def attach(texts: DataFrame, extras: DataFrame, key: str) -> DataFrame:
+def attach(texts: DataFrame, extras: DataFrame, *on: str) -> DataFrame:
     """Left join of ``texts`` with a narrow table. Most rows without a match are not shuffled."""
-    likely, others = sieve(texts, key, extras)
-    return join_text(extras, likely, [key], "right").unionByName(others, allowMissingColumns=True)
+    if _is_small(extras):
+        return F.broadcast(extras).join(texts, list(on), "right")
+    likely, others = sieve(texts, on, extras)
+    return join_text(extras, likely, on, "right").unionByName(others, allowMissingColumns=True)
+
+
+def join_registry(
+    documents: DataFrame, id_column: str, registry: DataFrame, key: str, how: str
+) -> DataFrame:
+    """Left or inner join of a log of documents with a registry, of which one key may be hot.
+
+    A registry beyond the broadcast limit meets the ids alone. The texts are then shuffled by id,
+    which spreads them evenly for whatever parses them next.
+    """
+    if _is_small(registry):
+        return documents.join(F.broadcast(registry), key, how)
+    settings = documents.select(id_column, key).distinct().join(registry, key, how)
+    return join_text(settings, documents.drop(key), [id_column])
 
 
 def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """A large table without the rows whose ``column`` is not among the ``wanted`` values.
+    """The rows of a table whose ``column`` is among the ``wanted`` values.
 
-    This spares a small batch from shuffling all of history. A small table is returned whole, as
-    the filter would cost more than it saves, so callers must still join for their exact rows.
+    This spares a small batch from shuffling all of history.
     """
-    if _is_small(table):
-        return table
-    # Written first, because Spark must know that the values are few before it starts a shuffle.
-    return lookup(table, materialize(wanted.toDF(column).distinct()), [column], "left_semi")
+    values = wanted.toDF(column)
+    if not _is_small(values):
+        # Written first, as Spark must know that the values are few before it starts a shuffle.
+        values = materialize(values.distinct())
+    return lookup(table, values, [column], "left_semi")
 
 
 def multiply(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

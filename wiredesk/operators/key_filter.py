@@ -8,6 +8,7 @@ The filter takes under 3 bytes per key, and wrongly knows fewer than 1 in 1,000
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +24,29 @@ MAX_SIEVE_KEYS = 20_000_000
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of column ``key``. ``rows`` is counted first, to size it."""
     block_count = _blocks_for(rows.count())
-    blocks = _build_blocks(rows, key, block_count)
+    blocks = _build_blocks(rows, F.col(key), block_count)
     return blocks.withColumn("block_count", F.lit(block_count).cast("long"))
 
 
 def screen(rows: DataFrame, key: str, key_filter: DataFrame) -> DataFrame:
     """Add ``maybe_known``, which is false only for keys that the filter was not built from."""
     any_block = key_filter.select("block_count").first()
-    return _test(rows, key, key_filter, any_block["block_count"] if any_block else _MIN_BLOCKS)
+    block_count = any_block["block_count"] if any_block else _MIN_BLOCKS
+    return _test(rows, F.col(key), key_filter, block_count)
 
 
-def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` without a shuffle: those whose key may be in ``wanted``, and the others.
+def sieve(rows: DataFrame, on: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle: those that may match a row of ``wanted``, and the others.
 
     The filter is broadcast, so it is built only for up to ``MAX_SIEVE_KEYS`` rows of ``wanted``,
-    which should be a table. With more, all rows may be wanted.
+    which should be a table. With more, all rows may match.
     """
     key_count = wanted.count()
     if key_count > MAX_SIEVE_KEYS:
         return rows, rows.limit(0)
-    keys = wanted.select(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on))
     block_count = _blocks_for(key_count)
-    tested = _test(rows, key, F.broadcast(_build_blocks(keys, key, block_count)), block_count)
+    tested = _test(rows, key, F.broadcast(_build_blocks(wanted, key, block_count)), block_count)
     likely, others = tested.where("maybe_known"), tested.where("NOT maybe_known")
     return likely.drop("maybe_known"), others.drop("maybe_known")
 
@@ -53,12 +55,12 @@ def _blocks_for(key_count: int) -> int:
     return max(_MIN_BLOCKS, math.ceil(key_count / _KEYS_PER_BLOCK))
 
 
-def _build_blocks(rows: DataFrame, key: str, block_count: int) -> DataFrame:
+def _build_blocks(rows: DataFrame, key: Column, block_count: int) -> DataFrame:
     words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
     return rows.groupBy(_block(key, block_count).alias("block")).agg(*words)
 
 
-def _test(rows: DataFrame, key: str, blocks: DataFrame, block_count: int) -> DataFrame:
+def _test(rows: DataFrame, key: Column, blocks: DataFrame, block_count: int) -> DataFrame:
     all_set = F.least(*(F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS))
     return (
         rows.withColumn("block", _block(key, block_count))
@@ -67,10 +69,10 @@ def _test(rows: DataFrame, key: str, blocks: DataFrame, block_count: int) -> Dat
     )
 
 
-def _block(key: str, block_count: int) -> Column:
+def _block(key: Column, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))
 
 
-def _bit(key: str, word: str) -> Column:
+def _bit(key: Column, word: str) -> Column:
     position = F.pmod(F.xxhash64(key, F.lit(word)), F.lit(64)).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)

@@ -42,12 +42,14 @@ class Summary:
         running: the aggregate as a window function.
         whole: the aggregate over an unsorted slice, given the value and the row's position.
         combine: the result from that of all earlier slices and that of the row's own.
+        counts_copies: whether the result changes if a row is repeated.
     """
 
     value: Column
     running: Callable[[Column], Column]
     whole: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    counts_copies: bool = False
 
 
 def latest(value: ColumnOrName) -> Summary:
@@ -72,6 +74,7 @@ def count_where(condition: Column) -> Summary:
         running=F.sum,
         whole=lambda value, _: F.sum(value),
         combine=lambda earlier, own: F.coalesce(earlier, F.lit(0)) + F.coalesce(own, F.lit(0)),
+        counts_copies=True,
     )
 
 
@@ -95,9 +98,11 @@ def look_back(
         start: at most one row per key, without ``order``, that comes before the key's other rows
             and is not returned. This is how stored state enters a gate.
         distinct: return repeated rows once, at no extra shuffle. The summaries still see the
-            copies, which changes ``count_where`` but not ``latest`` or ``highest``.
+            copies, so this suits ``latest`` and ``highest`` and is refused for ``count_where``.
         sample_from: a cheaper frame with the same keys and order, to count and sample instead.
     """
+    if distinct and any(summary.counts_copies for summary in summaries.values()):
+        raise ValueError("remove repeated rows before counting them")
     cuts = _Cuts.find(rows if sample_from is None else sample_from, keys, order)
     columns = [name for name in rows.columns if name not in summaries]
     if start is not None:

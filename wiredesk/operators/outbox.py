@@ -15,14 +15,25 @@ from wiredesk.operators.state import State
 # the reply to the `post` request with the same delivered_key.
 POST_ID_PLACEHOLDER = "{post_id}"
 
+# What may have caused a request. A row has all of these, and those of other causes are null.
+_ORIGIN_COLUMNS = {"poll_id": "long", "pos": "int", "arrival_id": "long", "request_id": "long"}
+
 _OPTIONAL_COLUMNS = {
     "detail": "string",
     "tags": "array<int>",
     "post_id": "string",
     "check_field": "string",
     "check_value": "string",
+    "try_no": "int",
 }
 
+_ADDRESS_COLUMNS = ("delivered_key", "content_key", "feed_key")
+OUTBOX_COLUMNS = (
+    *_ORIGIN_COLUMNS,
+    *("sub_key", "kind", "seq", "request_key", *_ADDRESS_COLUMNS, "endpoint", "payload"),
+    *_OPTIONAL_COLUMNS,
+)
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -78,29 +89,19 @@ def as_requests(
 
     Args:
         rows: must hold ``sub_key``, ``delivered_key``, ``content_key`` and ``feed_key``.
-        origin: the columns that identify what caused the request.
+        origin: what caused the request: ``poll_id`` and ``pos``, ``arrival_id`` or ``request_id``.
         seq: tells apart the requests of one kind for one origin and subscription; 0 by default.
         optional: ``detail``, a short text that says what the request is about; ``tags``;
-            ``post_id``; ``check_field`` and ``check_value``, to record once a post is accepted.
+            ``post_id``; ``check_field`` and ``check_value``, to record once a post is accepted;
+            ``try_no``, which of the posts of a story to a site this is or follows.
     """
-    if unknown := optional.keys() - _OPTIONAL_COLUMNS.keys():
+    if unknown := {*origin, *optional} - {*_ORIGIN_COLUMNS, *_OPTIONAL_COLUMNS}:
         raise TypeError(f"unknown outbox columns: {sorted(unknown)}")
-    identity = [
-        *origin,
-        "sub_key",
-        as_column(kind).alias("kind"),
-        (F.lit(0) if seq is None else as_column(seq)).alias("seq"),
-    ]
-    return rows.select(
-        *identity,
-        F.md5(F.concat_ws("|", *identity)).alias("request_key"),
-        "delivered_key",
-        "content_key",
-        "feed_key",
-        as_column(endpoint).alias("endpoint"),
-        as_column(payload).alias("payload"),
-        *(
-            (as_column(optional[name]) if name in optional else null(data_type)).alias(name)
-            for name, data_type in _OPTIONAL_COLUMNS.items()
-        ),
-    )
+    seq = F.lit(0) if seq is None else seq
+    values = {
+        **{name: null(type_) for name, type_ in (_ORIGIN_COLUMNS | _OPTIONAL_COLUMNS).items()},
+        **{name: name for name in (*origin, "sub_key", *_ADDRESS_COLUMNS)},
+        **{"kind": kind, "seq": seq, "endpoint": endpoint, "payload": payload, **optional},
+        "request_key": F.md5(F.concat_ws("|", F.lit(origin[0]), *origin, "sub_key", kind, seq)),
+    }
+    return rows.select(*(as_column(values[name]).alias(name) for name in OUTBOX_COLUMNS))

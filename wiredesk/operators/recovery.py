@@ -44,7 +44,7 @@ def failure_changes(failures: DataFrame, state: State) -> DataFrame:
 
 
 def requeue_changes(refused: DataFrame, state: State) -> DataFrame:
-    """Undo the planning of posts that their site refused, and reopen the gates before them.
+    """Undo the planning of posts that never reached their site, and reopen the gates before them.
 
     A planned post counts as delivered. For each of the ``refused`` requests whose delivery has no
     recorded post id, that mark and its categories are removed. The digests of its feed and story

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions import keys
-from wiredesk.functions.json import json_member, json_members, json_record
-from wiredesk.functions.text import remove
+from wiredesk.functions.json import json_member, json_members, json_record, scalar_text
+from wiredesk.functions.text import remove, to_int
+from wiredesk.operators.errors import set_aside
+from wiredesk.operators.joins import last_per_key
 from wiredesk.operators.state import field_writes
 
 OK, RETRIED, FATAL, PENDING = "ok", "retried", "fatal", "pending"
@@ -69,9 +71,27 @@ def judge_attempts(summaries: DataFrame) -> DataFrame:
 
 
 def request_outcomes(requests: DataFrame, replies: DataFrame, on: str = "request_id") -> DataFrame:
-    """Each distinct request with its outcome and, if accepted, ``reply_id`` and location."""
-    summaries = counted_replies(replies).groupBy(on).agg(*attempt_summary())
-    return judge_attempts(requests.dropDuplicates([on]).join(summaries, on, "left"))
+    """Each distinct request with its outcome.
+
+    An accepted one has ``reply_id`` and ``reply_location``, and a fatal one the site's ``reason``.
+    """
+    summaries = (
+        counted_replies(replies.withColumn("reason", F.when(~is_good_reply(), _site_reason())))
+        .groupBy(on)
+        .agg(*attempt_summary(), F.max_by("reason", "attempt").alias("reason"))
+    )
+    judged = judge_attempts(requests.dropDuplicates([on]).join(summaries, on, "left"))
+    return judged.withColumn("reason", F.when(F.col("outcome") == FATAL, F.col("reason")))
+
+
+def unrecorded(outcomes: DataFrame, id_column: str = "request_id") -> DataFrame:
+    """Error rows for requests that were refused for good, or lack the id to record them under."""
+    needs_id = F.col("kind").isin(*POST_KINDS, "media")
+    problem = F.when(F.col("outcome") == FATAL, "refused").when(
+        is_accepted() & needs_id & F.isnull("reply_id"), "accepted_without_id"
+    )
+    ids = [id_column, "kind", "sub_key", "delivered_key", "http_code"]
+    return set_aside(outcomes.where(problem.isNotNull()), "reply", problem, ids, "reason")
 
 
 def first_attempts(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -148,34 +168,38 @@ def image_records(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def image_writes(records: DataFrame) -> DataFrame:
-    """State rows for ``image_records``, which keep those images from being uploaded again."""
+def image_writes(
+    records: DataFrame, log: str, write_id: str, is_complete: Column | bool = False
+) -> DataFrame:
+    """State rows for ``image_records``, which keep those images from being uploaded again.
+
+    Args:
+        is_complete: whether the site has accepted the image's description as well.
+    """
     fields = {
         "id": "media_id",
         "location": "media_location",
         "postid": "post_id",
         "guid": "image_guid",
         "name": "file_name",
+        "complete": F.lit(is_complete),
     }
-    return field_writes(records, "image_key", fields, log="site_requests", write_id="request_id")
+    return field_writes(records, "image_key", fields, log=log, write_id=write_id)
 
 
 def refusal_reasons(replies: DataFrame) -> DataFrame:
     """Each bad reply with the ``body_class`` of its text and the ``reason`` that the site gave."""
     body = F.col("reply_body")
-    is_json = body.startswith("[")
     refusals = replies.where(~is_good_reply()).select(
         "request_id",
         "attempt",
         "http_code",
         F.when(body.isNull(), "none")
-        .when(is_json, "json")
+        .when(body.startswith("["), "json")
         .when(body.startswith("<"), "html")
         .otherwise("raw")
         .alias("body_class"),
-        F.when(is_json, json_member(remove(body, "[", "]"), "message"))
-        .otherwise(body)
-        .alias("reason"),
+        _site_reason().alias("reason"),
     )
     return refusals.distinct()
 
@@ -184,22 +208,30 @@ def read_back_posts(site_posts: DataFrame) -> DataFrame:
     """Posts read back from the sites as typed rows.
 
     Anything but valid JSON with an id has ``status`` error and keeps only its ``rejected_text``.
+    An array element of an unexpected type is skipped.
     """
     nested_members = """
-        title struct<rendered: string>, categories array<int>, tags array<int>,
-        meta array<struct<key: string, value: string>>"""
+        title struct<rendered: string>, categories array<variant>, tags array<variant>,
+        meta array<variant>"""
     parsed = site_posts.withColumns(
         {"own": json_members("body", "id", "status"), "nested": json_record("body", nested_members)}
     )
-    no_ids = F.array().cast("array<int>")
-    delivered = F.filter("nested.meta", lambda meta: meta["key"] == "deliveredStoryKey")
+
+    def integers(array: str) -> Column:
+        numbers = F.transform(array, lambda element: to_int(F.to_json(element)))
+        return F.coalesce(F.array_compact(numbers), F.array())
+
+    def member(element: Column, name: str) -> Column:
+        return scalar_text(F.try_variant_get(element, f"$.{name}", "variant"))
+
+    delivered = F.filter("nested.meta", lambda meta: member(meta, "key") == "deliveredStoryKey")
     values = {
         "post_id": F.col("own.id"),
         "post_status": F.col("own.status"),
         "title": F.col("nested.title.rendered"),
-        "categories": F.coalesce("nested.categories", no_ids),
-        "tags": F.coalesce("nested.tags", no_ids),
-        "delivered_key": F.get(delivered, 0)["value"],
+        "categories": integers("nested.categories"),
+        "tags": integers("nested.tags"),
+        "delivered_key": member(F.get(delivered, 0), "value"),
     }
     is_post = F.isnotnull("own.id")
     return parsed.select(
@@ -209,3 +241,22 @@ def read_back_posts(site_posts: DataFrame) -> DataFrame:
         *(F.when(is_post, value).alias(name) for name, value in values.items()),
         F.when(~is_post, F.col("body")).alias("rejected_text"),
     ).dropDuplicates(["read_id"])
+
+
+def unreadable_posts(read_posts: DataFrame) -> DataFrame:
+    """Error rows for the ``read_back_posts`` that are no posts, with their text."""
+    rejected, ids = read_posts.where(F.col("status") == "error"), ["read_id", "post_location"]
+    return set_aside(rejected, "readback", F.lit("not_a_post"), ids, "rejected_text")
+
+
+def live_posts(read_posts: DataFrame) -> DataFrame:
+    """The latest good one of the ``read_back_posts`` of each ``post_location``."""
+    columns = ["post_location", "read_id", "post_id", "title", "delivered_key"]
+    reads = read_posts.where(F.col("status") == "ok").select(*columns)
+    return last_per_key(reads, ["post_location"], ["read_id"])
+
+
+def _site_reason() -> Column:
+    body = F.col("reply_body")
+    message = json_member(remove(body, "[", "]"), "message")
+    return F.when(body.startswith("["), message).otherwise(body)

@@ -13,7 +13,7 @@ from wiredesk.functions.text import hyphenate
 from wiredesk.mappings import BUILT_IN, FeedTypes, map_stories
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import content_gate
-from wiredesk.operators.joins import last_per_key
+from wiredesk.operators.joins import join_registry, last_per_key
 from wiredesk.operators.state import field_writes
 
 # What reading a story needs to know about its publisher.
@@ -34,8 +34,9 @@ def restore_root(story_xml: ColumnOrName) -> Column:
 
 def story_texts(story_docs: DataFrame, publishers: DataFrame, how: str = "left") -> DataFrame:
     """Arriving stories with their publisher's ``READER_SETTINGS`` and their ``story_text``."""
+    settings = publishers.select("pub_key", *READER_SETTINGS)
     return (
-        story_docs.join(publishers.select("pub_key", *READER_SETTINGS), "pub_key", how)
+        join_registry(story_docs, "arrival_id", settings, "pub_key", how)
         .withColumn("story_text", restore_root("story_xml"))
         .drop("story_xml")
     )
@@ -132,6 +133,12 @@ def story_writes(attributed: DataFrame, log: str, write_id: str) -> DataFrame:
     )
 
 
+def unstorable_categories(publishers: DataFrame) -> DataFrame:
+    """Error rows for the publishers whose category ``story_writes`` has to leave out."""
+    clashing = publishers.where(F.isnotnull("url") & hyphenate("cat").isin(*_RESERVED_FIELDS))
+    return set_aside(clashing, "story_reader", F.lit("reserved_category"), ["pub_key"], "cat")
+
+
 def explode_images(posts: DataFrame) -> DataFrame:
     """One row per element of ``images``, with its fields as columns; the first is ``featured``."""
     return (

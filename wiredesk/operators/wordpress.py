@@ -12,8 +12,9 @@ from wiredesk.functions.json import json_object
 from wiredesk.functions.text import encode_entities, to_int
 from wiredesk.operators.delivery import images_to_upload
 from wiredesk.operators.fanout import with_tag_ids
-from wiredesk.operators.joins import union_all
+from wiredesk.operators.joins import join_text, union_all
 from wiredesk.operators.outbox import POST_ID_PLACEHOLDER, Deliveries, SubscriberType, as_requests
+from wiredesk.operators.state import State
 
 # The post's JSON members that come from the story, and the post column of each.
 STORY_MEMBERS = {
@@ -27,6 +28,23 @@ STORY_MEMBERS = {
 META_KEYS = {"feedKey": "feed_key", "deliveredStoryKey": "delivered_key"}
 
 
+def first_requests(
+    pairs: DataFrame,
+    posts: DataFrame,
+    taxonomy: DataFrame,
+    order: Sequence[str],
+    state: State | None = None,
+) -> DataFrame:
+    """All that gives each pair's site a story it lacks: the post, its uploads and its meta keys."""
+    return union_all(
+        [
+            post_requests(pairs, posts, taxonomy, order),
+            media_requests(images_to_upload(pairs, posts, order, state), order),
+            meta_requests(pairs, order),
+        ]
+    )
+
+
 def post_requests(
     pairs: DataFrame, posts: DataFrame, taxonomy: DataFrame, order: Sequence[str]
 ) -> DataFrame:
@@ -111,12 +129,13 @@ def meta_requests(pairs: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def category_requests(pairs: DataFrame, order: Sequence[str]) -> DataFrame:
+def category_requests(pairs: DataFrame, order: Sequence[str], seq: str | None = None) -> DataFrame:
     """Attach each pair's category to the post that its site already has."""
     return as_requests(
         pairs,
         order,
         kind=F.lit("category"),
+        seq=seq,
         endpoint=category_endpoint(),
         payload=F.lit("{}"),
         detail="catid",
@@ -158,8 +177,7 @@ def _for_transport(text: ColumnOrName) -> Column:
 def _with_encoded_text(pairs: DataFrame, posts: DataFrame, order: Sequence[str]) -> DataFrame:
     """Encode each story's text once, before the join multiplies it by its sites."""
     texts = F.transform(F.array(*STORY_MEMBERS.values()), _for_transport).alias("encoded")
-    # Spark takes a string for 20 bytes when it sizes a join, and would broadcast whole articles.
-    return pairs.join(posts.select(*order, "post_title", texts).hint("merge"), list(order))
+    return join_text(pairs, posts.select(*order, "post_title", texts), order)
 
 
 def _stories_of(pairs: DataFrame, posts: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -177,9 +195,7 @@ def _can_serve() -> Column:
 def _build_requests(deliveries: Deliveries) -> DataFrame:
     first, posts, order = deliveries.first, deliveries.posts, deliveries.order
     requests = [
-        post_requests(first, posts, deliveries.taxonomy, order),
-        media_requests(images_to_upload(first, posts, order, deliveries.state), order),
-        meta_requests(first, order),
+        first_requests(first, posts, deliveries.taxonomy, order, deliveries.state),
         category_requests(deliveries.further, order),
     ]
     if deliveries.updates is not None:

@@ -9,6 +9,7 @@ from wiredesk.functions.text import to_int
 from wiredesk.mappings import BUILT_IN
 from wiredesk.operators import delivery, registry, wordpress
 from wiredesk.operators.entries import ITEM_ORDER
+from wiredesk.operators.joins import join_text
 from wiredesk.plans import tables
 from wiredesk.plans.delivery import DELIVERED_FIELDS, Delivery, delivery_batch
 from wiredesk.plans.ingest import Ingest
@@ -26,7 +27,7 @@ def run_archive_migration(inputs: Inputs, store: Store) -> None:
 
     An article that later dumps or sibling feeds repeat is posted once, in its first version.
     """
-    polls = tables.TAKEN_POLLS.untaken(store, inputs.feed_polls)
+    polls = tables.DELIVERED_POLLS.untaken(store, inputs.feed_polls)
     if polls is None:
         return
     archives = registry.usable_publishers(inputs.publishers).where(
@@ -62,4 +63,4 @@ def _complete_posts(planned: Delivery) -> DataFrame:
         F.col("userid").alias("author"),
         to_int("catid").alias("catid"),
     )
-    return addressed.join(articles, list(ITEM_ORDER))
+    return join_text(addressed, articles, ITEM_ORDER)

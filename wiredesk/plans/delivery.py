@@ -97,11 +97,15 @@ class Delivery:
         narrow = self.changed.select(*self.order, "pub_key", "content_key", "status", *mapped)
         return fanout.fan_out(narrow, fanout.servable(self.routes))
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """``pairs`` with their check values, as a table, so that the fan-out runs once."""
+        return materialize(delivery.with_update_check(self.pairs))
+
     @cached_property
     def gated(self) -> DataFrame:
         """``pairs`` with the delivery gate's verdict."""
-        checked = delivery.with_update_check(self.pairs)
-        return delivery.gate_deliveries(checked, self.order, self.state)
+        return delivery.gate_deliveries(self.checked, self.order, self.state)
 
     @cached_property
     def decisions(self) -> DataFrame:
@@ -117,12 +121,12 @@ class Delivery:
     def categories(self) -> DataFrame:
         """The pairs that put a story under a category, by a new post or by a request of its own."""
         judged = self.decisions.where(F.col("status") != ERROR).drop("subjects")
-        return delivery.unattached_categories(judged, self.order, self.state)
+        return materialize(delivery.unattached_categories(judged, self.order, self.state))
 
     @cached_property
     def updates(self) -> DataFrame:
         """The pairs whose story supersedes a post that is recorded with its id."""
-        recorded = delivery.recorded_pairs(delivery.with_update_check(self.pairs), self.state)
+        recorded = delivery.recorded_pairs(self.checked, self.state)
         return delivery.accept_updates(materialize(recorded), self.order)
 
     def requests(self) -> DataFrame:
@@ -200,7 +204,7 @@ class FeedDelivery:
         """
         landed = self.inputs.feed_polls if polls is None else polls
         selected = landed.where(keys.matches_pattern("pub_key", self.pattern))
-        untaken = tables.TAKEN_POLLS.untaken(self.store, selected)
+        untaken = tables.DELIVERED_POLLS.untaken(self.store, selected)
         if untaken is not None:
             with scratch_scope(self.inputs.spark):
                 self.store.commit(self._batch(untaken, check_registries))
@@ -226,7 +230,7 @@ def delivery_batch(ingest: Ingest, planned: Delivery) -> dict[Table, DataFrame]:
         tables.ERRORS: ingest.errors().unionByName(planned.errors()),
         tables.UNROUTED: ingest.unrouted().unionByName(planned.unrouted()),
         tables.STATE: ingest.state_writes().unionByName(planned.state_writes("feed_polls")),
-        **tables.TAKEN_POLLS.entry(ingest.poll_index),
+        **tables.DELIVERED_POLLS.entry(ingest.poll_index),
     }
 
 
@@ -237,7 +241,7 @@ def run_story_delivery(
     subscriber_types: SubscriberTypes = SUBSCRIBER_TYPES,
 ) -> None:
     """Commit the requests for arriving stories not taken before, going on from the saved state."""
-    story_docs = tables.TAKEN_STORIES.untaken(store, inputs.story_docs)
+    story_docs = tables.DELIVERED_STORIES.untaken(store, inputs.story_docs)
     if story_docs is None:
         return
     with scratch_scope(inputs.spark):
@@ -251,6 +255,6 @@ def run_story_delivery(
                 tables.STATE: arrivals.digest_writes().unionByName(
                     planned.state_writes("story_docs")
                 ),
-                **tables.TAKEN_STORIES.entry(arrivals.records),
+                **tables.DELIVERED_STORIES.entry(arrivals.records),
             }
         )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.operators import errors, recovery, replies
+from wiredesk.operators import errors, followups, recovery, replies
 from wiredesk.operators.joins import lookup
-from wiredesk.operators.state import State, unapplied_writes
+from wiredesk.operators.state import unapplied_writes
 from wiredesk.plans import tables
+from wiredesk.sources.ledger import Ledger
 from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store, Table
 from wiredesk.sources.tables import Inputs, spread
@@ -30,7 +31,7 @@ def record_posts(inputs: Inputs, store: Store) -> None:
         strays = lookup(inputs.site_replies, known, ["request_id"], "left_anti").distinct()
         ids, reason = ["request_id", "attempt"], F.lit("unknown_request")
         findings = {
-            tables.ERRORS: _unrecorded(outcomes),
+            tables.ERRORS: replies.unrecorded(outcomes),
             tables.UNROUTED: errors.set_aside(strays, "reply", reason, ids, "reply_body"),
         }
         _record(store, replies.delivery_writes(outcomes), findings)
@@ -40,10 +41,22 @@ def record_images(inputs: Inputs, store: Store) -> DataFrame:
     """Record every image that a site has accepted, and return the records."""
     outcomes = materialize(replies.with_image_members(outcomes_of(inputs, "media")))
     records = replies.image_records(outcomes)
-    _record(store, replies.image_writes(records), {tables.ERRORS: _unrecorded(outcomes)})
+    writes = replies.image_writes(records, "site_requests", "request_id")
+    _record(store, writes, {tables.ERRORS: replies.unrecorded(outcomes)})
     return records
 
 
+def plan_media_followups(inputs: Inputs, store: Store) -> DataFrame:
+    """The unsent requests that describe and feature accepted images, each planned once."""
+    due = followups.media_followups(outcomes_of(inputs, "media"))
+    unsent = materialize(followups.unsent(due, inputs.site_requests, "kind", "endpoint"))
+    unplanned = tables.FOLLOWED_UPLOADS.untaken(store, unsent)
+    if unplanned is not None:
+        requests = followups.followup_requests(unplanned)
+        store.commit({tables.OUTBOX: requests, **tables.FOLLOWED_UPLOADS.entry(unplanned)})
+    return unsent
+
+
 def log_failures(failures: DataFrame, store: Store) -> None:
     """Append the failures that are not yet in the error log."""
     unlogged = tables.LOGGED_FAILURES.untaken(store, failures)
@@ -56,7 +69,7 @@ def recover(failures: DataFrame, store: Store) -> DataFrame:
 
     A failure is applied once, so that it cannot undo the retry that it caused.
     """
-    state = _required_state(store)
+    state = tables.required_state(store)
     unapplied = tables.APPLIED_FAILURES.untaken(store, failures)
     if unapplied is None:
         return recovery.failure_changes(failures.where(F.lit(False)), state)
@@ -78,7 +91,6 @@ def requeue_refused(inputs: Inputs, store: Store) -> DataFrame:
     A delivery is left alone if any of its posts was accepted or is still pending. A refusal is
     acted on once, so that it cannot withdraw the post that replaces it.
     """
-    state = _required_state(store)
     last_post = F.max(F.struct("request_id", "content_key", "feed_key")).alias("last")
     refused = materialize(
         outcomes_of(inputs, "post")
@@ -87,16 +99,31 @@ def requeue_refused(inputs: Inputs, store: Store) -> DataFrame:
         .where("all_refused")
         .select("delivered_key", "last.*")
     )
-    unhandled = tables.REQUEUED_POSTS.untaken(store, refused)
+    return _requeue(refused, store, tables.REQUEUED_POSTS, "site_replies")
+
+
+def requeue_failed(inputs: Inputs, store: Store) -> DataFrame:
+    """Like ``requeue_refused``, for the posts that a worker failed on while delivering them.
+
+    Resetting digests is not enough for those, as their planning has marked them as delivered. A
+    delivery is left alone if its post has a recorded id, or if the log shows it as accepted.
+    """
+    posted = outcomes_of(inputs, "post").where(replies.is_accepted()).select("delivered_key")
+    in_delivery = inputs.failures.where(F.col("stage") == recovery.DELIVERY_STAGE)
+    failed = in_delivery.where(F.isnotnull("delivered_key")).select(
+        "failure_id", "delivered_key", "content_key", "feed_key"
+    )
+    unposted = materialize(lookup(failed, posted, ["delivered_key"], "left_anti"))
+    return _requeue(unposted, store, tables.REQUEUED_FAILURES, "failures")
+
+
+def _requeue(posts: DataFrame, store: Store, ledger: Ledger, log: str) -> DataFrame:
+    state = tables.required_state(store)
+    unhandled = ledger.untaken(store, posts)
     if unhandled is None:
-        return recovery.requeue_changes(refused.where(F.lit(False)), state)
+        return recovery.requeue_changes(posts.where(F.lit(False)), state)
     changes = materialize(recovery.requeue_changes(unhandled, state))
-    store.commit(
-        {
-            tables.STATE: recovery.change_writes(changes, "site_replies"),
-            **tables.REQUEUED_POSTS.entry(unhandled),
-        }
-    )
+    store.commit({tables.STATE: recovery.change_writes(changes, log), **ledger.entry(unhandled)})
     return changes
 
 
@@ -109,24 +136,8 @@ def _record(store: Store, writes: DataFrame, findings: dict[Table, DataFrame]) -
     store.commit({**findings, **batch})
 
 
-def _required_state(store: Store) -> State:
-    state = tables.saved_state(store)
-    if state is None:
-        raise ValueError(f"{store.state.path} holds no state to recover")
-    return state
-
-
 def _log_batch(failures: DataFrame) -> dict[Table, DataFrame]:
     return {
         tables.ERROR_LOG: errors.log_entries(failures),
         **tables.LOGGED_FAILURES.entry(failures),
     }
-
-
-def _unrecorded(outcomes: DataFrame) -> DataFrame:
-    """Requests that were refused for good, or accepted without an id to record them under."""
-    reason = F.when(F.col("outcome") == replies.FATAL, "refused").when(
-        replies.is_accepted() & F.isnull("reply_id"), "accepted_without_id"
-    )
-    ids = ["request_id", "kind", "sub_key", "delivered_key"]
-    return errors.set_aside(outcomes.where(reason.isNotNull()), "reply", reason, ids, "http_code")

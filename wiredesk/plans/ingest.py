@@ -1,7 +1,8 @@
 """From landed polls to new and changed stories.
 
 Three gates thin the data out, each before a costlier step: whole feeds by a digest of their
-items, multi-phase entries by their update mark, and stories by a digest of their text.
+items, multi-phase entries by their update mark, and stories by a digest of their text. Each
+gate works on narrow rows, and only the text of those that pass it is fetched.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from wiredesk.operators import entries, feeds, registry, stories
 from wiredesk.operators.entries import ITEM_ORDER
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import passed
-from wiredesk.operators.joins import last_per_key, prefilter, union_all
-from wiredesk.operators.state import State, field_writes, stored_for
+from wiredesk.operators.joins import fetch, last_per_key, union_all
+from wiredesk.operators.state import FIELD_KEY, State, field_writes, stored_for
 from wiredesk.plans import tables
 from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store
@@ -28,6 +29,7 @@ from wiredesk.sources.tables import Inputs, spread
 STORY_FIELDS = ("title", "view_uri", "subjects")
 
 _ITEM = (*ITEM_ORDER, "pub_key", "route")
+_ENTRY = ("entry_key", "title", "update_test", "links", "story_links", "source_url")
 
 
 @dataclass(frozen=True)
@@ -37,14 +39,15 @@ class Ingest:
     Attributes:
         inputs: supplies the publishers and the linked documents.
         state: what earlier batches left; without it, every feed and story starts as new.
-        columns: the mapped story and post columns that ``stories`` is to have.
+        columns: the mapped story and post columns that ``stories`` is to have. With
+            ``story_text`` among them, it keeps its XML too.
         only: some of the usable publishers, to run as if there were no other polls than theirs.
     """
 
     inputs: Inputs
     polls: DataFrame
     state: State | None = None
-    columns: Sequence[str] = STORY_FIELDS
+    columns: Sequence[str] = (*STORY_FIELDS, "story_text")
     feed_types: FeedTypes = field(default_factory=lambda: BUILT_IN)
     only: DataFrame | None = None
 
@@ -72,18 +75,22 @@ class Ingest:
         stored = stored_for(self.state, self.poll_index, "feed_key", digest="md5")
         return feeds.gate_polls(self.poll_index, stored)
 
+    @cached_property
+    def changed_polls(self) -> DataFrame:
+        """The polls that found their feed changed, without their text."""
+        return materialize(self.gated_polls.where(passed()))
+
     @cached_property
     def changed_items(self) -> DataFrame:
-        """All items of the polls that found their feed changed."""
-        changed = self.gated_polls.where(passed())
-        index = changed.select("poll_id", "pub_key", "spans", *feeds.ITEM_SETTINGS)
+        """All items of the ``changed_polls``."""
+        index = self.changed_polls.select("poll_id", "pub_key", "spans", *feeds.ITEM_SETTINGS)
         return feeds.cut_items(self.polls, index)
 
     @cached_property
     def items(self) -> DataFrame:
         """``changed_items``, each read as what it is: a story, or an entry that links to one."""
         is_story = F.col("route") == registry.SINGLE
-        texts = entries.read_entries(self.changed_items, (), self.feed_types).withColumns(
+        texts = entries.read_entries(self.changed_items, ["title"], self.feed_types).withColumns(
             {
                 "story_text": F.when(is_story, stories.restore_root("item_xml")),
                 "item_xml": F.when(~is_story & ~F.col("is_entry"), F.col("item_xml")),
@@ -91,29 +98,27 @@ class Ingest:
         )
         return materialize(stories.read_stories(texts, (), self.feed_types))
 
-    @cached_property
-    def linked_docs(self) -> DataFrame:
-        """The downloads. A later batch needs few of them, and picks those out first."""
-        if self.state is None:
-            return self.inputs.linked_docs
-        urls = self.items.where("is_entry").select("source_url")
-        return prefilter(self.inputs.linked_docs, "url", urls)
-
     @cached_property
     def gated_entries(self) -> DataFrame:
         """The multi-phase entries, with the entry gate's verdict."""
-        rows = self.items.where("is_entry").select(
-            *_ITEM, *stories.READER_SETTINGS, "entry_key", "update_test", "links", "source_url"
-        )
+        rows = self.items.where("is_entry").select(*_ITEM, *stories.READER_SETTINGS, *_ENTRY)
         stored = stored_for(self.state, rows, "entry_key", loaded_mark="updateTest")
-        return entries.gate_entries(rows, self.linked_docs, stored)
+        return entries.gate_entries(rows, self.inputs.linked_docs, stored)
+
+    @cached_property
+    def due_entries(self) -> DataFrame:
+        """The entries that are to be loaded, or would be if their story were not missing."""
+        return materialize(entries.due_for_loading(self.gated_entries))
+
+    @cached_property
+    def loads(self) -> DataFrame:
+        """The entries that passed their gate, each with its linked ``document``."""
+        return entries.attach_documents(self.due_entries.where(passed()), self.inputs.linked_docs)
 
     @cached_property
     def linked_stories(self) -> DataFrame:
-        """The entries that are due for loading, each with its story read unless it is missing."""
-        due = entries.due_for_loading(self.gated_entries).drop("links")
-        documents = entries.attach_documents(due, self.linked_docs)
-        texts = documents.withColumn("story_text", stories.restore_root("document"))
+        """``loads``, each with its document read as a story."""
+        texts = self.loads.withColumn("story_text", stories.restore_root("document"))
         return materialize(stories.read_stories(texts.drop("document"), (), self.feed_types))
 
     @cached_property
@@ -121,21 +126,24 @@ class Ingest:
         """The stories of both branches with key and digest. The rest is mapped after the gate."""
         columns = [*_ITEM, "feed_type", "story_text", *stories.RECORD_COLUMNS]
         single = self.items.where(F.col("route") == registry.SINGLE).select(*columns)
-        multi = self.linked_stories.where(passed()).select(*columns, "entry_key", "source_url")
+        multi = self.linked_stories.select(*columns, "entry_key", "source_url")
         return single.unionByName(multi, allowMissingColumns=True)
 
     @cached_property
     def gated_stories(self) -> DataFrame:
-        """The readable stories, with the story gate's verdict."""
-        stored = stored_for(self.state, self.records, "content_key", story_md5="md5")
-        return stories.gate_stories(self.records, ITEM_ORDER, stored)
+        """The story gate's verdict on the key and digest of each readable story."""
+        digests = self.records.select(*ITEM_ORDER, "read_status", "content_key", "story_md5")
+        stored = stored_for(self.state, digests, "content_key", story_md5="md5")
+        return stories.gate_stories(digests, ITEM_ORDER, stored)
 
     @cached_property
     def stories(self) -> DataFrame:
         """The new and changed stories, with ``columns``."""
-        changed = self.gated_stories.where(passed()).drop("old_md5")
-        mapped = map_stories(changed, "story_text", self.columns, self.feed_types)
-        return materialize(mapped.drop("is_mapped"))
+        survivors = materialize(self.gated_stories.where(passed()).select(*ITEM_ORDER, "status"))
+        changed = fetch(survivors, stories.readable(self.records), *ITEM_ORDER)
+        fields = [name for name in self.columns if name != "story_text"]
+        mapped = map_stories(changed, "story_text", fields, self.feed_types).drop("is_mapped")
+        return materialize(mapped if "story_text" in self.columns else mapped.drop("story_text"))
 
     def feed_errors(self) -> DataFrame:
         """The polls that could not be read."""
@@ -144,15 +152,22 @@ class Ingest:
         return set_aside(rejected, "feed_load", "load_status", ids, "rejected_text")
 
     def link_errors(self) -> DataFrame:
-        """The entries whose linked story was never downloaded."""
-        missing = self.linked_stories.where(F.col("status") == entries.MISSING)
+        """The entries whose linked story was not downloaded in full."""
+        missing = self.due_entries.where(F.col("status") == entries.MISSING)
         ids = [*ITEM_ORDER, "pub_key"]
         return set_aside(missing, "multi_phase", F.lit("missing_document"), ids, "source_url")
 
     def errors(self) -> DataFrame:
-        """Bad polls, links and stories."""
-        story_errors = stories.unreadable(self.records, ITEM_ORDER)
-        return union_all([self.feed_errors(), self.link_errors(), story_errors])
+        """Bad polls, links, stories and categories."""
+        active = self.publishers.join(self.changed_polls, "pub_key", "left_semi")
+        return union_all(
+            [
+                self.feed_errors(),
+                self.link_errors(),
+                stories.unreadable(self.records, ITEM_ORDER),
+                stories.unstorable_categories(active),
+            ]
+        )
 
     def unrouted(self) -> DataFrame:
         """The items that belong to neither branch."""
@@ -162,7 +177,7 @@ class Ingest:
 
     def feed_writes(self) -> DataFrame:
         """State rows with each changed feed's last digest."""
-        changed = self.gated_polls.where(passed()).select("feed_key", "poll_id", "digest")
+        changed = self.changed_polls.select("feed_key", "poll_id", "digest")
         last = last_per_key(changed, ["feed_key"], ["poll_id"])
         return field_writes(
             last, "feed_key", {"md5": "digest"}, log="feed_polls", write_id="poll_id"
@@ -171,18 +186,19 @@ class Ingest:
     def state_writes(self) -> DataFrame:
         """State rows for all three gates."""
         attributed = stories.attribute_stories(self.stories, self.publishers, ITEM_ORDER)
-        return union_all(
-            [
-                self.feed_writes(),
-                entries.entry_writes(self.linked_stories.where(passed())),
-                stories.story_writes(attributed, "feed_polls", "poll_id"),
-            ]
-        )
+        # An entry and its story may share a key and both write its title; the story's comes later.
+        stages = [
+            entries.entry_writes(self.linked_stories),
+            stories.story_writes(attributed, "feed_polls", "poll_id"),
+        ]
+        staged = union_all(rows.withColumn("stage", F.lit(n)) for n, rows in enumerate(stages))
+        last = last_per_key(staged, FIELD_KEY, ["write_id", "stage"])
+        return self.feed_writes().unionByName(last.drop("stage"))
 
 
 def run_item_ingest(inputs: Inputs, store: Store) -> None:
     """Append the items of changed feeds to the item table, for the polls not taken before."""
-    polls = tables.TAKEN_POLLS.untaken(store, inputs.feed_polls)
+    polls = tables.SPLIT_POLLS.untaken(store, inputs.feed_polls)
     if polls is None:
         return
     with scratch_scope(inputs.spark):
@@ -192,30 +208,37 @@ def run_item_ingest(inputs: Inputs, store: Store) -> None:
                 tables.ITEMS: feeds.with_item_guid(ingest.changed_items),
                 tables.ERRORS: ingest.feed_errors(),
                 tables.STATE: ingest.feed_writes(),
-                **tables.TAKEN_POLLS.entry(ingest.poll_index),
+                **tables.SPLIT_POLLS.entry(ingest.poll_index),
             }
         )
 
 
 def run_story_ingest(
-    inputs: Inputs, store: Store, polls: DataFrame | None = None, feed_types: FeedTypes = BUILT_IN
+    inputs: Inputs,
+    store: Store,
+    polls: DataFrame | None = None,
+    feed_types: FeedTypes = BUILT_IN,
+    *,
+    keep_loads: bool = False,
 ) -> None:
     """Append new and changed stories to the story table, for the polls not taken before.
 
     Args:
         polls: the polls to consider; by default all that have landed.
+        keep_loads: also append each loaded entry, with its joined documents, to ``LOADS``.
     """
-    polls = tables.TAKEN_POLLS.untaken(store, inputs.feed_polls if polls is None else polls)
+    polls = tables.INGESTED_POLLS.untaken(store, inputs.feed_polls if polls is None else polls)
     if polls is None:
         return
     with scratch_scope(inputs.spark):
         ingest = Ingest(inputs, polls, tables.saved_state(store), feed_types=feed_types)
-        store.commit(
-            {
-                tables.STORIES: ingest.stories,
-                tables.ERRORS: ingest.errors(),
-                tables.UNROUTED: ingest.unrouted(),
-                tables.STATE: ingest.state_writes(),
-                **tables.TAKEN_POLLS.entry(ingest.poll_index),
-            }
-        )
+        batch = {
+            tables.STORIES: ingest.stories,
+            tables.ERRORS: ingest.errors(),
+            tables.UNROUTED: ingest.unrouted(),
+            tables.STATE: ingest.state_writes(),
+            **tables.INGESTED_POLLS.entry(ingest.poll_index),
+        }
+        if keep_loads:
+            batch[tables.LOADS] = ingest.loads.select(*ITEM_ORDER, *_ENTRY, "document")
+        store.commit(batch)

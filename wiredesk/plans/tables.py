@@ -12,18 +12,27 @@ from wiredesk.sources.store import BATCH, Store, Table
 ITEMS = Table("items")
 STORIES = Table("stories")
 POSTS = Table("posts")
+LOADS = Table("loads")
 OUTBOX = Table("outbox")
 ERRORS = Table("errors")
 UNROUTED = Table("unrouted")
 ERROR_LOG = Table("error_log")
 STATE = Table("fields", keys=FIELD_KEY)
 
-TAKEN_POLLS = Ledger("taken_polls", "poll_id", holds_xml=True)
-TAKEN_STORIES = Ledger("taken_stories", "arrival_id", holds_xml=True)
+_TAKEN_POLLS = Ledger("taken_polls", "poll_id", holds_xml=True)
+GATED_POLLS = _TAKEN_POLLS.by("feed_gate")
+SPLIT_POLLS = _TAKEN_POLLS.by("item_ingest")
+INGESTED_POLLS = _TAKEN_POLLS.by("story_ingest")
+DELIVERED_POLLS = _TAKEN_POLLS.by("delivery")
+_TAKEN_STORIES = Ledger("taken_stories", "arrival_id", holds_xml=True)
+PAIRED_STORIES = _TAKEN_STORIES.by("fan_out")
+DELIVERED_STORIES = _TAKEN_STORIES.by("delivery")
 TAKEN_SIGHTINGS = Ledger("taken_sightings", "sighting_id")
 LOGGED_FAILURES = Ledger("logged_failures", "failure_id")
 APPLIED_FAILURES = Ledger("applied_failures", "failure_id")
+REQUEUED_FAILURES = Ledger("requeued_failures", "failure_id")
 REQUEUED_POSTS = Ledger("requeued_posts", "request_id")
+FOLLOWED_UPLOADS = Ledger("followed_uploads", "request_id")
 
 
 def saved_state(store: Store) -> State | None:
@@ -31,6 +40,14 @@ def saved_state(store: Store) -> State | None:
     return State(store.versions(STATE), BATCH) if store.has(STATE) else None
 
 
+def required_state(store: Store) -> State:
+    """``saved_state``, for the jobs that only mend what others have saved."""
+    state = saved_state(store)
+    if state is None:
+        raise ValueError(f"{store.state.path} holds no state to recover")
+    return state
+
+
 def merge_journal(store: Store, state_writes: DataFrame) -> None:
     """Merge journal rows into the store's state, in any order and any number of times."""
     writes = State.from_journal(state_writes).versions

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from wiredesk.examples.webhook import WEBHOOK
 from wiredesk.operators import delivery, fanout, wordpress
 from wiredesk.operators.entries import ITEM_ORDER
+from wiredesk.operators.joins import join_text
 from wiredesk.operators.outbox import SubscriberTypes
 from wiredesk.operators.state import State
 from wiredesk.plans import tables
 from wiredesk.plans.archives import MIGRATED_POSTS, run_archive_migration
 from wiredesk.plans.arrivals import ARRIVAL_ORDER, Arrivals
+from wiredesk.plans.backfill import run_backfill
 from wiredesk.plans.delivery import (
     CHECK_FIELDS,
     SUBSCRIBER_TYPES,
@@ -23,9 +25,10 @@ from wiredesk.plans.delivery import (
     run_story_delivery,
     subscription_routes,
 )
+from wiredesk.plans.retry import RetryLoop, logged_answers
 from wiredesk.sources.scratch import materialize
 from wiredesk.sources.store import BATCH, Store
-from wiredesk.sources.tables import Inputs
+from wiredesk.sources.tables import Inputs, id_ranges
 
 REQUEST_SUMMARY = ("sub_key", "kind", "seq", "delivered_key", "detail", "tags")
 
@@ -70,6 +73,39 @@ def delivery_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read(tables.OUTBOX).select("arrival_id", *REQUEST_SUMMARY, "post_id")
 
 
+def delivery_retry_loop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cycles: int = 1
+) -> DataFrame:
+    """Deliver all polls against the sites' logged answers; one row per post that is sent.
+
+    A refused post is sent again, with the next ``try_no``, until it is accepted or unanswered.
+
+    Args:
+        cycles: in how many batches the polls are taken. A later batch brings a refused story again
+            in its current version; what none brings is sent again as it was.
+    """
+    posts = _replay(spark, data_dir, output_dir, cycles).posts()
+    reply = ("outcome", "http_code", "post_id", "reply_location", "reason")
+    return posts.select("delivered_key", "try_no", *ITEM_ORDER, "sub_key", *reply)
+
+
+def post_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The uploads, descriptions and meta keys of the retry loop's accepted posts, sent or not."""
+    followups = _replay(spark, data_dir, output_dir, cycles=1).followups()
+    result = ("post_id", "endpoint", "outcome", "media_id", "reason")
+    return followups.select("delivered_key", "try_no", "kind", "seq", *result)
+
+
+def story_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plan the requests that give sites the stories which another feed's copy kept from them."""
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    tables.restore_state(store, inputs.state_writes)
+    run_backfill(inputs, store)
+    return store.read(tables.OUTBOX).select(
+        "delivered_key", "kind", "seq", "arrival_id", "sub_key", "detail", "tags"
+    )
+
+
 def custom_subscriber_type(
     spark: SparkSession,
     data_dir: str,
@@ -136,7 +172,7 @@ def post_updates(spark: SparkSession, data_dir: str, output_dir: str | None = No
     requests = wordpress.update_requests(updates, planned.posts, ARRIVAL_ORDER)
     Store.at(spark, output_dir).commit({tables.OUTBOX: requests})
     texts = planned.posts.select("arrival_id", F.col("post_title").alias("title"), "content")
-    return updates.join(texts, "arrival_id").select(
+    return join_text(updates, texts, ARRIVAL_ORDER).select(
         "arrival_id",
         "sub_key",
         "delivered_key",
@@ -186,5 +222,13 @@ def media_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def _replay(spark: SparkSession, data_dir: str, output_dir: str | None, cycles: int) -> RetryLoop:
+    """The log answers a follow-up once per try of its post, so a refused one is not repeated."""
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    loop = RetryLoop(inputs, store, logged_answers(inputs.site_answers), repeat_followups=False)
+    loop.run(id_ranges(inputs.feed_polls, "poll_id", cycles))
+    return loop
+
+
 def _delivery(spark: SparkSession, data_dir: str, *columns: str) -> Delivery:
     return Delivery.of_arrivals(Arrivals(Inputs(spark, data_dir), columns))

@@ -11,6 +11,7 @@ from wiredesk.operators.gates import passed
 from wiredesk.operators.state import State
 from wiredesk.plans import feedback, tables
 from wiredesk.plans.arrivals import ARRIVAL_ORDER, Arrivals
+from wiredesk.plans.repair import repair_deliveries
 from wiredesk.sources.scratch import materialize
 from wiredesk.sources.store import BATCH, Store, Table
 from wiredesk.sources.tables import Inputs, id_ranges
@@ -52,7 +53,8 @@ def story_attribution(
     changed = arrivals.gated.where(passed())
     attributed = materialize(stories.attribute_stories(changed, arrivals.publishers, ARRIVAL_ORDER))
     writes = stories.story_writes(attributed, "story_docs", "arrival_id")
-    Store.at(spark, output_dir).commit({tables.STATE: writes})
+    errors = stories.unstorable_categories(arrivals.publishers)
+    Store.at(spark, output_dir).commit({tables.STATE: writes, tables.ERRORS: errors})
     return attributed.select("content_key", "story_md5", "title", "feeds")
 
 
@@ -91,3 +93,21 @@ def refused_post_requeue(
     inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
     tables.restore_state(store, inputs.state_writes)
     return feedback.requeue_refused(inputs, store)
+
+
+def failed_post_requeue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Change the state so that the next poll delivers again the posts that a worker failed on."""
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    tables.restore_state(store, inputs.state_writes)
+    return feedback.requeue_failed(inputs, store)
+
+
+def delivery_state_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restore or correct delivery records from the story keys that sites keep on their posts."""
+    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
+    tables.restore_state(store, inputs.state_writes)
+    return repair_deliveries(inputs, store)

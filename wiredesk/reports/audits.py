@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wiredesk.functions import keys
 from wiredesk.functions.columns import or_empty
 from wiredesk.operators.gates import RESET
-from wiredesk.operators.joins import last_per_key, lookup, union_all
+from wiredesk.operators.joins import lookup, union_all
 from wiredesk.operators.ordered import count_where, latest, look_back
+from wiredesk.operators.replies import live_posts
 from wiredesk.operators.state import State
 from wiredesk.sources.scratch import materialize
 
@@ -89,13 +90,8 @@ def reconcile_sites(state: State, read_posts: DataFrame) -> DataFrame:
         .records("delivered_key", post_location="location", stored_title="title")
         .where(F.isnotnull("post_location"))
     )
-    reads = read_posts.where(F.col("status") == "ok").select(
-        "post_location",
-        "read_id",
-        F.col("title").alias("live_title"),
-        F.col("delivered_key").alias("live_key"),
-    )
-    live = materialize(last_per_key(reads, ["post_location"], ["read_id"]))
+    renamed = {"title": "live_title", "delivered_key": "live_key"}
+    live = materialize(live_posts(read_posts).withColumnsRenamed(renamed))
 
     # Two one-sided joins, as Spark cannot split a much-shared location in a full outer join.
     recorded = lookup(records, live, ["post_location"])

@@ -2,60 +2,98 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.sources.scratch import materialize
 from wiredesk.sources.store import Store, Table
 from wiredesk.sources.tables import spread
 
+# An id's low bits are its place in a 64-bit word, and the others are the number of that word.
+_PLACE_BITS = 6
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """The ids of one log that committed batches have taken.
+    """The ids of one log that committed batches have taken, as an exact bitmap.
 
     Attributes:
         holds_xml: whether the rows are costly to parse, and so worth a ``spread``.
+        job: the kind of job that takes the rows, if others must not do so on the same state.
     """
 
     name: str
     id_column: str
     holds_xml: bool = False
+    job: str | None = None
 
     @property
     def table(self) -> Table:
-        return Table(self.name, keys=(self.id_column,))
+        name = f"{self.name}_by_{self.job}" if self.job else self.name
+        return Table(name, keys=("word",), merge=F.bit_or)
+
+    def by(self, job: str) -> Ledger:
+        """The ledger of one kind of job, which refuses a state that another kind has gated.
+
+        The gates of the first job would have used up the changes that the second is to act on.
+        """
+        return replace(self, job=job)
 
     def entry(self, rows: DataFrame) -> dict[Table, DataFrame]:
         """What to commit along with the results of ``rows``."""
-        return {self.table: rows.select(self.id_column)}
+        return {self.table: self._bitmap(rows)}
 
     def untaken(self, store: Store, scan: DataFrame) -> DataFrame | None:
         """The rows that no committed batch has taken, or None if earlier batches took them all.
 
         Ids rise with arrival, so nearly all new rows lie above the highest taken id. That is a
         filter which reaches the scan, and the text of old rows is not read again. Lower ids are
-        checked against the ledger one by one, so that a straggler is not mistaken for a copy.
+        checked against the ledger a word at a time, so that a straggler is not taken for a copy.
         """
-        ids = scan.select(self.id_column)
+        self._refuse_other_jobs(store)
         rows = spread(scan, self.id_column) if self.holds_xml else scan
         if not store.has(self.table):
             return rows
         row_id = F.col(self.id_column)
-        lowest, highest = ids.agg(F.min(row_id), F.max(row_id)).first()
+        lowest, highest = scan.agg(F.min(row_id), F.max(row_id)).first()
         if highest is None:
             return None
-        taken = store.versions(self.table).select(row_id).where(row_id.between(lowest, highest))
-        (highest_taken,) = taken.agg(F.max(row_id)).first()
-        if highest_taken is None:
+        in_range = F.col("word").between(lowest >> _PLACE_BITS, highest >> _PLACE_BITS)
+        versions = store.versions(self.table).where(in_range)
+        highest_in_word = F.shiftleft("word", _PLACE_BITS) + (F.length(F.bin("bits")) - 1)
+        (highest_taken,) = versions.agg(F.max(highest_in_word)).first()
+        if highest_taken is None or highest_taken < lowest:
             return rows
 
         is_older = row_id <= highest_taken
-        older_ids = ids.where(is_older).distinct()
-        stragglers = older_ids.join(taken, self.id_column, "left_anti")
+        taken = versions.groupBy("word").agg(F.bit_or("bits").alias("taken"))
+        late = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("taken")))
+        older = self._bitmap(scan.where(is_older)).join(taken, "word", "left")
+        stragglers = older.where(late != 0).select("word", late).toDF("_word", "_late")
         if stragglers.isEmpty():
             return rows.where(~is_older) if highest > highest_taken else None
-        late_rows = scan.where(is_older).join(materialize(stragglers), self.id_column)
+        is_late = (self._word == F.col("_word")) & (self._bit.bitwiseAND(F.col("_late")) != 0)
+        late_rows = scan.where(is_older).join(materialize(stragglers), is_late, "left_semi")
         return rows.where(~is_older).unionByName(late_rows)
+
+    @property
+    def _word(self) -> Column:
+        return F.shiftright(F.col(self.id_column).cast("long"), _PLACE_BITS)
+
+    @property
+    def _bit(self) -> Column:
+        place = F.col(self.id_column).bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    def _bitmap(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._word.alias("word")).agg(F.bit_or(self._bit).alias("bits"))
+
+    def _refuse_other_jobs(self, store: Store) -> None:
+        for name in store.state.names() if self.job else ():
+            if name.startswith(self.name) and not name.startswith(self.table.name):
+                raise ValueError(
+                    f"{store.state.path} holds the state of another kind of job ({name}), whose "
+                    f"gates would hide changes from {self.job}; use a state folder for each"
+                )

@@ -5,17 +5,23 @@ Every table is plain Parquet under ``<table>/batch=<n>/``. A batch is first writ
 that stops before the mark has changed nothing; one that stops after it is completed when the
 store is next opened. So rows are never lost or doubled, and nothing is overwritten or deleted.
 The file system must rename folders atomically, and one job at a time may write to a store.
+
+The batches of a keyed table are summed up in snapshots, and those in snapshots of the next tier.
+Each covers only what came since the one before, so the work follows the new rows, and a row is
+rewritten once per tier however long the history grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,11 +36,13 @@ class Table:
     """A table of a store.
 
     Without ``keys``, batches are appended and the table lies in the output folder. With ``keys``
-    it lies in the state folder, and a batch replaces the rows of the keys that it holds.
+    it lies in the state folder, and a batch replaces the rows of the keys that it holds, unless
+    the aggregate ``merge`` is given to combine the values of all batches.
     """
 
     name: str
     keys: tuple[str, ...] = ()
+    merge: Callable[[str], Column] | None = None
 
 
 class ConcurrentRunError(RuntimeError):
@@ -46,7 +54,7 @@ class Store:
 
     Args:
         state_dir: where keyed tables and commit marks go; by default the output folder.
-        compact_after: how many batches a keyed table collects before a snapshot sums them up.
+        compact_after: how many batches, or snapshots of one tier, the next snapshot sums up.
     """
 
     def __init__(
@@ -60,7 +68,7 @@ class Store:
         self.spark = spark
         self.output = Folder(spark, output_dir)
         self.state = Folder(spark, state_dir or output_dir)
-        self._compact_after = compact_after
+        self._compact_after = max(compact_after, 2)
         self._schemas: dict[Table, StructType] = {}
         self._last_commit = self._newest_mark()
         if self._last_commit:
@@ -86,31 +94,23 @@ class Store:
 
     def last_batch_of(self, table: Table) -> int:
         """The number of the latest batch that wrote the table; 0 if none has."""
-        return max(_batches(self.folder(table)) + _batches(self._snapshots(table)), default=0)
+        return max((number for live in self._live(table).values() for number in live), default=0)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, each with the ``batch`` that wrote it."""
         if not table.keys:
             return self._reader(table).parquet(self.folder(table).path)
-        versions = self.versions(table)
-        values = F.struct(*(name for name in versions.columns if name not in table.keys))
-        newest = versions.groupBy(*table.keys).agg(F.max_by(values, BATCH).alias("newest"))
-        return newest.select(*table.keys, "newest.*")
+        return _resolve(table, self.versions(table))
 
     def read_last(self, table: Table) -> DataFrame:
         """Only the rows that the table's latest batch wrote."""
         latest = [self.last_batch_of(table)]
-        return self._read_batches(table, self.folder(table), latest).drop(BATCH)
+        return self._read_batches(table, 0, latest).drop(BATCH)
 
     def versions(self, table: Table) -> DataFrame:
         """A keyed table before its versions are resolved, for readers that first pick keys."""
-        snapshot, later = self._live_batches(table)
-        if snapshot is None:
-            return self._read_batches(table, self.folder(table), later)
-        rows = self._read_batches(table, self._snapshots(table), [snapshot])
-        if later:
-            rows = rows.unionByName(self._read_batches(table, self.folder(table), later))
-        return rows
+        tiers = [self._read_batches(table, *tier) for tier in self._live(table).items()]
+        return reduce(lambda older, newer: older.unionByName(newer), tiers)
 
     def commit(self, frames: Mapping[Table, DataFrame]) -> None:
         """Add one batch to several tables: to all of them or, on failure, to none."""
@@ -131,7 +131,7 @@ class Store:
         self._publish(mark)
         for table, frame in frames.items():
             self._schemas[table] = frame.schema
-            if table.keys and len(self._live_batches(table)[1]) >= self._compact_after:
+            if table.keys:
                 self._compact(table)
 
     def _publish(self, mark: str) -> None:
@@ -141,16 +141,27 @@ class Store:
                 (pending / name).rename_to(root / name / f"{BATCH}={_batch_of(mark)}")
 
     def _compact(self, table: Table) -> None:
-        draft = self.state / "_pending" / uuid4().hex
-        # In key order, so that a reader of one key prefix or id range can skip most files.
-        self.read(table).drop(BATCH).orderBy(*table.keys).write.parquet(draft.path)
-        draft.rename_to(self._snapshots(table) / f"{BATCH}={self.last_batch}")
-
-    def _live_batches(self, table: Table) -> tuple[int | None, list[int]]:
-        snapshot = max(_batches(self._snapshots(table)), default=None)
-        return snapshot, [n for n in _batches(self.folder(table)) if n > (snapshot or 0)]
-
-    def _read_batches(self, table: Table, folder: Folder, batches: Sequence[int]) -> DataFrame:
+        tier = 0
+        while len(live := self._live(table).get(tier, ())) >= self._compact_after:
+            draft = self.state / "_pending" / uuid4().hex
+            rows = _resolve(table, self._read_batches(table, tier, live))
+            # In key order, so that a reader of one key prefix or id range can skip most files.
+            rows.drop(BATCH).orderBy(*table.keys).write.parquet(draft.path)
+            tier += 1
+            draft.rename_to(self._tier(table, tier) / f"{BATCH}={self.last_batch}")
+
+    def _live(self, table: Table) -> dict[int, list[int]]:
+        """Per tier that has any, the batches or snapshots that no higher tier has summed up."""
+        names = self.state.names() if table.keys else []
+        found = (re.fullmatch(rf"{re.escape(table.name)}_snapshots(\d*)", name) for name in names)
+        live, summed_up = {}, 0
+        for tier in sorted({0, *(int(match[1] or 1) for match in found if match)}, reverse=True):
+            if numbers := [n for n in _batches(self._tier(table, tier)) if n > summed_up]:
+                live[tier], summed_up = numbers, max(numbers)
+        return live
+
+    def _read_batches(self, table: Table, tier: int, batches: Sequence[int]) -> DataFrame:
+        folder = self._tier(table, tier)
         paths = [(folder / f"{BATCH}={number}").path for number in batches]
         return self._reader(table).option("basePath", folder.path).parquet(*paths)
 
@@ -161,13 +172,24 @@ class Store:
     def _root(self, table: Table) -> Folder:
         return self.state if table.keys else self.output
 
-    def _snapshots(self, table: Table) -> Folder:
-        return self.state / f"{table.name}_snapshots"
+    def _tier(self, table: Table, tier: int) -> Folder:
+        snapshots = self.state / f"{table.name}_snapshots{tier if tier > 1 else ''}"
+        return snapshots if tier else self.folder(table)
 
     def _newest_mark(self) -> str | None:
         return max((self.state / "_commits").names(), default=None)
 
 
+def _resolve(table: Table, versions: DataFrame) -> DataFrame:
+    values = [name for name in versions.columns if name not in (*table.keys, BATCH)]
+    by_key = versions.groupBy(*table.keys)
+    if table.merge:
+        merged = (table.merge(name).alias(name) for name in values)
+        return by_key.agg(*merged, F.max(BATCH).alias(BATCH))
+    newest = by_key.agg(F.max_by(F.struct(*values, BATCH), BATCH).alias("newest"))
+    return newest.select(*table.keys, "newest.*")
+
+
 def _batch_of(mark: str) -> int:
     return int(mark.partition("-")[0])
 

@@ -43,6 +43,9 @@ SCHEMAS = {
         failure_id bigint, failed_at timestamp_ntz, host_name string, stage string,
         feed_key string, content_key string, delivered_key string, sub_key string,
         tuple_text string, note_text string, exception_text string""",
+    "site_answers": """
+        delivered_key string, kind string, seq int, try_no int, attempt int, http_code int,
+        reply_body string, reply_location string""",
 }
 
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
@@ -78,6 +81,7 @@ class Inputs:
     site_replies = _InputTable()
     site_posts = _InputTable()
     failures = _InputTable()
+    site_answers = _InputTable()
 
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema; columns outside it are never read."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wiredesk.operators import gates
-from wiredesk.operators.joins import last_per_key
+from wiredesk.operators.joins import fetch, last_per_key
 from wiredesk.operators.state import State, field_writes, stored_for
 from wiredesk.plans import tables
 from wiredesk.plans.arrivals import Arrivals
@@ -53,18 +53,18 @@ def start_feed_gate(
 
     def plan(polls: DataFrame, state: State | None) -> Batch:
         ingest = Ingest(inputs, polls, state)
-        verdicts = ingest.gated_polls.where(gates.passed()).select(
+        verdicts = ingest.changed_polls.select(
             "poll_id", "feed_key", "digest", "status", "item_count"
         )
         return {
-            CHANGED_POLLS: polls.join(verdicts, "poll_id").dropDuplicates(["poll_id"]),
+            CHANGED_POLLS: fetch(verdicts, polls, "poll_id").dropDuplicates(["poll_id"]),
             tables.ERRORS: ingest.feed_errors(),
             tables.STATE: ingest.feed_writes(),
-            **tables.TAKEN_POLLS.entry(ingest.poll_index),
+            **tables.GATED_POLLS.entry(ingest.poll_index),
         }
 
     polls = read_landing(store.spark, landing, "feed_polls", pace)
-    return _start_gate(polls, store, tables.TAKEN_POLLS, plan, pace)
+    return _start_gate(polls, store, tables.GATED_POLLS, plan, pace)
 
 
 def start_story_fanout(
@@ -81,11 +81,11 @@ def start_story_fanout(
             ),
             tables.ERRORS: arrivals.errors(),
             tables.STATE: arrivals.digest_writes(),
-            **tables.TAKEN_STORIES.entry(arrivals.records),
+            **tables.PAIRED_STORIES.entry(arrivals.records),
         }
 
     story_docs = read_landing(store.spark, landing, "story_docs", pace)
-    return _start_gate(story_docs, store, tables.TAKEN_STORIES, plan, pace)
+    return _start_gate(story_docs, store, tables.PAIRED_STORIES, plan, pace)
 
 
 def start_content_gate(landing: str, store: Store, pace: Pace = Pace()) -> StreamingQuery:
