@@ -118,3 +118,8 @@ def runs_of(
             yield rows[: firsts[-1]], [slice(*bounds) for bounds in pairwise(firsts)]
     if unfinished:
         yield unfinished, [slice(0, len(unfinished))]
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed but would keep, so that it does not add to the next peak."""
+    pa.default_memory_pool().release_unused()

@@ -43,7 +43,7 @@ class Encoder:
         ids = np.insert(lists.flatten().to_numpy(), offsets[1:], end_token)
         byte_offsets = offsets_of((np.diff(offsets) + 1) * TOKEN_BYTES)
         buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each word. The cache is an index of sorted hashes; hits are compared."""

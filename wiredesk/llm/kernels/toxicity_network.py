@@ -18,8 +18,8 @@ from wiredesk.llm.kernels.arrays import (
     Windows,
     Words,
     cover,
-    enumerate_members,
     hash_strings,
+    release_memory,
     slices,
     sorted_distinct,
     split_words,
@@ -81,6 +81,7 @@ def train(
     """Fit to the worst window of each text. Gives nothing unless both classes have words."""
     random = np.random.default_rng(seed)
     words = _tokenize(texts)
+    release_memory()
     weights = GRU.initial(random, 2 * _VECTOR_SIZE, units) | {
         "table": _initial_table(words, is_toxic),
         "attention": np.zeros(2 * units, np.float32),
@@ -157,14 +158,13 @@ def _initial_table(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     Few of the words in a toxic text are to blame. From random vectors, the network would learn
     the rare words of the training texts by heart before it found those.
     """
-    owners, _ = enumerate_members(np.diff(words.offsets))
-    size = len(words.vocabulary)
-    owners, ids = np.divmod(sorted_distinct(owners * size + words.ids), size)
-    texts_with = np.bincount(2 * ids + is_toxic[owners], minlength=2 * size).reshape(size, 2)
+    texts_with = np.zeros((len(words.vocabulary), 2), np.int64)
+    for ids, label in zip(np.split(words.ids, words.offsets[1:-1]), is_toxic):
+        texts_with[sorted_distinct(ids), int(label)] += 1
     counts = np.zeros((2**_TABLE_BITS, 2), np.int64)
-    for part in slices(size, _WORDS_AT_ONCE):
+    for part in slices(len(texts_with), _WORDS_AT_ONCE):
         _spell(words.vocabulary[part]).add_to(counts, texts_with[part], texts_with[part])
-    clean, toxic = counts.T + 0.5
+    clean, toxic = counts.T.astype(np.float32) + 0.5
     log_ratio = np.log(toxic / clean * (counts[:, 0].sum() + 1) / (counts[:, 1].sum() + 1))
     table = np.zeros((2**_TABLE_BITS, _VECTOR_SIZE), np.float32)
     lower_bound = log_ratio - _STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / clean)

@@ -10,19 +10,22 @@ whole mix of lengths, so sharding costs about one sequence per shard.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiredesk.functions.columns import evaluate_once
 from wiredesk.llm.frames import deal_out, packed_row, unpack_row
+from wiredesk.llm.kernels.arrays import release_memory, slices_by_size
 from wiredesk.llm.kernels.tokens import TOKEN_BYTES, Encoder
-from wiredesk.llm.text import MEGABYTE, map_texts
+from wiredesk.llm.text import MEGABYTE, readable
 from wiredesk.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -61,19 +64,23 @@ def token_pieces(
     definition = Path(tokenizer_file).read_text("utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps broadcast values between its tasks, and with them the encoder's cache.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        return shared.value["encoder"].encode(texts, end_token)
+        for batch in batches:
+            for part in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), 4 * MEGABYTE):
+                ids = shared.value["encoder"].encode(batch["text"][part], end_token)
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
+            release_memory()
 
     def cut(ids: Column) -> Column:
         last_byte = F.octet_length(ids) - 1
         offsets = F.sequence(F.lit(0), last_byte, F.lit(max_tokens * TOKEN_BYTES))
         return F.transform(offsets, lambda at: F.substring(ids, at + 1, max_tokens * TOKEN_BYTES))
 
-    ids = map_texts(encode, "binary", "text", 4 * MEGABYTE).alias("ids")
-    pieces = documents.select("doc_id", ids).select(
+    texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+    pieces = texts.mapInArrow(encode, "doc_id long, ids binary").select(
         "doc_id", F.posexplode(evaluate_once(F.col("ids"), cut)).alias("piece", "token_ids")
     )
     return pieces.select(

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from wiredesk.functions.columns import ColumnOrName, or_empty
-from wiredesk.llm.kernels.arrays import slices_by_size
+from wiredesk.llm.kernels.arrays import release_memory, slices_by_size
 
 WORD = r"[^\x20\x09-\x0D]+"
 MEGABYTE = 1024 * 1024
@@ -51,6 +51,7 @@ def map_texts(
     def apply_kernel(texts: pa.Array) -> pa.Array:
         parts = slices_by_size(pc.binary_length(texts).to_numpy(), slice_bytes)
         results = [pa.array(kernel(texts[part]), arrow_type) for part in parts]
+        release_memory()
         return pa.concat_arrays([pa.array([], arrow_type), *results])
 
     # The result is deterministic. Saying otherwise stops the optimizer from copying the call into
