@@ -42,21 +42,20 @@ def join_text(
 
 
 def fetch(wanted: DataFrame, texts: DataFrame, *on: str) -> DataFrame:
-    """Inner join of a narrow table with ``texts``, of which little more is shuffled than wanted.
-
-    The table is broadcast if its files are within Spark's limit. Otherwise a Bloom filter of its
-    keys screens the texts before the join.
-    """
+    """``screened_join``, or a broadcast of the narrow table if it is within Spark's limit."""
     if _is_small(wanted):
         return F.broadcast(wanted).join(texts, list(on))
+    return screened_join(wanted, texts, *on)
+
+
+def screened_join(wanted: DataFrame, texts: DataFrame, *on: str) -> DataFrame:
+    """Inner join of a narrow table with ``texts``, of which little more is shuffled than wanted."""
     likely, _ = sieve(texts, on, wanted)
     return join_text(wanted, likely, on)
 
 
 def attach(texts: DataFrame, extras: DataFrame, *on: str) -> DataFrame:
     """Left join of ``texts`` with a narrow table. Most rows without a match are not shuffled."""
-    if _is_small(extras):
-        return F.broadcast(extras).join(texts, list(on), "right")
     likely, others = sieve(texts, on, extras)
     return join_text(extras, likely, on, "right").unionByName(others, allowMissingColumns=True)
 
