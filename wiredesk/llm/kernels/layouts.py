@@ -42,7 +42,7 @@ _PARAGRAPHS = ["<p>{}</p>"] * 8 + [
     "<table><tbody><tr><td>{}</td></tr></tbody></table>",
 ]
 # Put before the texts of the article, to tell its blocks once the new page has been read.
-_MARK = ""
+_MARK = "\ue000"
 
 
 def label_by_markup(blocks: list[Block]) -> list[bool]:
@@ -74,6 +74,11 @@ def lay_out_anew(article: list[str], others: list[str], random: Random) -> Label
     def phrase(texts: list[str], most_words: int) -> str:
         return escape(" ".join(random.choice(texts).split()[: random.randint(1, most_words)]))
 
+    def paragraphs(most: int) -> str:
+        designs = random.choices([*_PARAGRAPHS, "<h1>{}</h1>"], k=random.randint(1, most))
+        texts = random.choice([others, article])
+        return "".join(design.format(phrase(texts, 200)) for design in designs)
+
     def furniture() -> str:
         item = random.choice(["<ul><li><a>{}</a></li></ul>", "<a>{}</a> "])
         contents = [
@@ -81,8 +86,7 @@ def lay_out_anew(article: list[str], others: list[str], random: Random) -> Label
             random.choice(["{}", "<p>{}</p>"]).format(phrase(others, 12)),
         ]
         if is_marked:
-            designs = random.choices([*_PARAGRAPHS, "<h1>{}</h1>"], k=random.randint(1, 4))
-            prose = "".join(design.format(phrase(others + article, 200)) for design in designs)
+            prose = paragraphs(4)
             contents.append(random.choice([prose, box(prose, CONTENT_NAMES, ["article"])]))
         return box(random.choice(contents), FURNITURE_NAMES, FURNITURE_TAGS)
 
@@ -97,12 +101,16 @@ def lay_out_anew(article: list[str], others: list[str], random: Random) -> Label
         parts.append(random.choice(_PARAGRAPHS).format(wording + link))
         if is_marked and random.random() < 0.15:
             parts.append(furniture())
-    main = box("".join(parts), *random.choice([(CONTENT_NAMES, ["article"])] * 3 + [()]))
+    is_named = is_marked and random.random() < 0.75
+    main = box("".join(parts), *[CONTENT_NAMES, ["article"]] * is_named)
     if is_marked and random.random() < 0.1:
         main = ""
-    elif random.random() < 0.4:
-        stray = box(phrase(others, 40)) * (main.startswith("<article") and random.random() < 0.7)
-        main = box("".join(random.sample([surrounded(main), stray], 2)), tags=["main"])
+    elif is_named:
+        # Text without any mark counts as furniture only beside an article that has one.
+        strays = [box(paragraphs(2)) for _ in range(random.randrange(3))]
+        main = "".join(random.sample([main, *strays], len(strays) + 1))
+    if main and random.random() < 0.4:
+        main = box(surrounded(main), tags=["main"])
     blocks = read_blocks(random.choice(["<html><body>", "<body>", ""]) + surrounded(main))
     labels = [block.text.startswith(_MARK) for block in blocks]
     for block in blocks:
