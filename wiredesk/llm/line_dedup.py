@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wiredesk.functions.columns import evaluate_once
 from wiredesk.llm.frames import packed_row, unpack_row
 from wiredesk.llm.text import WORD
-from wiredesk.operators.joins import attach, fetch, lookup
+from wiredesk.operators.joins import attach, lookup, screened_join
 from wiredesk.sources.scratch import materialize
 
 # A line break before a line with a word. Blank lines thus stay with the line above them.
@@ -119,7 +119,7 @@ def _without_first_copies(suspects: DataFrame, texts: DataFrame) -> DataFrame:
         return _per_chunk(lines, F.col("spans"), "content", lambda own: F.array_join(own, "\n"))
 
     first_copies = (
-        fetch(suspects, texts, "document")
+        screened_join(suspects, texts, "document")
         .select("document", F.inline(evaluate_once(lines_of(F.col("text")), contents)))
         .groupBy("content")
         .agg(F.min(F.struct("document", "span")).alias("first"))

@@ -28,7 +28,7 @@ from wiredesk.llm.kernels import shingles
 from wiredesk.llm.kernels.arrays import runs_of, scramble
 from wiredesk.llm.text import map_texts, readable
 from wiredesk.operators.graphs import connected_components
-from wiredesk.operators.joins import attach, fetch, first_per_key, lookup, union_all
+from wiredesk.operators.joins import attach, first_per_key, lookup, screened_join, union_all
 from wiredesk.sources.scratch import materialize
 
 SKETCH_TOKENS = 256
@@ -213,7 +213,7 @@ class _Forest:
         return self._with_sketches(members).select(children, "doc_id", "weight", "component")
 
     def _with_sketches(self, rows: DataFrame) -> DataFrame:
-        return fetch(rows, self.sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        return screened_join(rows, self.sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Confirmed links that connect the components of all similar members of each tile."""
@@ -228,7 +228,7 @@ class _Forest:
 
         sketches = _by_tile(self._with_sketches(materialize(tiles.distinct())))
         plausible = sketches.mapInArrow(screen, "tile long, doc_id long, component long")
-        texts = fetch(materialize(plausible.distinct()), self.texts, "doc_id")
+        texts = screened_join(materialize(plausible.distinct()), self.texts, "doc_id")
         texts = _by_tile(texts.withColumn("text", readable("text")))
         return texts.mapInArrow(confirm, "component long, other long")
 
