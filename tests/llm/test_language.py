@@ -45,6 +45,10 @@ def test_probabilities_are_pooled_over_the_whole_text(spark, model, labelled):
     expected = {"de": 0.75, "en": 0.25, "es": 0, "fr": 0}
     assert prediction["probabilities"] == pytest.approx(expected, abs=0.05)
 
+    labels, *blank = column_values(spark, model.label_bytes(), [mixed, "", None])
+    assert (len(labels), blank) == (len(mixed.encode()), [[], []])
+    assert labels[:50_000].count("en") + labels[50_000:].count("de") > 0.95 * len(labels)
+
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
     predictions = column_values(spark, model.predict(), ODD_TEXTS * 2)

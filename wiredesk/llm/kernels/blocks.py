@@ -102,7 +102,7 @@ class _BlockReader(HTMLParser):
             elif tag == "br":
                 self.handle_data(" ")
             return
-        self._in_link |= tag == "a"
+        self._in_link |= tag == "a" and "href" in dict(attributes)
         features, is_hidden = _describe(tag, attributes)
         if tag in _TAG_BITS:
             self.end_block()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -38,14 +40,31 @@ def train(
 
 def pool(weights: Weights, texts: pa.Array) -> np.ndarray:
     """By text and class, the mean probability over all bytes; 0 for an empty text."""
+    sums = np.zeros((len(texts), len(weights["output"])))
+    for windows, mask, probabilities in _read_all(weights, *string_bytes(texts)):
+        by_window = np.einsum("scw,sw->cw", probabilities, mask).T
+        sums += sum_by_row(windows.owners, by_window, len(texts))
+    return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-30)
+
+
+def label(weights: Weights, texts: pa.Array) -> list[np.ndarray]:
+    """By text, the likeliest class of each byte."""
     data, offsets = string_bytes(texts)
+    labels = [
+        probabilities.argmax(axis=1).T[mask.T > 0]
+        for _, mask, probabilities in _read_all(weights, data, offsets)
+    ]
+    return np.split(np.concatenate([np.zeros(0, np.int64), *labels]), offsets[1:-1])
+
+
+def _read_all(
+    weights: Weights, data: np.ndarray, offsets: np.ndarray
+) -> Iterator[tuple[Windows, np.ndarray, np.ndarray]]:
+    """Consecutive batches of windows, each with its mask and its probabilities."""
     windows = cover(offsets, WINDOW_BYTES, WINDOW_BYTES)
-    sums = np.zeros((len(texts), len(weights["output"])))
     for some in map(windows.select, slices(len(windows.owners), _SCORING_WINDOWS)):
         symbols, mask = some.read(data)
-        _, probabilities = _forward(weights, symbols, mask)
-        sums += sum_by_row(some.owners, np.einsum("scw,sw->cw", probabilities, mask).T, len(sums))
-    return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-30)
+        yield some, mask, _forward(weights, symbols, mask)[1]
 
 
 def _forward(

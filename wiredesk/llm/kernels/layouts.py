@@ -80,7 +80,7 @@ def lay_out_anew(article: list[str], others: list[str], random: Random) -> Label
         return "".join(design.format(phrase(texts, 200)) for design in designs)
 
     def furniture() -> str:
-        item = random.choice(["<ul><li><a>{}</a></li></ul>", "<a>{}</a> "])
+        item = random.choice(["<ul><li><a href>{}</a></li></ul>", "<a href>{}</a> "])
         contents = [
             "".join(item.format(phrase(others, 5)) for _ in range(random.randint(2, 6))),
             random.choice(["{}", "<p>{}</p>"]).format(phrase(others, 12)),
@@ -97,7 +97,7 @@ def lay_out_anew(article: list[str], others: list[str], random: Random) -> Label
     parts = [f"<h1>{_MARK}{phrase(article, 12)}</h1>"] * (random.random() < 0.8)
     for text in random.choices(article, k=random.randint(not parts, 8)):
         wording = _MARK + (escape(text) if random.random() < 0.7 else phrase([text], 4))
-        link = f" <a>{phrase([text], 3)}</a>" * (random.random() < 0.2)
+        link = f" <a href>{phrase([text], 3)}</a>" * (random.random() < 0.2)
         parts.append(random.choice(_PARAGRAPHS).format(wording + link))
         if is_marked and random.random() < 0.15:
             parts.append(furniture())

@@ -49,6 +49,17 @@ class LanguageModel:
         has_letter = or_empty(text).rlike(r"\p{L}")
         return F.when(has_letter, evaluate_once(pooled, likeliest)).otherwise(unknown)
 
+    def label_bytes(self, text: ColumnOrName = "text") -> Column:
+        """The language of each UTF-8 byte, which shows where a mixed text changes over.
+
+        Empty for a null text, and if no language was learnt.
+        """
+        if not self.languages:
+            return F.array().cast("array<string>")
+        weights, label, languages = self.weights, language_network.label, F.lit(self.languages)
+        classes = map_texts(lambda texts: label(weights, texts), "array<bigint>", text)
+        return F.transform(classes, lambda index: F.get(languages, index))
+
 
 def fit_languages(
     documents: DataFrame,

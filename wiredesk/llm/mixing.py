@@ -94,9 +94,7 @@ def allocate(
     for level, path in zip(levels, paths):
         leaves = leaves.where(level.weight(path) > 0)
 
-    parents = leaves.sparkSession.range(1).select(
-        F.array().cast("array<string>").alias("parent"), F.lit(budget).cast("long").alias("shared")
-    )
+    parents = None
     for depth, (level, path) in enumerate(zip(levels, paths)):
         nodes = (
             leaves.groupBy(path.alias("node"))
@@ -104,7 +102,11 @@ def allocate(
             .withColumn("weight", level.weight(F.col("node")))
             .withColumn("parent", F.slice("node", 1, depth))
         )
-        parents = _share_among_siblings(nodes.join(parents, "parent")).toDF("parent", "shared")
+        if parents is None:
+            funded = nodes.withColumn("shared", F.lit(budget).cast("long"))
+        else:
+            funded = nodes.join(parents, "parent")
+        parents = _share_among_siblings(funded).toDF("parent", "shared")
     return leaves.join(parents.toDF("leaf", "budget"), "leaf")
 
 

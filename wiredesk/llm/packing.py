@@ -114,7 +114,8 @@ def pack(
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    draw = F.xxhash64("doc_id", "piece", "length")
+    sharded = rows.withColumn("shard", F.pmod(draw, F.lit(shards)))
     placed = deal_out(sharded, "shard", shards).groupBy("shard").applyInArrow(pack_shard, schema)
     return unpack_row(placed, "sequence_id", "offset")
 

@@ -53,7 +53,7 @@ def top_inner_products(
     Args:
         skip_own_id: do not match a query with the candidate that has its id.
         block_rows: about how many queries, and how many candidates, a task holds at a time.
-        block_dimensions: how many dimensions are added up between two rounds of pruning.
+        block_dimensions: how many dimensions are added up before each pruning.
     """
     queries, candidates = _searchable(queries), _searchable(candidates)
     query_blocks = max(1, math.ceil(queries.count() / block_rows))
