@@ -97,5 +97,5 @@ def test_stories_fan_out_once_and_only_subjects_meet_the_taxonomy(shuffles_of):
     shuffles = shuffles_of("story_delivery")
     # Once for the subscriptions that can be served, and once for those that are set aside.
     assert sum("_salt" in keys and "content_key" in columns for keys, columns, _ in shuffles) == 2
-    (subjects,) = [below for keys, columns, below in shuffles if {"tax_key", "subject"} <= columns]
+    (subjects,) = [below for keys, columns, below in shuffles if {"tax_key", "catid"} <= columns]
     assert "size(subjects" in subjects

@@ -103,11 +103,12 @@ def test_a_sliced_result_is_rebuilt_after_its_executor_is_lost(spark, slice_at,
 
 def test_a_hot_key_is_spread_over_tasks(spark, configure):
     configure({SLICE_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": 24})
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     gated = look_back(materialize(rows), ["key"], ["id"], {"last": latest("id")})
     placed = rows_of(gated.withColumn("task", F.spark_partition_id()))
     assert all(row["last"] == (row["id"] - 1 if row["id"] else None) for row in placed)
-    assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 3
+    assert max(Counter(row["task"] for row in placed).values()) < len(placed) / 5
 
 
 def test_a_lookup_in_an_aggregate_has_its_hot_partition_split(spark, configure):
