@@ -20,7 +20,7 @@ from wiredesk.llm.kernels import block_network
 from wiredesk.llm.kernels.blocks import read_blocks
 from wiredesk.llm.kernels.layouts import LabelledPage, label_by_markup, lay_out_anew
 from wiredesk.llm.kernels.recurrent import Weights
-from wiredesk.llm.sampling import SampleBound, training_sample
+from wiredesk.llm.sampling import SampleBound, unlabelled_sample
 from wiredesk.llm.text import MEGABYTE, map_texts
 
 
@@ -67,11 +67,8 @@ def fit_block_labeller(
         units: the size of the network's state in each direction.
         steps: the number of gradient steps.
     """
-    rows = training_sample(
-        pages.select("page_id", "html"), pages.select("page_id", F.lit("page")), sample, seed
-    )
-    sampled = filter(None, map(read_blocks, rows["text"].to_pylist()))
-    labelled = [(blocks, label_by_markup(blocks)) for blocks in sampled]
+    sampled = map(read_blocks, unlabelled_sample(pages.select("page_id", "html"), sample, seed))
+    labelled = [(blocks, label_by_markup(blocks)) for blocks in sampled if blocks]
     article, others = _texts_labelled(labelled, True), _texts_labelled(labelled, False)
     if not article:
         return BlockLabeller(None)

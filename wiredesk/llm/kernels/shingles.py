@@ -96,7 +96,8 @@ def spanning_links(
     for row in range(1, len(sets)):
         others = np.flatnonzero(current[:row] != current[row])
         common = np.bitwise_count(bitmaps[others] & bitmaps[row]).sum(axis=1, dtype=np.int64)
-        similar = others[100 * common >= percent * (sizes[others] + sizes[row] - common)]
+        union = np.maximum(sizes[others] + sizes[row] - common, 1)
+        similar = others[100 * common >= percent * union]
         for component in sorted_distinct(current[similar]):
             least, other = sorted([component, current[row]])
             current[current == other] = least

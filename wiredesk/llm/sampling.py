@@ -38,6 +38,17 @@ def training_sample(
     """
     labels = labels.toDF("key", "label").dropna()
     sized = lookup(labels, labels.groupBy("label").count(), ["label"], "inner")
+    return _draw(texts, sized, bound, seed)
+
+
+def unlabelled_sample(texts: DataFrame, bound: SampleBound, seed: int = 0) -> list[str]:
+    """Like ``training_sample``, if all texts had the same label."""
+    keys = texts.toDF("key", "text").select("key").dropna()
+    sized = keys.withColumns({"label": F.lit(True), "count": F.lit(1)})
+    return _draw(texts, sized, bound, seed)["text"].to_pylist()
+
+
+def _draw(texts: DataFrame, sized: DataFrame, bound: SampleBound, seed: int) -> pa.Table:
     # A uniform number times the label's count is about the row's rank within its label.
     rank = (F.xxhash64(F.lit(seed), "key") / 2.0**64 + 0.5) * F.col("count")
     drawn = sized.orderBy(rank, "key", "label").limit(bound.rows)
