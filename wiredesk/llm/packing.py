@@ -25,7 +25,7 @@ from wiredesk.functions.columns import evaluate_once
 from wiredesk.llm.frames import deal_out, packed_row, unpack_row
 from wiredesk.llm.kernels.arrays import release_memory, slices_by_size
 from wiredesk.llm.kernels.tokens import TOKEN_BYTES, Encoder
-from wiredesk.llm.text import MEGABYTE, readable
+from wiredesk.llm.text import MEGABYTE, readable, use_small_batches
 from wiredesk.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -61,6 +61,7 @@ def token_pieces(
     Args:
         tokenizer_file: a local JSON file of the ``tokenizers`` library. Executors do not need it.
     """
+    use_small_batches(documents.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,8 @@ from wiredesk.llm.kernels.arrays import release_memory, slices_by_size
 WORD = r"[^\x20\x09-\x0D]+"
 MEGABYTE = 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def words_of(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
@@ -34,6 +36,15 @@ def readable(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session sets a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * MEGABYTE)
+
+
 def map_texts(
     kernel: Callable[[pa.Array], object],
     ddl: str,
@@ -45,6 +56,7 @@ def map_texts(
     It gets ``slice_bytes`` of text at a time, plus at most one more text, which bounds its memory
     whatever the size of Spark's batches.
     """
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(spark_type)
 
