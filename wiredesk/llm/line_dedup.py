@@ -23,6 +23,7 @@ from wiredesk.sources.scratch import materialize
 # A line break before a line with a word. Blank lines thus stay with the line above them.
 _LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
 MIN_CHUNK_LINES = 2
+_COUNT_BITS = 32
 
 
 def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
@@ -126,14 +127,28 @@ def _without_first_copies(suspects: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("first.document")
         .agg(F.collect_list("first.span").alias("kept"))
     )
-    later_copies = F.array_except("spans", F.coalesce("kept", F.array()))
+    kept = F.coalesce("kept", F.array())
     return (
         suspects.join(first_copies, "document", "left")
-        .select("document", F.sort_array(later_copies).alias("spans"))
-        .where(F.size("spans") > 0)
+        .where(F.size("spans") > F.size(kept))
+        .select("document", _spans_except(F.col("spans"), kept).alias("spans"))
     )
 
 
+def _spans_except(spans: Column, others: Column) -> Column:
+    """The ascending difference. Spark hashes numbers, but would compare all pairs of structs."""
+
+    def as_number(span: Column) -> Column:
+        return F.shiftleft(span["first"].cast("long"), _COUNT_BITS) + span["count"]
+
+    def as_span(number: Column) -> Column:
+        first, count = F.shiftright(number, _COUNT_BITS), number % 2**_COUNT_BITS
+        return F.struct(first.cast("int").alias("first"), count.cast("int").alias("count"))
+
+    numbers = F.array_except(F.transform(spans, as_number), F.transform(others, as_number))
+    return F.transform(F.sort_array(numbers), as_span)
+
+
 def _without(text: Column, spans: Column) -> Column:
     """The text of the lines between the ascending spans."""
 
