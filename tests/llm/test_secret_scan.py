@@ -5,6 +5,7 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from itertools import product
@@ -13,10 +14,10 @@ from urllib.parse import quote, quote_plus
 import zstandard
 
 from tests.compare import assert_rows
-from tests.llm.corpus import column_values, write_corpus
+from tests.llm.corpus import column_values, prose, write_corpus
 from wiredesk.llm.kernels import layers
 from wiredesk.llm.queries import secret_spans
-from wiredesk.llm.secret_scan import find_secrets, span_list
+from wiredesk.llm.secret_scan import RULES, _scan, find_secrets, span_list
 
 SECRET = "token = 'made-up-value"
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
@@ -27,6 +28,7 @@ PATTERNS = {
     "hex": "([0-9a-f]+)",
 }
 LEAST_LENGTHS = {"assign": 8, "access": 16, "hex": 32}
+HARMLESS_ESCAPES = 'a%20b %2525 \\u00e9 \\"q\\" &amp;amp; \uff21 \u200b'
 TRICKY = [
     f'🌧 "API_KEY": "{ACCESS_KEY}" and {ACCESS_KEY[:15]}',
     f"secret={'0f' * 16} {'a' * 31}",
@@ -123,3 +125,33 @@ def test_a_decompression_bomb_is_reported_and_hides_no_other_secret(spark):
     spans = {(finding["kind"], finding["start"], finding["end"]) for finding in found}
     end = len(bomb) + 1 + len(other)
     assert {("undecoded", 0, len(bomb)), ("assign", len(bomb) + 1, end)} <= spans
+
+
+def test_a_long_text_with_every_kind_of_escape_is_decoded_to_the_end(spark):
+    before, secret = f"{prose(1, 150_000)} {HARMLESS_ESCAPES} {prose(2, 500)} ", quote(SECRET)
+    (spans,) = column_values(spark, span_list(find_secrets()), [f"{before}{secret} {before}"])
+    assert spans == f"assign:{len(before)}:{len(before + secret)}"
+
+
+def test_excerpts_show_the_same_secrets_as_whole_texts(monkeypatch):
+    long_lines = base64.encodebytes(gzip.compress(f"{prose(0, 900)} {SECRET}".encode(), mtime=0))
+    parts = [
+        *(encode(SECRET) for encode in ENCODERS.values()),
+        f"%74oken{' ' * 2000}={' ' * 2000}{'made-up-' * 300}",
+        f"token = {'made-up-' * 300}&#33;",
+        long_lines.decode().replace("+", "%2B"),
+        "a%20b",
+    ]
+    draw = random.Random(0)
+    texts = [
+        " ".join(f"{prose(n, draw.choice([0, 150, 400]))} {part}" for part in draw.sample(parts, 3))
+        for n in range(40)
+    ]
+
+    def spans():
+        return [{found[:3] for found in _scan(text, RULES, 10**9)} for text in texts]
+
+    in_excerpts = spans()
+    monkeypatch.setattr(layers, "_excerpts", lambda text: [(0, len(text))])
+    assert in_excerpts == spans()
+    assert all(in_excerpts)

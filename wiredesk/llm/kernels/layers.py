@@ -1,7 +1,8 @@
 """Unwrapping nested encodings of a text, while remembering where each character came from.
 
-A decoded layer is a string of bytes, one character for each. Escapes are undone in place, so that
-their surroundings stay; base64 runs and compressed streams become layers of their own.
+A decoded layer is a string of bytes, one character for each. Escapes are undone in place, within an
+excerpt that holds their surroundings; base64 runs and compressed streams become layers of their
+own. Kinds of escapes are tried in every order, so it matters that plain text is not carried along.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import merge
+from itertools import chain
 
 import xxhash
 import zstandard
@@ -28,6 +31,11 @@ _BASE64_RUN = re.compile(f"({_BASE64}{{16,}})={{0,2}}")
 _PLAIN_WORD = re.compile("[A-Z]?[a-z]+")
 _URL_SAFE_AS_PLAIN = str.maketrans("-_", "+/")
 
+# An excerpt goes on for this many characters beyond its escapes, and then for this many words.
+CONTEXT_CHARACTERS = 512
+CONTEXT_WORDS = 8
+_CONTEXT = re.compile(rf"(?:\s*\S*){{{CONTEXT_WORDS}}}", re.ASCII)
+
 
 def _character(match: re.Match) -> str:
     return chr(min(int(match[match.lastindex], 16), 0x10FFFF))
@@ -119,9 +127,10 @@ def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
 
 
 def _decode(layer: Layer, max_length: int) -> Iterator[Layer]:
-    for encoding, pattern, meaning in _ESCAPES:
-        if pattern.search(layer.text):
-            yield _unescaped(layer, encoding, pattern, meaning)
+    for excerpt in _excerpts(layer.text):
+        for encoding, pattern, meaning in _ESCAPES:
+            if pattern.search(layer.text, *excerpt):
+                yield _unescaped(layer, excerpt, encoding, pattern, meaning)
     for run in _BASE64_RUN.finditer(layer.text):
         if not _PLAIN_WORD.fullmatch(run[0]):
             # Other characters of the alphabet may stand before the data, so try every alignment.
@@ -133,9 +142,33 @@ def _decode(layer: Layer, max_length: int) -> Iterator[Layer]:
         yield Layer(content, layer, magic.lastgroup, lambda *_, at=magic.start(): (at, len(data)))
 
 
+def _excerpts(text: str) -> Iterator[Span]:
+    """The spans that remain when the middle of each long stretch without escapes is cut out."""
+    escapes = merge(*(map(re.Match.span, pattern.finditer(text)) for _, pattern, _ in _ESCAPES))
+    start = plain_from = 0
+    for plain_to, escape_end in chain(escapes, [(len(text), len(text))]):
+        if plain_to - plain_from > 2 * CONTEXT_CHARACTERS:
+            middle = text[plain_from + CONTEXT_CHARACTERS : plain_to - CONTEXT_CHARACTERS]
+            cut_from = plain_from + CONTEXT_CHARACTERS + _CONTEXT.match(middle).end()
+            cut_to = plain_to - CONTEXT_CHARACTERS - _CONTEXT.match(middle[::-1]).end()
+            if cut_from < cut_to:
+                if start < plain_from:
+                    yield start, cut_from
+                start = cut_to
+        if plain_to < escape_end:
+            plain_from = max(plain_from, escape_end)
+    if start < plain_from:
+        yield start, len(text)
+
+
 def _unescaped(
-    layer: Layer, encoding: str, pattern: re.Pattern, meaning: Callable[[re.Match], str]
+    layer: Layer,
+    excerpt: Span,
+    encoding: str,
+    pattern: re.Pattern,
+    meaning: Callable[[re.Match], str],
 ) -> Layer:
+    offset, text = excerpt[0], layer.text[slice(*excerpt)]
     # Where each replacement starts, then where it ends and what span it stands for.
     starts, edits = [0], [(0, 0, 0)]
 
@@ -151,9 +184,9 @@ def _unescaped(
         return (old_start, old_end) if place < new_end else (shifted, shifted + 1)
 
     def to_parent(start: int, end: int) -> Span:
-        return source_of(start)[0], source_of(end - 1)[1]
+        return offset + source_of(start)[0], offset + source_of(end - 1)[1]
 
-    return Layer(pattern.sub(replace, layer.text), layer, encoding, to_parent)
+    return Layer(pattern.sub(replace, text), layer, encoding, to_parent)
 
 
 def _from_base64(layer: Layer, run: re.Match, skipped: int) -> Layer:

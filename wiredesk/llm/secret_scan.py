@@ -55,6 +55,8 @@ def find_secrets(
     the fewest layers. A null or empty text has none.
 
     Args:
+        rules: what to look for. Around an escape, they see 512 characters and then 8 more words
+            of any length to either side. A match of the default rules has three words at most.
         max_decoded: a guard against decompression bombs. If the layers of a text add up to more
             than this plus 8 characters for each of its own, what was not decoded to the end is
             itself reported, with the kind ``undecoded``.
