@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from wiredesk.cli import QUERIES
+from wiredesk.plans.ingest import Ingest
+from wiredesk.sources.tables import Inputs
 
 
 def plan_of(spark, data, name):
@@ -49,6 +51,11 @@ def test_subscription_patterns_become_an_equi_join(spark, data):
     assert "StringStartsWith(sub_key,subscribers:)" in plan
 
 
+def test_items_are_read_by_compiled_code(spark, data, configure):
+    configure({"spark.sql.codegen.factoryMode": "CODEGEN_ONLY"})
+    assert not Ingest.of_all(Inputs(spark, data.folder)).items.isEmpty()
+
+
 def shuffles_in(node):
     """For each exchange of a physical plan: its keys, its columns and the text of all below it."""
     if node.nodeName() == "Exchange":

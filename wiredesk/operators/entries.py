@@ -35,16 +35,16 @@ def read_entries(
     mapped = map_entries(items, entry_xml, ["guid", "update_test", "links", *columns], feed_types)
     link_url, links = or_empty(F.get("links", 0)), F.transform("links", _trimmed)
     loading_all = [name for name, feed_type in feed_types.items() if feed_type.loads_all_links]
-    story_links = F.when(F.col("feed_type").isin(loading_all), links).otherwise(
-        F.array(_trimmed(link_url))
-    )
+    loads_all, first_link = F.col("feed_type").isin(loading_all), _trimmed(link_url)
+    # Not the last of the story links: Spark cannot compile that for an array of known length.
+    last_link = F.try_element_at(links, F.lit(-1))
     return mapped.withColumnRenamed("is_mapped", "is_entry").withColumns(
         {
             "entry_key": keys.content_key("source_type", "guid"),
             "link_url": link_url,
             "links": links,
-            "story_links": story_links,
-            "source_url": F.try_element_at(story_links, F.lit(-1)),
+            "story_links": F.when(loads_all, links).otherwise(F.array(first_link)),
+            "source_url": F.when(loads_all, last_link).otherwise(first_link),
         }
     )
 
