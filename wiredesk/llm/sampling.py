@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.llm.text import MEGABYTE, readable
 from wiredesk.operators.joins import lookup
+from wiredesk.sources.scratch import materialize
 
 FOLDS = 5
 
@@ -52,17 +53,21 @@ def _draw(texts: DataFrame, sized: DataFrame, bound: SampleBound, seed: int) ->
     # A uniform number times the label's count is about the row's rank within its label.
     rank = (F.xxhash64(F.lit(seed), "key") / 2.0**64 + 0.5) * F.col("count")
     drawn = sized.orderBy(rank, "key", "label").limit(bound.rows)
-    sample = (
+    sample = materialize(
         texts.toDF("key", "text")
         .join(F.broadcast(drawn), "key")
         .where(F.octet_length("text").between(1, bound.text_bytes))
         .groupBy("key", "label")
         .agg(F.min(readable("text")).alias("text"))
-        .select("text", "label")
-        .repartition(1)
-        .distinct()
+        .withColumns({"bytes": F.octet_length("text"), "digest": F.xxhash64("text", "label")})
     )
-    shortest_first = Window.orderBy(F.octet_length("text"), "text", "label")
-    bytes_so_far = F.sum(F.octet_length("text")).over(shortest_first)
-    within = sample.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= bound.text_bytes)
-    return within.toArrow().sort_by("bytes").select(["text", "label"])
+    within = sample.join(F.broadcast(_shortest(sample, bound.text_bytes)), ["key", "digest"])
+    in_order = [(name, "ascending") for name in ("bytes", "text", "label")]
+    return within.toArrow().sort_by(in_order).select(["text", "label"])
+
+
+def _shortest(sample: DataFrame, text_bytes: int) -> DataFrame:
+    """One ``key`` for each of the shortest distinct pairs that fit, chosen without their texts."""
+    pairs = sample.groupBy("bytes", "digest").agg(F.min("key").alias("key"))
+    so_far = F.sum("bytes").over(Window.orderBy("bytes", "digest"))
+    return pairs.withColumn("fits", so_far <= text_bytes).where("fits").select("key", "digest")
