@@ -1,7 +1,8 @@
-"""The columns of every query, which an empty corpus must give too."""
+"""The columns of every query, which an empty corpus must give too, and lost executors."""
 
 import pytest
 
+from tests.compare import assert_rows, rows_of
 from wiredesk.llm import queries
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -31,3 +32,18 @@ def test_an_empty_corpus_gives_no_rows_and_the_usual_columns(spark, empty_dir, q
     result = query(spark, empty_dir)
     assert result.dtypes == [tuple(column.split()) for column in COLUMNS[query].split(",")]
     assert result.collect() == []
+
+
+@pytest.mark.parametrize(
+    "query", [queries.deduplicated_lines, queries.near_duplicate_groups, queries.packed_pieces]
+)
+def test_a_shuffled_result_is_rebuilt_after_its_executor_is_lost(spark, corpus_dir, query):
+    result = query(spark, corpus_dir)
+    expected = rows_of(result)
+    assert expected
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(result, expected)
