@@ -1,6 +1,6 @@
 """Chunk boundaries and removals against a line-by-line model."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 import xxhash
@@ -33,17 +33,21 @@ def chunks_of(text):
 
 
 def deduplicated(documents):
-    seen = set()
+    first_ends = {}
     for row in sorted(documents, key=lambda row: row["doc_id"]):
-        kept, removed = [], []
-        for chunk in chunks_of(row["text"] or ""):
-            is_copy = tuple(chunk) in seen and sum(bool(words(line)) for line in chunk) > 1
-            (removed if is_copy else kept).append(chunk)
-            seen.add(tuple(chunk))
-        text = "\n".join(sum(kept, []))
+        chunks = chunks_of(row["text"] or "")
+        owners, lines = zip(*((n, line) for n, chunk in enumerate(chunks) for line in chunk))
+        removed = set()
+        for at, (upper, lower) in enumerate(pairwise(lines)):
+            pair = upper, lower.partition("\n")[0]
+            first_end = first_ends.setdefault(pair, (row["doc_id"], at + 2))
+            if words(upper) and first_end <= (row["doc_id"], at):
+                removed |= {at, at + 1}
+        gone = removed | {0} if 1 in removed and not words(lines[0]) else removed
+        text = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         changes = {"text": text, "n_chars": len(text)} if removed else {}
-        counts = {"removed_chunks": len(removed), "removed_lines": sum(map(len, removed))}
-        yield row | changes | counts
+        touched = {owners[at] for at in removed}
+        yield row | changes | {"removed_chunks": len(touched), "removed_lines": len(removed)}
 
 
 def passage(seed, lines):
@@ -66,10 +70,36 @@ def test_a_passage_is_found_at_any_offset_and_its_surroundings_stay(spark):
     for text, row in zip(texts[1:], others):
         gone = set(text.split("\n")) - set(row["text"].split("\n"))
         assert gone <= set(shared.split("\n"))
-        assert len(gone) == row["removed_lines"] >= 30
+        assert len(gone) == row["removed_lines"] == 40
     assert keeps_clashing_columns([first, *others])
 
 
+def test_short_passages_are_removed_to_their_ends_in_any_surroundings(spark):
+    texts, expected = [], []
+    for case in product(range(2, 9), (0, 1, 4), (0, 1, 5), ("\n", "\n\n")):
+        length, above, below, gap = case
+        shared = passage(case, length)
+        before, after = passage((case, "before"), above), passage((case, "after"), below)
+        original = f"{passage((case, 'top'), 3)}\n{shared}\n{passage((case, 'end'), 2)}"
+        texts += [original, gap.join(filter(None, [before, shared, after]))]
+        expected += [original, f"{before}{gap}{after}".lstrip("\n").removesuffix("\n")]
+    result = remove_repeated_chunks(texts_frame(spark, texts)).orderBy("doc_id")
+    assert [row["text"] for row in rows_of(result)] == expected
+
+
+def test_repeats_within_a_text_and_blank_lines_at_its_top(spark):
+    cases = [
+        ("x\nx\nx", "x\nx\nx"),
+        ("y\ny\ny\ny\ny", "y\ny"),
+        ("a\nb\nc\na\nb\nd\na", "a\nb\nc\nd\na"),
+        ("\n \na\nb\nc", ""),
+        ("\n \na\nown\nb\nc", "\n \na\nown"),
+    ]
+    texts, expected = zip(*cases)
+    result = remove_repeated_chunks(texts_frame(spark, texts)).orderBy("doc_id")
+    assert tuple(row["text"] for row in rows_of(result)) == expected
+
+
 def test_copies_repeated_rows_and_single_lines(spark):
     spaced, single = passage(1, 9).replace("\n", "\n \n\n") + "\n", "\nonly one line\n"
     rows = [(None, spaced), (None, spaced), (2, spaced), (3, single), (4, single), (5, None)]

@@ -2,8 +2,10 @@
 
 Each text is cut into chunks where a rolling hash of its line hashes has a local minimum. Such a
 boundary depends on the few lines around it alone, so a passage is cut alike wherever it stands.
-Fingerprints find the chunks that may repeat, and only those are shuffled to compare their bytes.
-Only built-in functions are used, and the copies of a chunk are reduced before they meet.
+Whole chunks miss the ends of a passage, and all of a short one, so every pair of adjacent lines
+that is not within a copied chunk is matched too. A passage's pairs cover it from end to end.
+Fingerprints find the spans that may repeat, and only those are shuffled to compare their bytes.
+Only built-in functions are used, and the copies of a span are reduced before they meet.
 """
 
 from __future__ import annotations
@@ -23,16 +25,18 @@ from wiredesk.sources.scratch import materialize
 # A line break before a line with a word. Blank lines thus stay with the line above them.
 _LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\n])"
 MIN_CHUNK_LINES = 2
+_PAIR_LINES = 2
 _COUNT_BITS = 32
 
 
 def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Keep the first copy of every chunk, by ``doc_id`` and then position, and remove the others.
+    """Remove every passage of two or more lines that stands earlier, by ``doc_id`` and position.
 
-    Returns every row, with ``text`` rewritten and with ``removed_chunks`` and ``removed_lines``
-    added or replaced. Lines are counted without blank ones, and a single line is never removed by
-    itself. A null text stays null, and a text that is a copy throughout becomes empty. Rows that
-    are equal in ``doc_id`` and ``text`` are one document, not copies, and a null id comes first.
+    Returns every row, with ``text`` rewritten and with ``removed_lines`` and ``removed_chunks``,
+    the number of chunks that lose any line, added or replaced. Lines are counted without blank
+    ones. A single line is never removed by itself, nor is the first copy of any line. A null text
+    stays null, and a text that is a copy throughout becomes empty. Rows that are equal in
+    ``doc_id`` and ``text`` are one document, not copies, and a null id comes first.
 
     Args:
         window: how many lines the rolling hash covers.
@@ -40,17 +44,20 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int =
             ``2 * radius + 1`` lines long.
     """
     texts = documents.select(_identity(), "text")
-    suspects = _chunks_with_shared_fingerprints(texts, window, radius)
-    removals = materialize(_without_first_copies(suspects, texts))
+    suspects = _spans_with_shared_fingerprints(texts, window, radius)
+    removals = materialize(_copied_lines(suspects, texts))
     rows = attach(documents.select(_identity(), packed_row()), removals, "document")
+    text, copied = F.col("row.text"), F.col("copied")
 
-    text, spans = F.col("row.text"), F.col("spans")
-    removed_lines = F.aggregate(spans["count"], F.lit(0), lambda total, count: total + count)
+    def chunks_touched(lines: Column) -> Column:
+        return _count_touched(chunk_spans(lines, window, radius), copied)
+
+    removed_chunks = F.when(F.isnotnull(copied), evaluate_once(lines_of(text), chunks_touched))
     return unpack_row(
         rows,
-        text=F.when(F.isnull(spans), text).otherwise(_without(text, spans)),
-        removed_chunks=F.zeroifnull(F.array_size(spans)).cast("long"),
-        removed_lines=F.zeroifnull(removed_lines).cast("long"),
+        text=F.when(F.isnull(copied), text).otherwise(_without(text, copied)),
+        removed_chunks=F.zeroifnull(removed_chunks).cast("long"),
+        removed_lines=F.zeroifnull(F.array_size(copied)).cast("long"),
     )
 
 
@@ -60,7 +67,7 @@ def lines_of(text: Column) -> Column:
 
 
 def chunk_spans(lines: Column, window: int = 2, radius: int = 1) -> Column:
-    """The ``first`` line, from 0, and line ``count`` of each chunk that has enough lines."""
+    """The ``first`` line, from 0, and line ``count`` of each chunk."""
     total = F.size(lines)
 
     def rolling(hashes: Column) -> Column:
@@ -81,12 +88,8 @@ def chunk_spans(lines: Column, window: int = 2, radius: int = 1) -> Column:
 
         return F.filter(F.sequence(F.lit(1), total), is_boundary)
 
-    def has_enough_lines(span: Column) -> Column:
-        with_words = F.filter(_lines_in(lines, span), lambda line: line.rlike(WORD))
-        return F.size(with_words) >= MIN_CHUNK_LINES
-
     rolled = evaluate_once(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
-    return F.filter(evaluate_once(evaluate_once(rolled, boundaries), _spans), has_enough_lines)
+    return evaluate_once(evaluate_once(rolled, boundaries), _spans)
 
 
 def _identity() -> Column:
@@ -97,35 +100,75 @@ def _fingerprint(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
-def _chunks_with_shared_fingerprints(texts: DataFrame, window: int, radius: int) -> DataFrame:
-    """Per ``document`` that has any, the ``spans`` of the chunks that may be repeated."""
+def _spans_with_shared_fingerprints(texts: DataFrame, window: int, radius: int) -> DataFrame:
+    """Per ``document`` that has any, the ``pairs`` and longer ``chunks`` that may be repeated."""
 
     def fingerprints(lines: Column) -> Column:
-        return _per_chunk(lines, chunk_spans(lines, window, radius), "hash", _fingerprint)
+        def starts_with_a_word(span: Column) -> Column:
+            return (span["first"] > 0) | lines[0].rlike(WORD)
+
+        def with_hash(span: Column) -> Column:
+            return F.struct(span.alias("span"), _fingerprint(_lines_in(lines, span)).alias("hash"))
 
-    chunks = materialize(
+        chunks = F.filter(chunk_spans(lines, window, radius), lambda it: it["count"] > _PAIR_LINES)
+        spans = F.concat(chunks, _pairs_in(_span(F.lit(0), F.size(lines))))
+        return F.transform(F.filter(spans, starts_with_a_word), with_hash)
+
+    hashed = materialize(
         texts.where(F.isnotnull("text")).select(
             "document", F.inline(evaluate_once(lines_of(F.col("text")), fingerprints))
         )
     )
-    shared = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = lookup(chunks, shared, ["hash"], "left_semi")
-    return materialize(suspects.groupBy("document").agg(F.collect_set("span").alias("spans")))
+    shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    span, is_pair = F.col("span"), F.col("span.count") == _PAIR_LINES
+    return materialize(
+        lookup(hashed, shared, ["hash"], "left_semi")
+        .groupBy("document")
+        .agg(
+            F.collect_set(F.when(is_pair, span)).alias("pairs"),
+            F.collect_set(F.when(~is_pair, span)).alias("chunks"),
+        )
+    )
+
+
+def _copied_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per ``document`` that has any, the numbers of the ``copied`` lines."""
+    spans = F.col("spans")
+    chunks = suspects.select("document", F.col("chunks").alias("spans")).where(F.size(spans) > 0)
+    copied_chunks = materialize(_without_first_copies(chunks, texts))
+
+    # A pair within a copied chunk is known to be a later copy, so its bytes need not be shuffled.
+    settled = F.coalesce(F.flatten(F.transform(spans, _pairs_in)), F.array())
+    pairs = materialize(
+        suspects.join(copied_chunks.hint("merge"), "document", "left")
+        .select("document", _spans_except(F.col("pairs"), settled).alias("spans"))
+        .where(F.size(spans) > 0)
+    )
+    numbers = F.transform(spans, lambda it: F.sequence(it["first"], it["first"] + it["count"] - 1))
+    return (
+        copied_chunks.unionByName(_without_first_copies(pairs, texts))
+        .groupBy("document")
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.flatten(numbers)))).alias("copied"))
+    )
 
 
 def _without_first_copies(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``spans`` whose bytes equal those of an earlier chunk, in ascending order."""
+    """The ``spans`` whose bytes equal those of one that ends before them, in ascending order."""
 
     def contents(lines: Column) -> Column:
-        return _per_chunk(lines, F.col("spans"), "content", lambda own: F.array_join(own, "\n"))
+        def with_content(span: Column) -> Column:
+            content = F.array_join(_lines_in(lines, span), "\n")
+            return F.struct(_with_overlap(lines, span).alias("own"), content.alias("content"))
+
+        return F.transform("spans", with_content)
 
     first_copies = (
         screened_join(suspects, texts, "document")
         .select("document", F.inline(evaluate_once(lines_of(F.col("text")), contents)))
         .groupBy("content")
-        .agg(F.min(F.struct("document", "span")).alias("first"))
+        .agg(F.min(F.struct("document", "own")).alias("first"))
         .groupBy("first.document")
-        .agg(F.collect_list("first.span").alias("kept"))
+        .agg(F.flatten(F.collect_list("first.own")).alias("kept"))
     )
     kept = F.coalesce("kept", F.array())
     return (
@@ -135,6 +178,14 @@ def _without_first_copies(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _with_overlap(lines: Column, span: Column) -> Column:
+    """The span, and for a pair in three equal lines also the next, which is no separate copy."""
+    first, second, third = (F.get(lines, span["first"] + step) for step in range(3))
+    overlaps = (span["count"] == _PAIR_LINES) & (first == second) & (_bare(second) == _bare(third))
+    following = _span(span["first"] + 1, span["count"])
+    return F.when(overlaps, F.array(span, following)).otherwise(F.array(span))
+
+
 def _spans_except(spans: Column, others: Column) -> Column:
     """The ascending difference. Spark hashes numbers, but would compare all pairs of structs."""
 
@@ -143,40 +194,58 @@ def _spans_except(spans: Column, others: Column) -> Column:
 
     def as_span(number: Column) -> Column:
         first, count = F.shiftright(number, _COUNT_BITS), number % 2**_COUNT_BITS
-        return F.struct(first.cast("int").alias("first"), count.cast("int").alias("count"))
+        return _span(first.cast("int"), count.cast("int"))
 
     numbers = F.array_except(F.transform(spans, as_number), F.transform(others, as_number))
     return F.transform(F.sort_array(numbers), as_span)
 
 
-def _without(text: Column, spans: Column) -> Column:
-    """The text of the lines between the ascending spans."""
+def _without(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers. Blank lines at its top go with the first."""
 
     def remaining(lines: Column) -> Column:
-        starts = F.array_prepend(F.transform(spans, lambda span: span["first"] + span["count"]), 0)
-        ends = F.array_append(spans["first"], F.size(lines))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-        return F.array_join(F.flatten(gaps), "\n")
+        is_top_gone = ~lines[0].rlike(WORD) & F.array_contains(numbers, 1)
+        kept = F.array_except(F.sequence(is_top_gone.cast("int"), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
     return evaluate_once(lines_of(text), remaining)
 
 
+def _count_touched(chunks: Column, numbers: Column) -> Column:
+    """How many of all the chunks of a text hold a line with one of these numbers."""
+
+    def count(owners: Column) -> Column:
+        return F.size(F.array_distinct(F.transform(numbers, lambda number: F.get(owners, number))))
+
+    owners = F.transform(chunks, lambda chunk: F.array_repeat(chunk["first"], chunk["count"]))
+    return evaluate_once(F.flatten(owners), count)
+
+
+def _span(first: Column, count: Column) -> Column:
+    return F.struct(first.alias("first"), count.alias("count"))
+
+
 def _spans(ends: Column) -> Column:
     def span(end: Column, index: Column) -> Column:
         first = F.zeroifnull(F.get(ends, index - 1))
-        return F.struct(first.alias("first"), (end - first).alias("count"))
+        return _span(first, end - first)
 
     return F.transform(ends, span)
 
 
-def _per_chunk(lines: Column, spans: Column, name: str, of: Callable[[Column], Column]) -> Column:
-    return F.transform(
-        spans, lambda span: F.struct(span.alias("span"), of(_lines_in(lines, span)).alias(name))
-    )
+def _pairs_in(span: Column) -> Column:
+    firsts = F.array_repeat(span["first"], span["count"] - 1)
+    return F.transform(firsts, lambda first, step: _span(first + step, F.lit(_PAIR_LINES)))
 
 
 def _lines_in(lines: Column, span: Column) -> Column:
-    return F.slice(lines, span["first"] + 1, span["count"])
+    """The lines of a span. Blank ones below the last belong to its surroundings."""
+    last = _bare(F.get(lines, span["first"] + span["count"] - 1))
+    return F.concat(F.slice(lines, span["first"] + 1, span["count"] - 1), F.array(last))
+
+
+def _bare(line: Column) -> Column:
+    return F.substring_index(line, "\n", 1)
 
 
 def _rotate(value: Column, bits: int) -> Column:
