@@ -11,6 +11,7 @@ import zlib
 from itertools import product
 from urllib.parse import quote, quote_plus
 
+import pytest
 import zstandard
 
 from tests.compare import assert_rows
@@ -35,6 +36,7 @@ TRICKY = [
     "token=secret: swallowed-by-the-short-match",
     "to\u212aen=not-an-ascii-letter, passwd\t=not-a-space",
 ]
+COMPRESSORS = [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
 
 
 def wrapped(compress):
@@ -114,7 +116,7 @@ def test_depth_is_not_limited(spark):
 
 
 def test_a_stream_that_holds_itself_is_followed_once(monkeypatch):
-    monkeypatch.setattr(layers, "_inflate", lambda encoding, data, max_length: bytes(data))
+    monkeypatch.setattr(layers, "_inflate", lambda encoding, data, max_length: [bytes(data)])
     unwrapped = list(layers.unwrap("see \x1f\x8b\x08", allowance=10**6))
     assert [(layer.encoding, whole) for layer, whole in unwrapped] == [("", True), ("gzip", True)]
 
@@ -127,6 +129,41 @@ def test_a_decompression_bomb_is_reported_and_hides_no_other_secret(spark):
     assert {("undecoded", 0, len(bomb)), ("assign", len(bomb) + 1, end)} <= spans
 
 
+def test_escapes_and_base64_need_no_allowance():
+    before, secret = f"{HARMLESS_ESCAPES} " * 20, ENCODERS["base64"](quote(quote(SECRET)))
+    found = _scan(before + secret, RULES, allowance=0)
+    assert found == [("assign", len(before), len(before + secret), ("base64", "url", "url"))]
+
+
+def test_a_decompression_bomb_hides_no_secret_that_is_nested_deeper():
+    bomb, other = ENCODERS["gzip"](" " * 500_000), ENCODERS["zlib"](ENCODERS["gzip"](quote(SECRET)))
+    spans = {found[:3] for found in _scan(f"{bomb} {other}", RULES, allowance=100_000)}
+    end = len(bomb) + 1 + len(other)
+    assert spans == {("undecoded", 0, len(bomb)), ("assign", len(bomb) + 1, end)}
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_a_stream_far_beyond_the_allowance_is_scanned_to_its_end(compress):
+    text = wrapped(compress)(f"{prose(0, 30_000)} {quote(SECRET)}")
+    spans = [found[:3] for found in _scan(text, RULES, allowance=20_000)]
+    assert spans == [("assign", 0, len(text))]
+
+
+def test_no_secret_is_lost_between_the_blocks_of_a_stream(monkeypatch):
+    monkeypatch.setattr(layers, "BLOCK_BYTES", 2048)
+    inner = f"{prose(0, 900)} {SECRET}".encode()
+    parts = [
+        *(encode(SECRET).encode() for encode in [str, *ENCODERS.values()]),
+        *(compress(inner) for compress in COMPRESSORS),
+        base64.encodebytes(zlib.compress(inner)),
+        f"token{' ' * 5000}= made-up-value".encode(),
+    ]
+    filler = prose(1, 700).encode()
+    for part, offset in product(parts, (2500, 4070, 4090, 4095)):
+        stream = zlib.compress(b" ".join([filler[:offset], part, filler])).decode("latin-1")
+        assert {found[0] for found in _scan(stream, RULES, allowance=10**6)} == {"assign"}
+
+
 def test_a_long_text_with_every_kind_of_escape_is_decoded_to_the_end(spark):
     before, secret = f"{prose(1, 150_000)} {HARMLESS_ESCAPES} {prose(2, 500)} ", quote(SECRET)
     (spans,) = column_values(spark, span_list(find_secrets()), [f"{before}{secret} {before}"])

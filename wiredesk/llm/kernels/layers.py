@@ -3,6 +3,7 @@
 A decoded layer is a string of bytes, one character for each. Escapes are undone in place, within an
 excerpt that holds their surroundings; base64 runs and compressed streams become layers of their
 own. Kinds of escapes are tried in every order, so it matters that plain text is not carried along.
+A long stream is inflated in overlapping blocks, each of which is a layer.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import re
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from heapq import merge
 from itertools import chain
@@ -36,6 +37,8 @@ CONTEXT_CHARACTERS = 512
 CONTEXT_WORDS = 8
 _CONTEXT = re.compile(rf"(?:\s*\S*){{{CONTEXT_WORDS}}}", re.ASCII)
 
+BLOCK_BYTES = 2**20
+
 
 def _character(match: re.Match) -> str:
     return chr(min(int(match[match.lastindex], 16), 0x10FFFF))
@@ -94,6 +97,7 @@ class Layer:
     parent: Layer | None = None
     encoding: str = ""
     to_parent: Callable[[int, int], Span] | None = None
+    is_abandoned: bool = False
 
     def locate(self, start: int, end: int) -> tuple[int, int, tuple[str, ...]]:
         """The span of the original text that holds this one, and the encodings, outermost first."""
@@ -106,27 +110,34 @@ class Layer:
 
 
 def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
-    """Every layer of the text, outer ones first, and whether decoding went on from it.
+    """Every layer of the text, each before those within it, and whether decoding went on from it.
+
+    Decoding ends at its fixpoint: a content that the same place has given before, under no more
+    layers, is not followed again, which also ends cycles. Going depth first, it holds only the
+    layers around the current one.
 
-    Decoding ends at its fixpoint: a content that the same place has given before is not followed
-    again, which also ends cycles. It ends early only once ``allowance`` characters are decoded.
+    ``allowance`` is how much inflated data a stream and those within it may hold at a time. Only a
+    stream that needs more is abandoned, which has no effect on the rest of the text.
     """
-    worklist, seen = deque([Layer(text)]), {(0, len(text), _digest(text))}
-    while worklist:
-        layer = worklist.popleft()
-        children = _decode(layer, allowance + 1) if allowance >= 0 else ()
-        for child in children:
-            state = child.text and (*child.locate(0, len(child.text))[:2], _digest(child.text))
-            if state and state not in seen:
-                seen.add(state)
-                worklist.append(child)
-                allowance -= len(child.text)
-                if allowance < 0:
-                    break
-        yield layer, allowance >= 0
-
-
-def _decode(layer: Layer, max_length: int) -> Iterator[Layer]:
+    pending, depths = [(iter([Layer(text)]), allowance)], {}
+    while pending:
+        siblings, room = pending[-1]
+        layer = next(siblings, None)
+        if layer is None:
+            pending.pop()
+        elif layer.is_abandoned:
+            yield layer, False
+        elif layer.text:
+            state = (*layer.locate(0, len(layer.text))[:2], _digest(layer.text))
+            if state not in depths or len(pending) < depths[state]:
+                depths[state] = len(pending)
+                if layer.encoding in _MAGIC.groupindex:
+                    room -= len(layer.text)
+                pending.append((_decode(layer, room), room))
+                yield layer, True
+
+
+def _decode(layer: Layer, room: int) -> Iterator[Layer]:
     for excerpt in _excerpts(layer.text):
         for encoding, pattern, meaning in _ESCAPES:
             if pattern.search(layer.text, *excerpt):
@@ -135,11 +146,49 @@ def _decode(layer: Layer, max_length: int) -> Iterator[Layer]:
         if not _PLAIN_WORD.fullmatch(run[0]):
             # Other characters of the alphabet may stand before the data, so try every alignment.
             yield from (_from_base64(layer, run, skipped) for skipped in range(4))
-    streams = list(_MAGIC.finditer(layer.text))
-    data = memoryview(layer.text.encode("latin-1", "replace") if streams else b"")
-    for magic in streams:
-        content = _inflate(magic.lastgroup, data[magic.start() :], max_length).decode("latin-1")
-        yield Layer(content, layer, magic.lastgroup, lambda *_, at=magic.start(): (at, len(data)))
+    for encoding, start, data in _streams(layer.text):
+        span = start, len(layer.text)
+        for block, is_abandoned in _blocks(encoding, data, room):
+            yield Layer(block, layer, encoding, lambda *_, span=span: span, is_abandoned)
+
+
+def _streams(text: str) -> Iterator[tuple[str, int, memoryview]]:
+    """The format and start of whatever may be a compressed stream, and all bytes from there."""
+    magics = list(_MAGIC.finditer(text))
+    data = memoryview(text.encode("latin-1", "replace") if magics else b"")
+    return ((magic.lastgroup, magic.start(), data[magic.start() :]) for magic in magics)
+
+
+def _blocks(encoding: str, data: memoryview, room: int) -> Iterator[tuple[str, bool]]:
+    """A stream's content in overlapping blocks, and whether the overlap has outgrown the room."""
+    block, due = "", 1
+    for piece in _inflate(encoding, data, max(1, min(BLOCK_BYTES, room // 4))):
+        if piece and len(block) >= due:
+            overlap = block[_open_from(block) :]
+            if len(overlap) > room:
+                yield block, True
+                return
+            if len(overlap) < len(block):
+                yield block, False
+            # Doubling keeps the work linear when the overlap is long.
+            block, due = overlap, min(2 * len(overlap), room + 1)
+        block += piece.decode("latin-1")
+    yield block, False
+
+
+def _open_from(block: str) -> int:
+    """The start of the first word, excerpt or stream that may need what follows the block."""
+    head = block[: -2 * CONTEXT_CHARACTERS]
+    last_words = len(head) - _CONTEXT.match(head[::-1]).end()
+    if not last_words:
+        return 0
+    excerpts = (start for start, end in _excerpts(block) if end > last_words)
+    streams = (
+        start
+        for encoding, start, data in _streams(block)
+        if not all(_inflate(encoding, data, BLOCK_BYTES))
+    )
+    return min(last_words, next(excerpts, last_words), next(streams, last_words))
 
 
 def _excerpts(text: str) -> Iterator[Span]:
@@ -201,18 +250,29 @@ def _from_base64(layer: Layer, run: re.Match, skipped: int) -> Layer:
     return Layer(content.decode("latin-1"), layer, "base64", to_parent)
 
 
-def _inflate(encoding: str, data: memoryview, max_length: int) -> bytes:
-    """What a stream holds, or as much as a cut-off one gives; nothing if it is damaged."""
-    try:
+def _inflate(encoding: str, data: memoryview, max_length: int) -> Iterator[bytes]:
+    """A stream's content in pieces, up to a damaged one. If it is cut off, the last is empty."""
+    with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
         if encoding == "zstd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(max_length)
+            reader = zstandard.ZstdDecompressor().stream_reader(data)
+            while len(piece := reader.read(max_length)) == max_length:
+                yield piece
+            yield piece
+            # Whatever follows a whole frame is either another frame or an error.
+            if not reader.read(1):
+                yield b""
+            return
         if encoding == "bzip2":
-            return bz2.BZ2Decompressor().decompress(data, max_length)
-        if encoding == "xz":
-            return lzma.LZMADecompressor(memlimit=2**27).decompress(data, max_length)
-        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, max_length)
-    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return b""
+            inflater = bz2.BZ2Decompressor()
+        elif encoding == "xz":
+            inflater = lzma.LZMADecompressor(memlimit=2**27)
+        else:
+            inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        while not inflater.eof and (piece := inflater.decompress(data, max_length)):
+            yield piece
+            data = getattr(inflater, "unconsumed_tail", b"")
+        if not inflater.eof:
+            yield b""
 
 
 def _digest(text: str) -> int:

@@ -57,9 +57,11 @@ def find_secrets(
     Args:
         rules: what to look for. Around an escape, they see 512 characters and then 8 more words
             of any length to either side. A match of the default rules has three words at most.
-        max_decoded: a guard against decompression bombs. If the layers of a text add up to more
-            than this plus 8 characters for each of its own, what was not decoded to the end is
-            itself reported, with the kind ``undecoded``.
+        max_decoded: a guard against decompression bombs, which bounds memory but not time. Streams
+            of any length are scanned in blocks. Words, stretches dense with escapes and inner
+            streams are not split, and if a stream must thus hold more at once than this plus 8
+            characters for each of the text's own, it is reported with the kind ``undecoded``.
+            Escapes and base64 do not count, and the rest of the text is still decoded to the end.
     """
 
     def scan_all(texts: pa.Array) -> list[list[tuple]]:
@@ -88,6 +90,7 @@ def _scan(text: str, rules: Sequence[Rule], allowance: int) -> list[tuple]:
             spans.append((len(rules), (0, len(layer.text))))
         for number, span in spans:
             start, end, encodings = layer.locate(*span)
-            found.setdefault((start, number, end), encodings)
+            place = start, number, end
+            found[place] = min(found.get(place, encodings), encodings, key=len)
     ordered = sorted(found.items())
     return [(kinds[number], start, end, layers) for (start, number, end), layers in ordered]
