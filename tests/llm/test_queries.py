@@ -24,6 +24,12 @@ COLUMNS = {
         doc_id bigint, n_shingles bigint, component_id bigint, kept boolean""",
     queries.mixed_corpus: f"{DOCUMENT}, n_tokens bigint, epoch int, domain string",
     queries.main_texts: "page_id bigint, url string, text string, n_chars bigint",
+    queries.url_verdicts: """
+        page_id bigint, host string, path string, rule string, verdict string, log_ratio double,
+        block_score double""",
+    queries.infilling_digests: """
+        doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint,
+        output_sha256 string, restored_sha256 string""",
 }
 
 

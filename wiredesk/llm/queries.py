@@ -6,10 +6,12 @@ Every query takes ``(spark, data_dir)``, where the folder holds the tables of ``
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiredesk.llm.fill_in_middle import fill_in_middle, restore
 from wiredesk.llm.html_extraction import fit_block_labeller
 from wiredesk.llm.language import fit_languages
 from wiredesk.llm.line_dedup import remove_repeated_chunks
@@ -21,6 +23,7 @@ from wiredesk.llm.sampling import is_held_out
 from wiredesk.llm.secret_scan import RULES, UNDECODED, find_secrets, span_list
 from wiredesk.llm.tables import read_spread, read_table
 from wiredesk.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from wiredesk.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from wiredesk.llm.vector_search import quantize, top_inner_products
 from wiredesk.operators.joins import attach
 
@@ -28,6 +31,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_TOKEN = 0
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+INFILLING_SEED = 7
+
+URL_RULES = [
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+]
 
 # The target mixture. Sources that are not listed are web text, and those of a language are equal.
 SOURCES_BY_DOMAIN = {
@@ -126,6 +138,29 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each web page: by its URL's rule, or else by the URLs that rules decide."""
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(urls, URL_RULES).drop("url")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, with digests of the result and of its undoing."""
+    documents = read_spread(spark, data_dir, "documents")
+    return fill_in_middle(documents.select("doc_id", "text"), seed=INFILLING_SEED).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def duckdb_sql(query: str) -> str:
+    """The query restated in DuckDB's SQL, for those that have a ``.sql`` file here."""
+    return files(__package__).joinpath(f"{query}.sql").read_text("utf-8")
+
+
 def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
     """The network, fitted on the labels in ``data_dir`` that are not held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")

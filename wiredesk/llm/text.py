@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +32,14 @@ def count_words(text: ColumnOrName) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """The text with A to Z in lower case, and all other characters as they are."""
+    # `lower` is many times faster than `translate`, and does the same where all is ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(translated)
+
+
 def readable(text: ColumnOrName) -> Column:
     """The text as a task gets it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_empty(text))
