@@ -113,8 +113,11 @@ class UrlModel:
     def _shares(self, wanted: DataFrame) -> DataFrame:
         """For every ending of a wanted gram, its share of its context and the share left to others.
 
-        A context has a row per character that follows it, so the alphabet bounds every window.
+        The larger class is scaled down to the size of the smaller. Otherwise its model would leave
+        less room for the unseen, and every unfamiliar URL would go to the smaller class. A context
+        has a row per character that follows it, so the alphabet bounds every window.
         """
+        sizes = self.counts.agg(*(F.zeroifnull(F.sum(name)) for name in _CLASSES)).first()
         endings = F.array(*(F.right("gram", F.lit(size + 1)) for size in range(self.order + 1)))
         counted = (
             wanted.unionByName(self.counts, allowMissingColumns=True)
@@ -126,10 +129,12 @@ class UrlModel:
         context = Window.partitionBy("context")
         alphabet = F.count_if(F.greatest(*_CLASSES) > 0).over(context)
         shares = {"uniform": 1 / (alphabet + 1)}
-        for name in _CLASSES:
-            total, kinds = F.sum(name).over(context), F.count_if(F.col(name) > 0).over(context)
+        for name, size in zip(_CLASSES, sizes):
+            scale = min(sizes) / max(size, 1)
+            total = scale * F.sum(name).over(context)
+            kinds = F.count_if(F.col(name) > 0).over(context)
             is_used, mass = total >= max(self.min_context, 1), total + kinds
-            shares[f"{name}_own"] = F.when(is_used, F.col(name) / mass).otherwise(0.0)
+            shares[f"{name}_own"] = F.when(is_used, scale * F.col(name) / mass).otherwise(0.0)
             shares[f"{name}_escape"] = F.when(is_used, kinds / mass).otherwise(1.0)
         with_shares = counted.withColumns(shares).where(F.col("uses") > 0)
         return materialize(with_shares.select("gram", "uses", *shares))
@@ -139,15 +144,14 @@ def fit_url_model(
     rows: DataFrame,
     is_rejected: ColumnOrName,
     url: ColumnOrName = "url",
-    order: int = 5,
-    min_context: int = 3,
+    order: int = 4,
+    min_context: int = 10,
 ) -> UrlModel:
     """Count both models from all rows whose label ``is_rejected`` is not null, and calibrate them.
 
     A URL counts once for each label that it has, however often it is repeated. The sigmoid is
     fitted on a fifth of the URLs, as models of the other four fifths score them. If that fifth
-    lacks a label, the likelier model decides. A model without examples finds all characters equally
-    likely.
+    lacks a label, the likelier model decides. If all URLs lack it, the two models are the same.
     """
     label = as_column(is_rejected).alias("is_rejected")
     examples = materialize(rows.select(_spelling(url), label).dropna().distinct())
@@ -199,8 +203,8 @@ def filter_urls(
     """Give every ``url`` a ``verdict``: its rule's, or else ``block`` above the threshold.
 
     The result has the columns of ``apply_rules`` and of ``UrlModel.score``. A ``block_score`` just
-    at the threshold is allowed, and so is everything if there is nothing to learn from. An empty
-    table stays empty.
+    at the threshold is allowed, and so is every URL without a rule if the model had no examples of
+    one of the verdicts. An empty table stays empty.
 
     Args:
         model: by default, one that is fitted on all the URLs which the rules decide.
