@@ -128,8 +128,18 @@ COLUMNS = {
         arrival_id bigint, sub_key string, kind string, seq int, delivered_key string,
         detail string, tags array<int>, post_id string""",
     "delivery_retry_loop": """
-        delivered_key string, try_no int, poll_id bigint, pos int, sub_key string, outcome string,
-        http_code int, post_id string, reply_location string, reason string""",
+        delivered_key string, try_no int, poll_id bigint, pos int, sub_key string, title string,
+        outcome string, post_id string, reply_location string, reason string""",
+    "outbox_send_order": """
+        delivered_key string, step_no int, poll_id bigint, pos int, sub_key string, kind string,
+        seq int, needs_step int""",
+    "retry_schedule": """
+        request_id bigint, delivered_key string, kind string, site_name string, refusals bigint,
+        due_at timestamp_ntz, action string""",
+    "refusal_log": """
+        request_id bigint, log_date date, refused_at timestamp_ntz, kind string, site_name string,
+        endpoint string, delivered_key string, content_key string, feed_key string, http_code int,
+        reason string""",
     "post_completion": """
         delivered_key string, try_no int, kind string, seq int, post_id string, endpoint string,
         outcome string, media_id string, reason string""",

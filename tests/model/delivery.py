@@ -17,7 +17,7 @@ from tests.model.data import (
     passed,
     written,
 )
-from tests.model.feeds import story_ingest
+from tests.model.feeds import all_stories, story_ingest
 from tests.model.sites import is_good, judge_replies, refusal
 from tests.model.state import field, stored
 from tests.model.stories import gate_stories, story_gate, story_records, usable
@@ -161,14 +161,22 @@ def answered(data, request):
     )
 
 
+def offers(data):
+    """The pairs that could be posted if nothing were ever dropped as unchanged."""
+    pairs = gate(fan_out(data, all_stories(data)), {})
+    return [pair for pair in pairs if pair.check_value is not None]
+
+
 @cache
 def delivery_retry_loop(data):
     planned, sent = [row for row in feed_delivery_run(data) if row.kind == "post"], []
-    for first, *_ in grouped(planned, "delivered_key").values():
+    offered = grouped(offers(data), "delivered_key")
+    for delivered_key, (offer, *_) in grouped(planned, "delivered_key").items():
         for try_no in count(1):
-            post = answered(data, first.plus(try_no=try_no))
-            sent.append(post.plus(post_id=post.reply_id))
-            if post.outcome != "fatal":
+            post = answered(data, offer.plus(kind="post", seq=0, try_no=try_no))
+            sent.append(post.plus(post_id=post.reply_id, title=post.post_title))
+            offer = next((o for o in offered[delivered_key] if o.poll_id > post.poll_id), None)
+            if post.outcome != "fatal" or offer is None:
                 break
     return sent
 
@@ -206,6 +214,33 @@ def post_completion(data):
     return rows
 
 
+def live_delivery(data):
+    planned = grouped(feed_delivery_run(data), "delivered_key")
+    rows = [row for row in post_completion(data) if row.outcome != "unsent"]
+    for post in delivery_retry_loop(data):
+        rows.append(post.plus(endpoint=f"{post.api_url}posts/", post_id=None))
+        if post.post_id is not None:
+            for catid in {row.catid for row in planned[post.delivered_key]} - {post.catid}:
+                endpoint = f"{post.api_url}posts/{post.post_id}/categories/{catid}"
+                rows.append(post.plus(kind="category", endpoint=endpoint))
+    return rows
+
+
+def outbox_send_order(data):
+    rows = []
+    for planned in grouped(feed_delivery_run(data), "delivered_key").values():
+        steps, latest = [], {}
+        for request in planned:
+            following = ["featured"] * (request.seq == 0) + ["media_meta"]
+            for kind in [request.kind] + following * (request.kind == "media"):
+                needed = None if kind == "post" else "post" if kind == request.kind else "media"
+                numbers = {"step_no": len(steps), "needs_step": latest.get(needed)}
+                latest[kind] = len(steps)
+                steps.append(request.plus(kind=kind, **numbers))
+        rows += steps
+    return rows
+
+
 def story_backfill(data):
     planned = []
     for delivered_key, pairs in grouped(fan_out(data, story_gate(data)), "delivered_key").items():

@@ -199,6 +199,32 @@ def story_ingest(data):
     return passed(gate_stories(records, {}))
 
 
+def all_stories(data):
+    """Every readable story of every poll, past all gates."""
+    texts = [(item, item.item_xml) for item in feed_split(data) if item.route == "single"]
+    for entry in multiphase_entries(data):
+        if entry.update_test != "":
+            texts.append((entry, documents(data).get(entry.link_url.strip(WHITE_SPACE))))
+    texts.sort(key=lambda it: (it[0].poll_id, it[0].pos))
+    records = [read_story(row, row.publisher, with_root(xml, row.publisher)) for row, xml in texts]
+    return [record for record in records if record.status == "ok"]
+
+
+def raw_download_ingest(data):
+    known, rows = {poll.poll_id: poll for poll in known_polls(data)}, []
+    for poll in data.feed_polls:
+        gated = known.get(poll.poll_id)
+        if poll.body is None:
+            continue
+        if poll.body == "" or gated is None:
+            status = "no_publisher" if poll.body else "empty"
+        else:
+            status = gated.status or {"ok": "no_items"}.get(gated.load_status, "malformed")
+        items = enumerate(gated.texts) if status in ("new", "updated") else [(-1, None)]
+        rows += [poll.plus(status=status, pos=pos, item_xml=text) for pos, text in items]
+    return rows
+
+
 def incremental_ingest(data):
     fields = {}
     for rows, key_column, name, value_column in (

@@ -1,6 +1,7 @@
 """Requests, replies and read-backs."""
 
 from collections import Counter
+from datetime import timedelta
 from functools import cache
 from itertools import groupby
 
@@ -53,6 +54,7 @@ def reply_outcomes(data):
                 outcome=outcome,
                 is_accepted=is_good(deciding),
                 first_reply=first,
+                deciding_reply=deciding,
                 attempt=deciding and deciding.attempt,
                 http_code=deciding and deciding.http_code,
                 reply_id=member(deciding.reply_body, "id") if is_good(deciding) else None,
@@ -78,6 +80,37 @@ def reply_error_text(data):
     return [row.plus(**refusal(row.reply_body)) for row in data.site_replies if not is_good(row)]
 
 
+def refusal_log(data):
+    return [
+        row.plus(refused_at=at, log_date=at.date(), **refusal(row.deciding_reply.reply_body))
+        for row in reply_outcomes(data)
+        if row.outcome == "fatal" and (at := row.deciding_reply.replied_at)
+    ]
+
+
+def retry_schedule(data):
+    settled = [row for row in reply_outcomes(data) if row.outcome != "pending"]
+    paused = {
+        site
+        for site, rows in grouped(settled, "site_name").items()
+        if site is not None and [row.outcome for row in rows[-3:]] == ["fatal"] * 3
+    }
+    now, probed, scheduled = max(reply.replied_at for reply in data.site_replies), set(), []
+    tasks = grouped(reply_outcomes(data), "delivered_key", "kind", "endpoint", "pos").values()
+    for rows in sorted(tasks, key=lambda rows: rows[-1].request_id):
+        last, refusals = rows[-1], sum(row.outcome == "fatal" for row in rows)
+        if last.outcome != "fatal" or any(r.kind == "post" and r.is_accepted for r in rows):
+            continue
+        due_at = last.deciding_reply.replied_at + timedelta(hours=min(2 ** (refusals - 1), 24))
+        if due_at > now or last.site_name not in paused:
+            action = "wait" if due_at > now else "send"
+        else:
+            action = "held" if last.site_name in probed else "probe"
+            probed.add(last.site_name)
+        scheduled.append(last.plus(refusals=refusals, due_at=due_at, action=action))
+    return scheduled
+
+
 def payload_text_clean(data):
     cleaned = []
     for request in data.site_requests:

@@ -13,7 +13,7 @@ from tests.model.data import BACKSLASH
 from wiredesk.functions import keys, text, xml
 from wiredesk.functions.json import json_member, json_object
 from wiredesk.functions.xml_reader import Each, First, OwnText
-from wiredesk.functions.xpath import with_xpath_values
+from wiredesk.functions.xpath import DEFAULT_DEPTH, DEPTH_SETTING, with_xpath_values
 
 # Each example is a whole column, so a few of them cover hundreds of values.
 few_columns = settings(max_examples=3, deadline=None, derandomize=True, database=None)
@@ -171,19 +171,25 @@ def test_an_unsupported_xpath_is_refused_before_any_task_runs(path):
 
 
 def test_full_xpath_survives_every_document(spark):
+    too_deep = "<p>" * 50_000 + "</p>" * 50_000
     cases = {
         '<r xmlns="urn:d"><x:p>no</x:p><p>yes <![CDATA[<y:p>]]></p></r>': (True, "yes <y:p>", "1"),
         '\ufeff<?xml version="1.7" encoding="latin1"?><p>é</p>': (True, "é", "0"),
         "<r/>": (True, "", "0"),
-        "<p>" * 900 + "deep" + "</p>" * 900: (True, "deep", "0"),
-        "<p>" * 50_000 + "</p>" * 50_000: (True, None, None),
-        f"<{'n' * 2000}/>": (True, None, None),
+        "<p>" * DEFAULT_DEPTH + "deep" + "</p>" * DEFAULT_DEPTH: (True, "deep", "0"),
+        f"<{'n' * 50_000}><p>long</p></{'n' * 50_000}>": (True, "long", "0"),
+        "<p" + "".join(f" a{n}=''" for n in range(10_001)) + ">wide</p>": (True, "wide", "0"),
+        too_deep: (True, None, None),
         "<p>": (False, None, None),
         None: (False, None, None),
     }
     documents = spark.range(1).select(F.explode(F.lit(list(cases))).alias("document"))
     values = with_xpath_values(documents, "document", {"text": "//p", "prefixed": "count(//x.p)"})
-    assert {row[0]: tuple(row[1:]) for row in values.collect()} == cases
+    rows = values.collect()
+    assert {row.document: (row.well_formed, row.text, row.prefixed) for row in rows} == cases
+    assert {row.document: row.xpath_error for row in rows if row.xpath_error} == {
+        too_deep: DEPTH_SETTING
+    }
 
 
 @pytest.mark.parametrize("expression", ["//a[", "unknown(1)", "count(1)", "$variable", ""])

@@ -4,9 +4,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tests import model
+from tests.compare import assert_rows
 from wiredesk.cli import QUERIES
+from wiredesk.operators import key_filter
+from wiredesk.operators.key_filter import DEFAULT_FILTER_KEYS, FILTER_KEYS_SETTING, sift
+from wiredesk.operators.state import field_writes, stored_for
+from wiredesk.plans import tables
 from wiredesk.plans.ingest import Ingest
+from wiredesk.sources.buckets import BUCKETS_SETTING
+from wiredesk.sources.scratch import materialize
+from wiredesk.sources.store import Store
 from wiredesk.sources.tables import Inputs
 
 
@@ -56,6 +66,20 @@ def test_items_are_read_by_compiled_code(spark, data, configure):
     assert not Ingest.of_all(Inputs(spark, data.folder)).items.isEmpty()
 
 
+def initial_plan(frame):
+    plan = frame._jdf.queryExecution().executedPlan()
+    return plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+def files_read(frame, column):
+    """The files that are left, after pruning, to the frame's scans of a column."""
+    leaves = initial_plan(frame).collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    scanned = (scan.inputRDD() for scan in scans if f"{column}:" in scan.schema().catalogString())
+    tasks = (task for rows in scanned for task in rows.partitions())
+    return {file.filePath().toString() for task in tasks for file in task.files()}
+
+
 def shuffles_in(node):
     """For each exchange of a physical plan: its keys, its columns and the text of all below it."""
     if node.nodeName() == "Exchange":
@@ -73,25 +97,45 @@ def shuffles_of(spark, data, configure, monkeypatch):
     shuffles, write = [], DataFrameWriter.parquet
 
     def record(writer, path):
-        plan = writer._df._jdf.queryExecution().executedPlan()
-        is_adaptive = plan.nodeName() == "AdaptiveSparkPlan"
-        shuffles.extend(shuffles_in(plan.initialPlan() if is_adaptive else plan))
+        shuffles.extend(shuffles_in(initial_plan(writer._df)))
         write(writer, path)
 
     def run(name):
         monkeypatch.setattr(DataFrameWriter, "parquet", record)
-        QUERIES[name](spark, data.folder)
+        assert_rows(QUERIES[name](spark, data.folder), model.expected(name, data))
         return shuffles
 
     return run
 
 
-def test_the_whole_job_shuffles_only_the_text_that_passed_a_gate(shuffles_of):
+@pytest.fixture
+def screened_groups(monkeypatch):
+    """For each group of files that is screened on its own: its rows, and the folder they go to."""
+    groups = []
+
+    def record(frame):
+        table = materialize(frame)
+        if "bit_or(" in initial_plan(frame).toString():
+            groups.append((frame, table.inputFiles()[0].split("/")[-2]))
+        return table
+
+    monkeypatch.setattr(key_filter, "materialize", record)
+    return groups
+
+
+@pytest.mark.parametrize("filter_keys", [DEFAULT_FILTER_KEYS, 25])
+def test_the_whole_job_shuffles_only_the_text_that_passed_a_gate(
+    shuffles_of, screened_groups, configure, filter_keys
+):
+    configure({FILTER_KEYS_SETTING: filter_keys, "spark.sql.maxMetadataStringLength": 1000})
     unscreened, gates = [], set()
-    for keys, columns, below in shuffles_of("feed_delivery_run"):
+    shuffles = shuffles_of("feed_delivery_run")
+    assert bool(screened_groups) == (filter_keys < DEFAULT_FILTER_KEYS)
+    screens = ["bit_or(", *(folder for _, folder in screened_groups)]
+    for keys, columns, below in shuffles:
         if columns.isdisjoint({"body", "document", "story_text", "item_xml"}):
             gates |= keys
-        elif "bit_or(" not in below:
+        elif not any(screen in below for screen in screens):
             unscreened.append((keys, columns))
         else:
             assert keys <= {"poll_id", "pos", "fetch_id"}
@@ -100,6 +144,53 @@ def test_the_whole_job_shuffles_only_the_text_that_passed_a_gate(shuffles_of):
     assert unscreened == [({"poll_id"}, {"poll_id", "fetched_at", "body"})]
 
 
+def test_more_keys_than_one_filter_holds_are_screened_by_groups_of_files(
+    spark, configure, screened_groups
+):
+    configure({FILTER_KEYS_SETTING: 100})
+    texts = materialize(spark.range(1200, numPartitions=12).withColumn("text", F.hex("id")))
+    wanted = materialize(spark.range(0, 2000, 4))
+    kept = {row.id for row in sift(texts, ["id"], wanted).collect()}
+    assert kept >= set(range(0, 1200, 4))
+    assert len(kept) < 305
+    groups = [files_read(frame, "text") for frame, _ in screened_groups]
+    assert [len(files) for files in groups] == [4, 4, 4]
+    assert len(set.union(*groups)) == 12
+
+
+def test_rows_that_are_no_plain_scan_are_screened_too(spark, configure):
+    configure({FILTER_KEYS_SETTING: 100})
+    halves = [materialize(spark.range(start, 600, 2, numPartitions=1)) for start in (0, 1)]
+    kept = sift(halves[0].union(halves[1]), ["id"], materialize(spark.range(0, 600, 3)))
+    assert sorted(row.id for row in kept.collect()) == list(range(0, 600, 3))
+
+
+@pytest.mark.parametrize("buckets", [3, 16])
+def test_a_state_lookup_reads_one_key_space_and_shuffles_none_of_it(
+    spark, configure, tmp_path, buckets
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BUCKETS_SETTING: buckets})
+    folder, spaces = f"{tmp_path}/it's a 100% state", F.lit(["feeds", "content", "delivered", "x"])
+    keyed = spark.range(40).withColumn("space", F.explode(spaces))
+    keyed = materialize(keyed.withColumn("content_key", F.concat_ws(":", "space", "id")))
+    store = Store(spark, folder, compact_after=2)
+    for batch in range(3):
+        rows, fields = keyed.where(F.col("id") >= 10 * batch), {"md5": F.lit(batch)}
+        writes = field_writes(rows, "content_key", fields, log="test", write_id="id")
+        store.commit({tables.STATE: writes})
+
+    configure({BUCKETS_SETTING: 5})
+    state, asked = tables.saved_state(Store(spark, folder)), keyed.where("id % 10 = 5")
+    stored = stored_for(state, asked, "content_key", digest="md5")
+    assert all("field_value" not in below for _, _, below in shuffles_in(initial_plan(stored)))
+    assert {"/".join(path.split("/")[-4:-1]) for path in files_read(stored, "field_value")} == {
+        "fields_snapshots/batch=2/key_space=content",
+        "fields/batch=3/key_space=content",
+    }
+    expected = {"content:5": "0", "content:15": "1", "content:25": "2", "content:35": "2"}
+    assert dict(stored.collect()) == expected
+
+
 def test_stories_fan_out_once_and_only_subjects_meet_the_taxonomy(shuffles_of):
     shuffles = shuffles_of("story_delivery")
     # Once for the subscriptions that can be served, and once for those that are set aside.

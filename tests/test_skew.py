@@ -11,9 +11,10 @@ from tests import model
 from tests.compare import assert_rows, rows_of
 from tests.tables import item, poll, publisher, write_tables
 from wiredesk.cli import QUERIES
-from wiredesk.operators import key_filter, ordered
+from wiredesk.operators import ordered
 from wiredesk.operators.feeds import split_polls
 from wiredesk.operators.joins import attach, fetch, lookup, multiply, prefilter
+from wiredesk.operators.key_filter import DEFAULT_FILTER_KEYS, FILTER_KEYS_SETTING
 from wiredesk.operators.ordered import SLICE_ROWS_SETTING, count_where, highest, latest, look_back
 from wiredesk.operators.registry import usable_publishers
 from wiredesk.sources.scratch import materialize
@@ -160,10 +161,9 @@ def test_the_polls_of_a_hot_feed_are_parsed_in_many_tasks(spark, configure, tmp_
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
-@pytest.mark.parametrize("sieve_keys", [key_filter.MAX_SIEVE_KEYS, 0])
-def test_joins_give_the_same_rows_at_any_size(spark, configure, monkeypatch, threshold, sieve_keys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    monkeypatch.setattr(key_filter, "MAX_SIEVE_KEYS", sieve_keys)
+@pytest.mark.parametrize("filter_keys", [DEFAULT_FILTER_KEYS, 3])
+def test_joins_give_the_same_rows_at_any_size(spark, configure, threshold, filter_keys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold, FILTER_KEYS_SETTING: filter_keys})
     texts = materialize(spark.range(50).withColumn("text", F.col("id").cast("string")))
     wanted = materialize(spark.range(0, 70, 7).select(F.col("id").cast("int"), F.lit(1).alias("n")))
     rows = [{"id": n, "text": str(n), "n": None if n % 7 else 1} for n in range(50)]

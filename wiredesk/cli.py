@@ -5,22 +5,28 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.mappings import BUILT_IN, FeedTypes
 from wiredesk.mappings.stylesheets import load_stylesheets, stylesheet_types
+from wiredesk.operators.backoff import Backoff
 from wiredesk.plans import feedback, tables
 from wiredesk.plans.backfill import run_backfill
 from wiredesk.plans.delivery import FeedDelivery
 from wiredesk.plans.ingest import run_story_ingest
 from wiredesk.plans.repair import repair_deliveries
+from wiredesk.plans.retry import RetryLoop
+from wiredesk.plans.schedule import schedule_retries
 from wiredesk.queries import delivery, feeds, gates, models, replies, reports, state, stories, text
 from wiredesk.session import build_session
 from wiredesk.sources.raw_files import read_poll_files
 from wiredesk.sources.store import Store
-from wiredesk.sources.tables import Inputs
+from wiredesk.sources.tables import Inputs, id_ranges
+from wiredesk.streaming.downloads import start_download_ingest
 from wiredesk.streaming.gates import start_feed_delivery
+from wiredesk.streaming.live import start_live_delivery
 from wiredesk.streaming.runner import Pace
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -48,8 +54,30 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Plan requests as polls land."""
-    job = _delivery_job(spark, args)
-    start_feed_delivery(job, args.landing, Pace(args.every, args.max_files)).awaitTermination()
+    start_feed_delivery(_delivery_job(spark, args), args.landing, _pace(args)).awaitTermination()
+
+
+def _loop(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the requests that landed polls and answers allow, and retry refused posts."""
+    loop = _retry_loop(spark, args)
+    loop.run(id_ranges(loop.inputs.feed_polls, "poll_id", args.cycles), loop.inputs.site_answers)
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the same loop as polls and answers land."""
+    loop = _retry_loop(spark, args)
+    start_live_delivery(loop, args.landing, args.answers, _pace(args)).awaitTermination()
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the items of changed feeds as raw XML files of any size land."""
+    inputs, store = _folders(spark, args)
+    start_download_ingest(inputs, args.landing, store, _pace(args)).awaitTermination()
+
+
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repeat the refused requests of the log that are due, except to sites that are down."""
+    schedule_retries(*_folders(spark, args), _backoff(args), args.now)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,11 +92,8 @@ def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Record the posts and images that the sites have accepted, and plan what follows them."""
-    inputs, store = _folders(spark, args)
-    feedback.record_posts(inputs, store)
-    feedback.record_images(inputs, store)
-    feedback.plan_media_followups(inputs, store)
+    """Record what the sites have accepted, plan what follows it, and log what they refused."""
+    feedback.record_replies(*_folders(spark, args))
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +124,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _delivery_job(spark: SparkSession, args: argparse.Namespace) -> FeedDelivery:
-    return FeedDelivery(*_folders(spark, args), args.pattern, _feed_types(args), repost=args.repost)
+    modes = {"repost": args.repost, "in_send_order": args.send_order}
+    return FeedDelivery(*_folders(spark, args), args.pattern, _feed_types(args), **modes)
+
+
+def _retry_loop(spark: SparkSession, args: argparse.Namespace) -> RetryLoop:
+    return RetryLoop(*_folders(spark, args), backoff=_backoff(args) if args.repeat else None)
+
+
+def _backoff(args: argparse.Namespace) -> Backoff:
+    return Backoff(args.first_wait, args.longest_wait, args.pause_after)
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _pace(args: argparse.Namespace) -> Pace:
+    return Pace(args.every, args.max_files)
 
 
 def _feed_types(args: argparse.Namespace) -> FeedTypes:
@@ -138,13 +180,29 @@ def _parser() -> argparse.ArgumentParser:
     for options in (deliver, stream):
         options.add_argument("--pattern", default="publishers:*", help="glob over publisher keys")
         options.add_argument("--repost", action="store_true", help="update posts that changed")
+        options.add_argument("--send-order", action="store_true", help="number each story's steps")
     for options in (deliver, ingest):
         options.add_argument("--poll-files", help="read polls from raw XML files in this folder")
     for options in (deliver, stream, ingest):
         options.add_argument("--stylesheets", help="local folder of XSLT for further feed types")
-    stream.add_argument("--landing", required=True, help="folder in which Parquet polls land")
-    stream.add_argument("--every", help='keep running and look for files this often: "30 seconds"')
-    stream.add_argument("--max-files", type=int, help="most files in one batch")
+
+    loop = job("loop", _loop)
+    serve = job("serve", _serve)
+    retry = job("retry", _retry)
+    for options in (stream, serve, job("watch", _watch)):
+        options.add_argument("--landing", required=True, help="folder in which polls land")
+        options.add_argument("--every", help='keep running and look this often: "30 seconds"')
+        options.add_argument("--max-files", type=int, help="most files in one batch")
+    for options in (loop, serve):
+        options.add_argument("--repeat", action="store_true", help="repeat refusals when due")
+    for options in (loop, serve, retry):
+        options.add_argument("--first-wait", type=_minutes, help="minutes after a first refusal")
+        options.add_argument("--longest-wait", type=_minutes, help="minutes up to which it doubles")
+        options.add_argument("--pause-after", type=int, help="refusals in a row that pause a site")
+        options.set_defaults(**vars(Backoff()))
+    loop.add_argument("--cycles", type=int, default=1, help="batches in which to take the polls")
+    serve.add_argument("--answers", required=True, help="folder in which the sites' answers land")
+    retry.add_argument("--now", type=datetime.fromisoformat, help="UTC (default: latest reply's)")
 
     job("merge-state", _merge_state)
     job("record", _record)

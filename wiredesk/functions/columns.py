@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def zoneless(moment: datetime | None) -> Column:
+    """A time as the tables hold it: in UTC and without a zone, whatever the session's may be."""
+    if moment and moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact seconds between two zoneless timestamps, whatever the session's time zone."""
     return (as_column(end) - as_column(start)).cast("decimal(20, 6)")

@@ -15,6 +15,7 @@ _RESPELLED_NUMBER = (
     r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[1-9]\d*+(?![.eE]))*+)"""
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
 )
+_MAY_BE_RESPELLED = r":\s*+(?:-0|-?\d++[.eE])"
 
 
 def json_object(**members: ColumnOrName) -> Column:
@@ -40,7 +41,9 @@ def json_members(text: ColumnOrName, *names: str) -> Column:
     A number keeps its spelling: ``1.50`` and ``1e3`` stay as they are.
     """
     schema = ", ".join(f"`{name}` string" for name in names)
-    numbers_quoted = F.regexp_replace(text, _RESPELLED_NUMBER, '$1"$2"')
+    text = as_column(text)
+    rewritten = F.regexp_replace(text, _RESPELLED_NUMBER, '$1"$2"')
+    numbers_quoted = F.when(text.rlike(_MAY_BE_RESPELLED), rewritten).otherwise(text)
     as_text = evaluate_once(numbers_quoted, lambda quoted: json_record(quoted, schema))
 
     # A nested value reads as its JSON text. Only text that looks so needs a second, typed parse.

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from wiredesk.functions import xml_reader
+from wiredesk.functions import xml_parts, xml_reader
 from wiredesk.functions.columns import ColumnOrName, as_column
 from wiredesk.functions.xml_reader import Attribute, Field, First, Record, parse_document
 
 # Lets the UDFs run on executors that do not have this package installed.
 cloudpickle.register_pickle_by_value(xml_reader)
+cloudpickle.register_pickle_by_value(xml_parts)
+
+_SPANS = "array<struct<offset: int, length: int>>"
 
 
 def root_name(document: ColumnOrName) -> Column:
@@ -42,8 +45,20 @@ def element_spans(document: ColumnOrName, element: ColumnOrName, namespace: Colu
     Elements of that local name in ``namespace`` are preferred; without any, the name is compared
     as written. Spans are small enough to be stored and shuffled in place of the text.
     """
-    result_type = "array<struct<offset: int, length: int>>"
-    return _per_document(xml_reader.element_spans, result_type, document, element, namespace)
+    return _per_document(xml_reader.element_spans, _SPANS, document, element, namespace)
+
+
+def candidate_spans(
+    document: ColumnOrName, element: ColumnOrName, namespace: ColumnOrName
+) -> Column:
+    """What ``element_spans`` chooses from: the spans ``in_namespace`` and those ``as_written``."""
+    result_type = f"struct<in_namespace: {_SPANS}, as_written: {_SPANS}>"
+    return _per_document(xml_reader.candidate_spans, result_type, document, element, namespace)
+
+
+def part_outlines(part: ColumnOrName) -> Column:
+    """``xml_parts.outlines`` of a stretch of a document."""
+    return _per_document(xml_parts.outlines, xml_parts.OUTLINES_TYPE, part)
 
 
 def cut_spans(document_bytes: ColumnOrName, spans: ColumnOrName) -> Column:

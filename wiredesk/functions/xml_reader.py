@@ -173,9 +173,17 @@ def element_spans(
     Elements of that local name in ``namespace`` are preferred. If there are none, the name is
     compared as written, prefix included.
     """
+    found = candidate_spans(document, element, namespace)
+    return found and (found[0] or found[1])
+
+
+def candidate_spans(
+    document: bytes | None, element: str | None, namespace: str | None
+) -> tuple[list[Span], list[Span]] | None:
+    """Both lists that ``element_spans`` chooses from: by namespace, and by the name as written."""
     parser = _new_parser()
     if not element:
-        return [] if _is_well_formed(parser, document) else None
+        return ([], []) if _is_well_formed(parser, document) else None
     in_namespace: list[Span] = []
     as_written: list[Span] = []
     open_attributes: list[dict[str, str]] = []
@@ -197,7 +205,7 @@ def element_spans(
 
     parser.StartElementHandler = at_start
     parser.EndElementHandler = at_end
-    return (in_namespace or as_written) if _is_well_formed(parser, document) else None
+    return (in_namespace, as_written) if _is_well_formed(parser, document) else None
 
 
 def _new_parser() -> expat.XMLParserType:

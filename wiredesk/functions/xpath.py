@@ -6,16 +6,23 @@ from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.functions import xml
 from wiredesk.functions.columns import ColumnOrName
 
-# Beyond these, Java's XML parser refuses a document or its XPath runs out of stack.
-MAX_DEPTH = 1000
-MAX_NAME_LENGTH = 1000
-MAX_ATTRIBUTES = 10_000
+# Java's XPath recurses once per level. The default suits a thread stack (-Xss) of 1 MB.
+DEPTH_SETTING = "spark.wiredesk.maxXPathDepth"
+DEFAULT_DEPTH = 4000
+
+# The system properties by which Java's XML parser limits each measure of `xml.extent`.
+_PARSER_LIMITS = {
+    "depth": "jdk.xml.maxElementDepth",
+    "name_length": "jdk.xml.maxXMLNameLimit",
+    "attributes": "jdk.xml.elementAttributeLimit",
+}
+_NO_LIMIT = 2**31 - 1
 
 # The text is decoded already, and Java refuses byte order marks and versions that it does not know.
 _PROLOG = r"\A\x{FEFF}?(?:<\?xml\s[^>]*+>)?"
@@ -29,11 +36,14 @@ _UP_TO_PREFIX_COLON = (
 def with_xpath_values(
     rows: DataFrame, document: ColumnOrName, expressions: Mapping[str, str]
 ) -> DataFrame:
-    """Add ``well_formed`` and, under its name, the string value of each expression.
+    """Add ``well_formed``, ``xpath_error`` and, under its name, each expression's string value.
 
     Namespaces are not resolved: ``p`` matches elements written without a prefix, and one written
-    ``x:p`` is addressed as ``x.p``. The values are null unless the document is well-formed and
-    within the limits above.
+    ``x:p`` is addressed as ``x.p``. The values are null if the document is not well-formed.
+
+    Java's limits on depth, names and attributes are lifted for each executor's whole JVM, unless it
+    was started with values of its own. A document beyond those, or too deep for the stack, also
+    gets null values, and its ``xpath_error`` names the setting to raise.
 
     Raises:
         ValueError: for an invalid expression, before any document is read.
@@ -41,21 +51,31 @@ def with_xpath_values(
     for name, expression in expressions.items():
         _check(rows.sparkSession, name, expression)
     extent = F.col("_extent")
-    is_readable = (
-        (extent["depth"] <= MAX_DEPTH)
-        & (extent["name_length"] <= MAX_NAME_LENGTH)
-        & (extent["attributes"] <= MAX_ATTRIBUTES)
-    )
+    max_depth = int(rows.sparkSession.conf.get(DEPTH_SETTING, str(DEFAULT_DEPTH)))
+    error = F.when(extent["depth"] > max_depth, DEPTH_SETTING)
+    for measure, setting in _PARSER_LIMITS.items():
+        error = error.when(F.col("_limits")[measure].between(1, extent[measure] - 1), setting)
+    limits = F.struct(*(_lifted(name).alias(measure) for measure, name in _PARSER_LIMITS.items()))
     plain = F.regexp_replace(F.regexp_replace(document, _PROLOG, ""), _UP_TO_PREFIX_COLON, "$1.")
     values = {name: F.xpath_string("_plain", F.lit(path)) for name, path in expressions.items()}
     return (
-        rows.withColumn("_extent", xml.extent(document))
-        .withColumn("_plain", F.when(is_readable, plain))
-        .withColumns({"well_formed": extent.isNotNull(), **values})
-        .drop("_extent", "_plain")
+        rows.withColumns({"_extent": xml.extent(document), "_limits": limits})
+        .withColumns({"well_formed": extent.isNotNull(), "xpath_error": error})
+        .withColumn("_plain", F.when(F.col("well_formed") & F.isnull("xpath_error"), plain))
+        .withColumns(values)
+        .drop("_extent", "_limits", "_plain")
     )
 
 
+def _lifted(setting: str) -> Column:
+    """Lift a limit in the task's JVM unless it is set. Gives the value it had, or null."""
+
+    def system(method: str, value: Column) -> Column:
+        return F.reflect(F.lit("java.lang.System"), F.lit(method), F.lit(setting), value)
+
+    return system("setProperty", system("getProperty", F.lit(str(_NO_LIMIT)))).try_cast("int")
+
+
 def _check(spark: SparkSession, name: str, expression: str) -> None:
     # Spark takes an empty expression for null, so a space is added to have it parsed too.
     trial = F.xpath_string(F.lit("<a/>"), F.lit(f"{expression} "))

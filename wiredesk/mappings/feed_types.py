@@ -77,6 +77,11 @@ def image(**values: Column) -> Column:
     return F.struct(*(values.get(name, null()).alias(name) for name in IMAGE_FIELDS))
 
 
+def column_type(column: str) -> str:
+    """The Spark type of a story, post or entry column."""
+    return _ARRAY_TYPES.get(column, "string")
+
+
 def multi_phase_types(feed_types: FeedTypes) -> list[str]:
     """The names of the types that can read multi-phase entries."""
     return [name for name, feed_type in feed_types.items() if feed_type.entry]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from wiredesk.functions import xml
 from wiredesk.functions.text import join_lines
 from wiredesk.functions.xml_reader import First
 from wiredesk.operators.gates import content_gate
-from wiredesk.operators.joins import fetch, join_registry
+from wiredesk.operators.joins import fetch, join_registry, last_per_key
 from wiredesk.operators.registry import SINGLE
+from wiredesk.operators.state import field_writes
 from wiredesk.operators.stories import READER_SETTINGS
 
 # The values of `load_status` for a poll that could not be read.
@@ -53,7 +56,17 @@ def split_polls(polls: DataFrame, publishers: DataFrame, *, distinct: bool = Tru
     return cut.select(*poll, F.posexplode("items").alias("pos", "item_xml"))
 
 
-def index_polls(polls: DataFrame, publishers: DataFrame, how: str = "left") -> DataFrame:
+def joined_digest(items: Column) -> Column:
+    """The MD5 of an array of items, joined in their order."""
+    return F.md5(F.array_join(items, ""))
+
+
+def index_polls(
+    polls: DataFrame,
+    publishers: DataFrame,
+    how: str = "left",
+    digest: Callable[[Column], Column] = joined_digest,
+) -> DataFrame:
     """One narrow row per poll, which is all that the feed gate and the feed reports need.
 
     ``spans`` says where the items lie, in delivery order, and ``digest`` covers their text; it is
@@ -66,7 +79,6 @@ def index_polls(polls: DataFrame, publishers: DataFrame, how: str = "left") -> D
     """
     has_items = F.size("spans") > 0
     rejected = F.isnull("feed_key") | F.isnull("spans")
-    item_text = F.array_join(xml.cut_spans("document", "spans"), "")
     index = _locate_items(polls, publishers, how).select(
         "poll_id",
         "pub_key",
@@ -80,7 +92,7 @@ def index_polls(polls: DataFrame, publishers: DataFrame, how: str = "left") -> D
         .alias("load_status"),
         "spans",
         F.when(has_items, F.size("spans")).otherwise(0).alias("item_count"),
-        F.when(has_items, F.md5(item_text)).alias("digest"),
+        F.when(has_items, digest(xml.cut_spans("document", "spans"))).alias("digest"),
         F.when(rejected, F.col("body")).alias("rejected_text"),
     )
     return index.dropDuplicates(["poll_id"])
@@ -97,6 +109,12 @@ def gate_polls(index: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return gated.withColumnRenamed("old_value", "old_digest")
 
 
+def digest_writes(changed: DataFrame) -> DataFrame:
+    """State rows with the digest of each feed's last changed poll."""
+    last = last_per_key(changed.select("feed_key", "poll_id", "digest"), ["feed_key"], ["poll_id"])
+    return field_writes(last, "feed_key", {"md5": "digest"}, log="feed_polls", write_id="poll_id")
+
+
 def cut_items(polls: DataFrame, index: DataFrame) -> DataFrame:
     """``pos`` and ``item_xml`` for the polls in the table ``index``, cut without a new parse."""
     wanted = fetch(index, polls.select("poll_id", "body"), "poll_id")

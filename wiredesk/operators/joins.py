@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.operators.key_filter import sieve
+from wiredesk.operators.key_filter import sieve, sift
 from wiredesk.sources.scratch import materialize
 from wiredesk.sources.tables import table_bytes
 
@@ -50,8 +50,7 @@ def fetch(wanted: DataFrame, texts: DataFrame, *on: str) -> DataFrame:
 
 def screened_join(wanted: DataFrame, texts: DataFrame, *on: str) -> DataFrame:
     """Inner join of a narrow table with ``texts``, of which little more is shuffled than wanted."""
-    likely, _ = sieve(texts, on, wanted)
-    return join_text(wanted, likely, on)
+    return join_text(wanted, sift(texts, on, wanted), on)
 
 
 def attach(texts: DataFrame, extras: DataFrame, *on: str) -> DataFrame:
@@ -74,12 +73,21 @@ def join_registry(
     return join_text(settings, documents.drop(key), [id_column])
 
 
-def prefilter(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+def prefilter(
+    table: DataFrame, column: str, wanted: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """The rows of a table whose ``column`` is among the ``wanted`` values.
 
     This spares a small batch from shuffling all of history.
+
+    Args:
+        buckets: how many the table has, if it is bucketed by ``column``. The values then go to
+            their buckets, and the table is not shuffled however many they are.
     """
     values = wanted.toDF(column)
+    if buckets:
+        placed = values if _is_small(values) else values.distinct().repartition(buckets, column)
+        return table.join(placed, column, "left_semi")
     if not _is_small(values):
         # Written first, as Spark must know that the values are few before it starts a shuffle.
         values = materialize(values.distinct())

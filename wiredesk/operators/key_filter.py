@@ -9,16 +9,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.sources.scratch import materialize
+
 _WORDS = [f"word_{number}" for number in range(8)]
 _KEYS_PER_BLOCK = 26
 _MIN_BLOCKS = 64
+_PLACE = ("_file", "_file_slice")
 
-# A filter of this many keys takes about 70 MB as a broadcast table.
-MAX_SIEVE_KEYS = 20_000_000
+# The most keys in one broadcast filter. By default, that is a table of about 70 MB.
+FILTER_KEYS_SETTING = "spark.wiredesk.maxFilterKeys"
+DEFAULT_FILTER_KEYS = 20_000_000
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -35,20 +41,75 @@ def screen(rows: DataFrame, key: str, key_filter: DataFrame) -> DataFrame:
     return _test(rows, F.col(key), key_filter, block_count)
 
 
+def sift(rows: DataFrame, on: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that may match a row of the table ``wanted``, found without shuffling them."""
+    return _screened(rows, on, wanted, F.col("maybe_known")).drop("maybe_known")
+
+
 def sieve(rows: DataFrame, on: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` without a shuffle: those that may match a row of ``wanted``, and the others.
+    """Split ``rows`` into those that ``sift`` keeps and the others."""
+    tested = _screened(rows, on, wanted, F.lit(True))
+    likely, others = tested.where("maybe_known"), tested.where("NOT maybe_known")
+    return likely.drop("maybe_known"), others.drop("maybe_known")
 
-    The filter is broadcast, so it is built only for up to ``MAX_SIEVE_KEYS`` rows of ``wanted``,
-    which should be a table. With more, all rows may match.
+
+def _screened(rows: DataFrame, on: Sequence[str], wanted: DataFrame, keep: Column) -> DataFrame:
+    """Add ``maybe_known`` by broadcast filters, of which none holds more than the set limit.
+
+    More keys than that are first traced to the files that hold them. Each group of files is then
+    read on its own, with a filter of just its keys, and what is kept is written to a table. So one
+    filter is in use at a time, and nothing but keys is shuffled.
     """
-    key_count = wanted.count()
-    if key_count > MAX_SIEVE_KEYS:
-        return rows, rows.limit(0)
+    limit = int(rows.sparkSession.conf.get(FILTER_KEYS_SETTING, str(DEFAULT_FILTER_KEYS)))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on))
-    block_count = _blocks_for(key_count)
-    tested = _test(rows, key, F.broadcast(_build_blocks(wanted, key, block_count)), block_count)
-    likely, others = tested.where("maybe_known"), tested.where("NOT maybe_known")
-    return likely.drop("maybe_known"), others.drop("maybe_known")
+    hashes = wanted.select(key.alias("_key"))
+    key_count = wanted.count()
+    block_count = _blocks_for(min(key_count, limit))
+
+    def tested(some_rows: DataFrame, their_hashes: DataFrame) -> DataFrame:
+        blocks = F.broadcast(_build_blocks(their_hashes, F.col("_key"), block_count))
+        return _test(some_rows, key, blocks, block_count).where(keep)
+
+    if key_count <= limit:
+        return tested(rows, hashes)
+    placed = _with_places(rows, limit)
+    places = placed.select(*_PLACE, key.alias("_key")).distinct()
+    traced = materialize(places.join(hashes.distinct(), "_key", "left_semi").orderBy(*_PLACE))
+    parts = (
+        materialize(tested(placed.where(in_group).drop(*_PLACE), traced.where(in_group)))
+        for in_group in _file_groups(traced, limit)
+    )
+    return reduce(lambda first, second: first.unionByName(second), parts)
+
+
+def _with_places(rows: DataFrame, slice_rows: int) -> DataFrame:
+    """Add each row's Parquet file and its slice of that file. Rows without one are written."""
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        rows = materialize(rows)
+    # An outer join may have added rows that come from no file.
+    file = F.coalesce("_metadata.file_path", F.lit(""))
+    place = file, F.floor(F.zeroifnull("_metadata.row_index") / slice_rows)
+    return rows.withColumns(dict(zip(_PLACE, place)))
+
+
+def _file_groups(traced: DataFrame, limit: int) -> list[Column]:
+    """Conditions that cut all places, in their order, into ranges of at most ``limit`` keys.
+
+    A number per slice is collected, which is about as long as Spark's own list of the files.
+    """
+    file, number = map(F.col, _PLACE)
+    starts, ends, room = [F.lit(True)], [], limit
+    for path, first, keys in sorted(traced.groupBy(*_PLACE).count().collect()):
+        if keys > room:
+            # The file is also compared on its own, which lets Spark leave other files unopened.
+            starts.append((file >= path) & ((file > path) | (number >= first)))
+            within_file = (file <= path) & ((file < path) | (number < first))
+            ends.append(within_file if first else file < path)
+            room = limit
+        room -= keys
+    return [start & end for start, end in zip(starts, [*ends, F.lit(True)])]
 
 
 def _blocks_for(key_count: int) -> int:

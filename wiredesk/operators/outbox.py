@@ -14,6 +14,8 @@ from wiredesk.operators.state import State
 # Stands for the id of a post that is planned but not yet accepted. The sender fills it in from
 # the reply to the `post` request with the same delivered_key.
 POST_ID_PLACEHOLDER = "{post_id}"
+# Likewise for the id of an image, from the reply to its upload.
+MEDIA_ID_PLACEHOLDER = "{media_id}"
 
 # What may have caused a request. A row has all of these, and those of other causes are null.
 _ORIGIN_COLUMNS = {"poll_id": "long", "pos": "int", "arrival_id": "long", "request_id": "long"}
@@ -25,6 +27,8 @@ _OPTIONAL_COLUMNS = {
     "check_field": "string",
     "check_value": "string",
     "try_no": "int",
+    "step_no": "int",
+    "needs_step": "int",
 }
 
 _ADDRESS_COLUMNS = ("delivered_key", "content_key", "feed_key")
@@ -83,6 +87,7 @@ def as_requests(
     endpoint: ColumnOrName,
     payload: ColumnOrName,
     seq: ColumnOrName | None = None,
+    request_key: str | None = None,
     **optional: ColumnOrName,
 ) -> DataFrame:
     """Lay rows out as requests. ``request_key`` identifies one and can serve as idempotency key.
@@ -91,6 +96,7 @@ def as_requests(
         rows: must hold ``sub_key``, ``delivered_key``, ``content_key`` and ``feed_key``.
         origin: what caused the request: ``poll_id`` and ``pos``, ``arrival_id`` or ``request_id``.
         seq: tells apart the requests of one kind for one origin and subscription; 0 by default.
+        request_key: the column of a key to use instead of one that is made from the origin.
         optional: ``detail``, a short text that says what the request is about; ``tags``;
             ``post_id``; ``check_field`` and ``check_value``, to record once a post is accepted;
             ``try_no``, which of the posts of a story to a site this is or follows.
@@ -98,10 +104,11 @@ def as_requests(
     if unknown := {*origin, *optional} - {*_ORIGIN_COLUMNS, *_OPTIONAL_COLUMNS}:
         raise TypeError(f"unknown outbox columns: {sorted(unknown)}")
     seq = F.lit(0) if seq is None else seq
+    identity = F.concat_ws("|", F.lit(origin[0]), *origin, "sub_key", kind, seq)
     values = {
         **{name: null(type_) for name, type_ in (_ORIGIN_COLUMNS | _OPTIONAL_COLUMNS).items()},
         **{name: name for name in (*origin, "sub_key", *_ADDRESS_COLUMNS)},
         **{"kind": kind, "seq": seq, "endpoint": endpoint, "payload": payload, **optional},
-        "request_key": F.md5(F.concat_ws("|", F.lit(origin[0]), *origin, "sub_key", kind, seq)),
+        "request_key": request_key or F.md5(identity),
     }
     return rows.select(*(as_column(values[name]).alias(name) for name in OUTBOX_COLUMNS))

@@ -27,6 +27,11 @@ def is_accepted() -> Column:
     return F.col("outcome").isin(OK, RETRIED)
 
 
+def is_refused() -> Column:
+    """Whether a request's ``outcome`` is that all of its attempts failed."""
+    return F.col("outcome") == FATAL
+
+
 def counted_replies(replies: DataFrame) -> DataFrame:
     """First attempts and retries, with the body of good ones reduced to its ``reply_id``."""
     return (
@@ -70,24 +75,35 @@ def judge_attempts(summaries: DataFrame) -> DataFrame:
     ).drop("good_attempt", "last_attempt", "first_code", "retry_code")
 
 
-def request_outcomes(requests: DataFrame, replies: DataFrame, on: str = "request_id") -> DataFrame:
-    """Each distinct request with its outcome.
+def explained_replies(replies: DataFrame) -> DataFrame:
+    """``counted_replies``, with the body of bad ones reduced to the site's ``reason``."""
+    return counted_replies(replies.withColumn("reason", F.when(~is_good_reply(), _site_reason())))
+
+
+def with_outcomes(requests: DataFrame, explained: DataFrame, on: str) -> DataFrame:
+    """Judge each request by its ``explained_replies``, which also have a time ``refused_at``.
 
-    An accepted one has ``reply_id`` and ``reply_location``, and a fatal one the site's ``reason``.
+    An accepted one gets ``reply_id`` and ``reply_location``. A fatal one gets ``reason`` and
+    ``refused_at`` from its deciding reply.
     """
-    summaries = (
-        counted_replies(replies.withColumn("reason", F.when(~is_good_reply(), _site_reason())))
-        .groupBy(on)
-        .agg(*attempt_summary(), F.max_by("reason", "attempt").alias("reason"))
+    of_refusal = ("reason", "refused_at")
+    last = (F.max_by(name, "attempt").alias(name) for name in of_refusal)
+    summaries = explained.groupBy(on).agg(*attempt_summary(), *last)
+    return judge_attempts(requests.join(summaries, on, "left")).withColumns(
+        {name: F.when(is_refused(), F.col(name)) for name in of_refusal}
     )
-    judged = judge_attempts(requests.dropDuplicates([on]).join(summaries, on, "left"))
-    return judged.withColumn("reason", F.when(F.col("outcome") == FATAL, F.col("reason")))
+
+
+def request_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """``with_outcomes`` for each distinct request of a log."""
+    explained = explained_replies(replies.withColumnRenamed("replied_at", "refused_at"))
+    return with_outcomes(requests.dropDuplicates(["request_id"]), explained, "request_id")
 
 
 def unrecorded(outcomes: DataFrame, id_column: str = "request_id") -> DataFrame:
     """Error rows for requests that were refused for good, or lack the id to record them under."""
     needs_id = F.col("kind").isin(*POST_KINDS, "media")
-    problem = F.when(F.col("outcome") == FATAL, "refused").when(
+    problem = F.when(is_refused(), "refused").when(
         is_accepted() & needs_id & F.isnull("reply_id"), "accepted_without_id"
     )
     ids = [id_column, "kind", "sub_key", "delivered_key", "http_code"]
@@ -104,10 +120,12 @@ def first_attempts(requests: DataFrame, replies: DataFrame) -> DataFrame:
     return sent.dropDuplicates(once).join(answered.dropDuplicates(once), once)
 
 
-def with_site(requests: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Add the ``site_name`` of each request's subscription, or ``unknown``."""
+def with_site(
+    requests: DataFrame, subscribers: DataFrame, default: str | None = "unknown"
+) -> DataFrame:
+    """Add the ``site_name`` of each request's subscription, or else the default."""
     named = requests.join(subscribers.select("sub_key", "site_name"), "sub_key", "left")
-    return named.fillna("unknown", ["site_name"])
+    return named.fillna(default, ["site_name"]) if default else named
 
 
 def accepted(outcomes: DataFrame, *kinds: str) -> DataFrame:

@@ -7,7 +7,7 @@ the log whose row ``write_id`` caused the write. The latest version of a field c
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,14 @@ from wiredesk.functions.columns import ColumnOrName, as_column, or_empty
 from wiredesk.functions.text import to_int
 from wiredesk.operators.gates import content_status
 from wiredesk.operators.joins import last_per_key, lookup, prefilter
+from wiredesk.sources.store import SPACE
 
 FIELD_KEY = ("state_key", "field_name")
 STATE_COLUMNS = (*FIELD_KEY, "field_value", "written_by", "write_id")
 
+# The saved state has a partition for each of these key spaces, and one for all other keys.
+_KEY_SPACES = ("feeds", "content", "delivered")
+
 # How the keys in each of these columns start. Testing for that lets a scan skip the other keys.
 _KEY_PREFIXES = {
     "feed_key": "feeds:",
@@ -36,11 +40,13 @@ _KEY_PREFIXES = {
 class State:
     """All versions of the state's fields, of which the highest ``version`` column wins.
 
-    Readers narrow the versions down first, so only the keys and fields they need are shuffled.
+    Readers narrow the versions down first, so only the keys and fields they need are shuffled. A
+    state that lies in ``buckets`` by key is narrowed down and resolved without any shuffle.
     """
 
     versions: DataFrame
     version: str
+    buckets: int | None = None
 
     @classmethod
     def from_journal(cls, writes: DataFrame) -> State:
@@ -56,11 +62,15 @@ class State:
 
     def where(self, condition: Column) -> State:
         """The versions that meet a condition."""
-        return State(self.versions.where(condition), self.version)
+        return replace(self, versions=self.versions.where(condition))
 
     def under(self, prefix: str) -> State:
-        """The keys that start with ``prefix``."""
-        return self.where(F.col("state_key").startswith(prefix))
+        """The keys that start with ``prefix``. The partitions of other key spaces are not read."""
+        starts_so = F.col("state_key").startswith(prefix)
+        space, colon, _ = prefix.partition(":")
+        if colon and space in _KEY_SPACES and SPACE in self.versions.columns:
+            starts_so &= F.col(SPACE) == space
+        return self.where(starts_so)
 
     def delivery_records(self) -> State:
         """The keys of delivered stories, without their categories and images."""
@@ -68,7 +78,8 @@ class State:
 
     def for_keys(self, rows: DataFrame, key: str) -> State:
         """At least the keys in column ``key`` of ``rows``; of a large state, no others."""
-        return State(prefilter(self.versions, "state_key", rows.select(key)), self.version)
+        versions = prefilter(self.versions, "state_key", rows.select(key), self.buckets)
+        return replace(self, versions=versions)
 
     def fields(self) -> DataFrame:
         """One row per field that exists."""
@@ -99,6 +110,12 @@ class State:
         return self.fields().groupBy("state_key").agg(*values)
 
 
+def stored_space() -> Column:
+    """The partition in which a ``state_key`` is saved."""
+    space = keys.key_space("state_key")
+    return F.when(space.isin(*_KEY_SPACES), space).otherwise("other")
+
+
 def stored_for(state: State | None, rows: DataFrame, key: str, **columns: str) -> DataFrame | None:
     """``State.records`` for at least the keys in column ``key``; None without a state."""
     if state is None:

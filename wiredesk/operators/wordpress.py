@@ -27,6 +27,12 @@ STORY_MEMBERS = {
 # The meta keys by which a post can be traced back, and the column of each value.
 META_KEYS = {"feedKey": "feed_key", "deliveredStoryKey": "delivered_key"}
 
+# An image is uploaded, then made the featured one, then described.
+IMAGE_KINDS = ("media", "featured", "media_meta")
+UPLOAD_SCHEMA = """struct<
+    post_id: string, postlocation: string, guid: string, name: string, source: string,
+    mimetype: string, caption: string, featured: string, author: string, date: string>"""
+
 
 def first_requests(
     pairs: DataFrame,
@@ -46,13 +52,24 @@ def first_requests(
 
 
 def post_requests(
-    pairs: DataFrame, posts: DataFrame, taxonomy: DataFrame, order: Sequence[str]
+    pairs: DataFrame,
+    posts: DataFrame,
+    taxonomy: DataFrame,
+    order: Sequence[str],
+    text_key: Sequence[str] | None = None,
+    **optional: str,
 ) -> DataFrame:
-    """Create each pair's post, complete with author, category and tags."""
+    """Create each pair's post, complete with author, category and tags.
+
+    Args:
+        text_key: the columns by which a pair finds its row of ``posts``; by default ``order``.
+        optional: the columns of ``pairs`` that fill further columns of the outbox.
+    """
+    text_key = text_key or order
     tagged = with_tag_ids(
         pairs,
         taxonomy,
-        *order,
+        *dict.fromkeys([*order, *text_key, *optional.values()]),
         *("sub_key", "delivered_key", "content_key", "feed_key", "check_field", "check_value"),
         *("api_url", "userid", "catid"),
     )
@@ -63,7 +80,7 @@ def post_requests(
         tags="tags",
     )
     return as_requests(
-        _with_encoded_text(tagged, _stories_of(pairs, posts, order), order),
+        _with_encoded_text(tagged, _stories_of(pairs, posts, text_key), text_key),
         order,
         kind=F.lit("post"),
         endpoint=posts_endpoint(),
@@ -72,6 +89,7 @@ def post_requests(
         tags="tags",
         check_field="check_field",
         check_value="check_value",
+        **optional,
     )
 
 
@@ -93,29 +111,39 @@ def update_requests(pairs: DataFrame, posts: DataFrame, order: Sequence[str]) ->
 def media_requests(uploads: DataFrame, order: Sequence[str]) -> DataFrame:
     """Upload each of ``images_to_upload``. The sender fetches the image from ``source``."""
     post_id = F.lit(POST_ID_PLACEHOLDER)
-    payload = json_object(
-        post_id=post_id,
-        postlocation=post_address(post_id),
-        guid="image_guid",
-        name="upload_name",
-        source="source_url",
-        mimetype="mimetype",
-        caption="caption",
-        featured=F.col("featured").cast("string"),
-        author="userid",
-        date="post_date",
-    )
     return as_requests(
         uploads,
         order,
         kind=F.lit("media"),
         seq="image_no",
         endpoint=media_endpoint(),
-        payload=payload,
+        payload=json_object(**upload_members(post_id, post_address(post_id))),
         detail="source_url",
     )
 
 
+def upload_members(post_id: Column, location: Column) -> dict[str, Column]:
+    """The JSON members of the upload of one of ``images_to_upload``, as in ``UPLOAD_SCHEMA``."""
+    return {
+        "post_id": post_id,
+        "postlocation": location,
+        "guid": F.col("image_guid"),
+        "name": F.col("upload_name"),
+        "source": F.col("source_url"),
+        "mimetype": F.col("mimetype"),
+        "caption": F.col("caption"),
+        "featured": F.col("featured").cast("string"),
+        "author": F.col("userid"),
+        "date": F.col("post_date"),
+    }
+
+
+def image_kinds(image_no: Column) -> Column:
+    """The requests for one image, in the order of ``IMAGE_KINDS``. Only the first is featured."""
+    kinds = F.lit(list(IMAGE_KINDS))
+    return F.when(image_no == 0, kinds).otherwise(F.array_remove(kinds, "featured"))
+
+
 def meta_requests(pairs: DataFrame, order: Sequence[str]) -> DataFrame:
     """Label each pair's new post with the ``META_KEYS``."""
     return as_requests(

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from wiredesk.functions import keys
 from wiredesk.functions.text import equals_ignoring_case
 from wiredesk.mappings import BUILT_IN, FeedTypes
-from wiredesk.operators import delivery, fanout, registry, stories
+from wiredesk.operators import delivery, fanout, registry, send_order, stories
 from wiredesk.operators.entries import ITEM_ORDER
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import ERROR, NEW
-from wiredesk.operators.joins import last_per_key, union_all
+from wiredesk.operators.joins import last_per_key, prefilter, union_all
 from wiredesk.operators.outbox import Deliveries, SubscriberTypes
 from wiredesk.operators.state import State
 from wiredesk.operators.wordpress import WORDPRESS
@@ -29,7 +29,7 @@ from wiredesk.plans import tables
 from wiredesk.plans.arrivals import ARRIVAL_ORDER, Arrivals
 from wiredesk.plans.ingest import STORY_FIELDS, Ingest
 from wiredesk.sources.scratch import materialize, scratch_scope
-from wiredesk.sources.store import Store, Table
+from wiredesk.sources.store import BATCH, Store, Table
 from wiredesk.sources.tables import Inputs
 
 SUBSCRIBER_TYPES: SubscriberTypes = MappingProxyType({"WordPress": WORDPRESS})
@@ -39,6 +39,13 @@ CHECK_FIELDS = ("content_md5", "sequence_text")
 POST_FIELDS = (*CHECK_FIELDS, "subjects", "post_date", "post_title", "content", "excerpt", "images")
 DELIVERED_FIELDS = tuple(dict.fromkeys(STORY_FIELDS + POST_FIELDS))
 
+NUMBERED_STEPS = Table(
+    "numbered_steps",
+    keys=("delivered_key",),
+    columns="delivered_key string, steps int, post_step int",
+    bucketed=True,
+)
+
 
 def subscription_routes(
     inputs: Inputs, subscriber_types: SubscriberTypes = SUBSCRIBER_TYPES
@@ -186,6 +193,8 @@ class FeedDelivery:
     Attributes:
         pattern: a glob over publisher keys that picks the feeds to run.
         repost: also update the posts whose story has changed, once their id is recorded.
+        in_send_order: also plan the requests that feature and describe each image, and write each
+            delivery's requests to one file of the batch, numbered in the order of sending.
     """
 
     inputs: Inputs
@@ -194,6 +203,7 @@ class FeedDelivery:
     feed_types: FeedTypes = field(default_factory=lambda: BUILT_IN)
     subscriber_types: SubscriberTypes = field(default_factory=lambda: SUBSCRIBER_TYPES)
     repost: bool = False
+    in_send_order: bool = False
 
     def run(self, polls: DataFrame | None = None, *, check_registries: bool = True) -> None:
         """Commit one batch for the polls that no earlier batch has taken, if there are any.
@@ -220,8 +230,20 @@ class FeedDelivery:
             )
             faults = [registry.rejected(scanned), fanout.invalid_routes(planned.routes)]
             batch[tables.ERRORS] = union_all([batch[tables.ERRORS], *faults])
+        if self.in_send_order:
+            batch |= self._ordered(batch[tables.OUTBOX], planned.decisions)
         return batch
 
+    def _ordered(self, requests: DataFrame, pairs: DataFrame) -> dict[Table, DataFrame]:
+        """A delivery's steps are numbered on from those of earlier batches."""
+        earlier, key = None, "delivered_key"
+        if self.store.has(NUMBERED_STEPS):
+            saved = self.store.versions(NUMBERED_STEPS)
+            wanted = prefilter(saved, key, pairs.select(key), self.store.buckets)
+            earlier = last_per_key(wanted, [key], [BATCH]).drop(BATCH)
+        steps = send_order.number_steps(send_order.with_image_followups(requests), earlier)
+        return {tables.OUTBOX: steps, NUMBERED_STEPS: send_order.steps_so_far(steps, earlier)}
+
 
 def delivery_batch(ingest: Ingest, planned: Delivery) -> dict[Table, DataFrame]:
     """All that is to be committed for one batch of polls and the delivery of its stories."""

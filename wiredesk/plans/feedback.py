@@ -46,6 +46,36 @@ def record_images(inputs: Inputs, store: Store) -> DataFrame:
     return records
 
 
+def log_refusals(inputs: Inputs, store: Store) -> None:
+    """Append each request that a site refused for good to the daily refusal log, once.
+
+    The kinds of which nothing is recorded, such as meta keys and categories, also get their row in
+    the error table here. Posts and uploads get theirs when they are recorded.
+    """
+    with scratch_scope(inputs.spark):
+        refused = materialize(outcomes_of(inputs).where(replies.is_refused()).drop("payload"))
+        unlogged = tables.LOGGED_REFUSALS.untaken(store, refused)
+        if unlogged is None:
+            return
+        entries = replies.with_site(unlogged, inputs.subscribers, default=None)
+        unreported = unlogged.where(~F.col("kind").isin(*replies.POST_KINDS, "media"))
+        store.commit(
+            {
+                tables.REFUSAL_LOG: entries.withColumn("log_date", F.to_date("refused_at")),
+                tables.ERRORS: replies.unrecorded(unreported),
+                **tables.LOGGED_REFUSALS.entry(unlogged),
+            }
+        )
+
+
+def record_replies(inputs: Inputs, store: Store) -> None:
+    """Record what the sites accepted, plan what follows from it, and log what they refused."""
+    record_posts(inputs, store)
+    record_images(inputs, store)
+    plan_media_followups(inputs, store)
+    log_refusals(inputs, store)
+
+
 def plan_media_followups(inputs: Inputs, store: Store) -> DataFrame:
     """The unsent requests that describe and feature accepted images, each planned once."""
     due = followups.media_followups(outcomes_of(inputs, "media"))

@@ -20,7 +20,7 @@ from wiredesk.operators.entries import ITEM_ORDER
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import passed
 from wiredesk.operators.joins import fetch, last_per_key, union_all
-from wiredesk.operators.state import FIELD_KEY, State, field_writes, stored_for
+from wiredesk.operators.state import FIELD_KEY, State, stored_for
 from wiredesk.plans import tables
 from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store
@@ -88,9 +88,13 @@ class Ingest:
 
     @cached_property
     def items(self) -> DataFrame:
-        """``changed_items``, each read as what it is: a story, or an entry that links to one."""
+        """The ``changed_items``, as ``read_items`` gives them."""
+        return self.read_items(self.changed_items)
+
+    def read_items(self, items: DataFrame) -> DataFrame:
+        """A table of items, each read as what it is: a story, or an entry that links to one."""
         is_story = F.col("route") == registry.SINGLE
-        texts = entries.read_entries(self.changed_items, ["title"], self.feed_types).withColumns(
+        texts = entries.read_entries(items, ["title"], self.feed_types).withColumns(
             {
                 "story_text": F.when(is_story, stories.restore_root("item_xml")),
                 "item_xml": F.when(~is_story & ~F.col("is_entry"), F.col("item_xml")),
@@ -177,11 +181,7 @@ class Ingest:
 
     def feed_writes(self) -> DataFrame:
         """State rows with each changed feed's last digest."""
-        changed = self.changed_polls.select("feed_key", "poll_id", "digest")
-        last = last_per_key(changed, ["feed_key"], ["poll_id"])
-        return field_writes(
-            last, "feed_key", {"md5": "digest"}, log="feed_polls", write_id="poll_id"
-        )
+        return feeds.digest_writes(self.changed_polls)
 
     def state_writes(self) -> DataFrame:
         """State rows for all three gates."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wiredesk.operators.state import FIELD_KEY, State, unapplied_writes
+from wiredesk.operators.state import FIELD_KEY, State, stored_space, unapplied_writes
 from wiredesk.sources.ledger import Ledger
 from wiredesk.sources.scratch import scratch_scope
 from wiredesk.sources.store import BATCH, Store, Table
@@ -13,17 +13,39 @@ ITEMS = Table("items")
 STORIES = Table("stories")
 POSTS = Table("posts")
 LOADS = Table("loads")
-OUTBOX = Table("outbox")
+OUTBOX = Table("outbox", clustered=True)
 ERRORS = Table("errors")
 UNROUTED = Table("unrouted")
-ERROR_LOG = Table("error_log")
-STATE = Table("fields", keys=FIELD_KEY)
+ERROR_LOG = Table(
+    "error_log",
+    columns="failure_id bigint, error_key string, log_date date, log_text string",
+    daily=True,
+)
+REFUSAL_LOG = Table(
+    "refusal_log",
+    columns="""
+        request_id bigint, log_date date, refused_at timestamp_ntz, kind string, site_name string,
+        endpoint string, delivered_key string, content_key string, feed_key string, http_code int,
+        reason string""",
+    daily=True,
+)
+STATE = Table(
+    "fields",
+    keys=FIELD_KEY,
+    columns="""
+        state_key string, field_name string, field_value string, written_by string,
+        write_id bigint""",
+    bucketed=True,
+    space=stored_space,
+)
 
 _TAKEN_POLLS = Ledger("taken_polls", "poll_id", holds_xml=True)
 GATED_POLLS = _TAKEN_POLLS.by("feed_gate")
 SPLIT_POLLS = _TAKEN_POLLS.by("item_ingest")
+DOWNLOADED_POLLS = _TAKEN_POLLS.by("download_ingest")
 INGESTED_POLLS = _TAKEN_POLLS.by("story_ingest")
 DELIVERED_POLLS = _TAKEN_POLLS.by("delivery")
+LOOPED_POLLS = _TAKEN_POLLS.by("retry_loop")
 _TAKEN_STORIES = Ledger("taken_stories", "arrival_id", holds_xml=True)
 PAIRED_STORIES = _TAKEN_STORIES.by("fan_out")
 DELIVERED_STORIES = _TAKEN_STORIES.by("delivery")
@@ -33,11 +55,13 @@ APPLIED_FAILURES = Ledger("applied_failures", "failure_id")
 REQUEUED_FAILURES = Ledger("requeued_failures", "failure_id")
 REQUEUED_POSTS = Ledger("requeued_posts", "request_id")
 FOLLOWED_UPLOADS = Ledger("followed_uploads", "request_id")
+LOGGED_REFUSALS = Ledger("logged_refusals", "request_id")
+RESENT_REQUESTS = Ledger("resent_requests", "request_id")
 
 
 def saved_state(store: Store) -> State | None:
     """The state as of the store's latest batch; None if nothing was saved yet."""
-    return State(store.versions(STATE), BATCH) if store.has(STATE) else None
+    return State(store.versions(STATE), BATCH, store.buckets) if store.has(STATE) else None
 
 
 def required_state(store: Store) -> State:

@@ -25,12 +25,13 @@ from wiredesk.plans.delivery import (
     run_story_delivery,
     subscription_routes,
 )
-from wiredesk.plans.retry import RetryLoop, logged_answers
+from wiredesk.plans.retry import RetryLoop
 from wiredesk.sources.scratch import materialize
 from wiredesk.sources.store import BATCH, Store
-from wiredesk.sources.tables import Inputs, id_ranges
+from wiredesk.sources.tables import Inputs, id_ranges, spread
 
 REQUEST_SUMMARY = ("sub_key", "kind", "seq", "delivered_key", "detail", "tags")
+CYCLES = 3
 
 
 def feed_delivery_run(
@@ -73,27 +74,43 @@ def delivery_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read(tables.OUTBOX).select("arrival_id", *REQUEST_SUMMARY, "post_id")
 
 
+def outbox_send_order(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The whole job's outbox, with each delivery's requests in one file and in sending order.
+
+    ``needs_step`` is the ``step_no`` of the request whose reply holds the id that a request needs.
+    """
+    store = Store.at(spark, output_dir)
+    FeedDelivery(Inputs(spark, data_dir), store, pattern="*", in_send_order=True).run()
+    return store.read(tables.OUTBOX).select(
+        "delivered_key", "step_no", *ITEM_ORDER, "sub_key", "kind", "seq", "needs_step"
+    )
+
+
 def delivery_retry_loop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cycles: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cycles: int = CYCLES
 ) -> DataFrame:
-    """Deliver all polls against the sites' logged answers; one row per post that is sent.
+    """Deliver all polls against the sites' logged answers; one row per try of a post.
 
-    A refused post is sent again, with the next ``try_no``, until it is accepted or unanswered.
+    After a refusal, the next try is the story as the first later poll carries it, from any feed.
+    Tries end with an acceptance, with a missing answer, or when no poll has the story any more.
 
     Args:
-        cycles: in how many batches the polls are taken. A later batch brings a refused story again
-            in its current version; what none brings is sent again as it was.
+        cycles: in how many batches the polls are taken, which does not change the result.
     """
     posts = _replay(spark, data_dir, output_dir, cycles).posts()
-    reply = ("outcome", "http_code", "post_id", "reply_location", "reason")
-    return posts.select("delivered_key", "try_no", *ITEM_ORDER, "sub_key", *reply)
+    reply = ("outcome", "post_id", F.col("postlocation").alias("reply_location"), "reason")
+    return posts.select("delivered_key", "try_no", *ITEM_ORDER, "sub_key", "title", *reply)
 
 
-def post_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def post_completion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cycles: int = CYCLES
+) -> DataFrame:
     """The uploads, descriptions and meta keys of the retry loop's accepted posts, sent or not."""
-    followups = _replay(spark, data_dir, output_dir, cycles=1).followups()
+    steps = _replay(spark, data_dir, output_dir, cycles).followups().where("kind != 'category'")
     result = ("post_id", "endpoint", "outcome", "media_id", "reason")
-    return followups.select("delivered_key", "try_no", "kind", "seq", *result)
+    return steps.select("delivered_key", "try_no", "kind", "seq", *result)
 
 
 def story_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -224,9 +241,10 @@ def media_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def _replay(spark: SparkSession, data_dir: str, output_dir: str | None, cycles: int) -> RetryLoop:
     """The log answers a follow-up once per try of its post, so a refused one is not repeated."""
-    inputs, store = Inputs(spark, data_dir), Store.at(spark, output_dir)
-    loop = RetryLoop(inputs, store, logged_answers(inputs.site_answers), repeat_followups=False)
-    loop.run(id_ranges(inputs.feed_polls, "poll_id", cycles))
+    inputs = Inputs(spark, data_dir)
+    loop = RetryLoop(inputs, Store.at(spark, output_dir))
+    answers = spread(inputs.site_answers, "delivered_key")
+    loop.run(id_ranges(inputs.feed_polls, "poll_id", cycles), answers)
     return loop
 
 

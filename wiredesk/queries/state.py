@@ -13,7 +13,7 @@ from wiredesk.plans import feedback, tables
 from wiredesk.plans.arrivals import ARRIVAL_ORDER, Arrivals
 from wiredesk.plans.repair import repair_deliveries
 from wiredesk.sources.scratch import materialize
-from wiredesk.sources.store import BATCH, Store, Table
+from wiredesk.sources.store import Store, Table
 from wiredesk.sources.tables import Inputs, id_ranges
 
 KEY_FILTER = Table("key_filter")
@@ -71,10 +71,10 @@ def known_key_filter(
 
 
 def error_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the failures that are not logged yet to the error log, and return the log."""
+    """Append the failures that are not logged yet to the daily error log, and return it."""
     store = Store.at(spark, output_dir)
     feedback.log_failures(Inputs(spark, data_dir).failures, store)
-    return store.read(tables.ERROR_LOG).drop(BATCH)
+    return store.read(tables.ERROR_LOG).select("failure_id", "error_key", "log_date", "log_text")
 
 
 def failure_recovery(

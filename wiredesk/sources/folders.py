@@ -16,6 +16,17 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
+    def partitions(self, column: str) -> dict[str, Folder]:
+        """The subfolders ``<column>=<value>``, by their value."""
+        prefix = f"{column}="
+        return {n.removeprefix(prefix): self / n for n in self.names() if n.startswith(prefix)}
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         file_system, path = self._resolve()
@@ -40,7 +51,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        return file_system.makeQualified(path).toString()
+        return (self / name).uri
 
     def rename_to(self, target: Folder) -> None:
         """Move the folder to a place that must not exist yet."""

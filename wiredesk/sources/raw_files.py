@@ -1,30 +1,97 @@
-"""Polls from a downloader that saves each feed document as a file of its own."""
+"""Polls from a downloader that saves each feed document as a file of its own.
+
+A file is ``pub_key=<percent-encoded key>/<poll_id>.xml``, at any depth under its landing folder,
+and must appear there whole, by a rename. A key that is too long for one folder's name may be cut
+into several. A file whose name is no number fails the read, as it would have no place in the order.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from wiredesk.functions.columns import ColumnOrName
+
+# A larger file is read in parts, by several tasks.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 
 def read_poll_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files ``<folder>/pub_key=<percent-encoded key>/<poll_id>.xml`` as rows of ``feed_polls``.
+    """All files, each whole, as rows of ``feed_polls``.
+
+    ``fetched_at`` is the file's modification time in UTC, and null for an empty file.
+    """
+    files = _scan(spark.read, folder).select(*_file_columns(), _body())
+    polls = files.unionByName(empty_files(spark, folder), allowMissingColumns=True)
+    return polls.select("poll_id", "pub_key", "fetched_at", "body")
+
+
+def read_downloads(
+    reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The files that have any bytes, as ``feed_polls`` with ``path`` and ``size``.
+
+    A file of over ``whole_bytes`` is not opened, and has a null ``body``.
+    """
+    files, fits = _scan(reader, folder), F.col("length") <= whole_bytes
+    whole = files.where(fits).select(*_file_columns(), _body())
+    return whole.unionByName(files.where(~fits).select(*_file_columns()), allowMissingColumns=True)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files without bytes, which Spark lists but gives no rows for. No file is opened."""
+    files = _scan(spark.read, folder)
+    addresses = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    listed = addresses.select(_unescaped("uri").alias("path")).select(_poll_id(), _pub_key())
+    empty = listed.join(files.select(_poll_id()), "poll_id", "left_anti")
+    return empty.withColumns({"size": F.lit(0).cast("long"), "body": F.lit("")})
+
+
+def read_markup(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Files of any size, as the ``piece`` of bytes before, between and after their ``<`` signs.
 
-    ``fetched_at`` is the file's modification time in UTC. Spark skips files without any bytes. A
-    file whose name is not a number fails the read, as its poll would have no place in the order.
+    Spark shares each file out by byte ranges. A range begins at ``start``, and its pieces follow
+    each other in one task. The reader drops a byte order mark, and an empty last piece.
     """
-    files = (
-        spark.read.schema("value string, pub_key string")
-        .option("basePath", folder)
-        .text(folder, wholetext=True, pathGlobFilter="*.xml")
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(literal_paths, lineSep="<").select(
+        F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("poll_id"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").cast("binary").alias("piece"),
     )
-    name = F.col("_metadata.file_name")
-    poll_id = F.regexp_extract(name, r"\A([0-9]+)\.xml\z", 1).try_cast("long")
-    misnamed = F.raise_error(F.concat(F.lit("no poll id in "), name))
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    at_any_depth = reader.options(pathGlobFilter="*.xml", recursiveFileLookup=True)
+    return at_any_depth.load(folder, "binaryFile", columns)
+
+
+def _file_columns() -> list[Column]:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    return files.select(
-        F.coalesce(poll_id, misnamed).alias("poll_id"),
-        "pub_key",
-        F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+    fetched_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
+    place = F.col("path"), F.col("length").alias("size")
+    return [_poll_id(), _pub_key(), fetched_at.alias("fetched_at"), *place]
+
+
+def _poll_id() -> Column:
+    number = F.regexp_extract("path", r"/(-?[0-9]+)\.xml\z", 1).try_cast("long")
+    misnamed = F.raise_error(F.concat(F.lit("no poll id in "), "path"))
+    return F.coalesce(number, misnamed).alias("poll_id")
+
+
+def _pub_key() -> Column:
+    folders = F.regexp_extract("path", r"(?s).*/pub_key=(.*)/", 1)
+    return _unescaped(F.replace(folders, F.lit("/"))).alias("pub_key")
+
+
+def _body() -> Column:
+    return F.col("content").cast("string").alias("body")
+
+
+def _unescaped(text: ColumnOrName) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

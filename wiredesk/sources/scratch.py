@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.sources.folders import Folder
@@ -21,13 +24,18 @@ from wiredesk.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the executors are threads of this machine's one JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wiredesk-"))
     return context.getCheckpointDir()
@@ -81,3 +89,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     table = (_open_scope.get() or ScratchFolder(spark)) / uuid4().hex
     frame.write.parquet(table.path)
     return spark.read.schema(frame.schema).parquet(table.path)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs run side by side in the current scope."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        # Wrapped anew for each thread, so that each has its own copy of the job's properties.
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [step.result() for step in running]

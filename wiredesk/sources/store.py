@@ -15,20 +15,23 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
+from functools import cached_property, partial, reduce
+from operator import or_
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wiredesk.sources import buckets
 from wiredesk.sources.folders import Folder
-from wiredesk.sources.scratch import new_path
+from wiredesk.sources.scratch import concurrently, new_path
 
 BATCH = "batch"
+DAY = "log_date"
+SPACE = "key_space"
 
 
 @dataclass(frozen=True)
@@ -38,11 +41,23 @@ class Table:
     Without ``keys``, batches are appended and the table lies in the output folder. With ``keys``
     it lies in the state folder, and a batch replaces the rows of the keys that it holds, unless
     the aggregate ``merge`` is given to combine the values of all batches.
+
+    Attributes:
+        columns: the schema of a daily or bucketed table, whose empty batches have no file to tell.
+        daily: keep all batches of one ``log_date`` in a folder of that day.
+        bucketed: bucket by the first key, so that looking keys up never shuffles the table.
+        space: gives the ``key_space`` by which a bucketed table is partitioned.
+        clustered: keep the rows of each task in one file, whatever the session's limit for files.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     merge: Callable[[str], Column] | None = None
+    columns: str | None = None
+    daily: bool = False
+    bucketed: bool = False
+    space: Callable[[], Column] | None = None
+    clustered: bool = False
 
 
 class ConcurrentRunError(RuntimeError):
@@ -70,6 +85,8 @@ class Store:
         self.state = Folder(spark, state_dir or output_dir)
         self._compact_after = max(compact_after, 2)
         self._schemas: dict[Table, StructType] = {}
+        self._catalog_names: dict[Table, str] = {}
+        self._in_catalog: set[tuple[Table, int, int]] = set()
         self._last_commit = self._newest_mark()
         if self._last_commit:
             self._publish(self._last_commit)
@@ -84,6 +101,14 @@ class Store:
         """The number of the latest committed batch; 0 before the first."""
         return _batch_of(self._last_commit) if self._last_commit else 0
 
+    @cached_property
+    def buckets(self) -> int:
+        """How many buckets the bucketed tables have. The first commit fixes this for good."""
+        marks = (self.state / "_buckets").names()
+        if not marks:
+            raise ValueError(f"{self.state.path} holds no state of this version of wiredesk")
+        return int(marks[0])
+
     def folder(self, table: Table) -> Folder:
         """Where the table lies."""
         return self._root(table) / table.name
@@ -104,26 +129,31 @@ class Store:
 
     def read_last(self, table: Table) -> DataFrame:
         """Only the rows that the table's latest batch wrote."""
-        latest = [self.last_batch_of(table)]
-        return self._read_batches(table, 0, latest).drop(BATCH)
+        latest = self.last_batch_of(table)
+        if table.daily:
+            return self.read(table).where(F.col(BATCH) == latest).drop(BATCH)
+        return self._read_tiers(table, {0: [latest]}).drop(BATCH)
+
+    def read_day(self, table: Table, day: date) -> DataFrame:
+        """One day of a daily table. The folders of other days are not even listed."""
+        folder = self.folder(table)
+        paths = [part.path for name, part in folder.partitions(DAY).items() if name == str(day)]
+        return self._reader(table).option("basePath", folder.path).parquet(*paths)
 
     def versions(self, table: Table) -> DataFrame:
         """A keyed table before its versions are resolved, for readers that first pick keys."""
-        tiers = [self._read_batches(table, *tier) for tier in self._live(table).items()]
-        return reduce(lambda older, newer: older.unionByName(newer), tiers)
+        return self._read_tiers(table, self._live(table))
 
     def commit(self, frames: Mapping[Table, DataFrame]) -> None:
         """Add one batch to several tables: to all of them or, on failure, to none."""
         mark = f"{self.last_batch + 1:010d}-{uuid4().hex}"
+        if not self._last_commit and not (self.state / "_buckets").names():
+            (self.state / "_buckets" / str(buckets.default_buckets(self.spark))).create()
 
         def write(table: Table) -> None:
-            frames[table].write.parquet((self._root(table) / "_pending" / mark / table.name).path)
+            self._write(table, frames[table], self._root(table) / "_pending" / mark / table.name)
 
-        with ThreadPoolExecutor(len(frames)) as pool:
-            # Wrapped anew for each thread, so that each has its own copy of the job's properties.
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), t) for t in frames]
-        for written in writes:
-            written.result()
+        concurrently(self.spark, *(partial(write, table) for table in frames))
         if self._newest_mark() != self._last_commit:
             raise ConcurrentRunError(f"{self.state.path} was changed by another run")
         (self.state / "_commits" / mark).create()
@@ -134,19 +164,35 @@ class Store:
             if table.keys:
                 self._compact(table)
 
+    def _write(self, table: Table, rows: DataFrame, folder: Folder) -> None:
+        if table.columns:
+            rows = rows.to(StructType.fromDDL(table.columns))
+        if table.bucketed:
+            spaces = {SPACE: table.space()} if table.space else {}
+            placed = rows.withColumns(spaces)
+            buckets.write_bucketed(placed, folder, table.keys[0], self.buckets, list(spaces))
+        elif table.daily:
+            rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder.path)
+        else:
+            options = {"maxRecordsPerFile": 0} if table.clustered else {}
+            rows.write.options(**options).parquet(folder.path)
+
     def _publish(self, mark: str) -> None:
+        batch = f"{BATCH}={_batch_of(mark)}"
         for root in (self.output, self.state):
             pending = root / "_pending" / mark
             for name in pending.names():
-                (pending / name).rename_to(root / name / f"{BATCH}={_batch_of(mark)}")
+                for day, part in (pending / name).partitions(DAY).items():
+                    part.rename_to(root / name / f"{DAY}={day}" / batch)
+                (pending / name).rename_to(root / name / batch)
 
     def _compact(self, table: Table) -> None:
         tier = 0
         while len(live := self._live(table).get(tier, ())) >= self._compact_after:
             draft = self.state / "_pending" / uuid4().hex
-            rows = _resolve(table, self._read_batches(table, tier, live))
-            # In key order, so that a reader of one key prefix or id range can skip most files.
-            rows.drop(BATCH).orderBy(*table.keys).write.parquet(draft.path)
+            rows = _resolve(table, self._read_tiers(table, {tier: live})).drop(BATCH)
+            # In key order, so that a reader of one id range can skip most files.
+            self._write(table, rows if table.bucketed else rows.orderBy(*table.keys), draft)
             tier += 1
             draft.rename_to(self._tier(table, tier) / f"{BATCH}={self.last_batch}")
 
@@ -156,17 +202,45 @@ class Store:
         found = (re.fullmatch(rf"{re.escape(table.name)}_snapshots(\d*)", name) for name in names)
         live, summed_up = {}, 0
         for tier in sorted({0, *(int(match[1] or 1) for match in found if match)}, reverse=True):
-            if numbers := [n for n in _batches(self._tier(table, tier)) if n > summed_up]:
+            batches = map(int, self._tier(table, tier).partitions(BATCH))
+            if numbers := [number for number in batches if number > summed_up]:
                 live[tier], summed_up = numbers, max(numbers)
         return live
 
+    def _read_tiers(self, table: Table, tiers: Mapping[int, Sequence[int]]) -> DataFrame:
+        if table.bucketed:
+            return self._read_bucketed(table, tiers)
+        frames = [self._read_batches(table, *tier) for tier in tiers.items()]
+        return reduce(lambda older, newer: older.unionByName(newer), frames)
+
+    def _read_bucketed(self, table: Table, tiers: Mapping[int, Sequence[int]]) -> DataFrame:
+        """All tiers as partitions of one table, as a union of several would not be bucketed."""
+        if table not in self._catalog_names:
+            partitions = {"tier": "int", BATCH: "int", **({SPACE: "string"} if table.space else {})}
+            columns = ", ".join([table.columns, *map(" ".join, partitions.items())])
+            layout = columns, table.keys[0], self.buckets, list(partitions)
+            name = buckets.declare_bucketed(self.spark, self.folder(table), *layout)
+            self._catalog_names[table] = name
+        wanted = {(table, tier, number) for tier, numbers in tiers.items() for number in numbers}
+        unlisted = []
+        for _, tier, number in wanted - self._in_catalog:
+            place = {"tier": tier, BATCH: number}
+            folder = self._tier(table, tier) / f"{BATCH}={number}"
+            by_space = [(place | {SPACE: s}, part) for s, part in folder.partitions(SPACE).items()]
+            unlisted += by_space if table.space else [(place, folder)]
+        buckets.add_partitions(self.spark, self._catalog_names[table], unlisted)
+        self._in_catalog |= wanted
+        chosen = ((F.col("tier") == tier) & F.col(BATCH).isin(live) for tier, live in tiers.items())
+        is_wanted = reduce(or_, chosen, F.lit(False))
+        return self.spark.table(self._catalog_names[table]).where(is_wanted).drop("tier")
+
     def _read_batches(self, table: Table, tier: int, batches: Sequence[int]) -> DataFrame:
         folder = self._tier(table, tier)
         paths = [(folder / f"{BATCH}={number}").path for number in batches]
         return self._reader(table).option("basePath", folder.path).parquet(*paths)
 
     def _reader(self, table: Table) -> DataFrameReader:
-        schema = self._schemas.get(table)
+        schema = f"{table.columns}, {BATCH} int" if table.columns else self._schemas.get(table)
         return self.spark.read.schema(schema) if schema else self.spark.read
 
     def _root(self, table: Table) -> Folder:
@@ -192,8 +266,3 @@ def _resolve(table: Table, versions: DataFrame) -> DataFrame:
 
 def _batch_of(mark: str) -> int:
     return int(mark.partition("-")[0])
-
-
-def _batches(folder: Folder) -> list[int]:
-    prefix = f"{BATCH}="
-    return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]

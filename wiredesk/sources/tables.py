@@ -88,6 +88,11 @@ class Inputs:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop whatever is joined to them."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>))").limit(0)
+
+
 def id_ranges(log: DataFrame, id_column: str, count: int) -> list[DataFrame]:
     """The log cut into ``count`` consecutive id ranges of equal width, which cover all of it."""
     lowest, highest = log.agg(F.min(id_column), F.max(id_column)).first()
