@@ -34,8 +34,9 @@ def frame_of(spark, rows):
 def test_embeddings_with_unusable_and_tied_vectors(spark, samples, tmp_path):
     usable = read_rows(samples / "sf0.01", "embeddings")
     usable += [{**usable[0], "vec_id": vec_id} for vec_id in range(-60, -40)]
-    usable += [{"vec_id": 1000, "embedding": [0.0] * 64}]
-    faults = [None, [None] * 64, [math.nan] * 64, [math.inf] * 64, [1e30] * 64]
+    huge = {1001: [2.0**24], 1050: [-(2.0**24), 1], 1051: [0] * 64 + [2.0**100]}
+    usable += [{"vec_id": n, "embedding": vector} for n, vector in {1000: [0] * 64, **huge}.items()]
+    faults = [None, [None] * 64, [math.nan] * 64, [math.inf] * 64, [-math.inf]]
     unusable = [{"vec_id": 2000 + 50 * n, "embedding": fault} for n, fault in enumerate(faults)]
     vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in usable}
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 50 == 0}
@@ -53,6 +54,15 @@ def test_many_blocks_ragged_vectors_and_repeated_rows(spark, largest):
     assert_rows(result, brute_force(vectors, vectors, 7))
 
 
+def test_huge_terms_cancel_exactly_and_only_a_returned_overflow_fails(spark):
+    queries = {0: [2**62 + 1, -(2**62)]}
+    candidates = {1: [2**62, 2**62], 2: [2**62 - 1, 2**62 - 1], 3: [1, 1], 4: [-(2**62), 0]}
+    asked, offered = frame_of(spark, queries.items()), frame_of(spark, candidates.items())
+    assert_rows(top_inner_products(asked, offered, 3), brute_force(queries, candidates, 3))
+    with pytest.raises(Exception, match="score of 0 and 4 does not fit"):
+        top_inner_products(asked, offered, 4).collect()
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_a_query_with_few_candidates_gets_them_all(spark, count):
     vectors = {vec_id: [vec_id - 1, 2] for vec_id in range(count)}

@@ -9,6 +9,7 @@ Vries et al., "Efficient k-NN Search on Vertically Decomposed Data", 2002).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,18 @@ from wiredesk.llm.frames import deal_out
 from wiredesk.llm.kernels.arrays import enumerate_members, slices
 from wiredesk.sources.scratch import materialize
 
-# Squared norms below this keep every score and partial sum within a signed 64-bit integer.
-MAX_MASS = 2.0**62
+# Squared norms below this keep every score and partial sum within a signed 64-bit integer. The
+# rare vectors beyond it are scored in Python's integers, which have no limit.
+_NARROW_MASS = 2.0**62
+_LONG = np.iinfo(np.int64)
 
 
 def quantize(vector: ColumnOrName, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is not finite or too large."""
+    """``floor(scale * x)`` for each component, as a double, which holds it exactly at any size."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < MAX_MASS, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(vector, whole)
 
@@ -45,10 +48,12 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both frames have ``vec_id`` and an integer array ``vector``; other columns are ignored. Ties go
-    to the smaller id, and a query with fewer candidates gets them all. Missing trailing components
-    count as 0. A row takes no part if its id, its vector or a component is null, or if its squared
-    norm reaches ``MAX_MASS``. Of rows that share an id, the least vector counts.
+    Both frames have ``vec_id`` and ``vector``, an array of whole numbers of one type and of any
+    size; other columns are ignored. Ties go to the smaller id, and a query with fewer candidates
+    gets them all, so an empty table gives no rows. Missing trailing components count as 0. A row
+    takes no part if its id, its vector or a component is null, or if a component is not finite. Of
+    rows that share an id, the least vector counts. The search fails only if a score that is to be
+    returned does not fit a long.
 
     Args:
         skip_own_id: do not match a query with the candidate that has its id.
@@ -65,7 +70,7 @@ def top_inner_products(
             F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("own"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(partners - 1))).alias("partner"),
         )
-        placed = paired.select(cell.alias("cell"), "vec_id", "vector")
+        placed = paired.select(cell.alias("cell"), "vec_id", "vector", "is_wide")
         return deal_out(placed, "cell", blocks * partners).groupBy("cell")
 
     def search_cell(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
@@ -75,47 +80,81 @@ def top_inner_products(
     asked = in_cells(queries, query_blocks, candidate_blocks, own * candidate_blocks + partner)
     offered = in_cells(candidates, candidate_blocks, query_blocks, partner * candidate_blocks + own)
     best_of_cells = asked.cogroup(offered).applyInArrow(
-        search_cell, "query_id long, vec_id long, score long"
+        search_cell, "query_id long, vec_id long, score long, overflow long"
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = best_of_cells.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best_first = F.desc("overflow"), F.desc("score"), "vec_id"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first))
+    best = best_of_cells.withColumn("rank", rank).where(F.col("rank") <= k)
+    message = F.format_string("the score of %d and %d does not fit a long", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(message))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
+    is_finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
     mass = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     return materialize(
-        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(F.isnotnull("vec_id") & (mass < MAX_MASS))
+        rows.select(F.col("vec_id").cast("long"), "vector")
+        .where(F.isnotnull("vec_id") & is_finite)
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
+        .withColumn("is_wide", mass >= _NARROW_MASS)
     )
 
 
 def _search(
     queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool, block_dimensions: int
 ) -> pa.Table:
+    """Scores are given as the nearest long, with the sign of any rest as ``overflow``."""
+    is_wide, wanted = pc.field("is_wide"), k + skip_own_id
     candidates = candidates.sort_by("vec_id")
-    ids = candidates["vec_id"].to_numpy()
-    matrix = _exact_matrix(pa.concat_tables([queries, candidates])["vector"])
+    narrow, wide = (candidates.filter(kind).sort_by("vec_id") for kind in (~is_wide, is_wide))
+    hits = [
+        *_search_narrow(queries.filter(~is_wide), narrow, wanted, block_dimensions),
+        *_search_wide(queries.filter(~is_wide), wide, wanted),
+        *_search_wide(queries.filter(is_wide), candidates, wanted),
+    ]
+    found = []
+    for query_id, vec_id, score in hits:
+        if not (skip_own_id and vec_id == query_id):
+            nearest = min(max(score, _LONG.min), _LONG.max)
+            found.append((query_id, vec_id, nearest, (score > nearest) - (score < nearest)))
+    by_column = np.array(found, np.int64).reshape(-1, 4).T
+    return pa.table(list(by_column), names=["query_id", "vec_id", "score", "overflow"])
+
+
+def _search_narrow(
+    queries: pa.Table, candidates: pa.Table, k: int, block_dimensions: int
+) -> Iterator[tuple[int, int, int]]:
+    ids, matrix = candidates["vec_id"].to_numpy(), _matrix(queries, candidates).astype(np.int64)
+    # The fastest number type that holds all sums exactly.
+    mass = np.square(matrix).sum(axis=1).max(initial=0)
+    matrix = matrix.astype(np.float32 if mass < 2**24 else np.float64 if mass < 2**53 else np.int64)
     columns = np.ascontiguousarray(matrix[len(queries) :].T)
     masses = np.square(columns).sum(axis=0)
-    found, wanted = [], k + skip_own_id
     for query_id, query in zip(queries["vec_id"].to_pylist(), matrix):
-        places, scores = _branch_and_bound(query, columns, masses, wanted, block_dimensions)
-        hits = zip(ids[places].tolist(), scores.astype(np.int64).tolist())
-        found += [(query_id, *hit) for hit in hits if not (skip_own_id and hit[0] == query_id)]
-    by_column = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.table(list(by_column), names=["query_id", "vec_id", "score"])
-
-
-def _exact_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows, in the fastest number type that holds all of their sums exactly."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
-    matrix[enumerate_members(lengths)] = pc.list_flatten(vectors).to_numpy()
-    mass = np.square(matrix).sum(axis=1).max(initial=0)
-    return matrix.astype(np.float32 if mass < 2**24 else np.float64 if mass < 2**53 else np.int64)
+        places, scores = _branch_and_bound(query, columns, masses, k, block_dimensions)
+        for hit in zip(ids[places].tolist(), scores.astype(np.int64).tolist()):
+            yield query_id, *hit
+
+
+def _search_wide(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[tuple[int, int, int]]:
+    if len(queries) and len(candidates):
+        ids = candidates["vec_id"].to_pylist()
+        matrix = np.frompyfunc(int, 1, 1)(_matrix(queries, candidates))
+        for query_id, query in zip(queries["vec_id"].to_pylist(), matrix):
+            scores = matrix[len(queries) :] @ query
+            for place in np.argsort(-scores, kind="stable")[:k]:
+                yield query_id, ids[place], scores[place]
+
+
+def _matrix(*tables: pa.Table) -> np.ndarray:
+    """The vectors of all tables as rows, filled up with zeros."""
+    vectors = pa.concat_tables(tables)["vector"]
+    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)), values.dtype)
+    matrix[enumerate_members(lengths)] = values
+    return matrix
 
 
 def _branch_and_bound(
