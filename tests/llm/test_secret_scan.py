@@ -4,6 +4,7 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import random
 import re
@@ -122,13 +123,47 @@ def test_a_stream_that_holds_itself_is_followed_once(monkeypatch):
 
 
 def test_a_decompression_bomb_is_reported_and_hides_no_other_secret(spark):
-    bomb, other = ENCODERS["gzip"](" " * 5_000_000), ENCODERS["base64"](SECRET)
+    bomb, other = ENCODERS["gzip"]("!" * 5_000_000), ENCODERS["base64"](SECRET)
     (found,) = column_values(spark, find_secrets(max_decoded=100_000), [f"{bomb} {other}"])
     spans = {(finding["kind"], finding["start"], finding["end"]) for finding in found}
     end = len(bomb) + 1 + len(other)
     assert {("undecoded", 0, len(bomb)), ("assign", len(bomb) + 1, end)} <= spans
 
 
+@pytest.mark.parametrize(("filler", "kinds"), [(" ", []), (" \r\n", []), ("!", ["undecoded"])])
+def test_a_secret_behind_a_bomb_in_the_same_stream_is_found(filler, kinds):
+    text = ENCODERS["gzip"](f"{filler * 500_000} {prose(0, 4000)} {quote(SECRET)}")
+    assert [found[0] for found in _scan(text, RULES, allowance=20_000)] == ["assign", *kinds]
+
+
+def test_long_white_space_joins_and_parts_words_as_short_space_does():
+    gaps = [" " * 500_000, " " * 250_000 + "\t" + " " * 250_000]
+    texts = [ENCODERS["gzip"](f"token{gap}= made-up-value") for gap in gaps]
+    assert [len(_scan(text, RULES, allowance=20_000)) for text in texts] == [1, 0]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_wrapped_base64_is_found_inside_json_strings(line_end):
+    lines = base64.encodebytes(gzip.compress(f"{prose(0, 200)} {SECRET}".encode())).decode()
+    once = json.dumps({"file": lines.replace("\n", line_end)})
+    for text in (once, json.dumps(once)):
+        assert {found[0] for found in _scan(text, RULES, allowance=10**6)} == {"assign"}
+
+
+def test_deep_escapes_of_several_kinds_take_work_in_proportion_to_their_depth():
+    def nested(depth):
+        return rf"%{'25' * depth}74ok&{'amp;' * depth}#101;n=made-up-v\{'x5c' * depth}x61lue"
+
+    counts = [sum(1 for _ in layers.unwrap(nested(depth), 0)) for depth in (24, 48)]
+    assert counts[1] < 2.2 * counts[0] < 2000
+    assert ("assign", 0, len(nested(48))) in [found[:3] for found in _scan(nested(48), RULES, 0)]
+
+
+def test_text_that_only_looks_like_an_escape_hides_no_secret():
+    text = f"C:\\{quote(quote(SECRET.replace('=', '&#61;')))}"
+    assert ("assign", 3, len(text)) in [found[:3] for found in _scan(text, RULES, 0)]
+
+
 def test_escapes_and_base64_need_no_allowance():
     before, secret = f"{HARMLESS_ESCAPES} " * 20, ENCODERS["base64"](quote(quote(SECRET)))
     found = _scan(before + secret, RULES, allowance=0)
@@ -136,7 +171,7 @@ def test_escapes_and_base64_need_no_allowance():
 
 
 def test_a_decompression_bomb_hides_no_secret_that_is_nested_deeper():
-    bomb, other = ENCODERS["gzip"](" " * 500_000), ENCODERS["zlib"](ENCODERS["gzip"](quote(SECRET)))
+    bomb, other = ENCODERS["gzip"]("!" * 500_000), ENCODERS["zlib"](ENCODERS["gzip"](quote(SECRET)))
     spans = {found[:3] for found in _scan(f"{bomb} {other}", RULES, allowance=100_000)}
     end = len(bomb) + 1 + len(other)
     assert spans == {("undecoded", 0, len(bomb)), ("assign", len(bomb) + 1, end)}

@@ -2,8 +2,9 @@
 
 A decoded layer is a string of bytes, one character for each. Escapes are undone in place, within an
 excerpt that holds their surroundings; base64 runs and compressed streams become layers of their
-own. Kinds of escapes are tried in every order, so it matters that plain text is not carried along.
-A long stream is inflated in overlapping blocks, each of which is a layer.
+own. What looks like an escape may be plain text, so each kind is tried both undone to its end and
+left alone. Orders are tried only among kinds that overlap, so the work grows with the sum of their
+depths and not with the product. A long stream is inflated in overlapping blocks, each a layer.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ import bz2
 import html
 import lzma
 import re
+import string
 import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import merge
-from itertools import chain
+from itertools import chain, pairwise
 
 import xxhash
 import zstandard
@@ -38,6 +40,9 @@ CONTEXT_WORDS = 8
 _CONTEXT = re.compile(rf"(?:\s*\S*){{{CONTEXT_WORDS}}}", re.ASCII)
 
 BLOCK_BYTES = 2**20
+_LEAST_ROOM = 16 * CONTEXT_CHARACTERS
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{4 * CONTEXT_CHARACTERS},}}", re.ASCII)
+_CONTROL_LETTERS = {"n": "\n", "r": "\r", "t": "\t"}
 
 
 def _character(match: re.Match) -> str:
@@ -66,6 +71,7 @@ _ESCAPES: list[tuple[str, re.Pattern, Callable[[re.Match], str]]] = [
         _character,
     ),
     ("unicode", re.compile(r"""\\([\\"'/])"""), lambda match: match[1]),
+    ("unicode", re.compile(r"\\(?<!\\\\)([nrt])"), lambda match: _CONTROL_LETTERS[match[1]]),
     (
         "unicode",
         re.compile("&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"),
@@ -91,13 +97,18 @@ _MAGIC = re.compile(
 
 @dataclass(frozen=True, eq=False)
 class Layer:
-    """A text, the layer it was decoded from, and how its spans map to that layer's."""
+    """A text, the layer it was decoded from, and how its spans map to that layer's.
+
+    ``followed`` and ``held`` are the kinds of escapes that the way here undoes and leaves alone.
+    """
 
     text: str
     parent: Layer | None = None
     encoding: str = ""
     to_parent: Callable[[int, int], Span] | None = None
-    is_abandoned: bool = False
+    is_cut: bool = False
+    followed: frozenset[int] = frozenset()
+    held: frozenset[int] = frozenset()
 
     def locate(self, start: int, end: int) -> tuple[int, int, tuple[str, ...]]:
         """The span of the original text that holds this one, and the encodings, outermost first."""
@@ -116,8 +127,8 @@ def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
     layers, is not followed again, which also ends cycles. Going depth first, it holds only the
     layers around the current one.
 
-    ``allowance`` is how much inflated data a stream and those within it may hold at a time. Only a
-    stream that needs more is abandoned, which has no effect on the rest of the text.
+    ``allowance`` is how much inflated data a stream and those within it may hold at a time. A
+    stretch that needs more is cut and is not decoded further, but its stream is read on to the end.
     """
     pending, depths = [(iter([Layer(text)]), allowance)], {}
     while pending:
@@ -125,10 +136,11 @@ def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
         layer = next(siblings, None)
         if layer is None:
             pending.pop()
-        elif layer.is_abandoned:
+        elif layer.is_cut:
             yield layer, False
         elif layer.text:
-            state = (*layer.locate(0, len(layer.text))[:2], _digest(layer.text))
+            place = layer.locate(0, len(layer.text))[:2]
+            state = place, _digest(layer.text), layer.followed, layer.held
             if state not in depths or len(pending) < depths[state]:
                 depths[state] = len(pending)
                 if layer.encoding in _MAGIC.groupindex:
@@ -139,17 +151,40 @@ def unwrap(text: str, allowance: int) -> Iterator[tuple[Layer, bool]]:
 
 def _decode(layer: Layer, room: int) -> Iterator[Layer]:
     for excerpt in _excerpts(layer.text):
-        for encoding, pattern, meaning in _ESCAPES:
-            if pattern.search(layer.text, *excerpt):
-                yield _unescaped(layer, excerpt, encoding, pattern, meaning)
+        for kind, held in _next_kinds(layer, excerpt):
+            unescaped = _unescaped(layer, excerpt, *_ESCAPES[kind])
+            yield replace(unescaped, followed=layer.followed | {kind}, held=held)
     for run in _BASE64_RUN.finditer(layer.text):
         if not _PLAIN_WORD.fullmatch(run[0]):
             # Other characters of the alphabet may stand before the data, so try every alignment.
             yield from (_from_base64(layer, run, skipped) for skipped in range(4))
     for encoding, start, data in _streams(layer.text):
         span = start, len(layer.text)
-        for block, is_abandoned in _blocks(encoding, data, room):
-            yield Layer(block, layer, encoding, lambda *_, span=span: span, is_abandoned)
+        for block, is_cut in _blocks(encoding, data, room):
+            yield Layer(block, layer, encoding, lambda *_, span=span: span, is_cut)
+
+
+def _next_kinds(layer: Layer, excerpt: Span) -> Iterator[tuple[int, frozenset[int]]]:
+    """Each kind of escape that may be undone next, and the kinds that are held from then on."""
+    patterns = {
+        kind: pattern
+        for kind, (_, pattern, _) in enumerate(_ESCAPES)
+        if kind not in layer.held and pattern.search(layer.text, *excerpt)
+    }
+
+    def matches(kind: int) -> Iterator[re.Match]:
+        return patterns[kind].finditer(layer.text, *excerpt)
+
+    def overlap(*two_kinds: int) -> bool:
+        spans = merge(*(map(re.Match.span, matches(kind)) for kind in two_kinds))
+        return any(start < end for (_, end), (start, _) in pairwise(spans))
+
+    kinds = [kind for kind in patterns if any(_ESCAPES[kind][2](m) != m[0] for m in matches(kind))]
+    if begun := [kind for kind in kinds if kind in layer.followed]:
+        yield from ((kind, layer.held) for kind in kinds if overlap(kind, begun[0]))
+        return
+    for number, kind in enumerate(kinds):
+        yield kind, layer.held | {passed for passed in kinds[:number] if not overlap(passed, kind)}
 
 
 def _streams(text: str) -> Iterator[tuple[str, int, memoryview]]:
@@ -161,14 +196,18 @@ def _streams(text: str) -> Iterator[tuple[str, int, memoryview]]:
 
 def _blocks(encoding: str, data: memoryview, room: int) -> Iterator[tuple[str, bool]]:
     """A stream's content in overlapping blocks, and whether the overlap has outgrown the room."""
-    block, due = "", 1
-    for piece in _inflate(encoding, data, max(1, min(BLOCK_BYTES, room // 4))):
+    block, due, room = "", 1, max(room, _LEAST_ROOM)
+    for piece in _inflate(encoding, data, min(BLOCK_BYTES, room // 4)):
         if piece and len(block) >= due:
+            # An inner stream may hold white space uncompressed, and needs every byte of it.
+            inner = _MAGIC.search(block)
+            plain_end = inner.start() if inner else len(block)
+            block = _LONG_SPACE.sub(_shortened, block[:plain_end]) + block[plain_end:]
             overlap = block[_open_from(block) :]
             if len(overlap) > room:
                 yield block, True
-                return
-            if len(overlap) < len(block):
+                overlap = overlap[-2 * CONTEXT_CHARACTERS :]
+            elif len(overlap) < len(block):
                 yield block, False
             # Doubling keeps the work linear when the overlap is long.
             block, due = overlap, min(2 * len(overlap), room + 1)
@@ -176,6 +215,13 @@ def _blocks(encoding: str, data: memoryview, room: int) -> Iterator[tuple[str, b
     yield block, False
 
 
+def _shortened(space: re.Match) -> str:
+    """The ends of a run, and one of each kind between them. Places in a stream are not reported."""
+    run = space[0]
+    kinds = "".join(kind for kind in string.whitespace if kind in run)
+    return run[:CONTEXT_CHARACTERS] + kinds + run[-CONTEXT_CHARACTERS:]
+
+
 def _open_from(block: str) -> int:
     """The start of the first word, excerpt or stream that may need what follows the block."""
     head = block[: -2 * CONTEXT_CHARACTERS]
@@ -221,7 +267,7 @@ def _unescaped(
     # Where each replacement starts, then where it ends and what span it stands for.
     starts, edits = [0], [(0, 0, 0)]
 
-    def replace(match: re.Match) -> str:
+    def edit(match: re.Match) -> str:
         value, (new_end, _, old_end) = meaning(match), edits[-1]
         starts.append(new_end + match.start() - old_end)
         edits.append((starts[-1] + len(value), *match.span()))
@@ -235,7 +281,7 @@ def _unescaped(
     def to_parent(start: int, end: int) -> Span:
         return offset + source_of(start)[0], offset + source_of(end - 1)[1]
 
-    return Layer(pattern.sub(replace, text), layer, encoding, to_parent)
+    return Layer(pattern.sub(edit, text), layer, encoding, to_parent)
 
 
 def _from_base64(layer: Layer, run: re.Match, skipped: int) -> Layer:

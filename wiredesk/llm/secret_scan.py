@@ -52,16 +52,16 @@ def find_secrets(
     Spans count code points of the given text, without their end, and cover the encoded form of a
     secret. ``encodings`` lists the layers around it, outermost first, and is empty for a secret in
     plain sight. Findings are ordered by start, then by rule and end; equal ones count once, with
-    the fewest layers. A null or empty text has none.
+    the fewest layers. A null or empty text has none. Each row is scanned on its own, so repeated
+    rows get the same findings, and an empty table stays empty.
 
     Args:
         rules: what to look for. Around an escape, they see 512 characters and then 8 more words
             of any length to either side. A match of the default rules has three words at most.
         max_decoded: a guard against decompression bombs, which bounds memory but not time. Streams
-            of any length are scanned in blocks. Words, stretches dense with escapes and inner
-            streams are not split, and if a stream must thus hold more at once than this plus 8
-            characters for each of the text's own, it is reported with the kind ``undecoded``.
-            Escapes and base64 do not count, and the rest of the text is still decoded to the end.
+            of any length are scanned to their end, in blocks. A single word, stretch of escapes or
+            inner stream that is longer than this, plus 8 characters for each of the text's own, is
+            scanned but not decoded further, and its stream is also reported as ``undecoded``.
     """
 
     def scan_all(texts: pa.Array) -> list[list[tuple]]:
