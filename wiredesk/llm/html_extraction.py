@@ -13,12 +13,11 @@ from random import Random
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wiredesk.functions.columns import ColumnOrName
 from wiredesk.llm.kernels import block_network
 from wiredesk.llm.kernels.blocks import read_blocks
-from wiredesk.llm.kernels.layouts import LabelledPage, label_by_markup, lay_out_anew
+from wiredesk.llm.kernels.layouts import LabelledPage, filler_texts, label_by_markup, lay_out_anew
 from wiredesk.llm.kernels.recurrent import Weights
 from wiredesk.llm.sampling import SampleBound, unlabelled_sample
 from wiredesk.llm.text import MEGABYTE, map_texts
@@ -26,20 +25,19 @@ from wiredesk.llm.text import MEGABYTE, map_texts
 
 @dataclass(frozen=True)
 class BlockLabeller:
-    """A fitted network. It has no weights if no sampled page had an article."""
+    """A fitted network."""
 
-    weights: Weights | None
+    weights: Weights
 
     def main_text(self, html: ColumnOrName = "html") -> Column:
         """The article's blocks in page order, joined by blank lines.
 
         Character references are decoded and white space within a block becomes one space. Broken
-        markup is read as far as it goes. The text is empty for a null page, for a page without an
-        article, and for all pages if there are no weights.
+        markup is read as far as it goes, and a page of any length is read whole. A block with even
+        odds is left out. The text is empty for a null page and for one without an article. Each row
+        is read on its own, so repeated rows get the same text.
         """
         weights, classify = self.weights, block_network.classify
-        if weights is None:
-            return F.lit("")
 
         def extract(pages: pa.Array) -> list[str]:
             blocks = [read_blocks(page) for page in pages.to_pylist()]
@@ -54,13 +52,15 @@ class BlockLabeller:
 def fit_block_labeller(
     pages: DataFrame,
     sample: SampleBound = SampleBound(rows=500, text_bytes=8 * MEGABYTE),
-    extra_layouts: int = 1500,
+    extra_layouts: int = 2000,
     units: int = 16,
-    steps: int = 400,
+    steps: int = 600,
     seed: int = 0,
 ) -> BlockLabeller:
     """Learn from the ``html`` of pages, which ``page_id`` serves to sample.
 
+    If the sample is empty or shows no article, the layouts are filled with invented words.
+
     Args:
         sample: how many pages to learn from.
         extra_layouts: how many pages of random design to make from their texts.
@@ -69,11 +69,10 @@ def fit_block_labeller(
     """
     sampled = map(read_blocks, unlabelled_sample(pages.select("page_id", "html"), sample, seed))
     labelled = [(blocks, label_by_markup(blocks)) for blocks in sampled if blocks]
-    article, others = _texts_labelled(labelled, True), _texts_labelled(labelled, False)
-    if not article:
-        return BlockLabeller(None)
     random = Random(seed)
-    designed = (lay_out_anew(article, others or article, random) for _ in range(extra_layouts))
+    article = _texts_labelled(labelled, True) or filler_texts(random)
+    others = _texts_labelled(labelled, False) or article
+    designed = (lay_out_anew(article, others, random) for _ in range(extra_layouts))
     labelled += [(blocks, labels) for blocks, labels in designed if blocks]
     return BlockLabeller(block_network.train(labelled, units, steps, seed))
 

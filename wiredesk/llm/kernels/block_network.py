@@ -6,6 +6,7 @@ A block is a vector of its tag path, its hashed words and a few measures of size
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ _TRAINING_PAGES = 48
 _TRAINING_BLOCKS = 32
 _BLOCKS_AT_ONCE = 20_000
 _LEARNING_RATE = 0.02
+# The share of training pages that are shown without cues, so that text and structure are learned.
+_CUE_DROPOUT = 0.1
 
 
 def train(pages: list[LabelledPage], units: int, steps: int, seed: int) -> Weights:
@@ -39,6 +42,7 @@ def train(pages: list[LabelledPage], units: int, steps: int, seed: int) -> Weigh
         starts = random.integers(offsets[owners], offsets[owners + 1] - lengths, endpoint=True)
         batch, tape = Windows(owners, starts, lengths), []
         inputs, mask = batch.read(vectors)
+        inputs[:, random.random(_TRAINING_PAGES) < _CUE_DROPOUT, :CUE_BITS] = 0
         states, logits = _forward(weights, inputs, mask, tape)
         d_logits = (sigmoid(logits) - batch.read(labels)[0]) * mask / mask.sum()
         gradients, _ = LSTM.backward(weights, tape, weights["output"][:, None] * d_logits[:, None])
@@ -91,14 +95,17 @@ def _vectors(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     cells = np.arange(len(blocks)).repeat(word_counts) * _WORD_BUCKETS + buckets
     bags = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
 
-    places = np.array([measures for page in pages for measures in _places(page)]).reshape(-1, 3)
+    places = np.array([measures for page in pages for measures in _places(page)]).reshape(-1, 6)
     columns = [paths, bags / (word_counts[:, None] + 4), np.log1p(word_counts) / 2, places]
     return np.column_stack(columns).astype(np.float32), offsets_of([len(page) for page in pages])
 
 
-def _places(page: list[Block]) -> Iterator[tuple[float, bool, float]]:
-    """Per block: its link share, whether it is beside the block before, and how much deeper."""
+def _places(page: list[Block]) -> Iterator[tuple[float, ...]]:
+    """Per block: its link share, where it lies from the block before, and the inset it is in."""
     for before, block in zip(page[:1] + page, page):
         descent = block.element.depth - before.element.depth
         is_beside = block.element.parent is before.element.parent
-        yield 2 * block.link_share, is_beside, max(-1, min(descent / 2, 1))
+        inset, in_inset = block.element.inset, (0, 0, 0)
+        if inset:
+            in_inset = 2, math.log(inset.characters / 150), inset is before.element.inset
+        yield 2 * block.link_share, is_beside, max(-1, min(descent / 2, 1)), *in_inset

@@ -38,10 +38,15 @@ FURNITURE_NAMES = """
 # And what it calls the article itself.
 CONTENT_NAMES = "article content entry main post story".split()
 
-# A path is a set of features, held as the bits of an integer: three cues, the tags, hashed names.
-FURNITURE, CONTENT, ARTICLE = 1, 2, 4
-CUE_BITS, NAME_BITS = 3, 32
+# A path is a set of features, held as the bits of an integer: cues, the tags and hashed names. An
+# element that is called both furniture and content is `DISPUTED`, and one with an unknown name that
+# is spelled much like furniture's is a `LOOKALIKE`. What to make of those is left to the network.
+FURNITURE, CONTENT, ARTICLE, DISPUTED, LOOKALIKE = 1, 2, 4, 8, 16
+CUE_BITS, NAME_BITS = 5, 32
 PATH_BITS = CUE_BITS + len(BLOCK_TAGS) + NAME_BITS
+_ANY_NAME = 2**PATH_BITS - 2 ** (PATH_BITS - NAME_BITS)
+# Elements that only their names tell apart. `span` stands for any inline one around a whole block.
+_BOXES = {"div", "ol", "section", "span", "ul"}
 _TAG_BITS = {tag: 1 << CUE_BITS + number for number, tag in enumerate(BLOCK_TAGS)}
 _TAG_CUES = dict.fromkeys(FURNITURE_TAGS, FURNITURE) | {"main": CONTENT, "article": ARTICLE}
 _NAME_CUES = dict.fromkeys(FURNITURE_NAMES, FURNITURE) | dict.fromkeys(CONTENT_NAMES, CONTENT)
@@ -51,7 +56,13 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``path`` holds its own features and those of all its ancestors."""
+    """A block-level element.
+
+    Attributes:
+        path: its own features and those of all its ancestors.
+        running_text: the characters in the paragraphs that are its children.
+        inset: the outermost named box around it that stands between or beside such paragraphs.
+    """
 
     tag: str
     parent: Element | None
@@ -59,6 +70,8 @@ class Element:
     depth: int
     characters: int = 0
     has_title: bool = False
+    running_text: int = 0
+    inset: Element | None = None
 
 
 @dataclass
@@ -90,6 +103,9 @@ class _BlockReader(HTMLParser):
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
         self._unshown_depth: int | None = None
+        # Open inline elements: tag, the element they lie in, and the features of all up to them.
+        self._inline: list[tuple[str, Element | None, int]] = [("", None, 0)]
+        self._around_all_text = -1
 
     def updatepos(self, start: int, end: int) -> int:
         """Do not count lines, which nothing here asks for."""
@@ -109,9 +125,9 @@ class _BlockReader(HTMLParser):
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._leave()
         elif not is_hidden:
+            self._inline.append((tag, self._current, features | self._inline_features()))
             return
-        self._current = Element(tag, self._current, features, self._current.depth + 1)
-        self.elements.append(self._current)
+        self._current = self._new_child(tag, features | self._inline_features())
         self._open_tags[tag] += 1
         if is_hidden and self._unshown_depth is None:
             self._unshown_depth = self._current.depth
@@ -120,7 +136,9 @@ class _BlockReader(HTMLParser):
         self._in_link &= tag != "a" and tag != "li"
         if tag in _TAG_BITS:
             self.end_block()
-        if self._open_tags[tag]:
+        if self._inline[-1][:2] == (tag, self._current):
+            self._inline.pop()
+        elif self._open_tags[tag]:
             while self._leave() != tag:
                 pass
 
@@ -128,17 +146,31 @@ class _BlockReader(HTMLParser):
         if self._unshown_depth is None:
             self._parts.append(data)
             self._linked += len(data) * self._in_link
+            if not data.isspace():
+                self._around_all_text &= self._inline_features()
 
     def end_block(self) -> None:
         if not self._parts:
             return
         raw = "".join(self._parts)
         if text := " ".join(raw.split()):
-            self.blocks.append(Block(text, min(self._linked / len(text), 1), self._current))
-            self._current.characters += len(text)
-        self._parts, self._linked = [], 0
+            wrapper = self._around_all_text
+            element = self._new_child("span", wrapper) if wrapper else self._current
+            self.blocks.append(Block(text, min(self._linked / len(text), 1), element))
+            element.characters += len(text)
+        self._parts, self._linked, self._around_all_text = [], 0, -1
+
+    def _inline_features(self) -> int:
+        _, element, features = self._inline[-1]
+        return features if element is self._current else 0
+
+    def _new_child(self, tag: str, features: int) -> Element:
+        self.elements.append(Element(tag, self._current, features, self._current.depth + 1))
+        return self.elements[-1]
 
     def _leave(self) -> str:
+        while self._inline[-1][1] is self._current:
+            self._inline.pop()
         left, self._current = self._current, self._current.parent
         self._open_tags[left.tag] -= 1
         if left.depth == self._unshown_depth:
@@ -149,28 +181,59 @@ class _BlockReader(HTMLParser):
 def _describe(tag: str, attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
     """An element's own path features, and whether its content is hidden."""
     features, is_hidden = _TAG_BITS.get(tag, 0) | _TAG_CUES.get(tag, 0), tag in _UNSHOWN
+    is_content = tag in ("article", "main")
     for attribute, value in attributes:
         if attribute in ("class", "id", "role", "itemprop") and value:
-            for name in map(str.lower, _NAME_WORD.findall(value)):
-                hashed = PATH_BITS - 1 - zlib.crc32(name.encode()) % NAME_BITS
-                features |= 1 << hashed | _NAME_CUES.get(name, 0)
+            for own in map(_name_features, value.split()):
+                features |= own
+                is_content |= own & (CONTENT | FURNITURE | LOOKALIKE) == CONTENT
         elif attribute == "hidden" or attribute == "style" and _HIDDEN_STYLE.search(value or ""):
             is_hidden = tag not in ("html", "body")
+    if is_content and features & (FURNITURE | LOOKALIKE) and tag not in FURNITURE_TAGS:
+        features = features & ~(FURNITURE | LOOKALIKE) | DISPUTED
     return features, is_hidden
 
 
+def _name_features(name: str) -> int:
+    features = 0
+    for word in map(str.lower, _NAME_WORD.findall(name)):
+        hashed = PATH_BITS - 1 - zlib.crc32(word.encode()) % NAME_BITS
+        features |= 1 << hashed | (_NAME_CUES.get(word) or _likeness_cue(word))
+    return features
+
+
+def _trigrams(word: str) -> set[str]:
+    marked = f"^{word}"
+    return {marked[at : at + 3] for at in range(len(word) - 1)}
+
+
+_FURNITURE_TRIGRAMS = list(map(_trigrams, FURNITURE_NAMES))
+_TELLING_TRIGRAMS = set().union(*_FURNITURE_TRIGRAMS)
+
+
+def _likeness_cue(word: str) -> int:
+    """``LOOKALIKE`` if the word has two thirds of the letter triples of some furniture's name."""
+    own = _trigrams(word) & _TELLING_TRIGRAMS
+    is_alike = own and any(3 * len(own & known) >= 2 * len(known) for known in _FURNITURE_TRIGRAMS)
+    return LOOKALIKE if is_alike else 0
+
+
 def _complete_paths(elements: list[Element]) -> None:
     """Hand features down the tree. What wraps the page is no furniture, whatever it is called."""
     root, *others = elements
     for element in reversed(others):
         element.parent.characters += element.characters
+        element.parent.running_text += element.characters * (element.tag == "p")
         element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
     for element in others:
         wraps_page = element.has_title and 2 * element.characters > root.characters
         if element.tag in ("html", "body"):
-            element.path &= ~(FURNITURE | CONTENT)
+            element.path &= ~(FURNITURE | CONTENT | DISPUTED | LOOKALIKE)
         elif wraps_page and element.tag != "header":
-            element.path &= ~FURNITURE
+            element.path &= ~(FURNITURE | LOOKALIKE)
+        is_named_box = element.tag in _BOXES and element.path & _ANY_NAME
+        is_inset = is_named_box and element.parent.running_text and not wraps_page
+        element.inset = element.parent.inset or (element if is_inset else None)
         element.path |= element.parent.path
         # An article's title is often set in a header of its own.
         if element.tag == "h1" and element.path & ARTICLE and element.parent.tag == "header":

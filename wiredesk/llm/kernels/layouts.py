@@ -1,12 +1,14 @@
 """Training pages for the block labeller: labels read off the markup, and further layouts.
 
 Crawls come without labels, but many pages mark their article or the parts around it. A sample may
-hold few templates, so its texts are also set in random layouts, some of them without such marks.
+hold few templates, so its texts are also set in random layouts. Some of those have no marks, and
+others have misleading or unknown ones, so that the marks alone do not give the labels away.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import dataclass
 from html import escape
 from random import Random
 
@@ -25,22 +27,28 @@ from wiredesk.llm.kernels.blocks import (
 LabelledPage = tuple[list[Block], list[bool]]
 
 _MAX_LINK_SHARE = 0.7
+_EXHIBITS = [
+    "<pre>{}</pre>",
+    "<blockquote>{}</blockquote>",
+    "<figure><figcaption>{}</figcaption></figure>",
+    "<table><tbody><tr><td>{}</td></tr></tbody></table>",
+]
 # The markup around a paragraph of an article, as often as it is to be drawn.
 _PARAGRAPHS = ["<p>{}</p>"] * 8 + [
+    '<p class="lead">{}</p>',
+    '<p><span class="text">{}</span></p>',
     "{}<hr>",
     "<div>{}</div>",
     "<h2>{}</h2>",
     "<h3>{}</h3>",
     "<h4>{}</h4>",
-    "<pre>{}</pre>",
     "<ul><li>{}</li></ul>",
     "<ol><li>{}</li></ol>",
     "<dl><dd>{}</dd></dl>",
-    "<blockquote>{}</blockquote>",
     "<section><p>{}</p></section>",
-    "<figure><figcaption>{}</figcaption></figure>",
-    "<table><tbody><tr><td>{}</td></tr></tbody></table>",
+    *_EXHIBITS,
 ]
+_MENU_ITEMS = ["<ul><li>{}</li></ul>", "{} ", "<table><tr><td>{}</td></tr></table>"]
 # Put before the texts of the article, to tell its blocks once the new page has been read.
 _MARK = "\ue000"
 
@@ -60,64 +68,155 @@ def label_by_markup(blocks: list[Block]) -> list[bool]:
 
 def lay_out_anew(article: list[str], others: list[str], random: Random) -> LabelledPage:
     """A page of random design around paragraphs of ``article``, filled up with ``others``."""
-    is_marked = random.random() < 0.8
-
-    def box(content: str, names: list[str] | None = None, tags: list[str] | None = None) -> str:
-        words = ["".join(random.choices("bcdfghjklm", k=4)) for _ in range(random.randrange(3))]
-        tag = random.choice(["div", "div", "div", "section"])
-        if is_marked and tags and random.random() < 0.5:
-            tag = random.choice(tags)
-        elif is_marked and names:
-            words.append(random.choice(names))
-        return f'<{tag} class="{" ".join(words)}">{content}</{tag}>'
-
-    def phrase(texts: list[str], most_words: int) -> str:
-        return escape(" ".join(random.choice(texts).split()[: random.randint(1, most_words)]))
-
-    def paragraphs(most: int) -> str:
-        designs = random.choices([*_PARAGRAPHS, "<h1>{}</h1>"], k=random.randint(1, most))
-        texts = random.choice([others, article])
-        return "".join(design.format(phrase(texts, 200)) for design in designs)
-
-    def furniture() -> str:
-        item = random.choice(["<ul><li><a href>{}</a></li></ul>", "<a href>{}</a> "])
-        contents = [
-            "".join(item.format(phrase(others, 5)) for _ in range(random.randint(2, 6))),
-            random.choice(["{}", "<p>{}</p>"]).format(phrase(others, 12)),
-        ]
-        if is_marked:
-            prose = paragraphs(4)
-            contents.append(random.choice([prose, box(prose, CONTENT_NAMES, ["article"])]))
-        return box(random.choice(contents), FURNITURE_NAMES, FURNITURE_TAGS)
-
-    def surrounded(content: str) -> str:
-        before, after = ("".join(furniture() for _ in range(random.randrange(3))) for _ in "<>")
-        return before + content + after
-
-    parts = [f"<h1>{_MARK}{phrase(article, 12)}</h1>"] * (random.random() < 0.8)
-    for text in random.choices(article, k=random.randint(not parts, 8)):
-        wording = _MARK + (escape(text) if random.random() < 0.7 else phrase([text], 4))
-        link = f" <a href>{phrase([text], 3)}</a>" * (random.random() < 0.2)
-        parts.append(random.choice(_PARAGRAPHS).format(wording + link))
-        if is_marked and random.random() < 0.15:
-            parts.append(furniture())
-    is_named = is_marked and random.random() < 0.75
-    main = box("".join(parts), *[CONTENT_NAMES, ["article"]] * is_named)
-    if is_marked and random.random() < 0.1:
-        main = ""
-    elif is_named:
-        # Text without any mark counts as furniture only beside an article that has one.
-        strays = [box(paragraphs(2)) for _ in range(random.randrange(3))]
-        main = "".join(random.sample([main, *strays], len(strays) + 1))
-    if main and random.random() < 0.4:
-        main = box(surrounded(main), tags=["main"])
-    blocks = read_blocks(random.choice(["<html><body>", "<body>", ""]) + surrounded(main))
+    blocks = read_blocks(_Design(article, others, random, random.random() < 0.8).page())
     labels = [block.text.startswith(_MARK) for block in blocks]
     for block in blocks:
         block.text = block.text.removeprefix(_MARK)
     return blocks, labels
 
 
+def filler_texts(random: Random, count: int = 200) -> list[str]:
+    """Paragraphs of invented words, to lay out where a sample has no text of its own."""
+    lengths = (random.randint(3, 120) for _ in range(count))
+    return [" ".join(_invented_word(random) for _ in range(length)) for length in lengths]
+
+
+@dataclass(frozen=True)
+class _Design:
+    """Draws the parts of one page. Only if it ``is_marked`` do its tags and names mean anything."""
+
+    article: list[str]
+    others: list[str]
+    random: Random
+    is_marked: bool
+
+    def page(self) -> str:
+        is_named = self.is_marked and self._chance(0.75)
+        main = self._content_box(self._body()) if is_named else self._box(self._body())
+        if self.is_marked and self._chance(0.1):
+            main = ""
+        elif is_named:
+            # Text without any mark counts as furniture only beside an article that has one.
+            strays = [self._box(self._paragraphs(2)) for _ in range(self.random.randrange(3))]
+            main = "".join(self.random.sample([main, *strays], len(strays) + 1))
+            main += self._comments() * self._chance(0.2)
+        if main and self._chance(0.4):
+            tag = "main" if self.is_marked and self._chance(0.5) else None
+            main = self._box(self._surrounded(main), tag=tag)
+        whole = self._surrounded(main)
+        if main and self._chance(0.1):
+            whole = self.random.choice([f"<form>{whole}</form>", self._box(whole, self._remark())])
+        return self.random.choice(["<html><body>", "<body>", ""]) + whole
+
+    def _body(self) -> str:
+        level = self.random.choice("1112")
+        title = f"<h{level}>{_MARK}{self._phrase(self.article, 12)}</h{level}>" * self._chance(0.8)
+        shapes = _PARAGRAPHS if self._chance(0.6) else ["<p>{}</p>"]
+        if self._chance(0.1):
+            shapes = [self._box(self.random.choice(["{}", "<p>{}</p>"]), self._word())]
+        parts = []
+        for _ in range(self.random.randint(not title, 8)):
+            parts.append(self.random.choice(shapes).format(self._wording()))
+            if parts[-1].startswith("<p>") and self._chance(0.35):
+                parts.append(self._unknown_box())
+            if self.is_marked and self._chance(0.12):
+                parts.append(self._furniture())
+        text = "".join(parts) + self._comments() * (self.is_marked and self._chance(0.2))
+        if self._chance(0.25):
+            is_named = self.is_marked and self._chance(0.6)
+            text = self._content_box(text) if is_named else self._box(text, self._word())
+        return title + text
+
+    def _wording(self) -> str:
+        text = self.random.choice(self.article)
+        link = f" <a href>{self._phrase([text], 3)}</a>" * self._chance(0.2)
+        return _MARK + (escape(text) if self._chance(0.7) else self._phrase([text], 4)) + link
+
+    def _unknown_box(self) -> str:
+        """Of the boxes with unknown names between paragraphs, only slogans are furniture."""
+        if self._chance(0.6):
+            slogan = self.random.choice(["{}", "<p>{}</p>"] * 2 + ["<a href>{}</a>"])
+            tag = self.random.choice(["div", "div", "div", "span", "ins"])
+            return self._box(slogan.format(self._phrase(self.others, 12)), self._word(), tag)
+        if self._chance(0.5):
+            return self._box(self.random.choice(_EXHIBITS).format(self._wording()), self._word())
+        if self._chance(0.3):
+            items = "".join(f"<li>{self._wording()}" for _ in range(self.random.randint(2, 4)))
+            return self._box(items, self._word(), self.random.choice(["ul", "ol"]))
+        passage = escape(" ".join(self.random.choices(self.article, k=3)))
+        heading = f"<h2>{_MARK}{self._phrase(self.article, 5)}</h2>" * self._chance(0.5)
+        return self._box(f"{heading}<p>{_MARK}{passage}</p>", self._word())
+
+    def _comments(self) -> str:
+        tag, item = self.random.choice([("ol", "<li>{}"), ("div", "{}"), ("div", self._box("{}"))])
+        has_authors = self._chance(0.5)
+        listed = f"<h3>{self._phrase(self.others, 3)}</h3>" * self._chance(0.4)
+        for _ in range(self.random.randint(1, 5)):
+            author = f"<div>{self._phrase(self.others, 3)}</div>" * has_authors
+            text = self.random.choice(["<p>{}</p>", "<p>{}</p>", "{}<hr>"])
+            listed += item.format(author + text.format(self._phrase(self.article, 200)))
+        return self._box(listed, self._furniture_name(), tag)
+
+    def _furniture(self) -> str:
+        item = self.random.choice(_MENU_ITEMS).format("<a href>{}</a>")
+        links = (self._phrase(self.others, 5) for _ in range(self.random.randint(1, 6)))
+        note = self.random.choice(["{}", "<p>{}</p>"]).format(self._phrase(self.others, 12))
+        contents = ["".join(map(item.format, links)), note]
+        if not self.is_marked:
+            return self._box(self.random.choice(contents))
+        prose = self._paragraphs(4)
+        contents.append(self.random.choice([prose, self._content_box(prose)]))
+        content = self.random.choice(contents)
+        if self._chance(0.4):
+            return self._box(content, tag=self.random.choice(FURNITURE_TAGS))
+        tag = self.random.choice(["span", "ins"]) if self._chance(0.15) else None
+        return self._box(content, self._furniture_name(), tag)
+
+    def _furniture_name(self) -> str:
+        """A usual name, as it is, run together with another word, or spelled differently."""
+        name = self.random.choice(FURNITURE_NAMES)
+        respelled = name[:-1] + self._word() if len(name) > 4 else name
+        return self.random.choice([name, name, name + self._word(), respelled])
+
+    def _remark(self) -> str:
+        """A name that says what an element has or is about, such as ``has-comments``."""
+        return "-".join(self.random.sample([self._word(), self._furniture_name()], 2))
+
+    def _content_box(self, content: str) -> str:
+        names = [self.random.choice(CONTENT_NAMES), self._remark() * self._chance(0.3)]
+        if self._chance(0.5):
+            return self._box(content, " ".join(names[self._chance(0.7) :]), "article")
+        return self._box(content, " ".join(names))
+
+    def _box(self, content: str, name: str = "", tag: str | None = None) -> str:
+        names = " ".join([name, *(self._word() for _ in range(self.random.randrange(3)))])
+        tag = tag or self.random.choice(["div", "div", "div", "section"])
+        return f'<{tag} class="{names}">{content}</{tag}>'
+
+    def _surrounded(self, content: str) -> str:
+        counts = self.random.choices(range(3), k=2)
+        return content.join("".join(self._furniture() for _ in range(count)) for count in counts)
+
+    def _paragraphs(self, most: int) -> str:
+        shapes = self.random.choices([*_PARAGRAPHS, "<h1>{}</h1>"], k=self.random.randint(1, most))
+        texts = self.random.choice([self.others, self.article])
+        return "".join(shape.format(self._phrase(texts, 200)) for shape in shapes)
+
+    def _phrase(self, texts: list[str], most_words: int) -> str:
+        words = self.random.choice(texts).split()
+        return escape(" ".join(words[: self.random.randint(1, most_words)]))
+
+    def _word(self) -> str:
+        return _invented_word(self.random)
+
+    def _chance(self, probability: float) -> bool:
+        return self.random.random() < probability
+
+
+def _invented_word(random: Random) -> str:
+    return "".join(random.choices("bcdfghjklm", k=random.randint(2, 8)))
+
+
 def _densest(prose: list[Block]) -> list[Block]:
     """The title, and the blocks up to two levels below the element with most text in paragraphs."""
     characters = Counter()
