@@ -99,7 +99,7 @@ def near_duplicate_components(
     ``component_id`` is the least id that a chain of links leads to, and that document is kept.
     Words are split at ASCII white space, with A-Z lower-cased. A text shorter than a shingle is
     one shingle. Rows without words or without an id are linked with nothing and kept. Repeated
-    rows get the same result, and other columns are ignored.
+    rows get the same result, other columns are ignored, and an empty table stays empty.
     """
     sketched = materialize(_sketch(documents, paths))
     is_linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
@@ -117,9 +117,17 @@ def near_duplicate_components(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
-    """The rows that ``near_duplicate_components`` keeps, with all of their columns."""
-    verdicts = near_duplicate_components(documents, paths)
+def drop_near_duplicates(
+    documents: DataFrame, paths: ChosenPaths = ChosenPaths(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``near_duplicate_components`` keeps, with all of their columns.
+
+    Args:
+        earlier: ``doc_id`` and ``text`` of what some of the documents were before an edit. A
+            document is linked through either of its texts.
+    """
+    texts = union_all(rows.select("doc_id", "text") for rows in (documents, earlier) if rows)
+    verdicts = near_duplicate_components(texts, paths)
     dropped = materialize(verdicts.where("NOT kept").select("doc_id", "kept"))
     rows = attach(documents.select("doc_id", packed_row()), dropped, "doc_id")
     return unpack_row(rows.where(F.isnull("kept")))

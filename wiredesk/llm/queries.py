@@ -25,7 +25,8 @@ from wiredesk.llm.tables import read_spread, read_table
 from wiredesk.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from wiredesk.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from wiredesk.llm.vector_search import quantize, top_inner_products
-from wiredesk.operators.joins import attach
+from wiredesk.operators.joins import attach, screened_join
+from wiredesk.sources.scratch import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_TOKEN = 0
@@ -173,6 +174,17 @@ def without_repeated_chunks(documents: DataFrame) -> DataFrame:
     return remove_repeated_chunks(documents).withColumn("n_chars", n_chars)
 
 
+def texts_before_cuts(documents: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``originals`` that documents were cut from: longer, and holding their first line."""
+    size, first_line = F.octet_length("text"), F.xxhash64(F.substring_index("text", "\n", 1))
+    now = documents.select("doc_id", size.alias("size"), first_line.alias("first_line"))
+    cut = now.join(originals.select("doc_id", size.alias("was")), "doc_id").where("size < was")
+    wanted = materialize(cut.select("doc_id", "first_line").distinct())
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    found = screened_join(wanted, originals.select("doc_id", "text"), "doc_id")
+    return materialize(found.where(F.array_contains(lines, F.col("first_line"))).drop("first_line"))
+
+
 def target_mixture() -> list[Level]:
     """The tree of weights: domain, then language, then source."""
     domain = F.lit("web")
