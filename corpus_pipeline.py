@@ -2,7 +2,8 @@
 
 Toxic documents go first, so that none of them is the copy that deduplication keeps. Every stage
 takes ``(spark, docs, sf_dir)``, where the folder holds the tables of ``wiredesk.llm.tables``. All
-but the last return the columns of ``documents``, and drop any others. An empty table stays empty.
+but the last return the columns of ``documents``, and drop any others. An empty table stays empty,
+and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -25,14 +26,18 @@ MIXED_SHARE = 0.8
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay."""
+    """Drop the documents that score as toxic, also just at the threshold.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_toxic(docs.select(DOCUMENT_COLUMNS), queries.toxicity_model(docs, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove later copies of chunks of lines, and the documents that were nothing else.
 
-    Texts that came in null or empty stay.
+    The least ``doc_id`` keeps a chunk. Texts that came in null or empty stay, and repeated rows are
+    one document, so they are cut alike and take nothing from each other.
     """
     is_used_up = (F.col("removed_chunks") > 0) & (F.col("text") == "")
     rewritten = queries.without_repeated_chunks(docs.select(DOCUMENT_COLUMNS))
@@ -40,18 +45,32 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of near duplicates. Texts without words all stay."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    """Keep the least ``doc_id`` of each group of near duplicates, with all of its repeated rows.
+
+    A near copy that has lost its shared lines no longer resembles what it copied. So documents that
+    were cut are also compared as they were before, and such a copy goes whole. Null texts and those
+    without words stay, unless that is what was left of a near copy.
+    """
+    uncut = queries.texts_before_cuts(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), earlier=uncut)
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents towards the target mixture, each at most once. Texts without words go."""
+    """Choose documents towards the target mixture, each at most once, in a seeded order.
+
+    Null texts and those without words go. A null language or source is a group of its own. Repeated
+    rows are chosen together.
+    """
     mixed = mix_sources(docs.select(DOCUMENT_COLUMNS), queries.target_mixture(), share=MIXED_SHARE)
     return mixed.select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``token_ids`` of every piece of every row, with its ``sequence_id`` and ``offset``."""
+    """The ``token_ids`` of every piece of every row, with its ``sequence_id`` and ``offset``.
+
+    A null or empty text is just the end token. Repeated rows are each packed. Of equally long
+    pieces, that of the lesser ``doc_id`` is placed first.
+    """
     return pack(queries.checksummed_pieces(docs))
 
 
