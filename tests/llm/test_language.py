@@ -1,5 +1,7 @@
 """Held-out accuracy, whole texts and awkward rows."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.compare import rows_of
@@ -61,3 +63,9 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 def test_without_labels_every_text_is_undetermined(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[{"doc_id": n, "text": "a text"} for n in range(9)])
     assert {row.lang_pred for row in document_languages(spark, folder).collect()} == {"und"}
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights={name: 0 * own for name, own in model.weights.items()})
+    (prediction,) = column_values(spark, undecided.predict(), ["any text"])
+    assert (prediction["language"], prediction["score"]) == ("de", 0.25)

@@ -11,7 +11,7 @@ from tests.llm.corpus import keeps_clashing_columns, prose, texts_frame, words
 from wiredesk.llm import line_dedup
 from wiredesk.llm.line_dedup import remove_repeated_chunks
 from wiredesk.llm.queries import deduplicated_lines
-from wiredesk.operators import key_filter
+from wiredesk.operators.key_filter import DEFAULT_FILTER_KEYS, FILTER_KEYS_SETTING
 
 SPARK_HASH_SEED = 42
 
@@ -54,9 +54,9 @@ def passage(seed, lines):
     return "\n".join(prose(f"{seed}/{line}", 6) for line in range(lines))
 
 
-@pytest.mark.parametrize("sieve_keys", [key_filter.MAX_SIEVE_KEYS, 0])
-def test_the_corpus_equals_the_model(spark, corpus_dir, documents, monkeypatch, sieve_keys):
-    monkeypatch.setattr(key_filter, "MAX_SIEVE_KEYS", sieve_keys)
+@pytest.mark.parametrize("filter_keys", [DEFAULT_FILTER_KEYS, 10])
+def test_the_corpus_equals_the_model(spark, corpus_dir, documents, configure, filter_keys):
+    configure({FILTER_KEYS_SETTING: filter_keys})
     expected = list(deduplicated(documents))
     assert any(row["removed_chunks"] and row["text"] for row in expected)
     assert_rows(deduplicated_lines(spark, corpus_dir), expected)

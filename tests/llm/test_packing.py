@@ -101,3 +101,22 @@ def test_the_weighted_residual_picks_the_bin(weights, last_bin):
 def test_an_oversized_piece_stays_alone():
     bins, offsets = best_fit(np.array([150, 60, 40, 0]), Capacity(tokens=100))
     assert (bins.tolist(), offsets.tolist()) == ([0, 1, 1, 1], [0, 0, 60, 100])
+
+
+def test_each_piece_goes_to_the_bin_that_trying_all_would_choose():
+    capacity = Capacity(tokens=64, pieces=4, attention=2048, weights=(1.0, 0.5, 2.0))
+    lengths, bins, expected = np.random.default_rng(0).integers(1, 45, 400), [], []
+
+    def unused(members):
+        used = sum(members), len(members), sum(length**2 for length in members)
+        return [1 - amount / limit for amount, limit in zip(used, capacity.limits)]
+
+    for length in lengths.tolist():
+        shares = {number: unused([*members, length]) for number, members in enumerate(bins)}
+        fitting = [number for number, left in shares.items() if min(left) >= 0]
+        norms = [(np.dot(capacity.weights, np.square(shares[n])), n) for n in fitting]
+        _, chosen = min(norms, default=(0, len(bins)))
+        bins += [[]] * (chosen == len(bins))
+        expected.append((chosen, sum(bins[chosen])))
+        bins[chosen].append(length)
+    assert list(zip(*best_fit(lengths, capacity))) == expected

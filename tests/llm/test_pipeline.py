@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.corpus import CLASHING, ODD_DOCUMENTS, prose, read_rows, words, write_corpus
+from wiredesk.llm.tables import read_table
 from wiredesk.sources.scratch import materialize
 
-TOXIC, ORIGINAL, COPY, QUOTING, ONE_LINE, NEAR_COPY = range(5000, 5006)
+TOXIC, ORIGINAL, COPY, QUOTING, ONE_LINE, NEAR_COPY, EDITED, REPEATED = range(5000, 5008)
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +19,9 @@ def outputs(spark, samples, tmp_path_factory):
     lines, line = "\n".join(prose(f"line {n}", 8) for n in range(30)), prose("line", 200)
     insult = f"{line} stupid worthless idiot"
     texts = [insult, lines, lines, f"own start\n{lines}\nown end", line, f"{line} more"]
+    texts += [lines.replace("\n", " edited\n", 3), f"{prose('own', 40)}\n{prose('lines', 40)}"]
     documents += [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts, TOXIC)]
+    documents.append(documents[-1])
     folder = tmp_path_factory.mktemp("pipeline")
     write_corpus(folder, documents=documents + ODD_DOCUMENTS, labels=labels)
     results = {}
@@ -45,7 +48,7 @@ def test_all_stages_but_the_last_return_documents(outputs):
     assert list(outputs) == ["toxicity", "line_dedup", "near_dedup", "mixing", "packing"]
     for rows in list(outputs.values())[:-1]:
         assert list(rows[0]) == corpus_pipeline.DOCUMENT_COLUMNS
-        assert len(texts_of(rows)) == len(rows)
+        assert len(texts_of(rows)) + (REPEATED in texts_of(rows)) == len(rows)
 
 
 def test_toxic_documents_go_and_clean_ones_stay(outputs, samples):
@@ -69,6 +72,27 @@ def test_one_near_copy_stays_and_so_do_texts_without_words(outputs):
     assert {row["doc_id"] for row in ODD_DOCUMENTS if not words(row["text"])} <= after.keys()
 
 
+def test_a_near_copy_that_lost_its_shared_lines_goes_whole(outputs):
+    before, after = texts_of(outputs["line_dedup"]), texts_of(outputs["near_dedup"])
+    assert 0 < len(before[EDITED]) < len(before[ORIGINAL]) / 2
+    assert (ORIGINAL in after, EDITED in after) == (True, False)
+
+
+def test_texts_that_only_share_an_id_with_the_corpus_are_judged_on_their_own(spark, tmp_path):
+    copies = [{"doc_id": doc_id, "text": prose("copied", 50)} for doc_id in (1, 2)]
+    folder = write_corpus(tmp_path, documents=copies)
+    others = read_table(spark, folder, "documents").withColumn("text", F.hex("doc_id"))
+    assert corpus_pipeline.deduplicate_documents(spark, others, folder).count() == 2
+
+
+def test_null_empty_and_repeated_rows_meet_the_fate_that_each_stage_promises(outputs):
+    wordless = {row["doc_id"]: row["text"] for row in ODD_DOCUMENTS if not words(row["text"])}
+    unchanged = wordless | {REPEATED: texts_of(outputs["toxicity"])[REPEATED]}
+    for name in ("toxicity", "line_dedup", "near_dedup"):
+        assert unchanged.items() <= texts_of(outputs[name]).items()
+    assert wordless.keys().isdisjoint(texts_of(outputs["mixing"]))
+
+
 def test_exactly_the_mixed_documents_are_packed(outputs):
     before, mixed = texts_of(outputs["near_dedup"]), texts_of(outputs["mixing"])
     assert mixed.items() < before.items()

@@ -1,9 +1,9 @@
-"""The recurrent layers against finite differences, and the windows that feed them."""
+"""The recurrent layers against plain loops and finite differences, and their windows."""
 
 import numpy as np
 import pytest
 
-from wiredesk.llm.kernels import language_network, toxicity_network
+from wiredesk.llm.kernels import block_network, language_network, toxicity_network
 from wiredesk.llm.kernels.arrays import cover
 from wiredesk.llm.kernels.recurrent import GRU, LSTM
 
@@ -54,6 +54,61 @@ def test_padding_changes_no_state(layer):
     np.testing.assert_allclose(padded[:3, :, 1:2], alone)
 
 
+def logistic(values):
+    return 1 / (1 + np.exp(-values))
+
+
+def states_by_loop(layer, cell, sequence):
+    """The textbook equations, for one sequence and one step at a time."""
+
+    def one_way(matrix, vectors):
+        hidden = memory = np.zeros(len(matrix) // 4)
+        for vector in vectors:
+            a, b, c, d = np.split(matrix @ np.concatenate([vector, hidden, [1]]), 4)
+            if layer is GRU:
+                hidden = logistic(b) * hidden + (1 - logistic(b)) * np.tanh(c + logistic(a) * d)
+            else:
+                memory = logistic(b) * memory + logistic(a) * np.tanh(d)
+                hidden = logistic(c) * np.tanh(memory)
+            yield hidden
+
+    backwards = list(one_way(cell[1], sequence[::-1]))[::-1]
+    return np.hstack([list(one_way(cell[0], sequence)), backwards])
+
+
+def unpadded(inputs):
+    return [inputs[: int(length), number] for number, length in enumerate(MASK.sum(axis=0))]
+
+
+def test_toxicity_logits_equal_a_plain_loop():
+    shapes = {"inputs": (5, 3, 4), "attention": 6, "output": 6, "output_bias": 1}
+    weights = in_doubles(GRU, np.random.default_rng(1), **shapes)
+    logits, *_ = toxicity_network._forward(weights, weights["inputs"], MASK)
+    for logit, sequence in zip(logits, unpadded(weights["inputs"]), strict=True):
+        states = states_by_loop(GRU, weights["cell"], sequence)
+        pooled = np.average(states, axis=0, weights=np.exp(states @ weights["attention"]))
+        assert logit == pytest.approx(pooled @ weights["output"] + weights["output_bias"][0])
+
+
+def test_byte_probabilities_equal_a_plain_loop():
+    random = np.random.default_rng(1)
+    weights = in_doubles(GRU, random, embedding=(7, 4), output=(2, 6), output_bias=(2, 1))
+    symbols = random.integers(7, size=MASK.shape)
+    _, probabilities = language_network._forward(weights, symbols, MASK)
+    for own, sequence in zip(unpadded(probabilities.mT), unpadded(symbols)):
+        states = states_by_loop(GRU, weights["cell"], weights["embedding"][sequence])
+        odds = np.exp(states @ weights["output"].T + weights["output_bias"].T)
+        np.testing.assert_allclose(own, odds / odds.sum(axis=1, keepdims=True))
+
+
+def test_block_logits_equal_a_plain_loop():
+    weights = in_doubles(LSTM, np.random.default_rng(1), inputs=(5, 3, 4), output=6, direct=4)
+    _, logits = block_network._forward(weights, weights["inputs"], MASK)
+    for own, sequence in zip(unpadded(logits), unpadded(weights["inputs"])):
+        states = states_by_loop(LSTM, weights["cell"], sequence)
+        np.testing.assert_allclose(own, states @ weights["output"] + sequence @ weights["direct"])
+
+
 def test_gradients_of_attention_pooling():
     shapes = {"inputs": (5, 3, 4), "attention": 6, "output": 6, "output_bias": 1}
     weights, labels = in_doubles(GRU, np.random.default_rng(0), **shapes), np.array([1, 0, 1])

@@ -97,3 +97,11 @@ def test_a_training_sample_is_bounded_and_even(spark):
     assert (len(labels), labels.count("rare")) == (210, 10)
     assert 70 < labels.count("some") < 130
     assert len(training_sample(rows, rows.select("id", label), SampleBound(210, 505))) == 50
+
+
+def test_a_repeated_label_counts_once_and_conflicting_ones_both_count(spark):
+    texts = texts_frame(spark, ["agreed", "disputed"]).select("doc_id", "text")
+    labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0), (1, 1)]).coalesce(1)
+    sample = training_sample(texts, labels, SampleBound(rows=10)).to_pylist()
+    examples = [tuple(row.values()) for row in sample]
+    assert examples == [("agreed", 1), ("disputed", 0), ("disputed", 1)]

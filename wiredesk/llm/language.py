@@ -33,7 +33,8 @@ class LanguageModel:
 
         A probability is the mean over all bytes of the whole text, so for a mixed text it is about
         that language's share. Ties go to the first language. If the text is null or has no letter,
-        or if no language was learnt, the result is ``und`` with score 0 and no probabilities.
+        or if no language was learnt, the result is ``und`` with score 0 and no probabilities. Only
+        the text is read, so repeated rows get the same result whatever their other columns.
         """
         unknown = _prediction(F.lit(UNDETERMINED), F.lit(0.0), F.create_map())
         if not self.languages:

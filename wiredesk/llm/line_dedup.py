@@ -36,7 +36,8 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, radius: int =
     the number of chunks that lose any line, added or replaced. Lines are counted without blank
     ones. A single line is never removed by itself, nor is the first copy of any line. A null text
     stays null, and a text that is a copy throughout becomes empty. Rows that are equal in
-    ``doc_id`` and ``text`` are one document, not copies, and a null id comes first.
+    ``doc_id`` and ``text`` are one document, not copies, and a null id comes first. An empty table
+    stays empty.
 
     Args:
         window: how many lines the rolling hash covers.

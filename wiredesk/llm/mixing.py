@@ -57,7 +57,8 @@ def mix_sources(
     ``leaf`` (the path in the tree), ``n_tokens`` and ``epoch`` (from 0) are added or replaced.
     Documents are taken whole, so a leaf may exceed its budget by less than one of them; rows that
     share a ``doc_id`` are taken together. Documents without tokens and subtrees with weight 0 are
-    never taken. If the corpus cannot meet the budget, every leaf gives all that it may.
+    never taken. If the corpus cannot meet the budget, every leaf gives all that it may, so an empty
+    table stays empty.
 
     Args:
         budget: the tokens wanted in total. By default, ``share`` of those in the corpus.

@@ -100,7 +100,8 @@ def pack(
 
     Every row is placed once, repeated rows too, and offsets within a sequence have no gaps. Ties
     go to the smaller ``doc_id`` and the earlier sequence. A null length counts as 0, and a piece
-    that alone exceeds a capacity gets a sequence of its own. Other columns are carried along.
+    that alone exceeds a capacity gets a sequence of its own. Other columns are carried along, and
+    an empty table stays empty.
     """
     rows = materialize(pieces).select(
         packed_row(), "doc_id", "piece", F.zeroifnull("length").alias("length")

@@ -96,7 +96,8 @@ def judge_quality(
     - ``base_failed``: the text is too short or too repetitive for that ratio to mean much.
     - ``kept``: it is neither, and ``log_ratio`` is at least ``min_log_ratio``.
 
-    A null text is empty: it measures 0 throughout and is not kept.
+    A null text is empty: it measures 0 throughout and is not kept. Repeated rows all stay, with the
+    same measures, and an empty table stays empty.
     """
     text = or_empty("text")
 

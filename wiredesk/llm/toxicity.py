@@ -49,7 +49,8 @@ def fit_toxicity(
 
     Args:
         sample: how much to learn from; half toxic and half clean, where the labels allow.
-            Null labels and documents without a label or a text are not used.
+            Null labels and documents without a label or a text are not used. A repeated label
+            counts once, and a document with both labels is an example of both.
         units: the size of the network's state in each direction.
         steps: the number of gradient steps.
     """
