@@ -82,6 +82,11 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def holder(self) -> Element:
+        """The block-level element that the text is in, past any inline one around all of it."""
+        return self.element.parent if self.element.tag == "span" else self.element
+
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks with text in page order, with references decoded and white space collapsed."""

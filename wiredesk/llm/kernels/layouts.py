@@ -59,7 +59,7 @@ def label_by_markup(blocks: list[Block]) -> list[bool]:
         block
         for block in blocks
         if not block.element.path & FURNITURE
-        and (block.link_share <= _MAX_LINK_SHARE or block.element.tag in HEADINGS)
+        and (block.link_share <= _MAX_LINK_SHARE or block.holder.tag in HEADINGS)
     ]
     marked = ([block for block in prose if block.element.path & cue] for cue in (ARTICLE, CONTENT))
     chosen = {id(block) for block in next(filter(None, marked), None) or _densest(prose)}
@@ -221,12 +221,12 @@ def _densest(prose: list[Block]) -> list[Block]:
     """The title, and the blocks up to two levels below the element with most text in paragraphs."""
     characters = Counter()
     for block in prose:
-        element = block.element
+        element = block.holder
         characters[element.parent if element.tag == "p" else element] += len(block.text)
     best = max(characters, key=characters.get, default=None)
 
     def belongs(block: Block) -> bool:
-        element, parent = block.element, block.element.parent
+        element, parent = block.holder, block.holder.parent
         return element.tag == "h1" or best in (element, parent, parent and parent.parent)
 
     return list(filter(belongs, prose))
