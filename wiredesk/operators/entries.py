@@ -138,8 +138,8 @@ def entry_writes(loaded: DataFrame) -> DataFrame:
         last = last_per_key(loaded.select(key, *ITEM_ORDER, *fields.values()), [key], ITEM_ORDER)
         return field_writes(last, key, fields, log="feed_polls", write_id="poll_id")
 
-    marks = writes("entry_key", updateTest="update_test", sourceURL="source_url", title="title")
-    return marks.unionByName(writes("content_key", entryKey="entry_key"))
+    marks = {"updateTest": "update_test", "sourceURL": "source_url", "title": "entry_title"}
+    return writes("entry_key", **marks).unionByName(writes("content_key", entryKey="entry_key"))
 
 
 def concat_links(entries: DataFrame, linked_docs: DataFrame) -> DataFrame:

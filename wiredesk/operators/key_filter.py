@@ -85,7 +85,7 @@ def _screened(rows: DataFrame, on: Sequence[str], wanted: DataFrame, keep: Colum
 def _with_places(rows: DataFrame, slice_rows: int) -> DataFrame:
     """Add each row's Parquet file and its slice of that file. Rows without one are written."""
     try:
-        rows.metadataColumn("_metadata")
+        rows.select(rows.metadataColumn("_metadata")["row_index"])
     except AnalysisException:
         rows = materialize(rows)
     # An outer join may have added rows that come from no file.

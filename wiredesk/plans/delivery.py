@@ -28,7 +28,7 @@ from wiredesk.operators.wordpress import WORDPRESS
 from wiredesk.plans import tables
 from wiredesk.plans.arrivals import ARRIVAL_ORDER, Arrivals
 from wiredesk.plans.ingest import STORY_FIELDS, Ingest
-from wiredesk.sources.scratch import materialize, scratch_scope
+from wiredesk.sources.scratch import concurrently, materialize, scratch_scope
 from wiredesk.sources.store import BATCH, Store, Table
 from wiredesk.sources.tables import Inputs
 
@@ -247,11 +247,14 @@ class FeedDelivery:
 
 def delivery_batch(ingest: Ingest, planned: Delivery) -> dict[Table, DataFrame]:
     """All that is to be committed for one batch of polls and the delivery of its stories."""
+    requests, gate_writes = concurrently(
+        ingest.inputs.spark, planned.requests, lambda: materialize(ingest.state_writes())
+    )
     return {
-        tables.OUTBOX: planned.requests(),
+        tables.OUTBOX: requests,
         tables.ERRORS: ingest.errors().unionByName(planned.errors()),
         tables.UNROUTED: ingest.unrouted().unionByName(planned.unrouted()),
-        tables.STATE: ingest.state_writes().unionByName(planned.state_writes("feed_polls")),
+        tables.STATE: gate_writes.unionByName(planned.state_writes("feed_polls")),
         **tables.DELIVERED_POLLS.entry(ingest.poll_index),
     }
 

@@ -29,7 +29,7 @@ from wiredesk.sources.tables import Inputs, spread
 STORY_FIELDS = ("title", "view_uri", "subjects")
 
 _ITEM = (*ITEM_ORDER, "pub_key", "route")
-_ENTRY = ("entry_key", "title", "update_test", "links", "story_links", "source_url")
+_ENTRY = ("entry_key", "entry_title", "update_test", "links", "story_links", "source_url")
 
 
 @dataclass(frozen=True)
@@ -96,11 +96,12 @@ class Ingest:
         is_story = F.col("route") == registry.SINGLE
         texts = entries.read_entries(items, ["title"], self.feed_types).withColumns(
             {
+                "entry_title": F.col("title"),
                 "story_text": F.when(is_story, stories.restore_root("item_xml")),
                 "item_xml": F.when(~is_story & ~F.col("is_entry"), F.col("item_xml")),
             }
         )
-        return materialize(stories.read_stories(texts, (), self.feed_types))
+        return materialize(stories.read_stories(texts, self._early_fields, self.feed_types))
 
     @cached_property
     def gated_entries(self) -> DataFrame:
@@ -123,12 +124,13 @@ class Ingest:
     def linked_stories(self) -> DataFrame:
         """``loads``, each with its document read as a story."""
         texts = self.loads.withColumn("story_text", stories.restore_root("document"))
-        return materialize(stories.read_stories(texts.drop("document"), (), self.feed_types))
+        read = stories.read_stories(texts.drop("document"), self._early_fields, self.feed_types)
+        return materialize(read)
 
     @cached_property
     def records(self) -> DataFrame:
         """The stories of both branches with key and digest. The rest is mapped after the gate."""
-        columns = [*_ITEM, "feed_type", "story_text", *stories.RECORD_COLUMNS]
+        columns = [*_ITEM, "feed_type", "story_text", *stories.RECORD_COLUMNS, *self._early_fields]
         single = self.items.where(F.col("route") == registry.SINGLE).select(*columns)
         multi = self.linked_stories.select(*columns, "entry_key", "source_url")
         return single.unionByName(multi, allowMissingColumns=True)
@@ -145,9 +147,16 @@ class Ingest:
         """The new and changed stories, with ``columns``."""
         survivors = materialize(self.gated_stories.where(passed()).select(*ITEM_ORDER, "status"))
         changed = fetch(survivors, stories.readable(self.records), *ITEM_ORDER)
-        fields = [name for name in self.columns if name != "story_text"]
-        mapped = map_stories(changed, "story_text", fields, self.feed_types).drop("is_mapped")
-        return materialize(mapped if "story_text" in self.columns else mapped.drop("story_text"))
+        unwanted = () if "story_text" in self.columns else ("story_text",)
+        if late_fields := [name for name in self.columns if name not in changed.columns]:
+            mapped = map_stories(changed, "story_text", late_fields, self.feed_types)
+            return materialize(mapped.drop("is_mapped", *unwanted))
+        return changed.drop(*unwanted)
+
+    @property
+    def _early_fields(self) -> Sequence[str]:
+        """The few ``STORY_FIELDS`` are read with the key, if that spares parsing a story again."""
+        return STORY_FIELDS if {*self.columns} <= {*STORY_FIELDS, "story_text"} else ()
 
     def feed_errors(self) -> DataFrame:
         """The polls that could not be read."""
