@@ -10,7 +10,6 @@ Only built-in functions are used, and the copies of a span are reduced before th
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
