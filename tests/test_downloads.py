@@ -30,8 +30,8 @@ AWKWARD_BODIES = [
     "",
     "\r\n",
     "no markup",
-    "﻿<rss><item>marked</item></rss>",
-    "﻿﻿<rss><item>marked twice</item></rss>",
+    "\N{BOM}<rss><item>marked</item></rss>",
+    "\N{BOM}\N{BOM}<rss><item>marked twice</item></rss>",
     "\n<?xml version='1.0'?><!--<item>--><rss><\nitem a='>'>é🌧</it\r\nem></rss><!--<-->\n",
     "<rss><item>one too many</item></rss><",
     "<rss><item>cut</item></rss",

@@ -9,6 +9,7 @@ only an item that reaches across parts is shuffled, to be joined up.
 from __future__ import annotations
 
 import sys
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -29,7 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PART = ("poll_id", "start", "number")
 _KINDS = ("in_namespace", "as_written")
-_BYTE_ORDER_MARK = "﻿".encode()
 
 
 def split_dumps(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +46,7 @@ def split_dumps(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
     # What the scan has dropped may be a byte order mark, but not a second one or a final `<`.
     read = parts.groupBy("poll_id").agg(F.sum("bytes").alias("bytes"), F.max("mark").alias("mark"))
     dropped = F.col("size") - F.col("bytes")
-    is_complete = (dropped == 0) | ((dropped == len(_BYTE_ORDER_MARK)) & ~F.col("mark"))
+    is_complete = (dropped == 0) | ((dropped == len(BOM_UTF8)) & ~F.col("mark"))
     parsed = located.groupBy("poll_id").agg(F.bool_and(F.isnotnull("as_written")).alias("parsed"))
     verdicts = materialize(
         dumps.join(read, "poll_id", "left")
@@ -66,7 +66,7 @@ def _parts(pieces: DataFrame) -> DataFrame:
     joined = pieces.mapInArrow(_join_pieces, "poll_id long, start long, number long, text binary")
     text = F.when(_is_first(), F.col("text")).otherwise(F.concat(F.lit(b"<"), "text"))
     one_line = join_lines(text.cast("string")).cast("binary")
-    mark = (_is_first() & F.startswith("text", F.lit(_BYTE_ORDER_MARK))).alias("mark")
+    mark = (_is_first() & F.startswith("text", F.lit(BOM_UTF8))).alias("mark")
     return joined.select(*_PART, F.length(text).alias("bytes"), mark, one_line.alias("text"))
 
 

@@ -1,10 +1,11 @@
 """The tables that a job writes, committed together in numbered batches.
 
-Every table is plain Parquet under ``<table>/batch=<n>/``. A batch is first written in full under
-``_pending``, then marked in ``_commits``, then renamed into place, results before state. A run
-that stops before the mark has changed nothing; one that stops after it is completed when the
-store is next opened. So rows are never lost or doubled, and nothing is overwritten or deleted.
-The file system must rename folders atomically, and one job at a time may write to a store.
+Every table is plain Parquet under ``<table>/batch=<n>/``, or for a daily log under
+``<table>/log_date=<day>/batch=<n>/``. A batch is first written in full under ``_pending``, then
+marked in ``_commits``, then renamed into place, results before state. A run that stops before the
+mark has changed nothing; one that stops after it is completed when the store is next opened. So
+rows are never lost or doubled, and nothing is overwritten or deleted. The file system must rename
+folders atomically, and one job at a time may write to a store.
 
 The batches of a keyed table are summed up in snapshots, and those in snapshots of the next tier.
 Each covers only what came since the one before, so the work follows the new rows, and a row is
