@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,22 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep a large expression over named columns for the next batch of the application.
+
+    Each of its nodes costs several calls into the JVM. One over a ``Column`` is built anew.
+    """
+
+    @lru_cache(maxsize=64)
+    def remembered(_application: SparkContext, *names: str) -> Column:
+        return build(*names)
+
+    @wraps(build)
+    def expression(*arguments: ColumnOrName) -> Column:
+        if all(isinstance(argument, str) for argument in arguments):
+            return remembered(SparkContext.getOrCreate(), *arguments)
+        return build(*arguments)
+
+    return expression

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wiredesk.functions.columns import ColumnOrName, as_column, evaluate_once
+from wiredesk.functions.columns import ColumnOrName, as_column, built_once, evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NESTED = r"\A[\[{]"
@@ -35,6 +35,7 @@ def json_record(text: ColumnOrName, schema: str) -> Column:
     return evaluate_once(record_text, lambda record: _parse_whole(record, schema))
 
 
+@built_once
 def json_members(text: ColumnOrName, *names: str) -> Column:
     """A struct of the named members of ``json_record`` as text; null if absent, null or nested.
 
