@@ -174,6 +174,8 @@ COLUMNS = {
     "reply_error_text": """
         request_id bigint, attempt int, http_code int, body_class string, reason string""",
     "delivery_record": "state_key string, field_name string, field_value string, request_id bigint",
+    "incremental_record": """
+        state_key string, field_name string, field_value string, request_id bigint""",
     "image_record": """
         image_key string, request_id bigint, media_id string, post_id string, image_guid string,
         file_name string, upload_count bigint""",

@@ -127,12 +127,28 @@ def payload_text_clean(data):
 
 def delivery_record(data):
     fields = {(row.state_key, row.field_name): (row.field_value, None) for row in state_merge(data)}
-    for row in accepted(data, "post", "post_update"):
+    return recorded(fields, accepted(data, "post", "post_update"))
+
+
+def incremental_record(data):
+    return recorded({}, accepted(data, "post", "post_update", "media"))
+
+
+def recorded(fields, requests):
+    for row in requests:
+        state_key = row.delivered_key
         writes = [("id", row.reply_id), ("location", row.reply_location)]
-        writes += [("title", member(row.payload, "title")), (row.check_field, row.check_value)]
+        if row.kind != "media":
+            writes += [("title", member(row.payload, "title")), (row.check_field, row.check_value)]
+        elif (post_id := member(row.payload, "post_id")) is None:
+            continue
+        else:
+            state_key = key(state_key, "image", member(row.payload, "guid"))
+            writes += [(name, member(row.payload, name)) for name in ("guid", "name")]
+            writes += [("postid", post_id), ("complete", "false")]
         for name, value in writes:
             if None not in (name, value):
-                fields[row.delivered_key, name] = (value, row.request_id)
+                fields[state_key, name] = (value, row.request_id)
     return [
         Row(state_key=state_key, field_name=name, field_value=value, request_id=request_id)
         for (state_key, name), (value, request_id) in fields.items()

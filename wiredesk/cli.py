@@ -16,6 +16,7 @@ from wiredesk.plans import feedback, tables
 from wiredesk.plans.backfill import run_backfill
 from wiredesk.plans.delivery import FeedDelivery
 from wiredesk.plans.ingest import run_story_ingest
+from wiredesk.plans.recording import record_replies
 from wiredesk.plans.repair import repair_deliveries
 from wiredesk.plans.retry import RetryLoop
 from wiredesk.plans.schedule import schedule_retries
@@ -93,7 +94,7 @@ def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record what the sites have accepted, plan what follows it, and log what they refused."""
-    feedback.record_replies(*_folders(spark, args))
+    record_replies(*_folders(spark, args), args.until)
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -204,8 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--answers", required=True, help="folder in which the sites' answers land")
     retry.add_argument("--now", type=datetime.fromisoformat, help="UTC (default: latest reply's)")
 
+    record = job("record", _record)
+    record.add_argument("--until", type=datetime.fromisoformat, help="UTC; later rows wait")
+
     job("merge-state", _merge_state)
-    job("record", _record)
     job("recover", _recover)
     job("backfill", _backfill)
     job("repair", _repair)

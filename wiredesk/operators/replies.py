@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions import keys
+from wiredesk.functions.columns import built_once
 from wiredesk.functions.json import json_member, json_members, json_record, scalar_text
 from wiredesk.functions.text import remove, to_int
 from wiredesk.operators.errors import set_aside
@@ -100,14 +101,18 @@ def request_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
     return with_outcomes(requests.dropDuplicates(["request_id"]), explained, "request_id")
 
 
-def unrecorded(outcomes: DataFrame, id_column: str = "request_id") -> DataFrame:
-    """Error rows for requests that were refused for good, or lack the id to record them under."""
+def problem() -> Column:
+    """Whether a request was refused for good, or lacks the id to record it under; else null."""
     needs_id = F.col("kind").isin(*POST_KINDS, "media")
-    problem = F.when(is_refused(), "refused").when(
+    return F.when(is_refused(), "refused").when(
         is_accepted() & needs_id & F.isnull("reply_id"), "accepted_without_id"
     )
-    ids = [id_column, "kind", "sub_key", "delivered_key", "http_code"]
-    return set_aside(outcomes.where(problem.isNotNull()), "reply", problem, ids, "reason")
+
+
+def unrecorded(outcomes: DataFrame, id_column: str = "request_id") -> DataFrame:
+    """Error rows for the requests that have a ``problem``."""
+    ids, reason = [id_column, "kind", "sub_key", "delivered_key", "http_code"], problem()
+    return set_aside(outcomes.where(reason.isNotNull()), "reply", reason, ids, "reason")
 
 
 def first_attempts(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -133,15 +138,18 @@ def accepted(outcomes: DataFrame, *kinds: str) -> DataFrame:
     return outcomes.where(F.col("kind").isin(*kinds) & is_accepted() & F.isnotnull("reply_id"))
 
 
-def with_post_title(requests: DataFrame) -> DataFrame:
-    """Reduce each payload to the ``title`` in it."""
-    return requests.withColumn("title", json_member("payload", "title")).drop("payload")
+def without_content(requests: DataFrame) -> DataFrame:
+    """Reduce the payload of a post to the ``title`` in it. Only uploads keep their payload."""
+    kind = F.col("kind")
+    title = F.when(kind.isin(*POST_KINDS), json_member("payload", "title"))
+    titled = requests.withColumn("title", title)
+    return titled.withColumn("payload", F.when(kind == "media", F.col("payload")))
 
 
 def delivery_writes(outcomes: DataFrame) -> DataFrame:
     """State rows that record each accepted post; several requests may write the same field.
 
-    ``outcomes`` need the ``title`` that ``with_post_title`` adds.
+    ``outcomes`` need the ``title`` that ``without_content`` adds.
     """
 
     def unless_checked(field: str, column: str) -> Column:
@@ -159,19 +167,12 @@ def delivery_writes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def with_image_members(requests: DataFrame) -> DataFrame:
-    """Reduce each upload's payload to the ``image`` members that are recorded."""
+def uploaded_images(outcomes: DataFrame) -> DataFrame:
+    """What there is to record about each accepted upload to a post, with its ``image_key``."""
     members = json_members("payload", "post_id", "guid", "name")
-    return requests.withColumn("image", members).drop("payload")
-
-
-def image_records(outcomes: DataFrame) -> DataFrame:
-    """One row per uploaded image, from its last accepted upload, with the ``upload_count``.
-
-    ``outcomes`` need the ``image`` that ``with_image_members`` adds.
-    """
-    uploads = accepted(outcomes, "media").where(F.isnotnull("image.post_id"))
-    record = F.struct(
+    uploads = accepted(outcomes, "media").withColumn("image", members)
+    return uploads.where(F.isnotnull("image.post_id")).select(
+        keys.image_key("delivered_key", "image.guid").alias("image_key"),
         "request_id",
         F.col("reply_id").alias("media_id"),
         F.col("reply_location").alias("media_location"),
@@ -179,8 +180,14 @@ def image_records(outcomes: DataFrame) -> DataFrame:
         F.col("image.guid").alias("image_guid"),
         F.col("image.name").alias("file_name"),
     )
+
+
+def image_records(outcomes: DataFrame) -> DataFrame:
+    """The last of the ``uploaded_images`` of each image, with the ``upload_count``."""
+    uploads = uploaded_images(outcomes)
+    record = F.struct(*uploads.drop("image_key").columns)
     return (
-        uploads.groupBy(keys.image_key("delivered_key", "image.guid").alias("image_key"))
+        uploads.groupBy("image_key")
         .agg(F.max_by(record, "request_id").alias("last"), F.count("*").alias("upload_count"))
         .select("image_key", "last.*", "upload_count")
     )
@@ -189,7 +196,7 @@ def image_records(outcomes: DataFrame) -> DataFrame:
 def image_writes(
     records: DataFrame, log: str, write_id: str, is_complete: Column | bool = False
 ) -> DataFrame:
-    """State rows for ``image_records``, which keep those images from being uploaded again.
+    """State rows for ``uploaded_images``, which keep those images from being uploaded again.
 
     Args:
         is_complete: whether the site has accepted the image's description as well.
@@ -274,6 +281,7 @@ def live_posts(read_posts: DataFrame) -> DataFrame:
     return last_per_key(reads, ["post_location"], ["read_id"])
 
 
+@built_once
 def _site_reason() -> Column:
     body = F.col("reply_body")
     message = json_member(remove(body, "[", "]"), "message")

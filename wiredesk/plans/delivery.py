@@ -187,8 +187,8 @@ class Delivery:
 class FeedDelivery:
     """The whole job: from landed polls to the outbox, one batch at a time.
 
-    Planned requests count as delivered. ``plans.feedback`` records what the sites then accept, and
-    has what they refuse planned again.
+    Planned requests count as delivered. ``plans.recording`` records what the sites then accept, and
+    ``plans.feedback`` has what they refuse planned again.
 
     Attributes:
         pattern: a glob over publisher keys that picks the feeds to run.

@@ -1,97 +1,24 @@
-"""Folding the sites' replies and the workers' failures back into the saved state."""
+"""Folding the workers' failures and the refused posts back into the saved state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.operators import errors, followups, recovery, replies
+from wiredesk.operators import errors, recovery, replies
 from wiredesk.operators.joins import lookup
-from wiredesk.operators.state import unapplied_writes
 from wiredesk.plans import tables
+from wiredesk.plans.recording import outcomes_of
 from wiredesk.sources.ledger import Ledger
-from wiredesk.sources.scratch import materialize, scratch_scope
+from wiredesk.sources.scratch import materialize
 from wiredesk.sources.store import Store, Table
-from wiredesk.sources.tables import Inputs, spread
-
-
-def outcomes_of(inputs: Inputs, kind: str | None = None) -> DataFrame:
-    """The logged requests, of one kind or of all, with their outcomes."""
-    requests = inputs.site_requests.where(F.col("kind") == kind) if kind else inputs.site_requests
-    return replies.request_outcomes(requests, spread(inputs.site_replies, "request_id"))
-
-
-def record_posts(inputs: Inputs, store: Store) -> None:
-    """Record id, location, title and check value of every post that a site has accepted."""
-    with scratch_scope(inputs.spark):
-        posts = inputs.site_requests.where(F.col("kind").isin(*replies.POST_KINDS))
-        answers = spread(inputs.site_replies, "request_id")
-        outcomes = materialize(replies.request_outcomes(replies.with_post_title(posts), answers))
-        known = inputs.site_requests.select("request_id").distinct()
-        strays = lookup(inputs.site_replies, known, ["request_id"], "left_anti").distinct()
-        ids, reason = ["request_id", "attempt"], F.lit("unknown_request")
-        findings = {
-            tables.ERRORS: replies.unrecorded(outcomes),
-            tables.UNROUTED: errors.set_aside(strays, "reply", reason, ids, "reply_body"),
-        }
-        _record(store, replies.delivery_writes(outcomes), findings)
-
-
-def record_images(inputs: Inputs, store: Store) -> DataFrame:
-    """Record every image that a site has accepted, and return the records."""
-    outcomes = materialize(replies.with_image_members(outcomes_of(inputs, "media")))
-    records = replies.image_records(outcomes)
-    writes = replies.image_writes(records, "site_requests", "request_id")
-    _record(store, writes, {tables.ERRORS: replies.unrecorded(outcomes)})
-    return records
-
-
-def log_refusals(inputs: Inputs, store: Store) -> None:
-    """Append each request that a site refused for good to the daily refusal log, once.
-
-    The kinds of which nothing is recorded, such as meta keys and categories, also get their row in
-    the error table here. Posts and uploads get theirs when they are recorded.
-    """
-    with scratch_scope(inputs.spark):
-        refused = materialize(outcomes_of(inputs).where(replies.is_refused()).drop("payload"))
-        unlogged = tables.LOGGED_REFUSALS.untaken(store, refused)
-        if unlogged is None:
-            return
-        entries = replies.with_site(unlogged, inputs.subscribers, default=None)
-        unreported = unlogged.where(~F.col("kind").isin(*replies.POST_KINDS, "media"))
-        store.commit(
-            {
-                tables.REFUSAL_LOG: entries.withColumn("log_date", F.to_date("refused_at")),
-                tables.ERRORS: replies.unrecorded(unreported),
-                **tables.LOGGED_REFUSALS.entry(unlogged),
-            }
-        )
-
-
-def record_replies(inputs: Inputs, store: Store) -> None:
-    """Record what the sites accepted, plan what follows from it, and log what they refused."""
-    record_posts(inputs, store)
-    record_images(inputs, store)
-    plan_media_followups(inputs, store)
-    log_refusals(inputs, store)
-
-
-def plan_media_followups(inputs: Inputs, store: Store) -> DataFrame:
-    """The unsent requests that describe and feature accepted images, each planned once."""
-    due = followups.media_followups(outcomes_of(inputs, "media"))
-    unsent = materialize(followups.unsent(due, inputs.site_requests, "kind", "endpoint"))
-    unplanned = tables.FOLLOWED_UPLOADS.untaken(store, unsent)
-    if unplanned is not None:
-        requests = followups.followup_requests(unplanned)
-        store.commit({tables.OUTBOX: requests, **tables.FOLLOWED_UPLOADS.entry(unplanned)})
-    return unsent
+from wiredesk.sources.tables import Inputs
 
 
 def log_failures(failures: DataFrame, store: Store) -> None:
     """Append the failures that are not yet in the error log."""
-    unlogged = tables.LOGGED_FAILURES.untaken(store, failures)
-    if unlogged is not None:
-        store.commit(_log_batch(unlogged))
+    if batch := _log_batch(failures, store):
+        store.commit(batch)
 
 
 def recover(failures: DataFrame, store: Store) -> DataFrame:
@@ -104,10 +31,9 @@ def recover(failures: DataFrame, store: Store) -> DataFrame:
     if unapplied is None:
         return recovery.failure_changes(failures.where(F.lit(False)), state)
     changes = materialize(recovery.failure_changes(unapplied, state))
-    unlogged = tables.LOGGED_FAILURES.untaken(store, unapplied)
     store.commit(
         {
-            **({} if unlogged is None else _log_batch(unlogged)),
+            **_log_batch(unapplied, store),
             tables.STATE: recovery.change_writes(changes, "failures"),
             **tables.APPLIED_FAILURES.entry(unapplied),
         }
@@ -157,17 +83,5 @@ def _requeue(posts: DataFrame, store: Store, ledger: Ledger, log: str) -> DataFr
     return changes
 
 
-def _record(store: Store, writes: DataFrame, findings: dict[Table, DataFrame]) -> None:
-    """Commit those of the writes and findings that no earlier run over the same logs has."""
-    batch = {tables.STATE: unapplied_writes(writes, tables.saved_state(store), "site_requests")}
-    identity = ["stage", "reason", "subject"]
-    for table in filter(store.has, findings):
-        batch[table] = findings[table].join(store.read(table), identity, "left_anti")
-    store.commit({**findings, **batch})
-
-
-def _log_batch(failures: DataFrame) -> dict[Table, DataFrame]:
-    return {
-        tables.ERROR_LOG: errors.log_entries(failures),
-        **tables.LOGGED_FAILURES.entry(failures),
-    }
+def _log_batch(failures: DataFrame, store: Store) -> dict[Table, DataFrame]:
+    return tables.LOGGED_FAILURES.once(store, failures, tables.ERROR_LOG, errors.log_entries)

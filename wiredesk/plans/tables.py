@@ -54,6 +54,10 @@ LOGGED_FAILURES = Ledger("logged_failures", "failure_id")
 APPLIED_FAILURES = Ledger("applied_failures", "failure_id")
 REQUEUED_FAILURES = Ledger("requeued_failures", "failure_id")
 REQUEUED_POSTS = Ledger("requeued_posts", "request_id")
+RECORDED_REQUESTS = Ledger("recorded_requests", "request_id")
+RECORDED_REPLIES = Ledger("recorded_replies", "request_id", per=("attempt",))
+STRAY_REPLIES = Ledger("stray_replies", "request_id", per=("attempt",))
+REPORTED_REQUESTS = Ledger("reported_requests", "request_id", per=("outcome",))
 FOLLOWED_UPLOADS = Ledger("followed_uploads", "request_id")
 LOGGED_REFUSALS = Ledger("logged_refusals", "request_id")
 RESENT_REQUESTS = Ledger("resent_requests", "request_id")

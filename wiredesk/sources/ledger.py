@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wiredesk.sources.scratch import materialize
@@ -22,17 +23,19 @@ class Ledger:
     Attributes:
         holds_xml: whether the rows are costly to parse, and so worth a ``spread``.
         job: the kind of job that takes the rows, if others must not do so on the same state.
+        per: columns of few values, never null, that tell apart the rows which share an id.
     """
 
     name: str
     id_column: str
     holds_xml: bool = False
     job: str | None = None
+    per: tuple[str, ...] = ()
 
     @property
     def table(self) -> Table:
         name = f"{self.name}_by_{self.job}" if self.job else self.name
-        return Table(name, keys=("word",), merge=F.bit_or)
+        return Table(name, keys=("word", *self.per), merge=F.bit_or)
 
     def by(self, job: str) -> Ledger:
         """The ledger of one kind of job, which refuses a state that another kind has gated.
@@ -45,6 +48,20 @@ class Ledger:
         """What to commit along with the results of ``rows``."""
         return {self.table: self._bitmap(rows)}
 
+    def once(
+        self, store: Store, rows: DataFrame, table: Table, build: Callable[[DataFrame], DataFrame]
+    ) -> dict[Table, DataFrame]:
+        """What to commit so that ``table`` gets what ``build`` makes of the rows not yet taken.
+
+        This is for the few rows that a job has picked, which are simply joined with the ledger.
+        """
+        if store.has(self.table):
+            lowest, highest = self._id_range(rows)
+            if highest is None:
+                return {}
+            rows = self._join(rows, self._versions(store, lowest, highest), "left_anti")
+        return {table: build(rows), **self.entry(rows)}
+
     def untaken(self, store: Store, scan: DataFrame) -> DataFrame | None:
         """The rows that no committed batch has taken, or None if earlier batches took them all.
 
@@ -56,26 +73,23 @@ class Ledger:
         rows = spread(scan, self.id_column) if self.holds_xml else scan
         if not store.has(self.table):
             return rows
-        row_id = F.col(self.id_column)
-        lowest, highest = scan.agg(F.min(row_id), F.max(row_id)).first()
+        lowest, highest = self._id_range(scan)
         if highest is None:
             return None
-        in_range = F.col("word").between(lowest >> _PLACE_BITS, highest >> _PLACE_BITS)
-        versions = store.versions(self.table).where(in_range)
+        versions = self._versions(store, lowest, highest)
         highest_in_word = F.shiftleft("word", _PLACE_BITS) + (F.length(F.bin("bits")) - 1)
         (highest_taken,) = versions.agg(F.max(highest_in_word)).first()
         if highest_taken is None or highest_taken < lowest:
             return rows
 
-        is_older = row_id <= highest_taken
-        taken = versions.groupBy("word").agg(F.bit_or("bits").alias("taken"))
+        is_older, keys = F.col(self.id_column) <= highest_taken, list(self.table.keys)
+        taken = versions.groupBy(*keys).agg(F.bit_or("bits").alias("taken"))
         late = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("taken")))
-        older = self._bitmap(scan.where(is_older)).join(taken, "word", "left")
-        stragglers = older.where(late != 0).select("word", late).toDF("_word", "_late")
+        older = self._bitmap(scan.where(is_older)).join(taken, keys, "left")
+        stragglers = older.where(late != 0).select(*keys, late.alias("bits"))
         if stragglers.isEmpty():
             return rows.where(~is_older) if highest > highest_taken else None
-        is_late = (self._word == F.col("_word")) & (self._bit.bitwiseAND(F.col("_late")) != 0)
-        late_rows = scan.where(is_older).join(materialize(stragglers), is_late, "left_semi")
+        late_rows = self._join(scan.where(is_older), materialize(stragglers), "left_semi")
         return rows.where(~is_older).unionByName(late_rows)
 
     @property
@@ -87,8 +101,25 @@ class Ledger:
         place = F.col(self.id_column).bitwiseAND(2**_PLACE_BITS - 1).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
+    def _id_range(self, rows: DataFrame) -> Row:
+        return rows.agg(F.min(self.id_column), F.max(self.id_column)).first()
+
+    def _versions(self, store: Store, lowest: int, highest: int) -> DataFrame:
+        in_range = F.col("word").between(lowest >> _PLACE_BITS, highest >> _PLACE_BITS)
+        return store.versions(self.table).where(in_range)
+
+    def _join(self, rows: DataFrame, bitmap: DataFrame, how: str) -> DataFrame:
+        """Match each row with the words of the bitmap in which its bit is set."""
+        is_set = [
+            self._word == F.col("_word"),
+            *(F.col(name) == F.col(f"_{name}") for name in self.per),
+            self._bit.bitwiseAND(F.col("_bits")) != 0,
+        ]
+        return rows.join(bitmap.toDF(*(f"_{name}" for name in bitmap.columns)), is_set, how)
+
     def _bitmap(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self._word.alias("word")).agg(F.bit_or(self._bit).alias("bits"))
+        words = rows.groupBy(self._word.alias("word"), *self.per)
+        return words.agg(F.bit_or(self._bit).alias("bits"))
 
     def _refuse_other_jobs(self, store: Store) -> None:
         for name in store.state.names() if self.job else ():
