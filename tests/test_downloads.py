@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 
 from tests import model
 from tests.compare import assert_rows, reasons
-from tests.tables import item, poll, publisher, write_tables
+from tests.tables import (
+    entry,
+    item,
+    poll,
+    publisher,
+    subscriber,
+    wire_publisher,
+    wire_story,
+    write_tables,
+)
 from wiredesk import cli
 from wiredesk.functions import xml_parts
 from wiredesk.functions.xml_reader import root_name
 from wiredesk.plans import tables
 from wiredesk.plans.downloads import download_report, ingest_downloads
+from wiredesk.queries.delivery import REQUEST_SUMMARY
 from wiredesk.sources.raw_files import empty_files, read_downloads, read_markup
 from wiredesk.sources.store import Store
 from wiredesk.sources.tables import Inputs
@@ -135,3 +145,49 @@ def test_a_watched_folder_gives_each_file_once_across_a_crash(spark, tmp_path, m
     assert_rows(download_report(store), model.expected("raw_download_ingest", model.Data(folder)))
     faults = [("feed_load", reason) for reason in ("empty", "malformed", "no_publisher")]
     assert reasons(store, tables.ERRORS) == faults
+
+
+@pytest.fixture
+def growing_feeds(tmp_path):
+    """Two feeds whose polls 2 to 5 have over 400 bytes. Poll 2 has just the items of poll 1."""
+    padding = f"<!--{' ' * 400}-->"
+    folder = write_tables(
+        tmp_path,
+        publishers=[publisher("town", re_sort_order="reverse"), wire_publisher("wire")],
+        subscribers=[subscriber("north", "town"), subscriber("south", "wire")],
+        feed_polls=[
+            poll(1, "town", item("a"), item("b")),
+            poll(2, "town", item("a"), padding, item("b")),
+            poll(3, "town", item("a", text="Edited"), *map(item, range(30))),
+            poll(4, "wire", entry("x", "t", "u1"), padding, entry("y", "t", "never loaded")),
+            poll(5, "town", item("in a broken dump"), padding, "<cut"),
+            poll(6, "town", item("c"), item(7)),
+            poll(7, "town", body=""),
+        ],
+        linked_docs=[{"fetch_id": 1, "url": "u1", "body": wire_story("urn:x", 1)}],
+    )
+    return model.Data(folder)
+
+
+def test_dumps_reach_the_outbox_once_by_batch_and_stream(spark, growing_feeds, tmp_path):
+    data, output = growing_feeds, f"{tmp_path}/store"
+    options = ["--input", data.folder, "--output", output, "--whole-bytes", "400"]
+    cli.main(["deliver", *options, "--poll-files", land(tmp_path / "first", data.feed_polls[:3])])
+    cli.main(["stream", *options, "--raw", "--landing", land(tmp_path / "all", data.feed_polls)])
+
+    store = Store(spark, output)
+    outbox = store.read(tables.OUTBOX).select("poll_id", "pos", *REQUEST_SUMMARY)
+    assert_rows(outbox, model.expected("feed_delivery_run", data))
+    assert {row.poll_id for row in outbox.collect()} == {1, 3, 4, 6}
+    faults = [("feed_load", "malformed")] * 2 + [("multi_phase", "missing_document")]
+    assert reasons(store, tables.ERRORS) == faults
+
+
+def test_dumps_give_the_stories_of_whole_polls(spark, growing_feeds, tmp_path):
+    data, output = growing_feeds, f"{tmp_path}/store"
+    files = ["--poll-files", land(tmp_path / "raw", data.feed_polls), "--whole-bytes", "400"]
+    for _ in range(2):
+        cli.main(["ingest", "--input", data.folder, "--output", output, *files])
+    stories = Store(spark, output).read(tables.STORIES)
+    verdicts = stories.select("poll_id", "pos", "content_key", "status")
+    assert_rows(verdicts, model.expected("story_ingest", data))

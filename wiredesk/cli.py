@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,18 @@ from wiredesk.operators.backoff import Backoff
 from wiredesk.plans import feedback, tables
 from wiredesk.plans.backfill import run_backfill
 from wiredesk.plans.delivery import FeedDelivery
-from wiredesk.plans.ingest import run_story_ingest
+from wiredesk.plans.downloads import DownloadIngest
+from wiredesk.plans.ingest import Ingest, run_story_ingest
 from wiredesk.plans.recording import record_replies
 from wiredesk.plans.repair import repair_deliveries
 from wiredesk.plans.retry import RetryLoop
 from wiredesk.plans.schedule import schedule_retries
 from wiredesk.queries import delivery, feeds, gates, models, replies, reports, state, stories, text
 from wiredesk.session import build_session
-from wiredesk.sources.raw_files import read_poll_files
+from wiredesk.sources.raw_files import WHOLE_FILE_BYTES, landed_files
 from wiredesk.sources.store import Store
 from wiredesk.sources.tables import Inputs, id_ranges
-from wiredesk.streaming.downloads import start_download_ingest
+from wiredesk.streaming.downloads import start_download_delivery, start_download_ingest
 from wiredesk.streaming.gates import start_feed_delivery
 from wiredesk.streaming.live import start_live_delivery
 from wiredesk.streaming.runner import Pace
@@ -50,12 +52,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Plan the requests for the polls that have landed since the last run."""
-    _delivery_job(spark, args).run(_poll_files(spark, args))
+    polls, ingest_type = _polls(spark, args)
+    replace(_delivery_job(spark, args), ingest_type=ingest_type).run(polls)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Plan requests as polls land."""
-    start_feed_delivery(_delivery_job(spark, args), args.landing, _pace(args)).awaitTermination()
+    job = _delivery_job(spark, args)
+    if args.raw:
+        start_download_delivery(job, args.landing, _pace(args), args.whole_bytes).awaitTermination()
+    else:
+        start_feed_delivery(job, args.landing, _pace(args)).awaitTermination()
 
 
 def _loop(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +80,8 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the items of changed feeds as raw XML files of any size land."""
     inputs, store = _folders(spark, args)
-    start_download_ingest(inputs, args.landing, store, _pace(args)).awaitTermination()
+    watching = start_download_ingest(inputs, args.landing, store, _pace(args), args.whole_bytes)
+    watching.awaitTermination()
 
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +91,8 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new and changed stories of the polls that have landed since the last run."""
-    run_story_ingest(*_folders(spark, args), _poll_files(spark, args), _feed_types(args))
+    polls, ingest_type = _polls(spark, args)
+    run_story_ingest(*_folders(spark, args), polls, _feed_types(args), ingest_type=ingest_type)
 
 
 def _merge_state(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,8 +163,10 @@ def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Sto
     return Inputs(spark, args.input), Store(spark, args.output, args.state)
 
 
-def _poll_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    return read_poll_files(spark, args.poll_files) if args.poll_files else None
+def _polls(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, type[Ingest]]:
+    if args.poll_files:
+        return landed_files(spark, args.poll_files, args.whole_bytes), DownloadIngest
+    return Inputs(spark, args.input).feed_polls, Ingest
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -178,19 +189,24 @@ def _parser() -> argparse.ArgumentParser:
     deliver = job("deliver", _deliver)
     stream = job("stream", _stream)
     ingest = job("ingest", _ingest)
+    watch = job("watch", _watch)
     for options in (deliver, stream):
         options.add_argument("--pattern", default="publishers:*", help="glob over publisher keys")
         options.add_argument("--repost", action="store_true", help="update posts that changed")
         options.add_argument("--send-order", action="store_true", help="number each story's steps")
     for options in (deliver, ingest):
         options.add_argument("--poll-files", help="read polls from raw XML files in this folder")
+    stream.add_argument("--raw", action="store_true", help="polls land as raw XML files")
+    for options in (deliver, stream, ingest, watch):
+        options.add_argument("--whole-bytes", type=int, help="larger raw files are read in parts")
+        options.set_defaults(whole_bytes=WHOLE_FILE_BYTES)
     for options in (deliver, stream, ingest):
         options.add_argument("--stylesheets", help="local folder of XSLT for further feed types")
 
     loop = job("loop", _loop)
     serve = job("serve", _serve)
     retry = job("retry", _retry)
-    for options in (stream, serve, job("watch", _watch)):
+    for options in (stream, serve, watch):
         options.add_argument("--landing", required=True, help="folder in which polls land")
         options.add_argument("--every", help='keep running and look this often: "30 seconds"')
         options.add_argument("--max-files", type=int, help="most files in one batch")

@@ -195,6 +195,7 @@ class FeedDelivery:
         repost: also update the posts whose story has changed, once their id is recorded.
         in_send_order: also plan the requests that feature and describe each image, and write each
             delivery's requests to one file of the batch, numbered in the order of sending.
+        ingest_type: what reads the polls; ``DownloadIngest`` if they are raw files.
     """
 
     inputs: Inputs
@@ -204,6 +205,7 @@ class FeedDelivery:
     subscriber_types: SubscriberTypes = field(default_factory=lambda: SUBSCRIBER_TYPES)
     repost: bool = False
     in_send_order: bool = False
+    ingest_type: type[Ingest] = Ingest
 
     def run(self, polls: DataFrame | None = None, *, check_registries: bool = True) -> None:
         """Commit one batch for the polls that no earlier batch has taken, if there are any.
@@ -221,7 +223,7 @@ class FeedDelivery:
 
     def _batch(self, polls: DataFrame, check_registries: bool) -> dict[Table, DataFrame]:
         state = tables.saved_state(self.store)
-        ingest = Ingest(self.inputs, polls, state, DELIVERED_FIELDS, self.feed_types)
+        ingest = self.ingest_type(self.inputs, polls, state, DELIVERED_FIELDS, self.feed_types)
         planned = replace(Delivery.of_ingest(ingest, self.subscriber_types), repost=self.repost)
         batch = delivery_batch(ingest, planned)
         if check_registries:

@@ -1,7 +1,10 @@
-"""From raw XML files of any size to the items of changed feeds."""
+"""From raw XML files of any size to the items of changed feeds, and on to their stories."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,9 @@ from wiredesk.operators.dumps import split_dumps
 from wiredesk.operators.errors import set_aside
 from wiredesk.operators.gates import passed
 from wiredesk.operators.joins import fetch, join_text
-from wiredesk.operators.registry import usable_publishers
 from wiredesk.operators.state import stored_for
 from wiredesk.plans import tables
+from wiredesk.plans.ingest import Ingest
 from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store, Table
 from wiredesk.sources.tables import Inputs, empty_table
@@ -26,6 +29,53 @@ _POLL = ("poll_id", "pub_key", *feeds.ITEM_SETTINGS)
 _REPORT = "poll_id bigint, pos int, pub_key string, status string, item_xml string"
 
 
+@dataclass(frozen=True)
+class DownloadIngest(Ingest):
+    """The stages of ``Ingest``, with the same stories, for files that may be too large for a row.
+
+    ``polls`` are rows of ``raw_files.landed_files``. Such a dump is split by many tasks, and its
+    items stay spread over them. No MD5 can be shared among tasks, so all feeds get another digest
+    here. A feed whose polls came from a table so far therefore passes its gate once more.
+    """
+
+    @cached_property
+    def poll_index(self) -> DataFrame:
+        if self._dumps is None:
+            return self._opened
+        dump_index, _ = self._dumps
+        whole = self._opened.where(~_is_dump())
+        return materialize(whole.unionByName(dump_index, allowMissingColumns=True))
+
+    @cached_property
+    def gated_polls(self) -> DataFrame:
+        stored = stored_for(self.state, self.poll_index, "feed_key", digest="md5")
+        return materialize(feeds.gate_polls(self.poll_index, stored))
+
+    @cached_property
+    def changed_polls(self) -> DataFrame:
+        return self.gated_polls.where(passed())
+
+    @cached_property
+    def changed_items(self) -> DataFrame:
+        changed, is_whole = self.changed_polls, F.isnotnull("spans")
+        items = feeds.cut_items(self.polls, changed.where(is_whole).select(*_POLL, "spans"))
+        if self._dumps is None:
+            return items
+        _, dump_items = self._dumps
+        changed_dumps = changed.where(~is_whole).select(*_POLL)
+        return items.unionByName(fetch(changed_dumps, dump_items, "poll_id"))
+
+    @cached_property
+    def _opened(self) -> DataFrame:
+        how = "left" if self.only is None else "inner"
+        return materialize(feeds.index_polls(self.polls, self.publishers, how, _digest_of_all))
+
+    @cached_property
+    def _dumps(self) -> tuple[DataFrame, DataFrame] | None:
+        unread = self._opened.where(_is_dump())
+        return None if unread.isEmpty() else _read_dumps(unread, self.polls, self.publishers)
+
+
 def ingest_downloads(inputs: Inputs, store: Store, files: DataFrame) -> None:
     """Append the items of changed feeds to the item table, for the files not taken before.
 
@@ -37,7 +87,7 @@ def ingest_downloads(inputs: Inputs, store: Store, files: DataFrame) -> None:
     with scratch_scope(inputs.spark):
         untaken = tables.DOWNLOADED_POLLS.untaken(store, materialize(files))
         if untaken is not None:
-            store.commit(_batch(untaken, usable_publishers(inputs.publishers), store))
+            store.commit(_batch(DownloadIngest(inputs, untaken, tables.saved_state(store))))
 
 
 def download_report(store: Store) -> DataFrame:
@@ -49,36 +99,25 @@ def download_report(store: Store) -> DataFrame:
     return rows.select("poll_id", "pos", "pub_key", "status", "item_xml")
 
 
-def _batch(files: DataFrame, publishers: DataFrame, store: Store) -> dict[Table, DataFrame]:
-    index = materialize(feeds.index_polls(files, publishers, digest=_digest_of_all))
-    is_dump = F.col("load_status") == "missing"
-    dump_items = None
-    if not index.where(is_dump).isEmpty():
-        dump_index, dump_items = _read_dumps(index.where(is_dump), files, publishers)
-        index = materialize(index.where(~is_dump).unionByName(dump_index, allowMissingColumns=True))
-
-    stored = stored_for(tables.saved_state(store), index, "feed_key", digest="md5")
-    gated = materialize(feeds.gate_polls(index, stored))
-    changed, is_whole = gated.where(passed()), F.isnotnull("spans")
-    items = feeds.cut_items(files, changed.where(is_whole).select(*_POLL, "spans"))
-    if dump_items is not None:
-        changed_dumps = changed.where(~is_whole).select(*_POLL)
-        items = items.unionByName(fetch(changed_dumps, dump_items, "poll_id"))
-
-    load_status = F.col("load_status")
+def _batch(ingest: DownloadIngest) -> dict[Table, DataFrame]:
+    index, gated, load_status = ingest.poll_index, ingest.gated_polls, F.col("load_status")
     status = F.when(F.col("rejected_text") == "", "empty").when(load_status == "empty", "no_items")
     ungated = index.where(load_status != "ok").withColumn("status", status.otherwise(load_status))
     faulty, ids = ungated.where(F.col("status").isin(*FAULTS)), ["poll_id", "pub_key"]
     report = [*ids, "status", "item_count"]
     return {
         DOWNLOADS: gated.where(load_status == "ok").select(*report).union(ungated.select(*report)),
-        tables.ITEMS: feeds.with_item_guid(items),
+        tables.ITEMS: feeds.with_item_guid(ingest.changed_items),
         tables.ERRORS: set_aside(faulty, "feed_load", "status", ids, "rejected_text"),
-        tables.STATE: feeds.digest_writes(changed),
+        tables.STATE: ingest.feed_writes(),
         **tables.DOWNLOADED_POLLS.entry(index),
     }
 
 
+def _is_dump() -> Column:
+    return F.col("load_status") == "missing"
+
+
 def _read_dumps(
     unread: DataFrame, files: DataFrame, publishers: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

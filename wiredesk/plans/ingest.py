@@ -229,18 +229,20 @@ def run_story_ingest(
     feed_types: FeedTypes = BUILT_IN,
     *,
     keep_loads: bool = False,
+    ingest_type: type[Ingest] = Ingest,
 ) -> None:
     """Append new and changed stories to the story table, for the polls not taken before.
 
     Args:
         polls: the polls to consider; by default all that have landed.
         keep_loads: also append each loaded entry, with its joined documents, to ``LOADS``.
+        ingest_type: what reads the polls; ``DownloadIngest`` if they are raw files.
     """
     polls = tables.INGESTED_POLLS.untaken(store, inputs.feed_polls if polls is None else polls)
     if polls is None:
         return
     with scratch_scope(inputs.spark):
-        ingest = Ingest(inputs, polls, tables.saved_state(store), feed_types=feed_types)
+        ingest = ingest_type(inputs, polls, tables.saved_state(store), feed_types=feed_types)
         batch = {
             tables.STORIES: ingest.stories,
             tables.ERRORS: ingest.errors(),

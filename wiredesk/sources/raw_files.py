@@ -30,6 +30,14 @@ def read_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     return polls.select("poll_id", "pub_key", "fetched_at", "body")
 
 
+def landed_files(
+    spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """All files, the empty ones too, as ``read_downloads`` gives them."""
+    files = read_downloads(spark.read, folder, whole_bytes)
+    return files.unionByName(empty_files(spark, folder), allowMissingColumns=True)
+
+
 def read_downloads(
     reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:

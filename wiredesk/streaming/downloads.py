@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wiredesk.plans.downloads import ingest_downloads
+from wiredesk.plans.delivery import FeedDelivery
+from wiredesk.plans.downloads import DownloadIngest, ingest_downloads
 from wiredesk.sources.raw_files import WHOLE_FILE_BYTES, empty_files, read_downloads
+from wiredesk.sources.scratch import materialize
 from wiredesk.sources.store import Store
 from wiredesk.sources.tables import Inputs
 from wiredesk.streaming.runner import Pace, paced_reader, start
@@ -21,15 +27,35 @@ def start_download_ingest(
 ) -> StreamingQuery:
     """Take each file once as it lands, and append the items of changed feeds to the item table.
 
-    An empty file starts a batch but gives it no row, so each batch looks for those itself.
-
     Args:
         whole_bytes: larger files are read in parts by several tasks, with the same result.
     """
+    return _watch(landing, store, partial(ingest_downloads, inputs, store), pace, whole_bytes)
+
+
+def start_download_delivery(
+    job: FeedDelivery, landing: str, pace: Pace = Pace(), whole_bytes: int = WHOLE_FILE_BYTES
+) -> StreamingQuery:
+    """Run the whole job on files of any size as they land, and take each of them once.
+
+    The outbox is the one that the same polls would give as a table. Registry faults are reported in
+    the first batch. ``whole_bytes`` is as for ``start_download_ingest``.
+    """
+    from_files = replace(job, ingest_type=DownloadIngest)
+
+    def deliver(files: DataFrame) -> None:
+        from_files.run(materialize(files), check_registries=job.store.last_batch == 0)
+
+    return _watch(landing, job.store, deliver, pace, whole_bytes)
+
+
+def _watch(
+    landing: str, store: Store, take: Callable[[DataFrame], None], pace: Pace, whole_bytes: int
+) -> StreamingQuery:
+    """An empty file starts a batch but gives it no row, so each batch looks for those itself."""
 
     def handle(batch: DataFrame) -> None:
-        files = batch.unionByName(empty_files(inputs.spark, landing), allowMissingColumns=True)
-        ingest_downloads(inputs, store, files)
+        take(batch.unionByName(empty_files(store.spark, landing), allowMissingColumns=True))
 
-    downloads = read_downloads(paced_reader(inputs.spark, pace), landing, whole_bytes)
+    downloads = read_downloads(paced_reader(store.spark, pace), landing, whole_bytes)
     return start(downloads, store, handle, pace)
