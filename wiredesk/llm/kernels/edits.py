@@ -40,10 +40,10 @@ def single_edits(
 def _code_points(words: list[str], length: int) -> np.ndarray:
     """A column for each word. Code points are raised by one, so that 0 can be the padding."""
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32) + 1
-    owners, positions = enumerate_members(np.fromiter(map(len, words), np.int64, len(words)))
-    matrix = np.zeros((length, len(words)), np.min_scalar_type(points.max(initial=0)))
-    matrix[positions, owners] = points
-    return matrix
+    lengths = np.fromiter(map(len, words), np.uint32, len(words))
+    by_word = np.zeros((len(words), length), np.min_scalar_type(points.max(initial=0)))
+    by_word[np.arange(length, dtype=np.uint32) < lengths[:, None]] = points
+    return np.ascontiguousarray(by_word.T)
 
 
 def _tiles(groups: np.ndarray, block_rows: int) -> Iterator[tuple[Windows, Windows]]:
@@ -61,10 +61,18 @@ def _tiles(groups: np.ndarray, block_rows: int) -> Iterator[tuple[Windows, Windo
 
 
 def _common_run(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """By left word, right word and tile, in how many rows from the top the two words agree."""
+    """By left word, right word and tile, in how many rows from the top the two words agree.
+
+    Small stacks take many rows at a time, so that a very long word costs no step per code point.
+    """
     agree = np.ones((len(left), *right.shape), bool)
     run = np.zeros(agree.shape, np.min_scalar_type(2 * len(matrix)))
-    for points in matrix:
-        agree &= points[left][:, None] == points[right]
-        run += agree.view(np.uint8)
+    for rows in slices(len(matrix), max(1, _CELLS_AT_ONCE // agree.size)):
+        equal = matrix[rows].take(left, 1)[:, :, None] == matrix[rows].take(right, 1)[:, None]
+        equal[0] &= agree
+        # A running AND in doubling strides, as `accumulate` is slow along a short first axis.
+        for power in range((len(equal) - 1).bit_length()):
+            equal[2**power :] &= equal[: -(2**power)]
+        run += equal.view(np.uint8).sum(axis=0, dtype=run.dtype)
+        agree = equal[-1]
     return run

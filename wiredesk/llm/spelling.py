@@ -141,10 +141,13 @@ def _halved(members: DataFrame) -> DataFrame:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
-    for whole_groups, _ in runs_of(batches, "group"):
-        lengths = whole_groups["length"].to_numpy()
+    """A word that is alone in its group, as most are, is never laid out in a matrix."""
+    for whole_groups, runs in runs_of(batches, "group"):
+        sizes = np.array([run.stop - run.start for run in runs])
+        members = whole_groups.filter(np.repeat(sizes > 1, sizes))
+        lengths = members["length"].to_numpy()
         for length in np.unique(lengths).tolist():
-            yield _best_neighbours(whole_groups.filter(lengths == length), length, block_rows)
+            yield _best_neighbours(members.filter(lengths == length), length, block_rows)
 
 
 def _best_neighbours(members: pa.RecordBatch, length: int, block_rows: int) -> pa.RecordBatch:
