@@ -13,7 +13,8 @@ from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import CLASHING, keeps_clashing_columns, read_rows
 from wiredesk.llm import url_filter
 from wiredesk.llm.queries import URL_RULES, url_verdicts
-from wiredesk.llm.url_filter import UrlRule, apply_rules, filter_urls, fit_url_model
+from wiredesk.llm.url_filter import UrlModel, UrlRule, apply_rules, filter_urls, fit_url_model
+from wiredesk.sources.scratch import scratch_scope
 
 ODD_URLS = [
     None,
@@ -132,6 +133,16 @@ def test_unseen_urls_are_told_apart_with_calibrated_scores(spark):
         assert promised == pytest.approx(found, abs=0.05)
 
 
+def test_a_saved_model_outlives_its_tables_and_gives_the_same_scores(spark, tmp_path):
+    later = urls_frame(spark, list(labelled_urls(50, 2))).select("url")
+    with scratch_scope(spark):
+        model = fit_url_model(urls_frame(spark, list(labelled_urls(300, 1))), "bad", order=2)
+        expected = rows_of(model.score(later))
+        model.save(str(tmp_path))
+    assert (model.slope, model.intercept) != (1.0, 0.0)
+    assert_rows(UrlModel.load(spark, str(tmp_path)).score(later), expected)
+
+
 def test_with_nothing_to_learn_from_every_url_is_a_tie_and_is_allowed(spark):
     rows = urls_frame(spark, [(url, None) for url in ODD_URLS[:6]]).withColumn("Verdict", F.lit(1))
     judged = rows_of(filter_urls(rows, []))

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.columns import ColumnOrName, as_column, null, or_empty
@@ -39,6 +39,7 @@ _CLASSES = ("accepted", "rejected")
 _UNITS_PER_NAT = 10**9
 _CALIBRATION_DIGITS = 3
 _NEWTON_STEPS = 50
+_SETTINGS = ("order", "min_context", "slope", "intercept")
 
 
 class UrlRule(NamedTuple):
@@ -66,6 +67,20 @@ class UrlModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    def save(self, folder: str) -> None:
+        """Keep the model in a new folder. A fitted one lasts only as long as its application."""
+        totals = self.counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+        totals.write.parquet(f"{folder}/counts")
+        # Written last, so that a model which was saved in part cannot be loaded.
+        settings = (F.lit(getattr(self, name)).alias(name) for name in _SETTINGS)
+        totals.sparkSession.range(1).select(*settings).write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        """A saved model, which gives a URL of any later crawl the score that it gave before."""
+        settings = spark.read.parquet(f"{folder}/settings").first()
+        return cls(spark.read.parquet(f"{folder}/counts"), **settings.asDict())
+
     def score(self, rows: DataFrame, url: ColumnOrName = "url") -> DataFrame:
         """Add ``log_ratio``, in nats per character and higher if accepted, and ``block_score``.
 
