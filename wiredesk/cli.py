@@ -139,7 +139,12 @@ def _delivery_job(spark: SparkSession, args: argparse.Namespace) -> FeedDelivery
 
 
 def _retry_loop(spark: SparkSession, args: argparse.Namespace) -> RetryLoop:
-    return RetryLoop(*_folders(spark, args), backoff=_backoff(args) if args.repeat else None)
+    return RetryLoop(
+        *_folders(spark, args),
+        backoff=_backoff(args) if args.repeat else None,
+        pattern=args.pattern,
+        feed_types=_feed_types(args),
+    )
 
 
 def _backoff(args: argparse.Namespace) -> Backoff:
@@ -200,17 +205,18 @@ def _parser() -> argparse.ArgumentParser:
     for options in (deliver, stream, ingest, watch):
         options.add_argument("--whole-bytes", type=int, help="larger raw files are read in parts")
         options.set_defaults(whole_bytes=WHOLE_FILE_BYTES)
-    for options in (deliver, stream, ingest):
-        options.add_argument("--stylesheets", help="local folder of XSLT for further feed types")
 
     loop = job("loop", _loop)
     serve = job("serve", _serve)
     retry = job("retry", _retry)
+    for options in (deliver, stream, ingest, loop, serve):
+        options.add_argument("--stylesheets", help="local folder of XSLT for further feed types")
     for options in (stream, serve, watch):
         options.add_argument("--landing", required=True, help="folder in which polls land")
         options.add_argument("--every", help='keep running and look this often: "30 seconds"')
         options.add_argument("--max-files", type=int, help="most files in one batch")
     for options in (loop, serve):
+        options.add_argument("--pattern", default="*", help="glob over publisher keys")
         options.add_argument("--repeat", action="store_true", help="repeat refusals when due")
     for options in (loop, serve, retry):
         options.add_argument("--first-wait", type=_minutes, help="minutes after a first refusal")
