@@ -28,7 +28,7 @@ from wiredesk.functions.xml_reader import root_name
 from wiredesk.plans import tables
 from wiredesk.plans.downloads import download_report, ingest_downloads
 from wiredesk.queries.delivery import REQUEST_SUMMARY
-from wiredesk.sources.raw_files import empty_files, read_downloads, read_markup
+from wiredesk.sources.raw_files import empty_files, landed_files, read_downloads, read_markup
 from wiredesk.sources.store import Store
 from wiredesk.sources.tables import Inputs
 from wiredesk.streaming.downloads import start_download_ingest
@@ -116,6 +116,15 @@ def test_several_tasks_share_one_dump(spark, configure, tmp_path):
     assert pieces.select(F.spark_partition_id()).distinct().count() >= 8
 
 
+def test_many_small_files_share_few_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.shuffle.partitions": 1})
+    cores = spark.sparkContext.defaultParallelism
+    polls = [poll(number, "town", item(number)) for number in range(10 * cores)]
+    files = landed_files(spark, land(tmp_path, polls))
+    assert_rows(files.select("poll_id", "body"), polls)
+    assert files.select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_a_watched_folder_gives_each_file_once_across_a_crash(spark, tmp_path, monkeypatch):
     padded = poll(4, "town", item("a"), f"<!--{' ' * 500}-->", item("b"))
     polls = [poll(1, "town", item("a"), item("b")), poll(2, "town", "<cut"), poll(3, "lost")]

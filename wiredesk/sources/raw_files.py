@@ -46,8 +46,9 @@ def read_downloads(
     A file of over ``whole_bytes`` is not opened, and has a null ``body``.
     """
     files, fits = _scan(reader, folder), F.col("length") <= whole_bytes
-    whole = files.where(fits).select(*_file_columns(), _body())
-    return whole.unionByName(files.where(~fits).select(*_file_columns()), allowMissingColumns=True)
+    whole = _in_few_tasks(files.where(fits).select(*_file_columns(), _body()))
+    unopened = _in_few_tasks(files.where(~fits).select(*_file_columns()))
+    return whole.unionByName(unopened, allowMissingColumns=True)
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     files = _scan(spark.read, folder)
     addresses = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
     listed = addresses.select(_unescaped("uri").alias("path")).select(_poll_id(), _pub_key())
-    empty = listed.join(files.select(_poll_id()), "poll_id", "left_anti")
+    empty = listed.join(_in_few_tasks(files.select(_poll_id())), "poll_id", "left_anti")
     return empty.withColumns({"size": F.lit(0).cast("long"), "body": F.lit("")})
 
 
@@ -79,6 +80,17 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     return at_any_depth.load(folder, "binaryFile", columns)
 
 
+def _in_few_tasks(files: DataFrame) -> DataFrame:
+    """At most a task per core or per shuffle partition, whichever are more, without a shuffle.
+
+    Spark counts every file as 4 MB at least. Feeds of a few kilobytes would so get a task for each
+    handful, and every table written from them as many tiny files.
+    """
+    spark = files.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+
+
 def _file_columns() -> list[Column]:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     fetched_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
