@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wiredesk.functions.columns import ColumnOrName
+from wiredesk.sources.landing import Landing, task_count
+from wiredesk.sources.scratch import materialize
 
 # A larger file is read in parts, by several tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -38,6 +40,17 @@ def landed_files(
     return files.unionByName(empty_files(spark, folder), allowMissingColumns=True)
 
 
+def list_downloads(spark: SparkSession, landing: Landing) -> DataFrame:
+    """``landed_files`` without their ``body``. No file is opened."""
+    listed = landing.files(spark, ".xml").select(*_file_columns())
+    return materialize(listed.withColumn("fetched_at", F.expr("if(size > 0, fetched_at, NULL)")))
+
+
+def open_downloads(landing: Landing, listed: DataFrame, whole_bytes: int) -> DataFrame:
+    """Add ``body`` to rows of ``list_downloads``. It is null for a file of over ``whole_bytes``."""
+    return landing.read(listed, "size", whole_bytes).select(*listed.columns, _body())
+
+
 def read_downloads(
     reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -86,9 +99,7 @@ def _in_few_tasks(files: DataFrame) -> DataFrame:
     Spark counts every file as 4 MB at least. Feeds of a few kilobytes would so get a task for each
     handful, and every table written from them as many tiny files.
     """
-    spark = files.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.coalesce(max(partitions, spark.sparkContext.defaultParallelism))
+    return files.coalesce(task_count(files.sparkSession))
 
 
 def _file_columns() -> list[Column]:

@@ -9,13 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wiredesk.plans import tables
 from wiredesk.plans.delivery import FeedDelivery
 from wiredesk.plans.downloads import DownloadIngest, ingest_downloads
-from wiredesk.sources.raw_files import WHOLE_FILE_BYTES, empty_files, read_downloads
-from wiredesk.sources.scratch import materialize
+from wiredesk.sources.landing import Landing
+from wiredesk.sources.raw_files import (
+    WHOLE_FILE_BYTES,
+    empty_files,
+    list_downloads,
+    open_downloads,
+    read_downloads,
+)
+from wiredesk.sources.scratch import materialize, scratch_scope
 from wiredesk.sources.store import Store
 from wiredesk.sources.tables import Inputs
-from wiredesk.streaming.runner import Pace, paced_reader, start
+from wiredesk.streaming.runner import Pace, paced_reader, start, start_looking
 
 
 def start_download_ingest(
@@ -30,7 +38,9 @@ def start_download_ingest(
     Args:
         whole_bytes: larger files are read in parts by several tasks, with the same result.
     """
-    return _watch(landing, store, partial(ingest_downloads, inputs, store), pace, whole_bytes)
+    untaken = partial(tables.DOWNLOADED_POLLS.untaken, store)
+    ingest = partial(ingest_downloads, inputs, store)
+    return _watch(landing, store, untaken, ingest, pace, whole_bytes)
 
 
 def start_download_delivery(
@@ -46,10 +56,35 @@ def start_download_delivery(
     def deliver(files: DataFrame) -> None:
         from_files.run(materialize(files), check_registries=job.store.last_batch == 0)
 
-    return _watch(landing, job.store, deliver, pace, whole_bytes)
+    return _watch_by_file_source(landing, job.store, deliver, pace, whole_bytes)
 
 
 def _watch(
+    landing: str,
+    store: Store,
+    untaken: Callable[[DataFrame], DataFrame | None],
+    take: Callable[[DataFrame], None],
+    pace: Pace,
+    whole_bytes: int,
+) -> StreamingQuery:
+    """At each trigger, tasks list the folder and open the files that the job's ledger lacks."""
+    folder = Landing.at(store.spark, landing)
+    if folder is None:
+        return _watch_by_file_source(landing, store, take, pace, whole_bytes)
+
+    def look() -> None:
+        listed = list_downloads(store.spark, folder)
+        while (new := untaken(listed)) is not None and not new.isEmpty():
+            batch = new.orderBy("poll_id").limit(pace.max_files) if pace.max_files else new
+            with scratch_scope(store.spark):
+                take(open_downloads(folder, batch, whole_bytes))
+            if pace.interval or not pace.max_files:
+                return
+
+    return start_looking(store, look, pace)
+
+
+def _watch_by_file_source(
     landing: str, store: Store, take: Callable[[DataFrame], None], pace: Pace, whole_bytes: int
 ) -> StreamingQuery:
     """An empty file starts a batch but gives it no row, so each batch looks for those itself."""
