@@ -5,8 +5,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from wiredesk.operators import key_filter
-from wiredesk.operators.joins import lookup
+from wiredesk.operators.joins import fetch, lookup
 from wiredesk.sources.scratch import concurrently, materialize
+from wiredesk.sources.store import Store, Table
 from wiredesk.sources.tables import table_bytes
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -59,3 +60,16 @@ def test_a_filter_is_sized_for_its_distinct_keys(spark, configure, written_plans
     kept = key_filter.sift(spark.range(50), ["id"], wanted)
     assert sorted(row.id for row in kept.collect()) == list(range(10))
     assert not written_plans
+
+
+def test_a_committed_table_is_joined_by_measured_sizes(spark, long_keys, written_plans, tmp_path):
+    store, table = Store(spark, str(tmp_path)), Table("joined")
+    store.commit({table: long_keys.join(long_keys.groupBy("key").count(), "key", "left")})
+    assert "Broadcast" not in written_plans[-1]
+    assert store.read(table).count() == ROWS
+
+
+def test_keys_that_unpack_beyond_the_limit_fetch_texts_by_a_shuffle(long_keys):
+    fetched = fetch(long_keys, materialize(long_keys.withColumn("text", F.lit("t"))), "key")
+    assert "SortMergeJoin" in plan_of(fetched)
+    assert fetched.count() == ROWS
