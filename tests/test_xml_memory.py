@@ -25,3 +25,11 @@ def test_a_large_batch_is_parsed_in_little_memory(spark, monkeypatch):
         tracemalloc.stop()
     assert fields.to_pylist() == [text and {"text": text} for text in texts]
     assert peak < documents.nbytes / 4
+
+
+def test_the_memory_of_earlier_batches_is_given_back(spark, monkeypatch):
+    monkeypatch.setattr(xml.F, "arrow_udf", make_udf := Mock())
+    monkeypatch.setattr(pa, "default_memory_pool", pool := Mock())
+    xml.root_name("body")
+    assert make_udf.call_args.args[0](pa.array([b"<a/>"])).to_pylist() == ["a"]
+    pool().release_unused.assert_called_once()
