@@ -1,16 +1,19 @@
 """Landed files are listed and read by tasks, with the rows that Spark's own reader gives."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import model
 from tests.compare import assert_rows
-from tests.tables import item, poll, publisher, write_tables
+from tests.tables import item, poll, publisher, subscriber, write_tables
 from tests.test_downloads import land
+from wiredesk.plans import tables
+from wiredesk.plans.delivery import FeedDelivery
 from wiredesk.plans.downloads import download_report
 from wiredesk.sources import raw_files
 from wiredesk.sources.store import Store
 from wiredesk.sources.tables import Inputs
-from wiredesk.streaming.downloads import start_download_ingest
+from wiredesk.streaming.downloads import start_download_delivery, start_download_ingest
 from wiredesk.streaming.runner import Pace
 
 
@@ -28,3 +31,33 @@ def test_a_watched_folder_is_used_up_at_its_pace_by_tasks(spark, tmp_path, monke
         stream.awaitTermination()
         assert store.last_batch == 2
     assert_rows(download_report(store), model.expected("raw_download_ingest", model.Data(folder)))
+
+
+def test_tasks_find_the_files_that_spark_finds(spark, tmp_path, monkeypatch):
+    root = tmp_path / "100% é"
+    land(root / "a" / "b", [poll(1, "a+b c", item("a")), poll(2, "town", body="")])
+    land(root, [poll(3, "town", *map(item, range(50)))])
+    for number, hidden in enumerate(["_temporary", ".partial"], 4):
+        land(root / hidden, [poll(number, "town", item("c"))])
+    (root / "notes.txt").write_text("no feed")
+    whole = raw_files.read_downloads(spark.read, str(root), 1000)
+    empty = raw_files.empty_files(spark, str(root))
+    expected = sorted(whole.unionByName(empty, allowMissingColumns=True).collect())
+
+    forbid_listing_on_the_driver(monkeypatch)
+    found = raw_files.landed_files(spark, str(root), 1000)
+    found = found.withColumn("path", F.when(F.col("size") > 0, F.col("path")))
+    assert sorted(found.collect()) == expected
+    assert [row.poll_id for row in expected] == [1, 2, 3]
+
+
+def test_delivery_takes_only_the_files_of_its_feeds(spark, tmp_path, monkeypatch):
+    forbid_listing_on_the_driver(monkeypatch)
+    feeds = ["town", "port"]
+    subscribers = [subscriber("north", feed) for feed in feeds]
+    folder = write_tables(tmp_path, publishers=[*map(publisher, feeds)], subscribers=subscribers)
+    landing = land(tmp_path / "raw", [poll(1, "town", item("a")), poll(2, "port", item("b"))])
+    job = FeedDelivery(Inputs(spark, folder), Store(spark, f"{tmp_path}/store"), "*town*")
+    start_download_delivery(job, landing, Pace(max_files=1)).awaitTermination()
+    assert job.store.last_batch == 1
+    assert {row.poll_id for row in job.store.read(tables.OUTBOX).collect()} == {1}

@@ -36,6 +36,8 @@ def landed_files(
     spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """All files, the empty ones too, as ``read_downloads`` gives them."""
+    if landing := Landing.at(spark, folder):
+        return open_downloads(landing, list_downloads(spark, landing), whole_bytes)
     files = read_downloads(spark.read, folder, whole_bytes)
     return files.unionByName(empty_files(spark, folder), allowMissingColumns=True)
 
@@ -80,11 +82,12 @@ def read_markup(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     each other in one task. The reader drops a byte order mark, and an empty last piece.
     """
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    return spark.read.text(literal_paths, lineSep="<").select(
+    pieces = spark.read.text(literal_paths, lineSep="<").select(
         F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("poll_id"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").cast("binary").alias("piece"),
     )
+    return _in_few_tasks(pieces)
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wiredesk.functions import keys
 from wiredesk.plans import tables
 from wiredesk.plans.delivery import FeedDelivery
 from wiredesk.plans.downloads import DownloadIngest, ingest_downloads
@@ -53,10 +54,14 @@ def start_download_delivery(
     """
     from_files = replace(job, ingest_type=DownloadIngest)
 
+    def untaken(listed: DataFrame) -> DataFrame | None:
+        selected = listed.where(keys.matches_pattern("pub_key", job.pattern))
+        return tables.DELIVERED_POLLS.untaken(job.store, selected)
+
     def deliver(files: DataFrame) -> None:
         from_files.run(materialize(files), check_registries=job.store.last_batch == 0)
 
-    return _watch_by_file_source(landing, job.store, deliver, pace, whole_bytes)
+    return _watch(landing, job.store, untaken, deliver, pace, whole_bytes)
 
 
 def _watch(
