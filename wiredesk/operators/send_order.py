@@ -76,8 +76,9 @@ def number_steps(requests: DataFrame, earlier: DataFrame | None = None) -> DataF
         continued.withColumns({"stage": stage, "rank": rank(kind)})
         .withColumn("step_no", F.zeroifnull("steps") + F.row_number().over(delivery) - 1)
         .withColumn("needs_step", needs_step)
+        # The window's own order is that of the steps, so the payloads are not sorted again.
+        .sortWithinPartitions("delivered_key", *order)
         .select(*OUTBOX_COLUMNS)
-        .sortWithinPartitions("delivered_key", "step_no")
     )
 
 
